@@ -22,7 +22,7 @@ ROWS_PER_SALT = 10_000
 # Only the hottest keys are salted. Any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1024
 
-_SAMPLED_ONE_IN = 100
+SAMPLED_ONE_IN = 100
 _SALT = "_salt"
 
 
@@ -51,8 +51,8 @@ class HotKeys:
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate the hot keys from a thin sample, which costs a scan but hardly any shuffle."""
-        counts = df.select(*keys).sample(1 / _SAMPLED_ONE_IN, seed=0).groupBy(*keys).count()
-        return cls.from_counts(counts, keys, f"count * {_SAMPLED_ONE_IN}")
+        counts = df.select(*keys).sample(1 / SAMPLED_ONE_IN, seed=0).groupBy(*keys).count()
+        return cls.from_counts(counts, keys, f"count * {SAMPLED_ONE_IN}")
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is one of the hot ones."""
