@@ -12,9 +12,6 @@ from ranksieve.operators.ordering import ordered_scan
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize, measure
 
-# How many times ``split_plan`` merges clusters. Later merges add little locality.
-MERGE_LEVELS = 4
-
 
 def sharing_groups(store: Store) -> DataFrame:
     """Per file, its group of files tied by shared chunks: first path, files and distinct bytes.
@@ -45,65 +42,63 @@ def sharing_groups(store: Store) -> DataFrame:
     return lookup(files.drop("group_bytes"), groups, "label").drop("label")
 
 
-def _merge_targets(uses: DataFrame) -> DataFrame:
-    """For each ``cluster``, the lower-numbered one, if any, whose chunks it would gain most from.
+def _parents(uses: DataFrame) -> DataFrame:
+    """For each ``file_no``, the lower-numbered file, if any, that holds most of its bytes.
 
-    Each chunk belongs to the lowest cluster that uses it. A chunk with many users counts for less,
-    as it will be copied whatever one cluster does.
+    A chunk with many users counts for less, as it will be copied wherever one file goes.
     """
-    holders = (
-        uses.groupBy("chunk_hash")
-        .agg(F.min("cluster").alias("target"), F.count("*").alias("n_users"))
-        .where("n_users > 1")
-    )
     return (
-        lookup(uses, holders, "chunk_hash")
-        .where("cluster != target")
-        .groupBy("cluster", "target")
+        uses.where("file_no != holder")
+        .groupBy("file_no", "holder")
         .agg(F.expr("sum(1024L * chunk_size div (n_users - 1)) AS gain"))
-        .groupBy("cluster")
-        .agg(F.expr("max_by(target, struct(gain, target)) AS target"))
+        .groupBy("file_no")
+        .agg(F.expr("max_by(holder, struct(gain, holder)) AS above"))
     )
 
 
-def _with_ancestry(files: DataFrame, uses: DataFrame, levels: int) -> DataFrame:
-    """Add ``ancestry`` to files: their clusters after each merge, the coarsest first."""
-    files = files.withColumn("ancestry", F.array("cluster"))
-    moved = F.coalesce("target", "cluster")
-    for _ in range(levels):
-        uses = materialize(uses)
-        targets = materialize(_merge_targets(uses))
-        files = materialize(
-            lookup(files, targets, "cluster", "left", spread=["file_path"])
-            .withColumns({"cluster": moved, "ancestry": F.array_prepend("ancestry", moved)})
-            .drop("target")
+def _ancestries(parents: DataFrame) -> DataFrame:
+    """For each file with a parent, the ``ancestry`` from its tree's root down to itself.
+
+    Each pass doubles the known part. File numbers are random, so the trees are shallow.
+    """
+    paths = materialize(parents.withColumn("ancestry", F.array("above", "file_no")))
+    while True:
+        higher = paths.selectExpr("file_no AS above", "above AS next", "ancestry AS upper_part")
+        longer = lookup(paths, higher, "above", "left", spread=["file_no"]).selectExpr(
+            "file_no", "next AS above", "coalesce(array_union(upper_part, ancestry), ancestry)"
         )
-        uses = lookup(uses, targets, "cluster", "left").withColumn("cluster", moved)
-        uses = uses.drop("target").distinct()
-    return files
+        paths, seen = measure(longer.toDF(*paths.columns), materialize, n_open="count(above)")
+        if not seen["n_open"]:
+            return paths.drop("above")
 
 
-def split_plan(store: Store, n_stores: int, levels: int = MERGE_LEVELS) -> DataFrame:
+def split_plan(store: Store, n_stores: int) -> DataFrame:
     """Assign every file a ``store_no`` so that the stores are even and few chunks are in several.
 
-    Files are merged into ever larger clusters by the bytes they share, lined up cluster by
-    cluster, and the line is cut into parts of equal weight. A file weighs its even part of each
-    chunk it uses. Every row also gives the exact ``store_files`` and ``store_bytes`` of its store.
+    Each file is hung under the one it shares most with. The resulting trees are lined up depth
+    first, which keeps every family together, and the line is cut into parts of equal weight. A
+    file weighs its even part of each chunk it uses. Every row also gives the exact ``store_files``
+    and ``store_bytes`` of its store.
     """
-    entries = distinct_entries(store.files, "file_path")
-    chunks = entries.groupBy("chunk_hash").count().join(store.sizes, "chunk_hash")
-    uses = materialize(lookup(entries, chunks, "chunk_hash"))
+    file_no = F.xxhash64("file_path")
+    entries = distinct_entries(store.files, "file_path").withColumn("file_no", file_no)
+    chunks = entries.groupBy("chunk_hash").agg(
+        F.count("*").alias("n_users"), F.min("file_no").alias("holder")
+    )
+    uses = materialize(lookup(entries, chunks.join(store.sizes, "chunk_hash"), "chunk_hash"))
     weights, seen = measure(
-        uses.selectExpr("file_path", "1024L * chunk_size div count AS weight")
+        uses.selectExpr("file_path", "1024L * chunk_size div n_users AS weight")
         .union(store.files.selectExpr("file_path", "1"))
         .groupBy("file_path")
         .agg(*totals("weight")),
         materialize,
         weight="coalesce(sum(weight), 1)",
     )
-    cluster = F.xxhash64("file_path").alias("cluster")
-    shared = uses.where("count > 1").select(cluster, "chunk_hash", "chunk_size")
-    files = _with_ancestry(weights.select("*", cluster), shared, levels)
+    files = materialize(
+        weights.withColumn("file_no", file_no)
+        .join(_ancestries(_parents(uses)), "file_no", "left")
+        .selectExpr("file_path", "weight", "coalesce(ancestry, array(file_no)) AS ancestry")
+    )
 
     lined_up = ordered_scan(files, [], ["ancestry", "file_path"], running={"so_far": "weight"})
     part = f"least(int((so_far - weight / 2) / {seen['weight']} * {n_stores}), {n_stores - 1})"

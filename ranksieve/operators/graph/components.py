@@ -8,45 +8,27 @@ combiner does before a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranksieve.operators.graph.edges import IS_EDGE
+from ranksieve.operators.graph.slices import EDGES_PER_SLICE, map_slices, numbered_ends
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize, measure
 
-# A task holds about this many edges in memory at most, however large its partition is.
-EDGES_PER_SLICE = 1_000_000
-
-
-def _slices(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    held, n_held = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, n_rows):
-            held.append(batch.slice(start, n_rows))
-            n_held += held[-1].num_rows
-            if n_held >= n_rows:
-                yield pa.Table.from_batches(held)
-                held, n_held = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
 
 def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
     """For each vertex of a slice, the lowest-priority vertex that the slice connects it to."""
-    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
-    codes = ends.indices.to_numpy()
-    priority = np.empty(len(ends.dictionary), np.int64)
-    priority[codes] = np.concatenate([edges["src_priority"], edges["dst_priority"]])
+    ids, src, dst = numbered_ends(edges)
+    priority = np.empty(len(ids), np.int64)
+    priority[src], priority[dst] = edges["src_priority"], edges["dst_priority"]
     by_priority = np.argsort(priority)
     place = np.argsort(by_priority)
 
     root = np.arange(len(place))
-    a, b = np.split(place[codes], 2)
+    a, b = place[src], place[dst]
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(above := root[root], root):
@@ -55,22 +37,20 @@ def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
         a, b = root[a[apart]], root[b[apart]]
 
     leader = by_priority[root[place]]
-    columns = [ends.dictionary, ends.dictionary.take(leader), pa.array(priority[leader])]
-    return pa.record_batch(columns, names=["id", "leader", "priority"])
+    return pa.record_batch({"id": ids, "leader": ids.take(leader), "priority": priority[leader]})
 
 
 def _contract(edges: DataFrame, seed: int, slice_size: int) -> tuple[DataFrame, DataFrame]:
     """One pass: each vertex's ``parent``, and the edges that remain between parents."""
     id_type = edges.schema["src"].dataType.simpleString()
-    proposals = edges.selectExpr(
+    ranked = edges.selectExpr(
         "src",
         "dst",
         f"xxhash64({seed}, src) AS src_priority",
         f"xxhash64({seed}, dst) AS dst_priority",
-    ).mapInArrow(
-        lambda batches: map(_local_leaders, _slices(batches, slice_size)),
-        f"id {id_type}, leader {id_type}, priority BIGINT",
     )
+    schema = f"id {id_type}, leader {id_type}, priority BIGINT"
+    proposals = map_slices(ranked, _local_leaders, schema, slice_size)
     # Even a hub has only one proposal per slice here.
     best_first = Window.partitionBy("id").orderBy("priority", "leader")
     chosen = materialize(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +26,14 @@ def _initial_state(pairs: DataFrame) -> DataFrame:
             F.expr("bit_xor(if(id != dst, dst, 0)) AS open_xor"),
         )
         .selectExpr("*", "1L AS layer", "if(n_open = 1, open_xor, NULL) AS awaited", "1L AS hops")
+        .withColumn("just_peeled", F.expr("n_open = 0"))
     )
 
 
 def _peel(reverse: LinkGraph, state: DataFrame) -> DataFrame:
     """Tell sources about their newly peeled targets, and let waiting vertices look further on."""
     closed = (
-        reverse.send(state.where("n_open = 0").select("id", "layer"))
+        reverse.send(state.where("just_peeled").select("id", "layer"))
         .groupBy(F.col("dst").alias("id"))
         .agg(F.expr("struct(count(*) AS n, bit_xor(src) AS ids, max(layer) AS layer) AS closed"))
     )
@@ -44,7 +43,7 @@ def _peel(reverse: LinkGraph, state: DataFrame) -> DataFrame:
     informed = lookup(state.where("n_open > 0"), chain, "awaited", "left", spread=["id"])
     # Distances double for ever around a cycle; no true one exceeds the number of vertices.
     longest = reverse.n_vertices
-    return (
+    advanced = (
         informed.join(closed, "id", "left")
         .selectExpr(
             "id",
@@ -55,7 +54,9 @@ def _peel(reverse: LinkGraph, state: DataFrame) -> DataFrame:
             f"least(hops + coalesce(ahead.hops, 0), {longest}) AS hops",
         )
         .withColumn("awaited", F.expr("if(n_open = 1, coalesce(awaited, open_xor), NULL)"))
+        .withColumn("just_peeled", F.expr("n_open = 0"))
     )
+    return advanced.unionByName(state.where("n_open = 0").withColumn("just_peeled", F.lit(False)))
 
 
 def dead_end_layers(edges: DataFrame) -> DataFrame:
@@ -66,12 +67,10 @@ def dead_end_layers(edges: DataFrame) -> DataFrame:
     number of passes.
     """
     pairs = materialize(edges.where(IS_EDGE).select("src", "dst").distinct())
-    peeled = []
     with LinkGraph.from_edges(pairs.toDF("dst", "src")) as reverse:
         state = _initial_state(pairs)
         while True:
-            state, seen = measure(state, materialize, n_peeled="count_if(n_open = 0)")
-            peeled.append(state.where("n_open = 0").selectExpr("id", "int(layer) AS layer"))
+            state, seen = measure(state, materialize, n_peeled="count_if(just_peeled)")
             if not seen["n_peeled"]:
-                return reduce(DataFrame.union, peeled)
+                return state.where("n_open = 0").selectExpr("id", "int(layer) AS layer")
             state = _peel(reverse, state)

@@ -66,7 +66,7 @@ class LinkGraph:
         self._n_partitions = max(least, math.ceil(counts["n_links"] / LINKS_PER_TASK))
 
         self._hubs = skew.HotKeys()
-        if counts["most_links"] > skew.ROWS_PER_SALT:
+        if counts["most_links"] > skew.HOT_ROWS:
             self._hubs = skew.HotKeys.from_counts(self.vertices, (*by, "id"), "out_rows")
             links = self._with_hub_repeats_summed(links)
         placed = self._hubs.scatter(links, self._source, ["dst"]).repartition(
@@ -105,6 +105,6 @@ class LinkGraph:
 
     def _with_hub_repeats_summed(self, links: DataFrame) -> DataFrame:
         """Salting by target cannot spread one pair's repeats, so fold those into single rows."""
-        from_hub = self._hubs.holds(self._source)
+        from_hub = self._hubs.n_salts(self._source) > 1
         summed = links.where(from_hub).groupBy(*self._source, "dst").agg(F.sum("weight"))
         return links.where(~from_hub).select(*self._source, "dst", "weight").union(summed)

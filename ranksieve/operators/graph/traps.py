@@ -2,76 +2,112 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.operators.graph.edges import IS_LINK, label_ends
-from ranksieve.operators.graph.link_graph import LinkGraph
+from ranksieve.operators.graph.edges import IS_LINK, label_ends, totals_by_vertex
+from ranksieve.operators.graph.slices import EDGES_PER_SLICE, map_slices, numbered_ends
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize, measure
 
+# A task sweeps over a slice until nothing changes or it has handled this many links.
+_LINK_VISITS_PER_SLICE = 20_000_000
 
-def _spread_lowest(graph: LinkGraph, labels: DataFrame) -> DataFrame:
+
+def _trimmed(links: DataFrame) -> DataFrame:
+    """Drop the out-links of vertices that link to a dangling one, while that shrinks the graph.
+
+    Such vertices are in no trap, and a few passes usually rule out nearly all of a web graph.
+    """
+    n_links = None
+    while True:
+        sources = links.selectExpr("src AS dst").distinct()
+        leaky = lookup(links, sources, "dst", "left_anti").select("src").distinct()
+        rest = lookup(links, materialize(leaky), "src", "left_anti").distinct()
+        links, seen = measure(rest, materialize, n_links="count(*)")
+        if n_links is not None and seen["n_links"] >= n_links / 2:
+            return links
+        n_links = seen["n_links"]
+
+
+def _lowest_in_slice(offers: pa.Table) -> pa.RecordBatch:
+    """Hand each link's ``label`` to its target, and on along the slice's other links."""
+    ids, src, dst = numbered_ends(offers)
+    order = pc.array_sort_indices(offers["label"], null_placement="at_start").to_numpy()
+    lowest = np.full(len(ids), len(order))
+    np.minimum.at(lowest, dst[order], np.arange(len(order)))
+    for _ in range(_LINK_VISITS_PER_SLICE // len(order)):
+        gains = np.flatnonzero(lowest[src] < lowest[dst])
+        if not len(gains):
+            break
+        np.minimum.at(lowest, dst[gains], lowest[src[gains]])
+    reached = np.flatnonzero(lowest < len(order))
+    labels = offers["label"].combine_chunks().take(order[lowest[reached]])
+    return pa.record_batch({"id": ids.take(reached), "label": labels})
+
+
+def _spread_lowest(links: DataFrame, labels: DataFrame, slice_size: int) -> DataFrame:
     """Give every vertex the lowest ``label`` that can travel to it; null is lower than any.
 
-    A label is the id of a vertex further upstream, so a vertex may also take that vertex's label
-    directly. These shortcuts cross long chains in few passes.
+    A label is the id of a vertex further upstream, which makes it a shortcut from that vertex.
+    Shortcuts cross long chains in a logarithmic number of passes.
     """
-    labels = labels.withColumn("changed", F.lit(True))
     while True:
-        news = labels.where("changed").select("id", "label")
-        sent = graph.send(news).selectExpr("dst AS id", "label")
-        pointing = labels.where("label != id").selectExpr("id", "label AS upstream")
-        relayed = lookup(pointing, labels.selectExpr("id AS upstream", "label"), "upstream")
-        offers = labels.selectExpr("id", "label", "label AS held").unionByName(
-            sent.union(relayed.select("id", "label")), allowMissingColumns=True
-        )
-        lowest = offers.groupBy("id").agg(
-            F.expr("if(count(label) = count(*), min(label), NULL) AS label"),
-            F.max("held").alias("held"),
-        )
-        labels, seen = measure(
-            lowest.selectExpr("id", "label", "label IS DISTINCT FROM held AS changed"),
-            materialize,
-            n_changed="count_if(changed)",
+        shortcuts = labels.where("label != id").selectExpr("label AS src", "id AS dst")
+        offers = lookup(links.union(shortcuts), labels.toDF("src", "label"), "src")
+        arrived = map_slices(offers, _lowest_in_slice, "id BIGINT, label BIGINT", slice_size)
+        lowest = (
+            labels.withColumn("held", F.col("label"))
+            .unionByName(arrived, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(
+                F.expr("if(count(label) = count(*), min(label), NULL) AS label"),
+                F.max("held").alias("held"),
+            )
         )
+        lowest, seen = measure(lowest, materialize, n_changed="count_if(NOT label <=> held)")
+        labels = lowest.drop("held")
         if not seen["n_changed"]:
-            return labels.drop("changed")
+            return labels
 
 
-def _candidate_groups(links: DataFrame) -> DataFrame:
+def _candidate_groups(links: DataFrame, slice_size: int) -> DataFrame:
     """``id`` and ``root`` for strongly connected groups, among which are all the traps.
 
     In a trap, the lowest vertex that any member reaches is the trap's own lowest, its root. So
     label each vertex with the lowest that it reaches, forget those that reach a dangling vertex,
     and keep those that their label reaches in turn.
     """
-    with LinkGraph.from_edges(links.selectExpr("dst AS src", "src AS dst")) as reverse:
-        own = reverse.vertices.selectExpr("id", "if(in_weight = 0, NULL, id) AS label")
-        roots = _spread_lowest(reverse, own).where("label IS NOT NULL").toDF("id", "root")
-    inner = label_ends(links, roots).where("src_root = dst_root").select("src", "dst")
-    with LinkGraph.from_edges(materialize(inner)) as forward:
-        reached = _spread_lowest(forward, forward.vertices.selectExpr("id", "id AS label"))
-    return materialize(roots.join(reached.toDF("id", "root"), ["id", "root"], "left_semi"))
+    # On 64-bit integers xxhash64 is one-to-one. It shuffles the order of the ids, so that no way
+    # of numbering a chain defeats the shortcuts.
+    forward = links.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")
+    backward = forward.selectExpr("dst AS src", "src AS dst")
+    own = totals_by_vertex(forward, n_out=("1", "0")).selectExpr(
+        "id", "if(n_out > 0, id, NULL) AS label"
+    )
+    roots = _spread_lowest(backward, materialize(own), slice_size).dropna()
+
+    inner = label_ends(forward, roots).where("src_label = dst_label").select("src", "dst")
+    reached = _spread_lowest(materialize(inner), roots.selectExpr("id", "id AS label"), slice_size)
+    members = roots.join(reached, ["id", "label"]).toDF("hashed", "root")
+    names = links.selectExpr("src AS id", "xxhash64(src) AS hashed").distinct()
+    return materialize(names.join(members, "hashed").drop("hashed"))
 
 
-def rank_traps(edges: DataFrame) -> DataFrame:
+def rank_traps(edges: DataFrame, slice_size: int = EDGES_PER_SLICE) -> DataFrame:
     """Per vertex in a trap: the trap's smallest id, its size, and the outside vertices feeding it.
 
     A trap has at least two vertices. Ids must be 64-bit integers.
     """
-    # On 64-bit integers xxhash64 is one-to-one. It shuffles the order of the ids, so that no way
-    # of numbering a chain defeats the shortcuts.
-    links = materialize(
-        edges.where(IS_LINK)
-        .selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst", "src AS source_id")
-        .distinct()
-    )
-    groups = _candidate_groups(links.select("src", "dst"))
+    links = materialize(edges.where(IS_LINK).select("src", "dst").distinct())
+    groups = _candidate_groups(_trimmed(links), slice_size)
     touching = materialize(
         label_ends(links, groups, "left")
         .where("src_root IS NOT NULL OR dst_root IS NOT NULL")
-        .selectExpr("source_id AS id", "src_root", "dst_root")
+        .selectExpr("src AS id", "src_root", "dst_root")
         .distinct()
     )
     roles = touching.selectExpr(

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.workspace import materialize
+from ranksieve.workspace import materialize, measure
 
 _SLICE = "_slice"
 
@@ -38,8 +38,10 @@ def ordered_scan(
     before and after the row. Keys must not be null, and ``order`` must tell a group's rows apart.
     Without keys the whole table is one group. ``df`` is read twice, once to place the borders.
     """
-    sliced = materialize(
-        df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced, seen = measure(
+        df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()),
+        materialize,
+        n_slices=f"coalesce(max({_SLICE}) + 1, 0)",
     )
     piece = [*keys, _SLICE]
     place = f"struct({', '.join(order)})"
@@ -66,4 +68,9 @@ def ordered_scan(
         .selectExpr(*piece, *carries, crosses)
         .where("_crosses")
     )
-    return sliced.join(F.broadcast(carried), piece, "left").selectExpr(*df.columns, *results)
+    n_tasks = max(seen["n_slices"], df.sparkSession.sparkContext.defaultParallelism)
+    return (
+        sliced.repartitionById(n_tasks, _SLICE)
+        .join(F.broadcast(carried), piece, "left")
+        .selectExpr(*df.columns, *results)
+    )

@@ -7,9 +7,9 @@ work is spread, never the result.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,36 +17,43 @@ from pyspark.sql import functions as F
 from ranksieve.session import shuffle_partitions
 
 # A key is hot when it has more rows than this.
-ROWS_PER_SALT = 10_000
+HOT_ROWS = 10_000
 
 # Only the hottest keys are salted. Any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1024
 
+# Salts land on partitions at random, so it takes several per task's worth of rows to even out.
+SALTS_PER_TASK = 16
+
 SAMPLED_ONE_IN = 100
+
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hottest keys, and the number of salts to spread each one over."""
+    """The hashes of a table's hottest keys, by the number of salts that each is spread over.
+
+    That number follows the key's rows, so the copies on the other side stay under 1% of them.
+    """
 
-    hashes: tuple[int, ...] = ()
-    n_salts: int = 1
+    tiers: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], n_rows: str) -> HotKeys:
         """Pick the hot keys from one row per key; ``n_rows`` is SQL for the key's row count."""
         hottest = (
-            counts.select(F.xxhash64(*keys).alias("key_hash"), F.expr(n_rows).alias("n_rows"))
-            .where(f"n_rows > {ROWS_PER_SALT}")
+            counts.select(F.xxhash64(*keys), F.expr(f"bigint({n_rows}) AS n_rows"))
+            .where(f"n_rows > {HOT_ROWS}")
             .orderBy(F.desc("n_rows"))
             .take(MAX_HOT_KEYS)
         )
-        if not hottest:
-            return cls()
-        wanted = math.ceil(hottest[0].n_rows / ROWS_PER_SALT)
-        n_salts = 4 * min(wanted, shuffle_partitions(counts.sparkSession))
-        return cls(tuple(row.key_hash for row in hottest), n_salts)
+        most_tasks = shuffle_partitions(counts.sparkSession)
+        tiers = defaultdict(list)
+        for key_hash, n in hottest:
+            n_tasks = min(1 << (n // HOT_ROWS).bit_length(), most_tasks)
+            tiers[SALTS_PER_TASK * n_tasks].append(key_hash)
+        return cls(dict(tiers))
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -54,27 +61,29 @@ class HotKeys:
         counts = df.select(*keys).sample(1 / SAMPLED_ONE_IN, seed=0).groupBy(*keys).count()
         return cls.from_counts(counts, keys, f"count * {SAMPLED_ONE_IN}")
 
-    def holds(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is one of the hot ones."""
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.hashes))})")
+    def n_salts(self, keys: Sequence[str]) -> Column:
+        """The number of salts for a row's key: 1 unless the key is hot."""
+        number = "1"
+        for n, hashes in self.tiers.items():
+            is_in_tier = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hashes))})"
+            number = f"if({is_in_tier}, {n}, {number})"
+        return F.expr(number)
 
     def salted(self, keys: Sequence[str]) -> list[str]:
         """The columns on which scattered and replicated rows meet."""
-        return [*keys, _SALT] if self.hashes else list(keys)
+        return [*keys, _SALT] if self.tiers else list(keys)
 
     def scatter(self, df: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> DataFrame:
         """Salt hot rows by their ``spread`` columns, so that a retried task salts them alike."""
-        if not self.hashes:
+        if not self.tiers:
             return df
-        salt = F.pmod(F.hash(*spread), self.n_salts)
-        return df.withColumn(_SALT, F.when(self.holds(keys), salt).otherwise(0))
+        return df.withColumn(_SALT, F.pmod(F.hash(*spread), self.n_salts(keys)))
 
     def replicate(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy each hot row once per salt."""
-        if not self.hashes:
+        if not self.tiers:
             return df
-        last_salt = F.when(self.holds(keys), self.n_salts - 1).otherwise(0)
-        return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.n_salts(keys) - 1)))
 
 
 def _will_be_broadcast(df: DataFrame) -> bool:
@@ -103,7 +112,5 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
         hot = HotKeys() if _will_be_broadcast(table) else HotKeys.find(like or rows, keys)
-    if not hot.hashes:
-        return rows.join(table, keys, how)
     scattered = hot.scatter(rows, keys, spread or rows.columns)
     return scattered.join(hot.replicate(table, keys), hot.salted(keys), how).drop(_SALT)

@@ -52,7 +52,7 @@ def as_if_large(spark):
     """Take the paths meant for large inputs: broadcast nothing, and salt every repeated key."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "ROWS_PER_SALT", 2)
+        patch.setattr(skew, "HOT_ROWS", 2)
         patch.setattr(skew, "SAMPLED_ONE_IN", 1)
         yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
