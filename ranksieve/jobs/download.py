@@ -14,6 +14,7 @@ from ranksieve.operators.dedup.restore import (
 )
 from ranksieve.operators.dedup.store import Store
 from ranksieve.operators.skew import lookup
+from ranksieve.session import shuffle_partitions
 from ranksieve.sources.file_trees import write_file_tree
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import load_store
@@ -38,15 +39,17 @@ def download(requests: DataFrame, store_path: str, output: str) -> DataFrame:
     chunks = materialize(needed_chunks(Store(files, store.chunks)).where("chunk_data IS NOT NULL"))
 
     damaged = files_lacking_chunks(files, chunks).withColumn("is_damaged", F.lit(True))
-    status = """
-        CASE WHEN file_path IS NULL OR local_name IS NULL THEN 'invalid'
-             WHEN recipe IS NULL THEN 'not_found' WHEN is_damaged THEN 'damaged' ELSE 'ok' END"""
-    checked = files.join(damaged, "file_path", "left")
-    answered = lookup(wanted.distinct(), checked, "file_path", "left", like=wanted)
+    health = files.join(damaged, "file_path", "left").selectExpr(
+        "file_path", "if(is_damaged, 'damaged', 'ok') AS status"
+    )
+    status = "if(file_path IS NULL OR local_name IS NULL, 'invalid', coalesce(status, 'not_found'))"
+    answered = lookup(wanted.distinct(), health, "file_path", "left", like=wanted)
     answered = materialize(answered.withColumn("status", F.expr(status)))
 
     placed = materialize(place_downloads(answered.where("status = 'ok'"), "request_id"))
-    targets = placed.selectExpr("saved_as AS file_path", "recipe")
+    # A request is a short row that stands for a whole file, so spread them before they grow.
+    spread = placed.repartition(shuffle_partitions(spark), "request_id")
+    targets = lookup(spread, files, "file_path").selectExpr("saved_as AS file_path", "recipe")
     written = write_file_tree(file_pieces(Store(targets, chunks)), output)
     receipts = placed.select("request_id", "saved_as").join(
         written.withColumnRenamed("file_path", "saved_as"), "saved_as"

@@ -48,7 +48,8 @@ def score_spam(edges: DataFrame, pages: DataFrame, held_out: str, output: str) -
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
         ]
-        model = _fit_and_reload(Pipeline(stages=stages), features.dropna(subset="label"), output)
+        labelled = features.where("label IS NOT NULL")
+        model = _fit_and_reload(Pipeline(stages=stages), labelled, output)
         scored = model.transform(features).withColumn(
             "spam_score", vector_to_array("probability")[1]
         )

@@ -28,8 +28,12 @@ def _slices(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table
 def map_slices(
     edges: DataFrame, combine: Callable[[pa.Table], pa.RecordBatch], schema: str, slice_size: int
 ) -> DataFrame:
-    """Apply ``combine`` to arbitrary bounded slices of the rows, where they lie."""
-    return edges.mapInArrow(lambda batches: map(combine, _slices(batches, slice_size)), schema)
+    """Apply ``combine`` to bounded slices of the rows, where they lie.
+
+    Sorting makes a task that is run again after an executor's loss form the very same slices.
+    """
+    ordered = edges.sortWithinPartitions("src", "dst")
+    return ordered.mapInArrow(lambda batches: map(combine, _slices(batches, slice_size)), schema)
 
 
 def numbered_ends(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -23,6 +23,9 @@ from ranksieve.sources import filesystem
 # ``accumulate`` folds a table's increments into one once there are more than this many.
 MAX_INCREMENTS = 16
 
+# A version lists at most this many superseded files per table; beyond that it is written anew.
+MAX_SUPERSEDED_FILES = 10_000
+
 
 class VersionedTables:
     """The latest version of the tables under ``root``, and any changes not yet committed.
@@ -38,13 +41,15 @@ class VersionedTables:
         self.notes: dict[str, Any] = {}
         self._schemas = schemas
         self._folders: dict[str, list[str]] = {}
+        self._superseded: dict[str, list[str]] = {}
 
         names = filesystem.list_names(spark, f"{self.root}/_versions")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         if versions:
             self.version = max(versions)
             listing = json.loads(filesystem.read_text(spark, self._version_path(self.version)))
-            self._folders, self.notes = listing["tables"], listing["notes"]
+            self._folders, self._superseded = listing["folders"], listing["superseded"]
+            self.notes = listing["notes"]
         self._published = self._listing() if versions else None
 
     def has(self, table: str) -> bool:
@@ -53,7 +58,9 @@ class VersionedTables:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows, uncommitted changes included."""
-        return self._read(table, self._folders.get(table, []))
+        if not self.has(table):
+            return self.spark.createDataFrame([], self._schemas[table]).limit(0)
+        return self._current_rows(table).drop("_file")
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as saved."""
@@ -65,6 +72,7 @@ class VersionedTables:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as saved."""
         self._folders[table] = []
+        self._superseded.pop(table, None)
         return self.append(table, rows)
 
     def replace_partitions(
@@ -84,17 +92,27 @@ class VersionedTables:
         self._folders.setdefault(table, []).append(filesystem.qualify(self.spark, path))
 
     def exclude(self, table: str, keys: DataFrame) -> None:
-        """Drop the rows that match ``keys``. Only the folders that hold one are written anew."""
-        folders = self._folders.get(table, [])
-        if not folders:
+        """Drop the rows that match the distinct ``keys``, rewriting only files that hold one."""
+        if not self.has(table):
+            return
+        rows, on = self._current_rows(table), keys.columns
+        room = MAX_SUPERSEDED_FILES - len(self._superseded.get(table, []))
+        files = (
+            rows.join(keys.withColumn("_matched", F.lit(True)), on, "left")
+            .groupBy("_file")
+            .agg(F.max("_matched").alias("matched"))
+            .orderBy(F.desc("matched"))
+            .take(room + 1)
+        )
+        touched = [name for name, matched in files if matched]
+        if not touched:
             return
-        on = keys.columns
-        located = [self._read(table, [f]).select(*on, F.lit(f).alias("_folder")) for f in folders]
-        matches = reduce(DataFrame.union, located).join(keys, on, "left_semi")
-        touched = [row[0] for row in matches.select("_folder").distinct().collect()]
-        if touched:
-            self._folders[table] = [folder for folder in folders if folder not in touched]
-            self.append(table, self._read(table, touched).join(keys, on, "left_anti"))
+        if len(touched) == len(files):
+            self.replace(table, rows.drop("_file").join(keys, on, "left_anti"))
+        else:
+            affected = rows.where(F.col("_file").isin(touched)).drop("_file")
+            self.append(table, affected.join(keys, on, "left_anti"))
+            self._superseded.setdefault(table, []).extend(touched)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add rows in place of those with the same key, and return them as saved."""
@@ -136,14 +154,20 @@ class VersionedTables:
         ]
 
     def _listing(self) -> str:
-        return json.dumps({"tables": self._folders, "notes": self.notes}, indent=1)
+        listing = {"folders": self._folders, "superseded": self._superseded, "notes": self.notes}
+        return json.dumps(listing, indent=1)
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
     def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
-        schema = self._schemas[table]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
         paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self._schemas[table])
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _current_rows(self, table: str) -> DataFrame:
+        """The rows with the name of their ``_file``. Superseded files are not even opened."""
+        rows = self._read(table, self._folders[table])
+        named = rows.withColumn("_file", F.col("_metadata.file_name"))
+        superseded = self._superseded.get(table)
+        return named.where(~F.col("_file").isin(superseded)) if superseded else named

@@ -45,7 +45,7 @@ def test_the_slower_of_two_writers_fails(open_tables):
         second.commit(by="second")
 
 
-def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, open_tables):
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, open_tables):
     tables = open_tables()
     untouched = tables.append("t", frame(spark, PAIRS, [(1, 1)]))
     tables.append("t", frame(spark, PAIRS, [(2, 2), (3, 3)]))
@@ -53,9 +53,23 @@ def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, open_tabl
     tables.upsert("t", frame(spark, PAIRS, [(3, 30), (4, 40)]), ["k"])
 
     assert rows_of(tables.read("t")) == [(1, 1), (2, 2), (3, 30), (4, 40)]
-    assert set(untouched.inputFiles()) <= set(tables.read("t").inputFiles())
-    (unused,) = tables.unused_folders()
-    assert rows_of(spark.read.parquet(unused)) == [(2, 2), (3, 3)]
+    home = "input_file_name()"
+    assert rows_of(tables.read("t").where("k = 1"), home) == rows_of(untouched, home)
+    tables.commit()
+    assert rows_of(open_tables().read("t")) == rows_of(tables.read("t"))
+
+
+def test_a_table_with_too_many_superseded_files_is_written_anew(spark, open_tables, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SUPERSEDED_FILES", 2)
+    tables = open_tables()
+    tables.append("t", spark.range(0, 10, numPartitions=5).selectExpr("int(id) AS k", "id AS v"))
+    tables.exclude("t", frame(spark, "k INT", [(0,)]))
+    assert tables.unused_folders() == []
+
+    tables.exclude("t", frame(spark, "k INT", [(2,), (4,), (6,)]))
+
+    assert rows_of(tables.read("t"), "k") == [(1,), (3,), (5,), (7,), (8,), (9,)]
+    assert sorted(spark.read.parquet(old).count() for old in tables.unused_folders()) == [1, 10]
 
 
 def test_increments_are_folded_before_they_pile_up(spark, open_tables, monkeypatch):
