@@ -17,7 +17,7 @@ from ranksieve.workspace import materialize, write_table
 
 
 def audit(store: Store, output: str) -> DataFrame:
-    """Check every chunk, write ``faults`` and ``harmed_files`` to a new folder; return the faults."""
+    """Write the store's ``faults`` and ``harmed_files`` to a new folder, and return the faults."""
     require_absent(store.files.sparkSession, output)
     found = write_table(faults(store), f"{output}/faults")
     harmed_files(store.files, found.select("chunk_hash")).write.parquet(f"{output}/harmed_files")

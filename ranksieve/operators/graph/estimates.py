@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.operators.graph.edges import IS_LINK
-from ranksieve.operators.graph.link_graph import LinkGraph
+from ranksieve.operators.graph.link_graph import VERTEX_ROW_BYTES, LinkGraph
 from ranksieve.workspace import checkpoint
 
 
@@ -38,9 +38,9 @@ def supporters(edges: DataFrame, distance: int, sketch_bits: int = 8) -> DataFra
         raise ValueError(f"distance must be at least 1, not {distance}")
     with LinkGraph.from_edges(edges) as graph:
         known = graph.vertices.selectExpr("id", "id AS seen")
-        merge = F.hll_sketch_agg("seen", sketch_bits)
+        merge, row_bytes = F.hll_sketch_agg("seen", sketch_bits), VERTEX_ROW_BYTES
         for _ in range(distance):
-            sent = graph.send(known).selectExpr("dst AS id", "seen")
-            known = checkpoint(known.union(sent).groupBy("id").agg(merge.alias("seen")))
-            merge = F.hll_union_agg("seen")
+            by_target = graph.send(known, row_bytes=row_bytes).groupBy(F.expr("dst AS id"))
+            known = checkpoint(by_target.agg(merge.alias("seen")))
+            merge, row_bytes = F.hll_union_agg("seen"), VERTEX_ROW_BYTES + 2**sketch_bits
     return known.selectExpr("id", "hll_sketch_estimate(seen) AS supporters_estimate")

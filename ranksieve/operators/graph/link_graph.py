@@ -8,15 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.functions.measures import totals
 from ranksieve.operators import skew
 from ranksieve.operators.graph.edges import IS_EDGE, IS_LINK, totals_by_vertex
-from ranksieve.session import shuffle_partitions
+from ranksieve.session import broadcast_limit, shuffle_partitions
 from ranksieve.workspace import checkpoint, measure
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 5_000_000
 
-# A task joins through a hash table up to this many rows, and sorts (which can spill) beyond it.
-MAX_HASHED_ROWS = 4_000_000
+# The size of a row of an id and a number or two.
+VERTEX_ROW_BYTES = 32
+
+# A task joins through a hash table up to this size, and sorts, which can spill, beyond it.
+MAX_HASHED_BYTES = 128 << 20
 
 
 def prepare_graph(
@@ -41,15 +45,17 @@ def prepare_graph(
 
 
 class LinkGraph:
-    """Links that are partitioned by source once, so that each later step moves only vertex rows.
+    """Links that are placed once, so that no later step has to move them.
+
+    They are partitioned by source, with a hub's links spread over several partitions. If the
+    counted vertices fit the session's broadcast limit, the links are partitioned by target instead:
+    values are then broadcast, and summing them per target needs no shuffle.
 
-    The links of a hub are spread over several partitions. Use the graph in a ``with`` block, which
-    releases the cached links at its end. A lost cache partition is rebuilt from the input.
+    Use the graph in a ``with`` block, which releases the cached links at its end. A lost cache
+    partition is rebuilt from the input.
     """
 
     def __init__(self, vertices: DataFrame, links: DataFrame, by: Sequence[str] = ()):
-        self.by = tuple(by)
-        self._source = (*by, "src")
         self.vertices, counts = measure(
             vertices.selectExpr("*", "out_rows = 0 AS is_dangling"),
             checkpoint,
@@ -63,19 +69,29 @@ class LinkGraph:
 
         spark = vertices.sparkSession
         least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        self._n_partitions = max(least, math.ceil(counts["n_links"] / LINKS_PER_TASK))
-
+        n_rows = counts["n_links"] + self.n_vertices
+        self._n_partitions = max(least, math.ceil(n_rows / LINKS_PER_TASK))
+        self._broadcast_limit = broadcast_limit(spark)
+        self._source = (*by, "src")
         self._hubs = skew.HotKeys()
-        if counts["most_links"] > skew.HOT_ROWS:
-            self._hubs = skew.HotKeys.from_counts(self.vertices, (*by, "id"), "out_rows")
-            links = self._with_hub_repeats_summed(links)
-        placed = self._hubs.scatter(links, self._source, ["dst"]).repartition(
-            self._n_partitions, *self._hubs.salted(self._source)
-        )
-        out_weights = self.vertices.select(*by, "id", "out_weight")
+
+        own_rows = self.vertices.selectExpr(*by, "id", "id", "0")
+        if self.n_vertices * VERTEX_ROW_BYTES <= self._broadcast_limit:
+            # With repeats summed, no target has more rows than the few vertices.
+            rows, place = self._summed(links).union(own_rows), (*by, "dst")
+        else:
+            if counts["most_links"] > skew.HOT_ROWS:
+                self._hubs = skew.HotKeys.from_counts(self.vertices, (*by, "id"), "out_rows")
+                # Salting by target cannot spread one pair's repeats, so those become one row.
+                from_hub = self._hubs.n_salts(self._source) > 1
+                links = links.where(~from_hub).union(self._summed(links.where(from_hub)))
+            rows = self._hubs.scatter(links.union(own_rows), self._source, ["dst"])
+            place = self._hubs.salted(self._source)
+
+        self._links = rows.repartition(self._n_partitions, *place)
         self._links = (
-            self._join_sources(placed, out_weights, self.n_vertices)
-            .withColumn("probability", F.expr("weight / out_weight"))
+            self.send(self.vertices.select(*by, "id", "out_weight"))
+            .withColumn("probability", F.expr("if(weight > 0, weight / out_weight, 0)"))
             .drop("weight", "out_weight")
             .persist()
         )
@@ -91,20 +107,24 @@ class LinkGraph:
     def __exit__(self, *exception) -> None:
         self._links.unpersist()
 
-    def send(self, values: DataFrame, n_rows: int | None = None) -> DataFrame:
+    def send(
+        self, values: DataFrame, n_rows: int | None = None, row_bytes: int = VERTEX_ROW_BYTES
+    ) -> DataFrame:
         """Put rows keyed by ``id`` on their vertex's out-links: ``src``, ``dst``, ``probability``.
 
-        ``n_rows`` is the size of ``values``, if that is not one row per vertex.
+        Each row also goes to its own vertex, with probability 0. So grouping by ``dst`` loses no
+        vertex and can carry its other columns along, without a second join. ``n_rows`` is the size
+        of ``values``, if that is not one row per vertex.
         """
-        return self._join_sources(self._links, values, n_rows or self.n_vertices)
-
-    def _join_sources(self, links: DataFrame, values: DataFrame, n_rows: int) -> DataFrame:
+        n_bytes = (n_rows or self.n_vertices) * row_bytes
+        if n_bytes <= self._broadcast_limit:
+            strategy = "broadcast"
+        elif n_bytes <= MAX_HASHED_BYTES * self._n_partitions:
+            strategy = "shuffle_hash"
+        else:
+            strategy = "merge"
         sources = self._hubs.replicate(values.withColumnRenamed("id", "src"), self._source)
-        strategy = "shuffle_hash" if n_rows <= MAX_HASHED_ROWS * self._n_partitions else "merge"
-        return links.join(sources.hint(strategy), self._hubs.salted(self._source))
-
-    def _with_hub_repeats_summed(self, links: DataFrame) -> DataFrame:
-        """Salting by target cannot spread one pair's repeats, so fold those into single rows."""
-        from_hub = self._hubs.n_salts(self._source) > 1
-        summed = links.where(from_hub).groupBy(*self._source, "dst").agg(F.sum("weight"))
-        return links.where(~from_hub).select(*self._source, "dst", "weight").union(summed)
+        return self._links.join(sources.hint(strategy), self._hubs.salted(self._source))
+
+    def _summed(self, links: DataFrame) -> DataFrame:
+        return links.groupBy(*self._source, "dst").agg(*totals("weight"))

@@ -18,16 +18,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.functions.measures import totals
 from ranksieve.operators.graph.link_graph import LinkGraph
 from ranksieve.workspace import Save, checkpoint, measure
 
 ALPHA = 0.15
 ITERATIONS = 5
 
+_MASS_SCHEMA = pa.schema(
+    {"round_no": "int32", "delivered": "float64", "lost": "float64", "total_change": "float64"}
+)
+
 
 def check_settings(alpha: float = ALPHA, iterations: int = ITERATIONS) -> None:
     """Reject a jump probability outside 0 to 1 and a negative number of iterations."""
@@ -84,21 +88,18 @@ def initial_ranks(graph: LinkGraph, columns: Sequence[str] = ("rank",)) -> DataF
 def contributions(
     graph: LinkGraph, ranks: DataFrame, columns: Sequence[str] = ("rank",)
 ) -> DataFrame:
-    """Per link, the part of its source's rank that it carries, as ``<column>_share``."""
-    sent = graph.send(ranks.select("id", *columns))
-    return sent.selectExpr("src", "dst", *(f"{c} * probability AS {c}_share" for c in columns))
+    """Each vertex's row on its out-links, with the part that each carries as ``<column>_share``."""
+    return graph.send(ranks).selectExpr("*", *(f"{c} * probability AS {c}_share" for c in columns))
 
 
 def incoming_mass(
-    ranks: DataFrame, shares: DataFrame, columns: Sequence[str] = ("rank",)
+    graph: LinkGraph, ranks: DataFrame, columns: Sequence[str] = ("rank",)
 ) -> DataFrame:
     """``ranks`` with each vertex's summed shares as ``<column>_incoming``; 0 without in-links."""
-    incoming = [f"{column}_incoming" for column in columns]
-    arriving = shares.select("dst", *(f"{c}_share" for c in columns)).toDF("id", *incoming)
-    # The vertex rows ride along in the same shuffle, which saves joining them back on.
-    carried = [F.expr(f"max({c}) AS {c}") for c in ranks.columns if c != "id"]
-    together = ranks.unionByName(arriving, allowMissingColumns=True)
-    return together.groupBy("id").agg(*carried, *totals(*incoming))
+    carried = [f"max(if(src = dst, {c}, NULL)) AS {c}" for c in ranks.columns if c != "id"]
+    summed = [f"sum({c}_share) AS {c}_incoming" for c in columns]
+    by_target = contributions(graph, ranks, columns).groupBy(F.expr("dst AS id"))
+    return by_target.agg(*map(F.expr, carried + summed))
 
 
 def _dangling_total(column: str) -> str:
@@ -114,8 +115,11 @@ def adjusted_rank(graph: LinkGraph, surfer: Surfer, lost: float) -> str:
     """SQL for the next rank: the incoming mass, with random jumps and the lost mass added."""
     jump = surfer.jump or _double(uniform_share(graph))
     follows = 1 - surfer.alpha
-    respread = surfer.alpha + follows * lost
-    return f"{_double(respread)} * {jump} + {_double(follows)} * {surfer.column}_incoming"
+    jumped = _double(surfer.alpha + follows * lost)
+    # Spark writes a plain literal into its generated code, so a number that changes with each
+    # iteration would have the stage compiled and warmed up anew. An array is passed as data.
+    as_data = f"array({jumped}, {jumped})[int(is_dangling)]"
+    return f"{as_data} * {jump} + {_double(follows)} * {surfer.column}_incoming"
 
 
 def uniform_start(graph: LinkGraph, columns: Sequence[str] = ("rank",)) -> RankState:
@@ -139,13 +143,13 @@ def advance(
 ) -> RankState:
     """Run one iteration. With ``track``, also measure how much the first ranking moves."""
     columns = [surfer.column for surfer in surfers]
-    gathered = incoming_mass(state.ranks, contributions(graph, state.ranks, columns), columns)
+    gathered = incoming_mass(graph, state.ranks, columns)
     outputs = {column: column for column in state.ranks.columns}
     outputs |= {s.column: adjusted_rank(graph, s, state.lost[s.column]) for s in surfers}
     metrics = {column: _dangling_total(column) for column in columns}
     if track:
-        first = columns[0]
-        outputs |= {"_delivered": f"{first}_incoming", "_change": f"abs({outputs[first]} - {first})"}
+        outputs["_delivered"] = f"{columns[0]}_incoming"
+        outputs["_change"] = f"abs({outputs[columns[0]]} - {columns[0]})"
         metrics |= {name: f"coalesce(sum({name}), 0)" for name in ("_delivered", "_change")}
 
     updated = gathered.selectExpr(*(f"{value} AS {name}" for name, value in outputs.items()))
@@ -193,7 +197,7 @@ def first_iteration_terms(edges: DataFrame, alpha: float = ALPHA) -> DataFrame:
     with LinkGraph.from_edges(edges) as graph:
         start = uniform_start(graph)
         lost = start.lost["rank"]
-        terms = incoming_mass(start.ranks, contributions(graph, start.ranks)).selectExpr(
+        terms = incoming_mass(graph, start.ranks).selectExpr(
             "id",
             "rank AS start_rank",
             "rank_incoming AS incoming",
@@ -220,8 +224,8 @@ def mass_by_iteration(edges: DataFrame, iterations: int, alpha: float = ALPHA) -
             (number, after.delivered, before.lost["rank"], after.change)
             for number, (before, after) in enumerate(pairwise(states), start=1)
         ]
-    schema = "round_no INT, delivered DOUBLE, lost DOUBLE, total_change DOUBLE"
-    return edges.sparkSession.createDataFrame(figures, schema)
+    rows = [dict(zip(_MASS_SCHEMA.names, row)) for row in figures]
+    return edges.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _MASS_SCHEMA))
 
 
 def pagerank_until_settled(

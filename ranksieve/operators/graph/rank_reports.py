@@ -88,7 +88,8 @@ def link_flow(edges: DataFrame, alpha: float = ALPHA, iterations: int = ITERATIO
     """The final rank that travels over each linked pair, and its share of the target's intake."""
     with LinkGraph.from_edges(materialize(edge_counts(edges)), "n_edges") as graph:
         ranks = iterate(graph, iterations, [Surfer(alpha=alpha)])
-        flows = materialize(contributions(graph, ranks).withColumnRenamed("rank_share", "flow"))
+        carried = contributions(graph, ranks).where(IS_LINK)
+        flows = materialize(carried.selectExpr("src", "dst", "rank_share AS flow"))
     intakes = flows.groupBy("dst").agg(F.sum("flow").alias("intake"))
     return lookup(flows, intakes, "dst", spread=["src"]).selectExpr(
         "src", "dst", "flow", "try_divide(flow, intake) AS intake_share"

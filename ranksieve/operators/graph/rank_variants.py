@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.functions.measures import totals
+from ranksieve.functions.measures import total
 from ranksieve.operators.graph.link_graph import LinkGraph
 from ranksieve.operators.graph.pagerank import (
     ALPHA,
@@ -95,25 +95,19 @@ def grouped_pagerank(
     ranks = lookup(members, sizes, group, hot=large).selectExpr(
         group, "id", "1 / count AS jump", "1 / count AS rank"
     )
-    jumps = ranks.drop("rank")
+    followed = (F.expr("sum(rank * probability)") * (1 - alpha)).alias("followed")
     for _ in range(iterations):
-        shares = graph.send(ranks.drop("jump"), seen["n_rows"]).select(
-            group,
-            F.col("dst").alias("id"),
-            (F.expr("rank * probability") * (1 - alpha)).alias("followed"),
-        )
-        together = jumps.unionByName(shares, allowMissingColumns=True)
+        by_target = graph.send(ranks, seen["n_rows"]).groupBy(group, F.expr("dst AS id"))
         gathered, seen = measure(
-            together.groupBy(group, "id").agg(*totals("jump", "followed")),
+            by_target.agg(total("jump", where="src = dst").alias("jump"), followed),
             materialize,
             n_rows="count(*)",
         )
         # Whatever did not follow a link has jumped, by choice or from a dangling vertex.
         jumped = gathered.groupBy(group).agg(F.expr("greatest(1 - sum(followed), 0) AS jumped"))
         ranks = lookup(gathered, jumped, group, spread=["id"], hot=large).selectExpr(
-            group, "id", "followed + jumped * jump AS rank"
+            group, "id", "jump", "followed + jumped * jump AS rank"
         )
-        jumps = gathered.where("jump > 0").drop("followed")
     return ranks.select(group, "id", "rank")
 
 

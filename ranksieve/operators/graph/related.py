@@ -102,7 +102,7 @@ def related_pages(
     alpha: float = ALPHA,
     walkers: int = WALKERS,
 ) -> DataFrame:
-    """For each ``id`` of ``origins``, the vertices whose estimated score is ``min_score`` or more."""
+    """For each ``id`` of ``origins``, the vertices estimated to score ``min_score`` or more."""
     if not 0 < alpha < 1:
         raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
     stay = 1 - alpha
@@ -122,7 +122,9 @@ def related_pages(
     visits = [crowds.select("origin_id", "id", "walkers")]
     for leg in range(1, n_legs + 1):
         trails = crowds.selectExpr(
-            "*", f"xxhash64(origin_id, id, {leg}) AS luck", "cast(array() AS ARRAY<BIGINT>) AS trail"
+            "*",
+            f"xxhash64(origin_id, id, {leg}) AS luck",
+            "cast(array() AS ARRAY<BIGINT>) AS trail",
         )
         for _ in range(STEPS_PER_LEG):
             trails = _step(trails, links, busy)

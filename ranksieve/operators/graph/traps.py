@@ -17,18 +17,17 @@ from ranksieve.workspace import materialize, measure
 _LINK_VISITS_PER_SLICE = 20_000_000
 
 
-def _trimmed(links: DataFrame) -> DataFrame:
-    """Drop the out-links of vertices that link to a dangling one, while that shrinks the graph.
+def _trimmed(links: DataFrame, n_links: int, small_enough: int) -> DataFrame:
+    """Drop the out-links of vertices that link to a dangling one, while that halves the graph.
 
     Such vertices are in no trap, and a few passes usually rule out nearly all of a web graph.
     """
-    n_links = None
     while True:
         sources = links.selectExpr("src AS dst").distinct()
         leaky = lookup(links, sources, "dst", "left_anti").select("src").distinct()
-        rest = lookup(links, materialize(leaky), "src", "left_anti").distinct()
-        links, seen = measure(rest, materialize, n_links="count(*)")
-        if n_links is not None and seen["n_links"] >= n_links / 2:
+        rest = lookup(links, materialize(leaky), "src", "left_anti")
+        links, seen = measure(rest.hint("rebalance"), materialize, n_links="count(*)")
+        if not small_enough < seen["n_links"] < n_links / 2:
             return links
         n_links = seen["n_links"]
 
@@ -102,8 +101,9 @@ def rank_traps(edges: DataFrame, slice_size: int = EDGES_PER_SLICE) -> DataFrame
 
     A trap has at least two vertices. Ids must be 64-bit integers.
     """
-    links = materialize(edges.where(IS_LINK).select("src", "dst").distinct())
-    groups = _candidate_groups(_trimmed(links), slice_size)
+    distinct = edges.where(IS_LINK).select("src", "dst").distinct()
+    links, seen = measure(distinct, materialize, n_links="count(*)")
+    groups = _candidate_groups(_trimmed(links, seen["n_links"], slice_size), slice_size)
     touching = materialize(
         label_ends(links, groups, "left")
         .where("src_root IS NOT NULL OR dst_root IS NOT NULL")

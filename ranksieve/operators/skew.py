@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.session import shuffle_partitions
+from ranksieve.session import broadcast_limit, shuffle_partitions
 
 # A key is hot when it has more rows than this.
 HOT_ROWS = 10_000
@@ -88,8 +88,8 @@ class HotKeys:
 
 def _will_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= broadcast_limit(df.sparkSession)
 
 
 def lookup(

@@ -24,7 +24,8 @@ SELECT c.command_id,
        if(status = 'invalid', NULL, u.command_id) AS version_id,
        if(status = 'downloaded', md5(u.content), NULL) AS content_md5
 FROM log c LEFT JOIN uploads u
-     ON u.file_path = c.file_path AND u.place < c.place AND c.place <= coalesce(u.end_place, 1e18)"""
+     ON u.file_path = c.file_path AND u.place < c.place
+        AND c.place <= coalesce(u.end_place, 1e18)"""
 
 STORE_RUNNING_REPORT = f"""
 WITH RECURSIVE {COMMANDS}, {UPLOAD_PIECES},

@@ -44,7 +44,7 @@ def store_upload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     uploaded = files.where("content IS NOT NULL").selectExpr("file_path", "true AS uploaded")
     known = existing_store(spark, data_dir).files.selectExpr("file_path", "true AS known")
-    state = "CASE WHEN uploaded AND known THEN 'replaced' WHEN uploaded THEN 'added' ELSE 'kept' END"
+    state = "if(uploaded, if(known, 'replaced', 'added'), 'kept')"
     return (
         final.withColumns({"n_chunks": F.size("recipe").cast("bigint"), "recipe_md5": recipe_md5()})
         .join(uploaded, "file_path", "left")

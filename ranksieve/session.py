@@ -30,3 +30,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -12,7 +12,6 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession

@@ -55,7 +55,8 @@ def _ring(*ids: int) -> list[tuple[int, int]]:
 def _graph(random: Random) -> dict[str, list[tuple]]:
     pairs = [(random.randrange(1, 25), random.randrange(1, 30)) for _ in range(70)]
     pairs += [(7, 8)] * 40 + [(3, n) for n in range(1, 25)]
-    pairs += [(LOWEST, HIGHEST), (HIGHEST, 1), (0, 0), (40, 40), (None, 41), (42, None), (None, None)]
+    pairs += [(LOWEST, HIGHEST), (HIGHEST, 1), (0, 0), (40, 40)]
+    pairs += [(None, 41), (42, None), (None, None)]
     pairs += [(1, 50), *pairwise(range(50, 62)), (50, 55), (52, 63)]
     pairs += _ring(70, 71, 72) + [(2, 70), (2, 71), (4, 70), (72, 72)]
     pairs += _ring(-5, -6) + _ring(80, 81) + [(81, 70)] + _ring(82, 83) + [(83, 84)]
@@ -150,7 +151,9 @@ def _store(random: Random, base: bytes) -> dict[str, list[tuple]]:
     }
     asked = [*recipes, "A/COPY 1.TXT", None, "a/copy 1.txt", "a/copy 1.txt"]
     names = ["same", "same/below", "../outside", "/absolute", "", "n" * 300, "out/x", None]
-    requests = [(i, "download", p, random.choice(names), at(i % 3)) for i, p in enumerate(asked * 2)]
+    requests = [
+        (i, "download", path, random.choice(names), at(i % 3)) for i, path in enumerate(asked * 2)
+    ]
     doomed = ["a/copy 1.txt", "a/unreadable", "a/unreadable", "bad/missing", "zeros.db", "?", None]
     requests += [(100 + i, "delete", path, None, at(0)) for i, path in enumerate(doomed)]
     requests += [(200, "Delete", "", None, at(0)), (201, None, "", "x", at(0)), *requests[::5]]

@@ -88,7 +88,8 @@ def test_unusable_parameters_are_rejected(sizes):
 
 
 def test_every_inner_position_of_a_long_zero_run_is_an_anchor(spark):
-    files = frame(spark, "id INT, content BINARY", [(1, bytes(20)), (2, b""), (3, bytes(1_200_000))])
+    zeros = [(1, bytes(20)), (2, b""), (3, bytes(1_200_000))]
+    files = frame(spark, "id INT, content BINARY", zeros)
     found = anchors(files.coalesce(1)).groupBy("id").agg({"position": "max", "*": "count"})
     assert rows_of(found, "id", "`max(position)`", "`count(1)`") == [
         (1, 19, 4),

@@ -48,7 +48,7 @@ def test_quantiles_are_within_a_thousandth_of_their_place(spark):
 
 def test_heavy_targets_among_far_more_targets_than_the_sketch_holds(spark):
     hubs = {-1: 150_000, -2: 500, -3: 249}
-    target = "CASE WHEN n < 150000 THEN -1 WHEN n < 150500 THEN -2 WHEN n < 150749 THEN -3 ELSE n END"
+    target = "if(n < 150000, -1, if(n < 150500, -2, if(n < 150749, -3, n)))"
     shuffled = spark.range(500_000).selectExpr("id * 7919 % 500000 AS n")
     links = shuffled.selectExpr("-9L AS src", f"{target} AS dst")
     loops = spark.range(9000).selectExpr("-4L", "-4L")
@@ -105,7 +105,8 @@ def test_tenant_growth_is_within_five_percent(spark, data_dir):
 
 
 def test_the_filter_is_small_never_denies_a_stored_hash_and_seldom_errs(spark, tmp_path):
-    hashes = spark.range(100_000).selectExpr("md5(string(id)) AS chunk_hash", "id < 50000 AS stored")
+    numbers = spark.range(100_000)
+    hashes = numbers.selectExpr("md5(string(id)) AS chunk_hash", "id < 50000 AS stored")
     membership.publish_filter(hashes.where("stored"), str(tmp_path))
 
     answers = membership.ask_filter(hashes, str(tmp_path))
@@ -165,7 +166,7 @@ def test_a_split_keeps_families_together_although_all_share_a_header(spark):
     recipes |= {"empty": [], "damaged": [None, "missing"]}
     hashes = {h for recipe in recipes.values() for h in recipe} - {None, "missing"}
     store = Store(
-        frame(spark, "stored_files", [(path, 1, at(0), recipe) for path, recipe in recipes.items()]),
+        frame(spark, "stored_files", [(path, 1, at(0), recipes[path]) for path in recipes]),
         frame(spark, "stored_chunks", [(chunk_hash, 100) for chunk_hash in hashes]),
     )
 

@@ -45,7 +45,8 @@ def test_a_hub_gets_several_bounded_parts(spark):
         (1, [3, 9]),
         (2, [10]),
     ]
-    assert rows_of(adjacency_as_text(parts))[:3] == [(-4, 0, ""), (1, 6, "-4,2,3,9,9,10"), (2, 0, "")]
+    lists = rows_of(adjacency_as_text(parts))
+    assert lists[:3] == [(-4, 0, ""), (1, 6, "-4,2,3,9,9,10"), (2, 0, "")]
 
 
 @pytest.mark.parametrize("slice_size", [1, 16])

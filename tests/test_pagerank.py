@@ -34,9 +34,11 @@ def values(df, column: str = "rank") -> list[float]:
 def test_the_steps_of_an_iteration(spark):
     with LinkGraph.from_edges(frame(spark, "graph_edges", FIVE_VERTICES)) as graph:
         start = initial_ranks(graph)
-        gathered = incoming_mass(start, contributions(graph, start))
+        gathered = incoming_mass(graph, start)
+        shares = contributions(graph, start).where("src = 1 AND dst = 3")
         assert graph.n_vertices == 5
         assert values(start) == [0.2] * 5
+        assert shares.first().rank_share == pytest.approx(0.2 / 3)
         assert missing_mass(start).first().rank == pytest.approx(0.4)
         assert values(gathered, "rank_incoming") == pytest.approx([0.2, 0.4 / 3, 0.8 / 3, 0, 0])
 
@@ -89,27 +91,35 @@ def test_settling_needs_random_jumps(spark):
         pagerank_until_settled(frame(spark, "graph_edges", []), 0.001, alpha=0)
 
 
-def test_iterations_never_shuffle_the_links_and_their_plans_do_not_grow(spark):
-    plans = []
+class TestWithBroadcastRanks:
+    JOIN = "BroadcastHashJoin"
 
-    def save(df):
-        saved = checkpoint(df)
-        plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
-        return saved
+    def test_iterations_never_shuffle_the_links_and_their_plans_do_not_grow(self, spark):
+        plans = []
 
-    with LinkGraph.from_edges(frame(spark, "graph_edges", FIVE_VERTICES)) as graph:
-        state = uniform_start(graph)
-        for _ in range(4):
-            state = advance(graph, state, [Surfer()], save=save)
+        def save(df):
+            saved = checkpoint(df)
+            plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+            return saved
 
-    last = "\n".join(plans[-1])
-    assert len(plans[-1]) == len(plans[1])
-    assert "Exchange" not in last[last.index("Join") : last.index("InMemoryTableScan")]
+        with LinkGraph.from_edges(frame(spark, "graph_edges", FIVE_VERTICES)) as graph:
+            state = uniform_start(graph)
+            for _ in range(4):
+                state = advance(graph, state, [Surfer()], save=save)
 
+        last = "\n".join(plans[-1])
+        above_links = last[: last.index("InMemoryTableScan")]
+        assert len(plans[-1]) == len(plans[1])
+        assert "Exchange" not in above_links[above_links.index(self.JOIN) :]
 
-def test_ranking_carries_on_when_the_cached_links_are_lost(spark):
-    with LinkGraph.from_edges(frame(spark, "graph_edges", FIVE_VERTICES)) as graph:
-        state = advance(graph, uniform_start(graph), [Surfer()])
-        spark.catalog.clearCache()
-        state = advance(graph, state, [Surfer()])
-    assert values(state.ranks)[:3] == pytest.approx([0.185153333, 0.25372, 0.35742])
+    def test_ranking_carries_on_when_the_cached_links_are_lost(self, spark):
+        with LinkGraph.from_edges(frame(spark, "graph_edges", FIVE_VERTICES)) as graph:
+            state = advance(graph, uniform_start(graph), [Surfer()])
+            spark.catalog.clearCache()
+            state = advance(graph, state, [Surfer()])
+        assert values(state.ranks)[:3] == pytest.approx([0.185153333, 0.25372, 0.35742])
+
+
+@pytest.mark.usefixtures("as_if_large")
+class TestWithPartitionedRanks(TestWithBroadcastRanks):
+    JOIN = "ShuffledHashJoin"

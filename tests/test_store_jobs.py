@@ -125,7 +125,8 @@ def test_restoring_a_damaged_file_fails_rather_than_shortening_it(spark, odd_dir
 
 
 def test_downloads_stay_inside_their_folder_and_never_overwrite_each_other(spark, root, tmp_path):
-    files = [("a", 1, at(0), ["x", "y", "x"]), ("empty", 1, at(0), []), ("bad", 1, at(0), ["x", "?"])]
+    recipes = {"a": ["x", "y", "x"], "empty": [], "bad": ["x", "?"]}
+    files = [(path, 1, at(0), recipe) for path, recipe in recipes.items()]
     chunks = frame(spark, "stored_chunks", [("x", 1, b"x"), ("y", 1, b"y")])
     save_store(Store(frame(spark, "stored_files", files), chunks), root)
     before = files_under(Path(root))
