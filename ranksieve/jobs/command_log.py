@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import recipe_md5
-from ranksieve.jobs.upload import add_chunks, drop_orphans
+from ranksieve.jobs.removal import release
+from ranksieve.jobs.upload import supply_chunks
 from ranksieve.operators.dedup.chunking import PARAMETERS, PER_ROW, recipes
 from ranksieve.operators.dedup.commands import (
     last_commands,
@@ -41,22 +42,24 @@ def apply_changes(saved: SavedStore, commands: DataFrame) -> None:
     )
 
     offered = last_commands(valid_commands(commands, "upload", "delete")).alias("new")
+    known = saved.matching("last_commands", commands.select("file_path")).alias("old")
     settled = """new.file_path = old.file_path
                  AND (new.issued_at, new.command_id) <= (old.issued_at, old.command_id)"""
-    newer = offered.join(saved.read("last_commands").alias("old"), F.expr(settled), "left_anti")
+    newer = offered.join(known, F.expr(settled), "left_anti")
     deciding = saved.accumulate("last_commands", newer, fold=last_commands)
 
-    had_files = saved.has("files")
+    paths = deciding.select("file_path")
+    outdated = saved.matching("files", paths) if saved.has("files") else None
+    saved.exclude("files", paths)
     uploads = materialize(
         _uploads_among(commands, deciding).selectExpr(
             "file_path", "tenant_id", "issued_at AS stored_at", *PARAMETERS, "content"
         )
     )
-    add_chunks(saved, uploads.select(*PARAMETERS, "content"), PER_ROW)
-    saved.exclude("files", deciding.select("file_path"))
-    saved.append("files", recipes(uploads, PER_ROW).drop(*PARAMETERS, "n_bytes"))
-    if had_files:
-        drop_orphans(saved)
+    new_files = saved.append("files", recipes(uploads, PER_ROW).drop(*PARAMETERS, "n_bytes"))
+    supply_chunks(saved, new_files, uploads.select(*PARAMETERS, "content"), PER_ROW)
+    if outdated is not None:
+        release(saved, outdated)
 
 
 def answer_commands(commands: DataFrame, downloads: str) -> DataFrame:

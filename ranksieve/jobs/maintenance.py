@@ -10,7 +10,6 @@ from ranksieve.operators.dedup.chunking import STANDARD, Chunking, chunk
 from ranksieve.operators.dedup.integrity import bad_hashes, faults, harmed_files, sound_hashes
 from ranksieve.operators.dedup.restore import files_lacking_chunks, needed_chunks, recut
 from ranksieve.operators.dedup.store import Store, unique_chunks
-from ranksieve.operators.skew import lookup
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import STORE_SCHEMAS, SavedStore
 from ranksieve.workspace import materialize, write_table
@@ -32,8 +31,9 @@ def repair(donors: DataFrame, store_path: str, chunking: Chunking = STANDARD) ->
     saved = SavedStore(donors.sparkSession, store_path)
     store = saved.contents()
     bad = materialize(bad_hashes(store))
-    matches = lookup(chunk(donors.select("content"), chunking), bad, "chunk_hash", "left_semi")
-    healed = saved.upsert("chunks", unique_chunks(matches), ["chunk_hash"])
+    # If the bad hashes are few, Spark applies this join before the chunks are shuffled.
+    offered = unique_chunks(chunk(donors.select("content"), chunking))
+    healed = saved.upsert("chunks", offered.join(bad, "chunk_hash", "left_semi"), ["chunk_hash"])
     saved.commit()
 
     outcome = bad.join(healed.select("chunk_hash", "chunk_size"), "chunk_hash", "left")

@@ -5,21 +5,27 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ranksieve.jobs.upload import drop_orphans
-from ranksieve.operators.dedup.store import Store, released_chunks
+from ranksieve.operators.dedup.store import released_chunks
 from ranksieve.operators.dedup.usage import expiry_report, mark_expired
 from ranksieve.operators.skew import lookup
 from ranksieve.sources.stores import SavedStore
 from ranksieve.workspace import materialize
 
 
-def _remove_marked(saved: SavedStore, marked: DataFrame, leaving: str) -> DataFrame:
-    """Commit the store without the marked files and the chunks that only they use."""
-    released = materialize(released_chunks(Store(marked, saved.read("chunks")), leaving))
-    saved.exclude("files", marked.where(leaving).select("file_path"))
+def release(saved: SavedStore, removed_files: DataFrame) -> DataFrame:
+    """Free the chunks that only ``removed_files`` used, once these have left the file table."""
+    released = materialize(released_chunks(removed_files, saved.contents()))
     saved.exclude("chunks", released.where("freed").select("chunk_hash"))
+    return released
+
+
+def _remove(saved: SavedStore, files: DataFrame) -> DataFrame:
+    """Commit the store without these of its files and the chunks that only they use."""
+    files = materialize(files.select("file_path", "recipe"))
+    saved.exclude("files", files.select("file_path"))
+    released = release(saved, files)
     saved.commit()
     return released
 
@@ -40,15 +46,14 @@ def delete(requests: DataFrame, store_path: str, unmatched: str | None = None) -
     elif miss := misses.first():
         raise FileNotFoundError(f"{miss.file_path!r} is not in the store")
 
-    paths = deletes.select("file_path", F.lit(True).alias("deleted")).distinct()
-    return _remove_marked(saved, files.join(paths, "file_path", "left"), "deleted")
+    return _remove(saved, saved.matching("files", deletes.select("file_path")))
 
 
 def expire(tenants: DataFrame, store_path: str, now: datetime) -> DataFrame:
     """Delete the files that outlived their tenant's ``retention_days``, and report per tenant."""
     saved = SavedStore(tenants.sparkSession, store_path)
     marked = mark_expired(saved.read("files"), tenants, now)
-    return expiry_report(marked, _remove_marked(saved, marked, "expired"))
+    return expiry_report(marked, _remove(saved, marked.where("expired")))
 
 
 def sweep(spark: SparkSession, store_path: str) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking, as_objects, chunk, recipes
-from ranksieve.operators.dedup.store import Store, orphans, report, unseen_chunks
+from ranksieve.operators.dedup.store import (
+    Store,
+    orphans,
+    recipe_entries,
+    report,
+    unique_chunks,
+    unseen_chunks,
+)
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
 from ranksieve.workspace import materialize, measure, write_table
@@ -27,13 +34,8 @@ class Upload:
         return report(self.store)
 
 
-def add_chunks(saved: SavedStore, objects: DataFrame, chunking: Chunking | None) -> DataFrame:
-    """Append the chunks of ``objects`` that the store lacks: the only shuffle of content."""
-    return saved.append("chunks", unseen_chunks(chunk(objects, chunking), saved.read("chunks")))
-
-
-def add_recipes(saved: SavedStore, files: DataFrame, chunking: Chunking) -> None:
-    """Insert or replace recipes by path. A file that is stored just so already keeps its row."""
+def add_recipes(saved: SavedStore, files: DataFrame, chunking: Chunking) -> DataFrame:
+    """Insert or replace recipes by path, and return them. An unchanged file keeps its row."""
     latest = F.max(F.struct("modified_at", "tenant_id", "recipe")).alias("latest")
     new = (
         recipes(files.select("file_path", "tenant_id", "modified_at", "content"), chunking)
@@ -41,10 +43,24 @@ def add_recipes(saved: SavedStore, files: DataFrame, chunking: Chunking) -> None
         .agg(latest)
         .selectExpr("file_path", "latest.tenant_id", "now() AS stored_at", "latest.recipe")
     )
+    old = saved.matching("files", files.select("file_path"))
     same = """new.file_path = old.file_path
               AND new.tenant_id <=> old.tenant_id AND new.recipe = old.recipe"""
-    changed = new.alias("new").join(saved.read("files").alias("old"), F.expr(same), "left_anti")
-    saved.upsert("files", changed, ["file_path"])
+    changed = new.alias("new").join(old.alias("old"), F.expr(same), "left_anti")
+    return saved.upsert("files", changed, ["file_path"])
+
+
+def supply_chunks(
+    saved: SavedStore, new_files: DataFrame, objects: DataFrame, chunking: Chunking | None
+) -> None:
+    """Append the chunks that the recipes of ``new_files`` lack, cut from their ``objects``.
+
+    This suits a small batch and a large store, whose index is then scanned but not shuffled.
+    """
+    needed = recipe_entries(new_files).distinct()
+    present = saved.matching("chunks", needed)
+    pieces = unique_chunks(chunk(objects, chunking)).join(needed, "chunk_hash", "left_semi")
+    saved.append("chunks", pieces.join(present, "chunk_hash", "left_anti"))
 
 
 def drop_orphans(saved: SavedStore) -> DataFrame:
@@ -60,10 +76,11 @@ def upload_chunks_ahead(
 ) -> DataFrame:
     """The first half of an upload: commit the unseen chunks, and return them.
 
-    Readers notice nothing, as no recipe names these chunks yet.
+    This is its only shuffle of content. Readers notice nothing, as no recipe names the chunks yet.
     """
     saved = SavedStore(files.sparkSession, store_path, create=True)
-    new_chunks = add_chunks(saved, files.select("content"), chunking)
+    pieces = chunk(files.select("content"), chunking)
+    new_chunks = saved.append("chunks", unseen_chunks(pieces, saved.read("chunks")))
     saved.commit()
     return new_chunks
 

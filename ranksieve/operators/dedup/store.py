@@ -141,21 +141,18 @@ def orphans(store: Store) -> DataFrame:
     return store.sizes.join(recipe_entries(store.files).distinct(), "chunk_hash", "left_anti")
 
 
-def released_chunks(store: Store, leaving: str) -> DataFrame:
-    """What removing the files whose boolean column ``leaving`` is true does to their chunks.
+def released_chunks(removed_files: DataFrame, rest: Store) -> DataFrame:
+    """What removing some files does to their chunks, given the ``rest`` of the store.
 
-    One row per stored chunk that they use: ``refs_removed``, ``refs_left`` and ``freed``.
+    One row per stored chunk that they use: ``refs_removed``, ``refs_left`` and ``freed``. If those
+    chunks prove few, the rest of the store is filtered as it is scanned, and not shuffled.
     """
-    counts = (
-        recipe_entries(store.files, leaving)
-        .groupBy("chunk_hash")
-        .agg(
-            F.expr(f"count_if({leaving}) AS refs_removed"),
-            F.expr(f"count_if({leaving} IS NOT TRUE) AS refs_left"),
-        )
-        .where("refs_removed > 0")
+    removed = materialize(reference_counts(removed_files).toDF("chunk_hash", "refs_removed"))
+    sizes = rest.sizes.join(removed, "chunk_hash")
+    left = reference_counts(rest.files).join(removed, "chunk_hash", "left_semi")
+    return sizes.join(left, "chunk_hash", "left").selectExpr(
+        *sizes.columns, "coalesce(ref_count, 0) AS refs_left", "ref_count IS NULL AS freed"
     )
-    return store.sizes.join(counts, "chunk_hash").withColumn("freed", F.expr("refs_left = 0"))
 
 
 def version_delta(pieces: DataFrame, old_versions: DataFrame) -> DataFrame:

@@ -61,6 +61,10 @@ class VersionedTables:
             return self.spark.createDataFrame([], self._schemas[table]).limit(0)
         return self._current_rows(table).drop("_file")
 
+    def matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``. For a few keys the table is scanned but not shuffled."""
+        return self.read(table).join(keys.distinct(), keys.columns, "left_semi")
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as saved."""
         folder = f"{table}/{uuid.uuid4().hex}"

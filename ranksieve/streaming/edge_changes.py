@@ -95,7 +95,7 @@ def track_bursts(
 
     def apply_batch(tables: VersionedTables, new_facts: DataFrame) -> None:
         touched = tables.accumulate("activity", _summed(new_facts), fold=_summed)
-        counts = _summed(tables.read("activity").join(touched, _PERIOD, "left_semi"))
+        counts = _summed(tables.matching("activity", touched.select(_PERIOD)))
         tables.upsert("bursts", counts.where(F.col("n_sources") >= min_sources), _PERIOD)
 
     return keep_current(facts, root, open_tables, apply_batch, every=every)

@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ranksieve.functions.measures import totals
 from ranksieve.functions.utc import utc_day
 from ranksieve.jobs.command_log import apply_changes
-from ranksieve.jobs.upload import add_chunks, add_recipes
+from ranksieve.jobs.upload import add_recipes, supply_chunks
 from ranksieve.operators.dedup.chunking import PARAMETERS, PER_ROW, STANDARD, Chunking, chunk
 from ranksieve.operators.dedup.commands import valid_commands
 from ranksieve.sources.stores import SavedStore
 from ranksieve.sources.versioned import VersionedTables
 from ranksieve.streaming.runner import keep_current
+from ranksieve.workspace import materialize
 
 _DAILY_FIGURES = ("n_uploads", "uploaded_bytes", "new_chunks", "new_bytes")
 
@@ -41,8 +42,8 @@ def upload_files(
     """
 
     def apply_batch(saved: SavedStore, batch: DataFrame) -> None:
-        add_chunks(saved, batch.select("content"), chunking)
-        add_recipes(saved, batch, chunking)
+        new_files = add_recipes(saved, batch, chunking)
+        supply_chunks(saved, new_files, batch.select("content"), chunking)
 
     return keep_current(files, store_path, _open_store, apply_batch, every=every)
 
@@ -57,14 +58,15 @@ def follow_commands(
 def _record_uploads(tables: VersionedTables, uploads: DataFrame) -> None:
     """Count the batch's unseen uploads, and move each chunk to the earliest day that it has now."""
     sizes = uploads.selectExpr("command_id", "upload_day", "length(content) AS n_bytes").distinct()
-    unseen = tables.append("uploads", sizes.join(tables.read("uploads"), "command_id", "left_anti"))
+    counted = tables.matching("uploads", uploads.select("command_id"))
+    unseen = tables.append("uploads", sizes.join(counted, "command_id", "left_anti"))
 
-    offered = (
+    offered = materialize(
         chunk(uploads.drop("command_id"), PER_ROW)
         .groupBy("chunk_hash")
         .agg(F.max("chunk_size").alias("chunk_size"), F.min("upload_day").alias("first_day"))
     )
-    sightings = tables.read("sightings")
+    sightings = tables.matching("sightings", offered.select("chunk_hash"))
     known = sightings.groupBy("chunk_hash").agg(F.min("first_day").alias("former_day"))
     earlier = offered.join(known, "chunk_hash", "left").where(
         "former_day IS NULL OR first_day < former_day"

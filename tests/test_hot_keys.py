@@ -49,7 +49,7 @@ def test_links_of_a_hub_and_of_one_repeated_pair_are_spread(spark, plain_shuffle
         "if(id % 3 = 2, id, id % 3) AS src", "if(id % 3 = 1, 7, id + 10) AS dst"
     )
     with LinkGraph.from_edges(edges) as graph:
-        sent = graph.send(graph.vertices.select("id"))
+        sent = graph.send(graph.vertices.select("id")).where("src != dst")
         assert largest_task_share(sent) < 0.25
         sums = sent.groupBy("src").agg(F.sum("probability").alias("p"))
         assert sums.agg(F.min("p"), F.max("p")).first() == pytest.approx((1, 1))
