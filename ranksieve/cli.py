@@ -59,7 +59,7 @@ def _adjacency(spark: SparkSession, args: Namespace) -> None:
 
 
 def _upload(spark: SparkSession, args: Namespace) -> None:
-    """Upload a folder tree, or a table of files, and print the store's report."""
+    """Upload a file, a folder tree or a table of files, and print the store's report."""
     chunking = Chunking(args.min_size, args.modulus, args.max_size)
     if args.table:
         files = spark.read.schema(SCHEMAS["source_files"]).parquet(args.input)

@@ -11,7 +11,7 @@ from ranksieve.operators.dedup.integrity import bad_hashes, faults, harmed_files
 from ranksieve.operators.dedup.restore import files_lacking_chunks, needed_chunks, recut
 from ranksieve.operators.dedup.store import Store, unique_chunks
 from ranksieve.sources.filesystem import require_absent
-from ranksieve.sources.stores import STORE_SCHEMAS, SavedStore
+from ranksieve.sources.stores import STORE_SCHEMAS, SavedStore, save_store
 from ranksieve.workspace import materialize, write_table
 
 
@@ -47,8 +47,7 @@ def rechunk(store: Store, output: str, chunking: Chunking) -> DataFrame:
     A damaged file keeps its recipe and whatever chunks it has. Returns, per file, whether it was
     ``migrated``, its recipe's length before and after, and the new recipe's checksum.
     """
-    spark = store.files.sparkSession
-    require_absent(spark, output)
+    require_absent(store.files.sparkSession, output)
     damaged = materialize(files_lacking_chunks(store.files, sound_hashes(store.chunks)))
     whole = store.files.join(damaged, "file_path", "left_anti")
     left_as_is = store.files.join(damaged, "file_path", "left_semi")
@@ -58,17 +57,13 @@ def rechunk(store: Store, output: str, chunking: Chunking) -> DataFrame:
         F.expr("sort_array(collect_list(struct(seq, chunk_hash))).chunk_hash AS new_recipe")
     )
     files = store.files.join(new_recipes, "file_path", "left")
-
-    saved = SavedStore(spark, output, create=True)
-    new_chunks = saved.append("chunks", unique_chunks(pieces))
-    carried = needed_chunks(Store(left_as_is, store.chunks))
-    saved.append("chunks", carried.join(new_chunks, "chunk_hash", "left_anti"))
-    new_files = saved.append(
-        "files", files.withColumn("recipe", F.coalesce("new_recipe", "recipe")).drop("new_recipe")
+    files = files.withColumn("recipe", F.coalesce("new_recipe", "recipe")).drop("new_recipe")
+    carried = needed_chunks(Store(left_as_is, store.chunks)).join(
+        pieces.select("chunk_hash").distinct(), "chunk_hash", "left_anti"
     )
-    saved.commit()
+    saved = save_store(Store(files, unique_chunks(pieces).unionByName(carried)), output)
 
-    after = new_files.withColumns({"n_after": F.size("recipe"), "md5_after": recipe_md5()})
+    after = saved.files.withColumns({"n_after": F.size("recipe"), "md5_after": recipe_md5()})
     return (
         store.files.selectExpr("file_path", "size(recipe) AS n_before")
         .join(after, "file_path")

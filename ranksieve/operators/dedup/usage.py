@@ -21,49 +21,52 @@ def _with_file_counts(figures: DataFrame, files: DataFrame, owner: str) -> DataF
     return counted.groupBy(owner).agg(*totals(*counted.columns[1:]))
 
 
-def shares_of_chunks(uses: DataFrame, members: DataFrame, owner: str) -> DataFrame:
-    """Each owner's bytes, from one row per owner and chunk with ``ref_count`` and ``chunk_size``.
+def shares_of_chunks(
+    uses: DataFrame, sizes: DataFrame, members: DataFrame, owner: str
+) -> DataFrame:
+    """Each owner's bytes, from one row per owner and chunk with its ``ref_count``.
 
     ``logical_bytes`` counts every use and ``distinct_bytes`` each chunk once. ``exclusive_bytes``
     is in chunks that no other owner has. ``billed_bytes`` divides each chunk evenly over all its
     uses, so it adds up to the real size. ``members`` has a row for each of an owner's ``n_files``.
     """
-    uses = materialize(uses)
-    chunks = uses.groupBy("chunk_hash").agg(
-        F.count("*").alias("n_owners"), F.sum("ref_count").alias("all_refs")
+    chunks = (
+        uses.groupBy("chunk_hash")
+        .agg(F.count("*").alias("n_owners"), F.sum("ref_count").alias("all_refs"))
+        .join(sizes, "chunk_hash")
     )
-    shared = chunks.where("n_owners > 1").select("chunk_hash", "all_refs")
-    figures = lookup(uses, shared, "chunk_hash", "left", spread=[owner]).selectExpr(
+    figures = lookup(uses, chunks, "chunk_hash", spread=[owner]).selectExpr(
         owner,
         "ref_count * chunk_size AS logical_bytes",
         "chunk_size AS distinct_bytes",
-        "if(all_refs IS NULL, chunk_size, 0) AS exclusive_bytes",
-        "ref_count * chunk_size / coalesce(all_refs, ref_count) AS billed_bytes",
+        "if(n_owners = 1, chunk_size, 0) AS exclusive_bytes",
+        "ref_count * chunk_size / all_refs AS billed_bytes",
     )
     return _with_file_counts(figures, members, owner)
 
 
+def _shares_of_store(store: Store, owner: str) -> DataFrame:
+    uses = materialize(reference_counts(store.files, owner))
+    return shares_of_chunks(uses, store.sizes, store.files, owner)
+
+
 def file_usage(store: Store) -> DataFrame:
     """Per file: its size, its distinct bytes, and what deleting it alone would free."""
-    return shares_of_chunks(references(store, "file_path"), store.files, "file_path").select(
-        "file_path", "logical_bytes", "distinct_bytes", "exclusive_bytes"
-    )
+    return _shares_of_store(store, "file_path").drop("n_files", "billed_bytes")
 
 
 def object_savings(pieces: DataFrame, objects: DataFrame, key: str) -> DataFrame:
     """The same for chunked objects that are in no store. ``objects`` names every ``key``."""
-    uses = pieces.groupBy(key, "chunk_hash").agg(
-        F.count("*").alias("ref_count"), F.max("chunk_size").alias("chunk_size")
-    )
-    return shares_of_chunks(uses, objects, key).selectExpr(
-        key, "logical_bytes AS n_bytes", "distinct_bytes", "exclusive_bytes"
-    )
+    chunk = ["chunk_hash", "chunk_size"]
+    uses = materialize(pieces.groupBy(key, *chunk).agg(F.count("*").alias("ref_count")))
+    shares = shares_of_chunks(uses.drop("chunk_size"), uses.select(chunk).distinct(), objects, key)
+    return shares.selectExpr(key, "logical_bytes AS n_bytes", "distinct_bytes", "exclusive_bytes")
 
 
 def tenant_chargeback(store: Store, tenants: DataFrame) -> DataFrame:
     """Per tenant, null included: what it would need alone, and its fair part of the real size."""
     return (
-        shares_of_chunks(references(store, "tenant_id"), store.files, "tenant_id")
+        _shares_of_store(store, "tenant_id")
         .join(tenants, "tenant_id", "left")
         .selectExpr(
             "tenant_id",

@@ -38,6 +38,7 @@ class HotKeys:
     """
 
     tiers: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    key_types: Sequence[str] = ()
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], n_rows: str) -> HotKeys:
@@ -53,7 +54,8 @@ class HotKeys:
         for key_hash, n in hottest:
             n_tasks = min(1 << (n // HOT_ROWS).bit_length(), most_tasks)
             tiers[SALTS_PER_TASK * n_tasks].append(key_hash)
-        return cls(dict(tiers))
+        types = dict(counts.dtypes)
+        return cls(dict(tiers), [types[key] for key in keys])
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -63,10 +65,11 @@ class HotKeys:
 
     def n_salts(self, keys: Sequence[str]) -> Column:
         """The number of salts for a row's key: 1 unless the key is hot."""
+        # Both sides must hash a key alike, even if one holds it in a wider type.
+        typed = ", ".join(f"try_cast({key} AS {kind})" for key, kind in zip(keys, self.key_types))
         number = "1"
         for n, hashes in self.tiers.items():
-            is_in_tier = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hashes))})"
-            number = f"if({is_in_tier}, {n}, {number})"
+            number = f"if(xxhash64({typed}) IN ({', '.join(map(str, hashes))}), {n}, {number})"
         return F.expr(number)
 
     def salted(self, keys: Sequence[str]) -> list[str]:

@@ -81,15 +81,12 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"file_path": paths, "content": contents})
 
 
-def read_file_tree(
-    spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK
-) -> DataFrame:
-    """``file_path``, relative to ``root``, and ``content`` of every file at any depth.
+def _listed_files(spark: SparkSession, root: str, folders_per_task: int) -> DataFrame:
+    """Every ``file_path`` under ``root``, dealt out evenly wherever in the tree it lies.
 
     A listing task hands back the folders beyond its share, and the next pass spreads those over
-    the cluster again. The files are then dealt out evenly, wherever in the tree they lie.
+    the cluster again.
     """
-    root = filesystem.qualify(spark, root)
     n_cores = spark.sparkContext.defaultParallelism
     folders, budget = spark.sql("SELECT '' AS file_path"), 0
     listings, n_tasks = [], 0
@@ -110,7 +107,22 @@ def read_file_tree(
         folders = folders.repartition(n_cores + seen["n_folders"] // folders_per_task, "file_path")
         budget = folders_per_task
 
-    paths = reduce(DataFrame.union, listings).repartition(max(n_cores, n_tasks), "file_path")
+    return reduce(DataFrame.union, listings).repartition(max(n_cores, n_tasks), "file_path")
+
+
+def read_file_tree(
+    spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK
+) -> DataFrame:
+    """``file_path``, relative to ``root``, and ``content`` of every file at any depth.
+
+    If ``root`` is itself a file, the one row has its name.
+    """
+    root = filesystem.qualify(spark, root)
+    if filesystem.is_folder(spark, root):
+        paths = _listed_files(spark, root, folders_per_task)
+    else:
+        root, _, name = root.rpartition("/")
+        paths = spark.sql("SELECT ? AS file_path", [name])
     return paths.mapInArrow(partial(_read_files, root), "file_path STRING, content BINARY")
 
 

@@ -26,6 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file. It must exist."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    return filesystem.getFileStatus(location).isDirectory()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output location that is already taken, before any work is spent on it."""
     if exists(spark, path):

@@ -4,6 +4,9 @@ Every write goes to a new folder. A *version* is a small JSON file that lists th
 table, and publishing that file is the only step that readers notice. A job that stops earlier
 leaves the previous version intact. Nothing is changed in place or removed, so a DataFrame read
 from one version stays valid. There must be one writer at a time.
+
+This is the little that the jobs need of a table format such as Delta Lake or Iceberg, so that they
+also run where only plain Parquet is to be had.
 """
 
 from __future__ import annotations

@@ -32,6 +32,7 @@ def test_missing_arguments_are_rejected(run):
         ("rank 0.15 1 0 ~/in ~/out", "does not exist"),
         ("adjacency ~/in ~", "already exists"),
         ("upload 15 512 1024 ~/in ~/store", "even"),
+        ("upload 16 512 1024 ~/in ~/store", "does not exist"),
         ("report ~/store", "no store"),
         ("query nonsense ~/in ~/out", "unknown query"),
     ],
@@ -61,3 +62,10 @@ def test_backing_up_a_folder_and_getting_a_file_back(run, tmp_path):
     assert status == 0 and len(unused.split()) == 4
     assert run("download ~/store ~/out --file sub/.b copy/b") == (0, "ok\t1\n")
     assert files_under(tmp_path / "out") == {"copy/b": b"\1" * 9}
+
+
+def test_uploading_a_single_file(run, tmp_path):
+    (tmp_path / "_notes").write_bytes(b"hello")
+    assert run("upload 2 4 4 ~/_notes ~/store")[0] == 0
+    assert run("download ~/store ~/out --file _notes again") == (0, "ok\t1\n")
+    assert files_under(tmp_path / "out") == {"again": b"hello"}

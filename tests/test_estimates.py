@@ -18,11 +18,11 @@ from ranksieve.operators.graph.estimates import heavy_targets
 from ranksieve.operators.graph.rank_reports import rank_quantiles
 from ranksieve.plans import estimates, usage
 from ranksieve.plans.inputs import graph_edges, graph_pages
-from ranksieve.plans.shared_sql import EDGES, REFERENCES, SOURCE_PIECES, utc
+from ranksieve.plans.shared_sql import EDGES, LINES, REFERENCES, SOURCE_PIECES, utc
 from ranksieve.plans.store_sql import STORE_FIRST_UPLOAD
 from tests import brute_force
 from tests.comparison import run_sql
-from tests.helpers import at, files_under, frame, rows_of
+from tests.helpers import at, files_under, frame, md5, rows_of
 
 
 @pytest.fixture(params=["generated", "odd"])
@@ -46,6 +46,18 @@ def test_quantiles_are_within_a_thousandth_of_their_place(spark):
     assert all(abs(math.sqrt(rank) / n - permille / 1000) < 0.001 for permille, rank in quantiles)
 
 
+def test_quantiles_of_a_small_graph_are_its_own_ranks(spark, odd_dir):
+    ranks = sorted(brute_force.pagerank(edge_list(odd_dir)).values())
+    expected = {p: ranks[math.ceil(p * len(ranks) / 1000) - 1] for p in estimates.PERMILLES}
+    found = estimates.approx_rank_quantiles(spark, odd_dir)
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
+def test_heavy_targets_of_few_lines_are_counted_exactly(spark, odd_dir):
+    counted = f"WITH {LINES} SELECT dst, count(*) FROM edges WHERE src != dst GROUP BY 1 ORDER BY 1"
+    assert rows_of(estimates.approx_heavy_targets(spark, odd_dir)) == exact(counted, odd_dir)
+
+
 def test_heavy_targets_among_far_more_targets_than_the_sketch_holds(spark):
     hubs = {-1: 150_000, -2: 500, -3: 249}
     target = "if(n < 150000, -1, if(n < 150500, -2, if(n < 150749, -3, n)))"
@@ -116,6 +128,56 @@ def test_the_filter_is_small_never_denies_a_stored_hash_and_seldom_errs(spark, t
     assert sum(map(len, files_under(tmp_path).values())) < 50_000 * 2
 
 
+def test_membership_covers_every_incoming_chunk(spark, data_dir):
+    true = exact(
+        f"""WITH RECURSIVE {SOURCE_PIECES}
+            SELECT DISTINCT chunk_hash, p.chunk_size, s.chunk_size IS NOT NULL
+            FROM pieces p LEFT JOIN stored_chunks s USING (chunk_hash) ORDER BY 1""",
+        data_dir,
+    )
+    found = rows_of(estimates.approx_chunk_membership(spark, data_dir))
+
+    wrong = [row for row, expected in zip(found, true, strict=True) if row != expected]
+    assert [row[:2] for row in found] == [row[:2] for row in true]
+    assert all(maybe_stored for *_, maybe_stored in wrong) and len(wrong) <= 10
+
+
+def test_a_link_farm_is_recognised_from_its_fellows(spark, tmp_path):
+    random = Random(4)
+    edges = [(page, random.randrange(200)) for page in range(200) for _ in range(3)]
+    edges += [(page, page // 10 * 10 + n) for page in range(200, 260) for n in range(10)]
+    edges += [(None, 1), (999, 999)]
+    pages = [(page, None, None, page < 5, page >= 200) for page in range(250)]
+
+    scores = models.score_spam(
+        frame(spark, "graph_edges", edges),
+        frame(spark, "graph_nodes", pages).withColumnRenamed("vertex_id", "id"),
+        "id % 5 = 0",
+        f"{tmp_path}/model",
+    )
+
+    found = {row.id: row for row in scores.collect()}
+    assert {page for page in range(260) if found[page].spam_score > 0.5} == set(range(200, 260))
+    assert [found[page].role for page in (5, 6, 255, 999)] == [
+        "held_out",
+        "train",
+        "unlabelled",
+        "unlabelled",
+    ]
+
+
+@pytest.mark.parametrize("is_spam", [False, True])
+def test_labels_of_one_kind_still_give_scores(spark, tmp_path, is_spam):
+    pages = frame(spark, "graph_nodes", [(1, None, None, None, is_spam)])
+    scores = models.score_spam(
+        frame(spark, "graph_edges", [(1, 2)]),
+        pages.withColumnRenamed("vertex_id", "id"),
+        "false",
+        f"{tmp_path}/model",
+    )
+    assert rows_of(scores, "spam_score") == [(float(is_spam),)] * 2
+
+
 def test_spam_scores_are_good_and_owe_nothing_to_held_out_labels(spark, data_root, tmp_path):
     data_dir, held_out = f"{data_root}/sf0.01", "id % 5 = 0"
     edges, pages = graph_edges(spark, data_dir), graph_pages(spark, data_dir)
@@ -147,6 +209,14 @@ def test_known_shares_are_exact(spark, odd_dir):
     assert dict(found) == pytest.approx(dict(true))
 
 
+@pytest.mark.parametrize("chunks, share", [([], 0.0), ([(md5(b"x"), 1, b"x")], 1.0)])
+def test_one_training_file_is_enough_for_a_prediction(spark, tmp_path, chunks, share):
+    files = frame(spark, "source_files", [("a", 1, None, b"x"), ("b", None, None, b"y")])
+    store = Store(frame(spark, "stored_files", []), frame(spark, "stored_chunks", chunks))
+    shares = models.predict_savings(files, store, "file_path = 'b'", f"{tmp_path}/model")
+    assert rows_of(shares) == [("a", False, share, share), ("b", True, 0.0, share)]
+
+
 def test_predicted_savings_beat_the_training_mean(spark, data_root):
     shares = estimates.upload_savings_model(spark, f"{data_root}/sf0.1").toPandas()
     tested, mean = shares[shares.held_out], shares.known_share[~shares.held_out].mean()

@@ -44,6 +44,12 @@ def test_lookup_spreads_hot_and_null_keys(spark, plain_shuffles, how):
     assert_same_table(joined.toArrow(), rows.join(table, "k", how).toArrow())
 
 
+def test_lookup_matches_hot_keys_across_integer_types(spark, plain_shuffles):
+    rows = spark.range(30_000).selectExpr("7 AS k", "id")
+    table = spark.sql(f"SELECT * FROM VALUES 7L, {2**40} AS t(k)")
+    assert lookup(rows, table, "k").count() == 30_000
+
+
 def test_links_of_a_hub_and_of_one_repeated_pair_are_spread(spark, plain_shuffles):
     edges = spark.range(90_000).selectExpr(
         "if(id % 3 = 2, id, id % 3) AS src", "if(id % 3 = 1, 7, id + 10) AS dst"
