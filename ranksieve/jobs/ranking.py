@@ -6,11 +6,12 @@ import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ranksieve.jobs.edge_loading import read_edges
-from ranksieve.operators.graph.changes import edges_by_week, logged_weeks
+from ranksieve.operators.graph.changes import logged_weeks, weekly_ranks
 from ranksieve.operators.graph.link_graph import LinkGraph, prepare_graph
 from ranksieve.operators.graph.pagerank import (
     ALPHA,
@@ -23,12 +24,12 @@ from ranksieve.operators.graph.pagerank import (
     start_from,
     uniform_start,
 )
-from ranksieve.operators.graph.rank_variants import separate_pageranks, warm_start
+from ranksieve.operators.graph.rank_variants import warm_start
 from ranksieve.operators.ordering import ordered_scan
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.text_files import read_ranks, write_ranks
 from ranksieve.sources.versioned import VersionedTables
-from ranksieve.workspace import materialize, write_table
+from ranksieve.workspace import write_table
 
 RUN_SCHEMAS = {
     "vertices": "id BIGINT, out_rows BIGINT, out_weight BIGINT, in_weight BIGINT",
@@ -38,6 +39,9 @@ RUN_SCHEMAS = {
 }
 HISTORY_SCHEMAS = {"ranks": "week_start DATE, id BIGINT, rank DOUBLE"}
 
+# Weeks that are ranked together, each widening the rows by a few columns.
+WEEKS_PER_PASS = 8
+
 
 def rank_text_files(
     spark: SparkSession,
@@ -136,9 +140,9 @@ def backfill_history(
     weeks = logged_weeks(changes) if weeks is None else sorted(set(weeks))
     if any(week.weekday() for week in weeks):
         raise ValueError("weeks are named by their Monday")
-    graphs = materialize(edges_by_week(edges, changes, weeks))
-    ranks = separate_pageranks(graphs, "week_start", alpha, iterations, weight="n_edges")
     history = VersionedTables(edges.sparkSession, folder, HISTORY_SCHEMAS)
-    history.replace_partitions("ranks", ranks, "week_start", weeks)
-    history.commit()
+    for due in batched(weeks, WEEKS_PER_PASS):
+        ranks = weekly_ranks(edges, changes, due, alpha, iterations)
+        history.replace_partitions("ranks", ranks, "week_start", due)
+        history.commit()
     return history.read("ranks")

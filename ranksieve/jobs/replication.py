@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,9 @@ def export_months(store: Store, output: str, months_per_pass: int = MONTHS_PER_P
     )
     if not filesystem.exists(spark, output):
         filesystem.make_new_folder(spark, output)
-    for start in range(0, len(pending), months_per_pass):
-        due = pending[start : start + months_per_pass]
+    for due in batched(pending, months_per_pass):
         with filesystem.staging_folder(spark, beside=output) as staging:
-            increments = rows.where(F.col("month_start").isin(due))
+            increments = rows.where(F.col("month_start").isin(*due))
             increments.write.partitionBy("month_start", "kind").parquet(f"{staging}/months")
             for name in (f"month_start={month}" for month in due):
                 filesystem.rename(spark, f"{staging}/months/{name}", f"{output}/{name}")

@@ -6,15 +6,16 @@ A ``put`` leaves its pair one edge and a ``remove`` none. Only a pair's last cha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.functions.utc import utc_week
 from ranksieve.operators.graph.edges import IS_EDGE, edge_counts
-from ranksieve.operators.graph.pagerank import ALPHA, ITERATIONS, pagerank
+from ranksieve.operators.graph.pagerank import ALPHA, ITERATIONS
+from ranksieve.operators.graph.rank_variants import version_pageranks
 from ranksieve.workspace import materialize
 
 _IS_USABLE = f"{IS_EDGE} AND op IN ('put', 'remove')"
@@ -71,17 +72,30 @@ def changed_edges(edges: DataFrame, changes: DataFrame) -> DataFrame:
     return materialize(merge_changes(edges_by_pair(edges), changes).select("src", "dst", "n_edges"))
 
 
+def edge_versions(edges: DataFrame, changes: DataFrame, applied: Mapping[str, Column]) -> DataFrame:
+    """Each pair's number of edges in several versions of the graph, a column for each.
+
+    ``applied`` maps a version's name to the condition on the changes that it has seen.
+    """
+    change = F.expr("struct(changed_at, change_id, int(op = 'put') AS n_edges)")
+    decided = (
+        usable_changes(changes)
+        .groupBy("src", "dst")
+        .agg(*(F.max(F.when(seen, change)).alias(name) for name, seen in applied.items()))
+    )
+    counts = [f"coalesce({name}.n_edges, n_edges, 0) AS {name}" for name in applied]
+    both = edge_counts(edges).join(decided, ["src", "dst"], "full")
+    return materialize(both.selectExpr("src", "dst", *counts))
+
+
 def rank_shift(
     edges: DataFrame, changes: DataFrame, alpha: float = ALPHA, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Every vertex's rank before and after the changes; null where it is no vertex."""
-    before = pagerank(edges, alpha, iterations)
-    after = pagerank(changed_edges(edges, changes), alpha, iterations, weight="n_edges")
-    return (
-        before.toDF("id", "rank_before")
-        .join(after.toDF("id", "rank_after"), "id", "full")
-        .withColumn("growth", F.try_divide("rank_after", "rank_before"))
-    )
+    applied = {"before": F.lit(False), "after": F.lit(True)}
+    pairs = edge_versions(edges, changes, applied)
+    ranks = version_pageranks(pairs, list(applied), alpha, iterations)
+    return ranks.withColumn("growth", F.try_divide("rank_after", "rank_before"))
 
 
 def logged_weeks(changes: DataFrame) -> list[date]:
@@ -89,20 +103,21 @@ def logged_weeks(changes: DataFrame) -> list[date]:
     return sorted(row[0] for row in changes.select(utc_week("changed_at")).distinct().collect())
 
 
-def edges_by_week(edges: DataFrame, changes: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    """The graph at the end of each given week: ``week_start``, ``src``, ``dst``, ``n_edges``."""
-    weekly = (
-        usable_changes(changes)
-        .groupBy("src", "dst", utc_week("changed_at").alias("since"))
-        .agg(last_change())
-        .selectExpr("src", "dst", "since", "bigint(last.is_put) AS n_edges")
-    )
-    # A pair now has one row per week at most, after its original state, whose ``since`` is null.
-    states = edge_counts(edges).unionByName(weekly, allowMissingColumns=True)
-    until = F.lead("since").over(Window.partitionBy("src", "dst").orderBy("since"))
-    in_force = "w -> (since IS NULL OR w >= since) AND (until IS NULL OR w < until)"
+def weekly_ranks(
+    edges: DataFrame,
+    changes: DataFrame,
+    weeks: Sequence[date],
+    alpha: float = ALPHA,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """``week_start``, ``id`` and ``rank`` for the graph at the end of each of a few weeks."""
+    named = {f"week_{week:%Y%m%d}": week for week in weeks}
+    applied = {name: utc_week("changed_at") <= week for name, week in named.items()}
+    pairs = edge_versions(edges, changes, applied)
+    stacked = ", ".join(f"DATE '{week}', rank_{name}" for name, week in named.items())
     return (
-        states.withColumns({"until": until, "weeks": F.lit(list(weeks)).cast("array<date>")})
-        .where("n_edges > 0")
-        .selectExpr(f"explode(filter(weeks, {in_force})) AS week_start", "src", "dst", "n_edges")
+        version_pageranks(pairs, list(named), alpha, iterations)
+        .selectExpr(f"stack({len(named)}, {stacked}) AS (week_start, rank)", "id")
+        .where("rank IS NOT NULL")
+        .select("week_start", "id", "rank")
     )

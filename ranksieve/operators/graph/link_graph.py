@@ -51,8 +51,9 @@ class LinkGraph:
     counted vertices fit the session's broadcast limit, the links are partitioned by target instead:
     values are then broadcast, and summing them per target needs no shuffle.
 
-    Use the graph in a ``with`` block, which releases the cached links at its end. A lost cache
-    partition is rebuilt from the input.
+    ``vertices`` and ``links`` are as from ``prepare_graph``; further link columns must be amounts
+    that add up. Use the graph in a ``with`` block, which releases the cached links at its end. A
+    lost cache partition is rebuilt from the input.
     """
 
     def __init__(self, vertices: DataFrame, links: DataFrame, by: Sequence[str] = ()):
@@ -75,7 +76,8 @@ class LinkGraph:
         self._source = (*by, "src")
         self._hubs = skew.HotKeys()
 
-        own_rows = self.vertices.selectExpr(*by, "id", "id", "0")
+        self._amounts = links.drop(*self._source, "dst").columns
+        own_rows = self.vertices.selectExpr(*by, "id", "id", *["0"] * len(self._amounts))
         if self.n_vertices * VERTEX_ROW_BYTES <= self._broadcast_limit:
             # With repeats summed, no target has more rows than the few vertices.
             rows, place = self._summed(links).union(own_rows), (*by, "dst")
@@ -127,4 +129,4 @@ class LinkGraph:
         return self._links.join(sources.hint(strategy), self._hubs.salted(self._source))
 
     def _summed(self, links: DataFrame) -> DataFrame:
-        return links.groupBy(*self._source, "dst").agg(*totals("weight"))
+        return links.groupBy(*self._source, "dst").agg(*totals(*self._amounts))

@@ -45,18 +45,24 @@ def check_settings(alpha: float = ALPHA, iterations: int = ITERATIONS) -> None:
 class Surfer:
     """One ranking of a graph. Several can travel together and share every join and shuffle.
 
-    ``column`` holds its ranks. ``jump`` names a column of jump shares that sum to 1; without it,
-    jumps land on all vertices alike.
+    ``column`` holds its ranks. The other texts are SQL. ``jump`` gives a vertex's share of the
+    jumps; without it, they land on all vertices alike. ``probability`` and ``dangling`` let a
+    surfer use only some of the links.
     """
 
     column: str = "rank"
     alpha: float = ALPHA
     jump: str | None = None
+    probability: str = "probability"
+    dangling: str = "is_dangling"
 
     def __post_init__(self):
         check_settings(alpha=self.alpha)
 
 
+PLAIN = (Surfer(),)
+
+
 @dataclass(frozen=True)
 class RankState:
     """The ranks between two iterations, and per rank column the mass on dangling vertices.
@@ -79,36 +85,37 @@ def uniform_share(graph: LinkGraph) -> float:
     return 1 / max(graph.n_vertices, 1)
 
 
-def initial_ranks(graph: LinkGraph, columns: Sequence[str] = ("rank",)) -> DataFrame:
+def initial_ranks(graph: LinkGraph, surfers: Sequence[Surfer] = PLAIN) -> DataFrame:
     """``1/N`` at every vertex, which is also the answer after zero iterations."""
-    share = _double(uniform_share(graph))
-    return graph.vertices.selectExpr("id", "is_dangling", *(f"{share} AS {c}" for c in columns))
+    ranks = [f"{_double(uniform_share(graph))} AS {s.column}" for s in surfers]
+    return graph.vertices.selectExpr("id", "is_dangling", *ranks)
 
 
 def contributions(
-    graph: LinkGraph, ranks: DataFrame, columns: Sequence[str] = ("rank",)
+    graph: LinkGraph, ranks: DataFrame, surfers: Sequence[Surfer] = PLAIN
 ) -> DataFrame:
     """Each vertex's row on its out-links, with the part that each carries as ``<column>_share``."""
-    return graph.send(ranks).selectExpr("*", *(f"{c} * probability AS {c}_share" for c in columns))
+    shares = [f"{s.column} * {s.probability} AS {s.column}_share" for s in surfers]
+    return graph.send(ranks).selectExpr("*", *shares)
 
 
 def incoming_mass(
-    graph: LinkGraph, ranks: DataFrame, columns: Sequence[str] = ("rank",)
+    graph: LinkGraph, ranks: DataFrame, surfers: Sequence[Surfer] = PLAIN
 ) -> DataFrame:
     """``ranks`` with each vertex's summed shares as ``<column>_incoming``; 0 without in-links."""
     carried = [f"max(if(src = dst, {c}, NULL)) AS {c}" for c in ranks.columns if c != "id"]
-    summed = [f"sum({c}_share) AS {c}_incoming" for c in columns]
-    by_target = contributions(graph, ranks, columns).groupBy(F.expr("dst AS id"))
+    summed = [f"sum({s.column}_share) AS {s.column}_incoming" for s in surfers]
+    by_target = contributions(graph, ranks, surfers).groupBy(F.expr("dst AS id"))
     return by_target.agg(*map(F.expr, carried + summed))
 
 
-def _dangling_total(column: str) -> str:
-    return f"coalesce(sum(if(is_dangling, {column}, 0)), 0)"
+def _dangling_total(surfer: Surfer) -> str:
+    return f"coalesce(sum(if({surfer.dangling}, {surfer.column}, 0)), 0)"
 
 
-def missing_mass(ranks: DataFrame, columns: Sequence[str] = ("rank",)) -> DataFrame:
+def missing_mass(ranks: DataFrame, surfers: Sequence[Surfer] = PLAIN) -> DataFrame:
     """One row with, per rank column, the rank on dangling vertices, which no link passes on."""
-    return ranks.selectExpr(*(f"{_dangling_total(c)} AS {c}" for c in columns))
+    return ranks.selectExpr(*(f"{_dangling_total(s)} AS {s.column}" for s in surfers))
 
 
 def adjusted_rank(graph: LinkGraph, surfer: Surfer, lost: float) -> str:
@@ -122,15 +129,15 @@ def adjusted_rank(graph: LinkGraph, surfer: Surfer, lost: float) -> str:
     return f"{as_data} * {jump} + {_double(follows)} * {surfer.column}_incoming"
 
 
-def uniform_start(graph: LinkGraph, columns: Sequence[str] = ("rank",)) -> RankState:
+def uniform_start(graph: LinkGraph, surfers: Sequence[Surfer] = PLAIN) -> RankState:
     """The usual starting point."""
     lost = graph.n_dangling * uniform_share(graph)
-    return RankState(initial_ranks(graph, columns), dict.fromkeys(columns, lost))
+    return RankState(initial_ranks(graph, surfers), {s.column: lost for s in surfers})
 
 
-def start_from(ranks: DataFrame, columns: Sequence[str] = ("rank",)) -> RankState:
-    """Start from given ranks: ``id``, ``is_dangling``, the rank columns and any jump columns."""
-    return RankState(ranks, missing_mass(ranks, columns).first().asDict())
+def start_from(ranks: DataFrame, surfers: Sequence[Surfer] = PLAIN) -> RankState:
+    """Start from given ranks: ``id``, ``is_dangling`` and every column that the surfers use."""
+    return RankState(ranks, missing_mass(ranks, surfers).first().asDict())
 
 
 def advance(
@@ -142,32 +149,31 @@ def advance(
     save: Save = checkpoint,
 ) -> RankState:
     """Run one iteration. With ``track``, also measure how much the first ranking moves."""
-    columns = [surfer.column for surfer in surfers]
-    gathered = incoming_mass(graph, state.ranks, columns)
+    gathered = incoming_mass(graph, state.ranks, surfers)
     outputs = {column: column for column in state.ranks.columns}
     outputs |= {s.column: adjusted_rank(graph, s, state.lost[s.column]) for s in surfers}
-    metrics = {column: _dangling_total(column) for column in columns}
+    metrics = {s.column: _dangling_total(s) for s in surfers}
     if track:
-        outputs["_delivered"] = f"{columns[0]}_incoming"
-        outputs["_change"] = f"abs({outputs[columns[0]]} - {columns[0]})"
+        tracked = surfers[0].column
+        outputs["_delivered"] = f"{tracked}_incoming"
+        outputs["_change"] = f"abs({outputs[tracked]} - {tracked})"
         metrics |= {name: f"coalesce(sum({name}), 0)" for name in ("_delivered", "_change")}
 
     updated = gathered.selectExpr(*(f"{value} AS {name}" for name, value in outputs.items()))
     ranks, seen = measure(updated, lambda df: save(df.drop("_delivered", "_change")), **metrics)
-    lost = {column: seen[column] for column in columns}
+    lost = {s.column: seen[s.column] for s in surfers}
     return RankState(ranks, lost, seen.get("_delivered"), seen.get("_change"))
 
 
 def iterate(
     graph: LinkGraph,
     iterations: int = ITERATIONS,
-    surfers: Sequence[Surfer] = (Surfer(),),
+    surfers: Sequence[Surfer] = PLAIN,
     start: DataFrame | None = None,
 ) -> DataFrame:
     """The ranks after exactly ``iterations`` iterations. Other columns of ``start`` are kept."""
     check_settings(iterations=iterations)
-    columns = [surfer.column for surfer in surfers]
-    state = uniform_start(graph, columns) if start is None else start_from(start, columns)
+    state = uniform_start(graph, surfers) if start is None else start_from(start, surfers)
     for _ in range(iterations):
         state = advance(graph, state, surfers)
     return state.ranks.drop("is_dangling")

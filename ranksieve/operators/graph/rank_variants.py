@@ -1,4 +1,4 @@
-"""Rankings with other jump probabilities, other jump targets or another starting point."""
+"""Rankings with other jumps or another starting point, and many rankings at once."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import total
+from ranksieve.operators.graph.edges import IS_LINK, totals_by_vertex
 from ranksieve.operators.graph.link_graph import LinkGraph
 from ranksieve.operators.graph.pagerank import (
     ALPHA,
@@ -75,6 +76,45 @@ def warm_start(
     return iterate(graph, iterations, [Surfer(alpha=alpha)], known.withColumn("rank", rescaled))
 
 
+def version_pageranks(
+    pairs: DataFrame, versions: Sequence[str], alpha: float = ALPHA, iterations: int = ITERATIONS
+) -> DataFrame:
+    """Rank a few versions of one graph in the same passes, as they share most of their links.
+
+    ``pairs`` has ``src``, ``dst`` and, per version, a column of that name with the pair's number
+    of edges. Returns ``id`` and each ``rank_<version>``, which is null where the id is no vertex.
+    """
+    is_link = f"int({IS_LINK})"
+    vertices = totals_by_vertex(
+        pairs,
+        out_rows=(is_link, "0"),
+        out_weight=(is_link, "0"),
+        **{f"out_{v}": (f"{is_link} * {v}", "0") for v in versions},
+        **{f"ends_{v}": (v, v) for v in versions},
+    )
+    links = pairs.where(IS_LINK).selectExpr("src", "dst", "1 AS weight", *versions)
+    with LinkGraph(vertices, links) as graph:
+        # From here on, an out-degree of null stands for a vertex that the version lacks.
+        degrees = graph.vertices.selectExpr(
+            "id", "is_dangling", *(f"if(ends_{v} > 0, out_{v}, NULL) AS out_{v}" for v in versions)
+        )
+        sizes = degrees.selectExpr(*(f"greatest(count(out_{v}), 1)" for v in versions)).first()
+        surfers = [
+            Surfer(
+                f"rank_{v}",
+                alpha,
+                jump=f"(int(out_{v} IS NOT NULL) / {n_vertices})",
+                probability=f"if({v} > 0, {v} / out_{v}, 0)",
+                dangling=f"out_{v} = 0",
+            )
+            for v, n_vertices in zip(versions, sizes)
+        ]
+        start = degrees.selectExpr("*", *(f"{s.jump} AS {s.column}" for s in surfers))
+        ranks = iterate(graph, iterations, surfers, start)
+    present = [f"if(out_{v} IS NULL, NULL, rank_{v}) AS rank_{v}" for v in versions]
+    return ranks.selectExpr("id", *present).dropna(how="all", subset=[s.column for s in surfers])
+
+
 def grouped_pagerank(
     graph: LinkGraph,
     members: DataFrame,
@@ -111,18 +151,6 @@ def grouped_pagerank(
     return ranks.select(group, "id", "rank")
 
 
-def separate_pageranks(
-    edges: DataFrame,
-    group: str,
-    alpha: float = ALPHA,
-    iterations: int = ITERATIONS,
-    weight: str = "1",
-) -> DataFrame:
-    """Rank the edges of each value of ``group`` as a graph of their own."""
-    with LinkGraph.from_edges(edges, weight, by=[group]) as graph:
-        return grouped_pagerank(graph, graph.vertices, group, alpha, iterations)
-
-
 def topic_pageranks(
     edges: DataFrame, topics: DataFrame, alpha: float = ALPHA, iterations: int = ITERATIONS
 ) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ranksieve.operators.graph.edges import IS_LINK, degrees
 from ranksieve.operators.graph.pagerank import ALPHA
 from ranksieve.operators.ordering import ordered_scan
-from ranksieve.operators.skew import HotKeys, lookup
-from ranksieve.workspace import materialize
+from ranksieve.operators.skew import HotKeys, lookup, will_be_broadcast
+from ranksieve.workspace import materialize, measure
 
 # With this many walkers per origin, 99% of the reported scores are off by less than about 0.006.
 WALKERS = 1000
@@ -34,6 +34,10 @@ STEPS_PER_LEG = 6
 # Trips are followed until their remaining weight is below this; the last leg stands for the rest.
 TAIL_WEIGHT = 0.025
 
+ROWS_PER_TASK = 2_000_000
+
+_LINK = ["id", "link_no"]
+
 
 def _chance(*values: object) -> str:
     """SQL for a number from 0 up to 1 that is fixed by the given SQL values."""
@@ -71,9 +75,7 @@ def _step(crowds: DataFrame, links: DataFrame, busy: HotKeys) -> DataFrame:
         "xxhash64(luck, way) AS luck",
         "trail",
     )
-    moved = busy.scatter(aimed, ["id"], ["luck"]).join(
-        busy.replicate(links, ["id"]), busy.salted(["id", "link_no"]), "left"
-    )
+    moved = busy.scatter(aimed, ["id"], ["luck"]).join(links, busy.salted(_LINK), "left")
     return moved.selectExpr(
         "origin_id",
         "dst AS id",
@@ -95,30 +97,10 @@ def _regroup(trails: DataFrame, survival: float, leg: int) -> DataFrame:
     )
 
 
-def related_pages(
-    edges: DataFrame,
-    origins: DataFrame,
-    min_score: float,
-    alpha: float = ALPHA,
-    walkers: int = WALKERS,
-) -> DataFrame:
-    """For each ``id`` of ``origins``, the vertices estimated to score ``min_score`` or more."""
-    if not 0 < alpha < 1:
-        raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
-    stay = 1 - alpha
-    survival = stay**STEPS_PER_LEG
+def _stays(crowds: DataFrame, links: DataFrame, busy: HotKeys, alpha: float) -> DataFrame:
+    """All visits on the crowds' trips: ``origin_id``, ``id`` and the weighted ``walkers``."""
+    survival = (1 - alpha) ** STEPS_PER_LEG
     n_legs = math.ceil(math.log(TAIL_WEIGHT, survival))
-
-    vertices = materialize(degrees(edges))
-    links = _numbered_links(edges, vertices.select("id", "out_degree"))
-    busy = HotKeys.from_counts(vertices, ["id"], "try_divide(in_degree, out_degree)")
-    crowds = vertices.join(origins, "id", "left_semi").selectExpr(
-        "id AS origin_id", "id", "out_degree", f"double({walkers}) AS walkers"
-    )
-    # A few origin rows grow into many trails, so size the tasks by the trails.
-    least = edges.sparkSession.sparkContext.defaultParallelism
-    crowds = crowds.repartition(max(least, crowds.count() * walkers // 1_000_000), "origin_id")
-
     visits = [crowds.select("origin_id", "id", "walkers")]
     for leg in range(1, n_legs + 1):
         trails = crowds.selectExpr(
@@ -130,12 +112,41 @@ def related_pages(
             trails = _step(trails, links, busy)
         trails = materialize(trails.drop("luck"))
         repeats = 1 / (1 - survival) if leg == n_legs else 1
-        weight = F.col("walkers") * F.pow(F.lit(stay), F.col("step") + 1) * repeats
+        weight = F.col("walkers") * F.pow(F.lit(1 - alpha), F.col("step") + 1) * repeats
         stops = trails.selectExpr("origin_id", "walkers", "posexplode(trail) AS (step, id)")
         visits.append(stops.where("id IS NOT NULL").select("origin_id", "id", weight))
         crowds = _regroup(trails, survival, leg)
+    return reduce(DataFrame.union, visits)
+
+
+def related_pages(
+    edges: DataFrame,
+    origins: DataFrame,
+    min_score: float,
+    alpha: float = ALPHA,
+    walkers: int = WALKERS,
+) -> DataFrame:
+    """For each ``id`` of ``origins``, the vertices estimated to score ``min_score`` or more."""
+    if not 0 < alpha < 1:
+        raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
+    vertices, seen = measure(degrees(edges), materialize, n_links="coalesce(sum(out_degree), 0)")
+    crowds = vertices.join(origins, "id", "left_semi").selectExpr(
+        "id AS origin_id", "id", "out_degree", f"double({walkers}) AS walkers"
+    )
+    # A few origin rows grow into many trails, so size the tasks by the trails.
+    n_rows = seen["n_links"] + crowds.count() * walkers
+    n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+
+    busy = HotKeys.from_counts(vertices, ["id"], "try_divide(in_degree, out_degree)")
+    links = busy.replicate(_numbered_links(edges, vertices.select("id", "out_degree")), ["id"])
+    if not will_be_broadcast(links):
+        place = busy.salted(_LINK)
+        links = links.repartition(n_tasks, *place).sortWithinPartitions(*place).persist()
+    try:
+        stays = _stays(crowds.repartition(n_tasks, "origin_id"), links, busy, alpha)
+    finally:
+        links.unpersist()
 
-    stays = reduce(DataFrame.union, visits)
     trips = stays.groupBy("origin_id").agg(F.sum("walkers").alias("trip_time"))
     return (
         stays.groupBy("origin_id", "id")

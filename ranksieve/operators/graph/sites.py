@@ -8,7 +8,7 @@ from ranksieve.functions.measures import totals
 from ranksieve.operators.graph.edges import edge_counts, label_ends
 from ranksieve.operators.graph.link_graph import LinkGraph
 from ranksieve.operators.graph.pagerank import ALPHA, ITERATIONS, Surfer, iterate
-from ranksieve.operators.graph.rank_variants import separate_pageranks
+from ranksieve.operators.graph.rank_variants import grouped_pagerank
 from ranksieve.workspace import materialize
 
 
@@ -38,5 +38,6 @@ def rank_within_sites(
         .where("src_site = dst_site")
         .selectExpr("src_site AS site", "src", "dst", "n_edges")
     )
-    ranks = separate_pageranks(materialize(internal), "site", alpha, iterations, "n_edges")
+    with LinkGraph.from_edges(materialize(internal), "n_edges", by=["site"]) as graphs:
+        ranks = grouped_pagerank(graphs, graphs.vertices, "site", alpha, iterations)
     return ranks.select("id", "site", "rank")

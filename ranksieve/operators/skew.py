@@ -89,7 +89,7 @@ class HotKeys:
         return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.n_salts(keys) - 1)))
 
 
-def _will_be_broadcast(df: DataFrame) -> bool:
+def will_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for ``df`` is within the session's broadcast threshold."""
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= broadcast_limit(df.sparkSession)
@@ -114,6 +114,6 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = HotKeys() if _will_be_broadcast(table) else HotKeys.find(like or rows, keys)
+        hot = HotKeys() if will_be_broadcast(table) else HotKeys.find(like or rows, keys)
     scattered = hot.scatter(rows, keys, spread or rows.columns)
     return scattered.join(hot.replicate(table, keys), hot.salted(keys), how).drop(_SALT)
