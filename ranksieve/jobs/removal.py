@@ -38,9 +38,9 @@ def delete(requests: DataFrame, store_path: str, unmatched: str | None = None) -
     chunks, with their references removed and left.
     """
     saved = SavedStore(requests.sparkSession, store_path)
-    files = saved.read("files")
+    paths = saved.read("files").select("file_path")
     deletes = requests.where("verb = 'delete'")
-    misses = lookup(deletes.distinct(), files.select("file_path"), "file_path", "left_anti")
+    misses = lookup(deletes.distinct(), paths, "file_path", "left_anti", like=deletes)
     if unmatched:
         misses.write.parquet(unmatched)
     elif miss := misses.first():

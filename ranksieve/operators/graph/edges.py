@@ -98,10 +98,15 @@ def summary(edges: DataFrame) -> DataFrame:
     return counts.select(edges.agg(F.count("*")).scalar().alias("n_rows"), *counts.columns)
 
 
-def label_ends(pairs: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the other columns of ``labels``, keyed by ``id``, as ``src_*`` and ``dst_*``."""
+def label_ends(
+    pairs: DataFrame, labels: DataFrame, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Attach the other columns of ``labels``, keyed by ``id``, as ``src_*`` and ``dst_*``.
+
+    ``pairs`` must be distinct. ``how`` and ``like`` are as for ``lookup``.
+    """
     labelled = pairs
     for end in ("src", "dst"):
         names = [end if column == "id" else f"{end}_{column}" for column in labels.columns]
-        labelled = lookup(labelled, labels.toDF(*names), end, how, like=pairs)
+        labelled = lookup(labelled, labels.toDF(*names), end, how, like=like or pairs)
     return labelled

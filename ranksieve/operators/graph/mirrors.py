@@ -32,7 +32,7 @@ def rank_with_mirrors_merged(
         .where("group_size > 1")
     )
     leaders = materialize(lookup(contents, groups, "content_key").select("id", "leader"))
-    merged = label_ends(edge_counts(edges), leaders, "left").selectExpr(
+    merged = label_ends(edge_counts(edges), leaders, "left", like=edges).selectExpr(
         "coalesce(src_leader, src) AS src", "coalesce(dst_leader, dst) AS dst", "n_edges"
     )
     ranks = pagerank(materialize(merged), alpha, iterations, weight="n_edges")

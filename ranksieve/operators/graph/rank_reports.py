@@ -33,16 +33,11 @@ def top_vertices(ranks: DataFrame, edges: DataFrame, sites: DataFrame, k: int) -
     best_first = (F.desc("relative_rank"), "id")
     top = with_relative_rank(ranks).orderBy(*best_first).limit(k)
     top = materialize(top.withColumn("position", F.row_number().over(Window.orderBy(*best_first))))
-    in_degrees = (
-        edges.where(IS_LINK)
-        .selectExpr("dst AS id")
-        .join(top, "id", "left_semi")
-        .groupBy("id")
-        .count()
-    )
+    top_ids = F.broadcast(top.select("id"))
+    in_links = edges.where(IS_LINK).selectExpr("dst AS id").join(top_ids, "id")
     return (
-        top.join(in_degrees, "id", "left")
-        .join(sites.join(top, "id", "left_semi"), "id", "left")
+        top.join(in_links.groupBy("id").count(), "id", "left")
+        .join(sites.join(top_ids, "id"), "id", "left")
         .selectExpr("position", "id", "rank", "coalesce(count, 0) AS in_degree", "site")
     )
 
@@ -63,8 +58,10 @@ def threshold_curve(ranks: DataFrame, exponents: range) -> DataFrame:
     """How many vertices, and how much rank, lie above ``2**exponent`` times the average."""
     steps = ", ".join(map(str, exponents))
     passed = F.expr(f"filter(array({steps}), e -> relative_rank > pow(2, e)) AS passed")
-    bands = with_relative_rank(ranks).groupBy(passed).agg(
-        F.count("*").alias("n"), F.sum("rank").alias("mass")
+    bands = (
+        with_relative_rank(ranks)
+        .groupBy(passed)
+        .agg(F.count("*").alias("n"), F.sum("rank").alias("mass"))
     )
     every_step = ranks.sparkSession.range(1).selectExpr(f"array({steps}) AS passed")
     return (
@@ -78,10 +75,8 @@ def threshold_curve(ranks: DataFrame, exponents: range) -> DataFrame:
 def rank_quantiles(ranks: DataFrame, permilles: Sequence[int], accuracy: int = 10_000) -> DataFrame:
     """Estimated quantiles, each off by at most ``N / accuracy`` places in the sorted ranks."""
     estimates = F.percentile_approx("rank", [permille / 1000 for permille in permilles], accuracy)
-    return (
-        ranks.agg(F.lit(list(permilles)).alias("permille"), estimates.alias("rank_estimate"))
-        .select(F.inline(F.arrays_zip("permille", "rank_estimate")))
-    )
+    both = ranks.agg(F.lit(list(permilles)).alias("permille"), estimates.alias("rank_estimate"))
+    return both.select(F.inline(F.arrays_zip("permille", "rank_estimate")))
 
 
 def link_flow(edges: DataFrame, alpha: float = ALPHA, iterations: int = ITERATIONS) -> DataFrame:

@@ -17,7 +17,7 @@ def rank_sites(
 ) -> DataFrame:
     """Collapse the pages of each site into one vertex, and rank the sites."""
     between_sites = (
-        label_ends(edge_counts(edges), sites)
+        label_ends(edge_counts(edges), sites, like=edges)
         .groupBy("src_site", "dst_site")
         .agg(*totals("n_edges"))
         .toDF("src", "dst", "n_edges")
@@ -34,7 +34,7 @@ def rank_within_sites(
 ) -> DataFrame:
     """Rank each site's internal edges on their own. Large sites are spread like small ones."""
     internal = (
-        label_ends(edge_counts(edges), sites)
+        label_ends(edge_counts(edges), sites, like=edges)
         .where("src_site = dst_site")
         .selectExpr("src_site AS site", "src", "dst", "n_edges")
     )

@@ -210,9 +210,9 @@ def _image_blocks(random: Random, base: bytes) -> list[tuple]:
     return random.sample(blocks, len(blocks)) + blocks[::4]
 
 
-def all_rows() -> dict[str, list[tuple]]:
+def all_rows(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every input table."""
-    random = Random(7)
+    random = Random(seed)
     base = random.randbytes(6000)
     prose = "".join(random.choices("abc \N{EURO SIGN}\N{GRINNING FACE}\n", k=1500))
     return {

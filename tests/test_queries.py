@@ -28,7 +28,8 @@ class QueryChecks:
     """The checks; each subclass says which tables they run on."""
 
     @pytest.fixture(scope="class")
-    def results(self, request, spark, data_dir):
+    @classmethod
+    def results(cls, request, spark, data_dir):
         """The selected queries' futures. Small queries mostly wait, so several run at a time."""
 
         def run(name: str):
@@ -36,8 +37,8 @@ class QueryChecks:
             plan = result._jdf.queryExecution().sparkPlan().toString()
             return result.toArrow(), plan, statement and run_sql(statement, data_dir)
 
-        selected = [test for test in request.session.items if test.cls is request.cls]
-        pool = ThreadPoolExecutor(4)
+        selected = [test for test in request.session.items if test.cls is cls]
+        pool = ThreadPoolExecutor(6)
         names = [test.callspec.params["name"] for test in selected]
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
@@ -52,17 +53,20 @@ class QueryChecks:
 
 class TestGeneratedTables(QueryChecks):
     @pytest.fixture(scope="class")
-    def data_dir(self, data_root):
+    @classmethod
+    def data_dir(cls, data_root):
         return f"{data_root}/sf0.001"
 
 
 class TestOddTablesAsIfLarge(QueryChecks):
     @pytest.fixture(scope="class")
-    def data_dir(self, odd_dir, as_if_large):
+    @classmethod
+    def data_dir(cls, odd_dir, as_if_large):
         return odd_dir
 
 
 class TestEmptyTables(QueryChecks):
     @pytest.fixture(scope="class")
-    def data_dir(self, tmp_path_factory):
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
         return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
