@@ -104,7 +104,9 @@ def upload(
 
     saved = SavedStore(files.sparkSession, store_path)
     add_recipes(saved, files, chunking)
-    drop_orphans(saved)
+    # In a store that this upload started, only a superseded row of the batch can leave orphans.
+    if saved.version > 1 or not files.groupBy("file_path").count().where("count > 1").isEmpty():
+        drop_orphans(saved)
     saved.commit()
     return Upload(saved.contents(), new_chunks)
 

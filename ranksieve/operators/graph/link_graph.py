@@ -76,21 +76,12 @@ class LinkGraph:
         self._source = (*by, "src")
         self._hubs = skew.HotKeys()
 
-        self._amounts = links.drop(*self._source, "dst").columns
-        own_rows = self.vertices.selectExpr(*by, "id", "id", *["0"] * len(self._amounts))
         if self.n_vertices * VERTEX_ROW_BYTES <= self._broadcast_limit:
             # With repeats summed, no target has more rows than the few vertices.
-            rows, place = self._summed(links).union(own_rows), (*by, "dst")
+            rows = self._with_own_rows(self._summed(links))
+            self._links = rows.repartition(self._n_partitions, *by, "dst")
         else:
-            if counts["most_links"] > skew.HOT_ROWS:
-                self._hubs = skew.HotKeys.from_counts(self.vertices, (*by, "id"), "out_rows")
-                # Salting by target cannot spread one pair's repeats, so those become one row.
-                from_hub = self._hubs.n_salts(self._source) > 1
-                links = links.where(~from_hub).union(self._summed(links.where(from_hub)))
-            rows = self._hubs.scatter(links.union(own_rows), self._source, ["dst"])
-            place = self._hubs.salted(self._source)
-
-        self._links = rows.repartition(self._n_partitions, *place)
+            self._links = self._placed_by_source(links, counts["most_links"])
         self._links = (
             self.send(self.vertices.select(*by, "id", "out_weight"))
             .withColumn("probability", F.expr("if(weight > 0, weight / out_weight, 0)"))
@@ -128,5 +119,23 @@ class LinkGraph:
         sources = self._hubs.replicate(values.withColumnRenamed("id", "src"), self._source)
         return self._links.join(sources.hint(strategy), self._hubs.salted(self._source))
 
+    def _placed_by_source(self, links: DataFrame, most_links: int) -> DataFrame:
+        if most_links > skew.HOT_ROWS:
+            sources = self.vertices.withColumnRenamed("id", "src")
+            self._hubs = skew.HotKeys.from_counts(sources, self._source, "out_rows")
+            # Salting by target cannot spread one pair's repeats, so those become one row.
+            from_hub = self._hubs.n_salts(self._source) > 1
+            links = links.where(~from_hub).unionByName(self._summed(links.where(from_hub)))
+        salted = self._hubs.scatter(self._with_own_rows(links), self._source, ["dst"])
+        return salted.repartition(self._n_partitions, *self._hubs.salted(self._source))
+
+    def _amounts(self, links: DataFrame) -> list[str]:
+        return [column for column in links.columns if column not in (*self._source, "dst")]
+
     def _summed(self, links: DataFrame) -> DataFrame:
-        return links.groupBy(*self._source, "dst").agg(*totals(*self._amounts))
+        return links.groupBy(*self._source, "dst").agg(*totals(*self._amounts(links)))
+
+    def _with_own_rows(self, links: DataFrame) -> DataFrame:
+        nothing = [f"0 AS {amount}" for amount in self._amounts(links)]
+        sources = self.vertices.withColumnRenamed("id", "src")
+        return links.unionByName(sources.selectExpr(*self._source, "src AS dst", *nothing))

@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def _edge_lines(text: DataFrame) -> DataFrame:
+def as_edge_lines(text: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_text`` from the rows of Spark's text source."""
     return text.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
 
 
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line in a text file or a folder of them."""
-    return _edge_lines(spark.read.text(path, recursiveFileLookup=True))
-
-
-def stream_edge_lines(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
-    """The same for files that keep arriving. ``options`` go to Spark's file source."""
-    return _edge_lines(spark.readStream.options(**options).text(inbox, recursiveFileLookup=True))
+    """Every line in a text file or a folder of them."""
+    return as_edge_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
 def as_written_line(line_text: str = "line_text") -> Column:

@@ -62,7 +62,9 @@ class VersionedTables:
         """The table's rows, uncommitted changes included."""
         if not self.has(table):
             return self.spark.createDataFrame([], self._schemas[table]).limit(0)
-        return self._current_rows(table).drop("_file")
+        if table in self._superseded:
+            return self._current_rows(table).drop("_file")
+        return self._read(table, self._folders[table])
 
     def matching(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``. For a few keys the table is scanned but not shuffled."""

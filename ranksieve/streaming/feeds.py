@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ranksieve.sources import filesystem
 from ranksieve.sources.tables import SCHEMAS
-from ranksieve.sources.text_files import as_written_line
+from ranksieve.sources.text_files import as_edge_lines, as_written_line
 
 DELIVERIES = 3
 
 
+def _arrivals(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    defaults = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    return spark.readStream.options(**{**defaults, **options})
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
-    """The Parquet files arriving under ``inbox``, with the declared schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    """The Parquet files arriving under ``inbox``, with the declared schema of table ``name``.
+
+    ``options``, such as ``maxBytesPerTrigger``, go to Spark's file source.
+    """
+    return _arrivals(spark, options).schema(SCHEMAS[name]).parquet(inbox)
+
+
+def stream_edge_lines(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
+    """The lines of the edge-list text files arriving under ``inbox``."""
+    return as_edge_lines(_arrivals(spark, options).text(inbox))
 
 
 def backfill(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from functools import partial
 from itertools import count
@@ -15,7 +16,7 @@ from ranksieve.operators.dedup.store import chunk_inventory
 from ranksieve.sources.stores import SavedStore, load_store
 from ranksieve.sources.versioned import VersionedTables
 from ranksieve.streaming import edge_changes, edge_files, uploads
-from ranksieve.streaming.feeds import stream_table
+from ranksieve.streaming.feeds import stream_edge_lines, stream_table
 from tests.helpers import arrow_table, at, md5, rows_of
 
 
@@ -79,6 +80,26 @@ def test_degrees_are_not_recounted_when_a_committed_batch_is_repeated(spark, del
     assert rows_of(quarantine) == [("a", "oops", "one_field")]
 
 
+def test_a_running_stream_takes_a_file_however_old(spark, tmp_path, root):
+    inbox, late = tmp_path / "inbox", tmp_path / "late.txt"
+    inbox.mkdir()
+    (inbox / "first.txt").write_text("1 2\n")
+    late.write_text("2 1\n")
+    os.utime(late, (1, 1))
+
+    query = edge_files.track_degrees(stream_edge_lines(spark, str(inbox)), root, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        late.rename(inbox / late.name)
+        # The first wait may be ended by a listing that was taken before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert rows_of(edge_files.current_degrees(spark, root)) == [(1, 1, 1, 0), (2, 1, 1, 0)]
+
+
 def test_readers_keep_the_last_ranks_until_the_next_are_complete(spark, deliver, root):
     send = partial(deliver, partial(edge_files.refresh_ranks, iterations=1), "edge_lines")
     send(("a", 1, "1 1"))
