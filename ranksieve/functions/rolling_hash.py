@@ -7,6 +7,8 @@ shares no bit with ``modulus - 1``.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 
 # The base of the fingerprint polynomial. Changing it changes every chunk border.
@@ -15,6 +17,10 @@ BASE = 257
 # Bytes hashed per step: small enough for the working arrays to stay in the processor's cache.
 _STRIDE = 1 << 16
 
+# These two only choose between equivalent ways of computing ``crossings``.
+_CHUNKS_TO_MERGE = 8
+_FEW_PATHS = 4
+
 
 def _fingerprints(data: np.ndarray, window: int, modulus: int) -> np.ndarray:
     """The fingerprint of every full window of ``data``, by the offset at which it starts.
@@ -62,14 +68,10 @@ def chunk_ends(flags: bytearray, start: int, end: int, min_size: int, max_size:
     return ends
 
 
-def crossings(
+def _landings(
     flags: bytearray, border: int, min_size: int, max_size: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Follow the cuts to ``border`` from each of the first ``max_size`` positions at once.
-
-    Returns, per starting position, how far the last chunk reaches past the border and how many
-    chunks it took. The content must extend at least to the border.
-    """
+    """Per start, the first cut at or past ``border`` and the chunks up to it, by doubling."""
     size = len(flags) - 1
     positions = np.arange(size + 1)
     stops = np.full(size + 1 + min_size, size)
@@ -82,4 +84,27 @@ def crossings(
     while landing[:max_size].min() < border:
         n_chunks += n_chunks.take(landing)
         landing = landing.take(landing)
-    return landing[:max_size] - border, n_chunks[:max_size]
+    return landing[:max_size], n_chunks[:max_size]
+
+
+def crossings(
+    flags: bytearray, border: int, min_size: int, max_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Follow the cuts to ``border`` from each of the first ``max_size`` positions at once.
+
+    Returns, per starting position, how far the last chunk reaches past the border and how many
+    chunks it took. The content must extend at least to the border.
+    """
+    # In varied bytes, all starts soon run into the same cuts, which need following only once.
+    near = min(border, _CHUNKS_TO_MERGE * max_size)
+    landing, n_chunks = _landings(flags[: near + max_size + 1], near, min_size, max_size)
+    merged, path_of = np.unique(landing, return_inverse=True)
+    if len(merged) > _FEW_PATHS:
+        landing, n_chunks = _landings(flags, border, min_size, max_size)
+        return landing - border, n_chunks
+
+    size = len(flags) - 1
+    paths = [[cut, *chunk_ends(flags, cut, size, min_size, max_size)] for cut in merged.tolist()]
+    n_more = np.array([bisect_left(cuts, border) for cuts in paths])
+    last_cut = np.array([cuts[n] for cuts, n in zip(paths, n_more)])
+    return last_cut[path_of] - border, n_chunks + n_more[path_of]

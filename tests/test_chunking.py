@@ -51,16 +51,25 @@ def test_cuts_equal_the_definition(content, chunking):
     assert ends == list(accumulate(map(len, brute_force.chunks(content, chunking))))
 
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(contents.filter(len), chunkings, st.data())
-def test_crossings_equal_cutting_from_each_start(content, chunking, data):
-    border = data.draw(st.integers(1, len(content)))
+def assert_crossings_equal_cutting(content: bytes, chunking: Chunking, border: int) -> None:
     flags, sizes = flags_of(content, chunking), (chunking.min_size, chunking.max_size)
     for start, (overhang, n_chunks) in enumerate(zip(*crossings(flags, border, *sizes))):
         cuts = [start, *chunk_ends(flags, start, len(content), *sizes)]
         assert cuts[n_chunks] == border + overhang == min(cut for cut in cuts if cut >= border)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(contents.filter(len), chunkings, st.data())
+def test_crossings_equal_cutting_from_each_start(content, chunking, data):
+    assert_crossings_equal_cutting(content, chunking, data.draw(st.integers(1, len(content))))
+
+
+@pytest.mark.parametrize("opening", [b"", b"\0", b"\xff", b"\0\0\1"])
+def test_crossings_whether_or_not_the_starts_merge_early(opening):
+    content = opening * 900 + Random(2).randbytes(3000)
+    assert_crossings_equal_cutting(content, Chunking(8, 32, 64), border=2900)
+
+
 @pytest.mark.parametrize("window, modulus", [(16, 64), (48, 600), (6, 1 << 17), (4, 40_000)])
 def test_anchors_in_a_long_content(window, modulus):
     data = np.random.default_rng(1).integers(-128, 128, 1_000_000, dtype=np.int8)
