@@ -11,21 +11,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ranksieve.jobs import command_log, maintenance, removal
 from ranksieve.jobs.download import download
 from ranksieve.jobs.edge_loading import build_adjacency
 from ranksieve.jobs.ranking import rank_text_files
-from ranksieve.jobs.upload import upload
+from ranksieve.jobs.upload import upload, upload_tree
 from ranksieve.operators.dedup.chunking import Chunking
 from ranksieve.operators.dedup.store import report
 from ranksieve.plans.catalog import QUERIES
 from ranksieve.session import build_session
-from ranksieve.sources.file_trees import read_file_tree
 from ranksieve.sources.stores import load_store
 from ranksieve.sources.tables import SCHEMAS
-from ranksieve.workspace import materialize
 
 
 def _print_figures(figures: dict[str, object]) -> None:
@@ -63,12 +60,10 @@ def _upload(spark: SparkSession, args: Namespace) -> None:
     chunking = Chunking(args.min_size, args.modulus, args.max_size)
     if args.table:
         files = spark.read.schema(SCHEMAS["source_files"]).parquet(args.input)
+        store = upload(files, args.store, chunking, args.skipped).store
     else:
-        # A live tree may change during the upload, so it is read only once.
-        files = materialize(read_file_tree(spark, args.input)).withColumns(
-            {"tenant_id": F.lit(args.tenant).cast("bigint"), "modified_at": F.now()}
-        )
-    _print_figures(upload(files, args.store, chunking, args.skipped).report.first().asDict())
+        store = upload_tree(spark, args.input, args.store, chunking, args.tenant)
+    _print_figures(report(store).first().asDict())
 
 
 def _download(spark: SparkSession, args: Namespace) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import recipe_md5
-from ranksieve.operators.dedup.chunking import STANDARD, Chunking, chunk
+from ranksieve.operators.dedup.chunking import STANDARD, Chunking, chunk, recipes_from_pieces
 from ranksieve.operators.dedup.integrity import bad_hashes, faults, harmed_files, sound_hashes
 from ranksieve.operators.dedup.restore import files_lacking_chunks, needed_chunks, recut
 from ranksieve.operators.dedup.store import Store, unique_chunks
@@ -53,9 +53,7 @@ def rechunk(store: Store, output: str, chunking: Chunking) -> DataFrame:
     left_as_is = store.files.join(damaged, "file_path", "left_semi")
 
     pieces = materialize(recut(Store(whole, store.chunks), chunking))
-    new_recipes = pieces.groupBy("file_path").agg(
-        F.expr("sort_array(collect_list(struct(seq, chunk_hash))).chunk_hash AS new_recipe")
-    )
+    new_recipes = recipes_from_pieces(pieces).withColumnRenamed("recipe", "new_recipe")
     files = store.files.join(new_recipes, "file_path", "left")
     files = files.withColumn("recipe", F.coalesce("new_recipe", "recipe")).drop("new_recipe")
     carried = needed_chunks(Store(left_as_is, store.chunks)).join(

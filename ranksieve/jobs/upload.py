@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranksieve.operators.dedup.chunking import STANDARD, Chunking, as_objects, chunk, recipes
+from ranksieve.operators.dedup.chunking import (
+    STANDARD,
+    Chunking,
+    as_objects,
+    chunk,
+    recipes,
+    recipes_from_pieces,
+)
+from ranksieve.operators.dedup.large_objects import chunk_blocks
 from ranksieve.operators.dedup.store import (
     Store,
     orphans,
@@ -16,10 +24,13 @@ from ranksieve.operators.dedup.store import (
     unique_chunks,
     unseen_chunks,
 )
+from ranksieve.sources.file_trees import read_file_blocks
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
 from ranksieve.workspace import materialize, measure, write_table
 
+BLOCK_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Upload:
@@ -34,20 +45,23 @@ class Upload:
         return report(self.store)
 
 
+def _put_files(saved: SavedStore, new: DataFrame, paths: DataFrame) -> DataFrame:
+    """Insert or replace rows of the file table by path. An unchanged file keeps its row."""
+    new = new.selectExpr("file_path", "tenant_id", "now() AS stored_at", "recipe").alias("new")
+    old = saved.matching("files", paths.select("file_path")).alias("old")
+    same = """new.file_path = old.file_path
+              AND new.tenant_id <=> old.tenant_id AND new.recipe = old.recipe"""
+    return saved.upsert("files", new.join(old, F.expr(same), "left_anti"), ["file_path"])
+
+
 def add_recipes(saved: SavedStore, files: DataFrame, chunking: Chunking) -> DataFrame:
-    """Insert or replace recipes by path, and return them. An unchanged file keeps its row."""
-    latest = F.max(F.struct("modified_at", "tenant_id", "recipe")).alias("latest")
-    new = (
+    """Give each path the recipe of its latest content, and return the rows that this changes."""
+    newest = (
         recipes(files.select("file_path", "tenant_id", "modified_at", "content"), chunking)
         .groupBy("file_path")
-        .agg(latest)
-        .selectExpr("file_path", "latest.tenant_id", "now() AS stored_at", "latest.recipe")
+        .agg(F.max(F.struct("modified_at", "tenant_id", "recipe")).alias("latest"))
     )
-    old = saved.matching("files", files.select("file_path"))
-    same = """new.file_path = old.file_path
-              AND new.tenant_id <=> old.tenant_id AND new.recipe = old.recipe"""
-    changed = new.alias("new").join(old.alias("old"), F.expr(same), "left_anti")
-    return saved.upsert("files", changed, ["file_path"])
+    return _put_files(saved, newest.select("file_path", "latest.*"), files)
 
 
 def supply_chunks(
@@ -111,6 +125,34 @@ def upload(
     return Upload(saved.contents(), new_chunks)
 
 
+def upload_tree(
+    spark: SparkSession,
+    root: str,
+    store_path: str,
+    chunking: Chunking = STANDARD,
+    tenant_id: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
+) -> Store:
+    """Upload a folder tree, or one file, and return the store as saved.
+
+    The tree is read once, as it may be changing. A file of more than ``block_bytes`` is read and
+    cut by many tasks, with the same result as by one.
+    """
+    blocks = materialize(read_file_blocks(spark, root, block_bytes))
+    listing = {"tenant_id": F.lit(tenant_id).cast("bigint"), "modified_at": F.now()}
+
+    large = blocks.where("n_blocks > 1")
+    if not large.isEmpty():
+        pieces = materialize(chunk_blocks(large, "file_path", chunking))
+        saved = SavedStore(spark, store_path, create=True)
+        saved.append("chunks", unseen_chunks(pieces, saved.read("chunks")))
+        _put_files(saved, recipes_from_pieces(pieces).withColumns(listing), large)
+        saved.commit()
+
+    small = blocks.where("n_blocks = 1").withColumnRenamed("block_data", "content")
+    return upload(small.withColumns(listing), store_path, chunking).store
+
+
 def store_column(
     df: DataFrame, id_column: str, content_column: str, output: str, chunking: Chunking = STANDARD
 ) -> DataFrame:

@@ -168,3 +168,9 @@ def recipes(objects: DataFrame, chunking: Chunking | None = STANDARD) -> DataFra
     measured = objects.selectExpr("*", "bigint(length(content)) AS n_bytes")
     hashes = F.expr("transform(pieces, piece -> md5(piece.data))")
     return _cut(measured, chunking).withColumn("recipe", hashes).drop("pieces")
+
+
+def recipes_from_pieces(pieces: DataFrame, key: str = "file_path") -> DataFrame:
+    """The ``recipe`` per ``key``, for chunks that are already rows. Only hashes are shuffled."""
+    ordered = F.expr("sort_array(collect_list(struct(seq, chunk_hash))).chunk_hash AS recipe")
+    return pieces.groupBy(key).agg(ordered)

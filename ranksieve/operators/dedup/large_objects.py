@@ -35,6 +35,9 @@ CHUNKS_PER_SEGMENT = 256
 # Crossing tables per group in the tree. With standard chunking, three levels cover 4 TiB.
 FAN_IN = 256
 
+# With large chunks both numbers are lowered, to this many bytes per segment and entries per group.
+MAX_ROW_LENGTH = 4 << 20
+
 
 def _segments(blocks: DataFrame, key: str, length: int, overlap: int) -> DataFrame:
     """Regroup blocks into rows of ``key``, ``segment_no`` and ``data``."""
@@ -140,7 +143,8 @@ def chunk_blocks(
     An object is its blocks in ``block_no`` order; numbers may skip, and repeated rows count once.
     Returns fingerprinted chunks with their ``seq`` and ``byte_offset`` in the whole object.
     """
-    length = chunks_per_segment * chunking.max_size
+    most_per_row = max(MAX_ROW_LENGTH // chunking.max_size, 2)
+    length = min(chunks_per_segment, most_per_row) * chunking.max_size
     segments, seen = measure(
         _segments(blocks, key, length, chunking.max_size),
         materialize,
@@ -151,7 +155,7 @@ def chunk_blocks(
         partial(_crossing_batches, astuple(chunking), length),
         f"{segment}, exits ARRAY<INT>, counts ARRAY<BIGINT>",
     )
-    entries = _entry_points(tables, key, seen["most_segments"], fan_in)
+    entries = _entry_points(tables, key, seen["most_segments"], min(fan_in, most_per_row))
     cut = segments.join(materialize(entries), [key, "segment_no"]).mapInArrow(
         partial(_chunk_batches, astuple(chunking), length),
         f"{segment}, seq BIGINT, starts ARRAY<BIGINT>, pieces ARRAY<BINARY>",

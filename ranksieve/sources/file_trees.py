@@ -8,9 +8,10 @@ reach the files through ``pyarrow.fs``, so the tree may be on a shared mount, HD
 from __future__ import annotations
 
 import hashlib
+import sys
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -39,7 +40,7 @@ def _connect(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
@@ -66,30 +67,15 @@ def _list_folders(
             paths, sizes = [], []
 
 
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, base = _connect(root)
-    paths, contents, n_bytes = [], [], 0
-    for (path,) in _rows(batches):
-        with storage.open_input_file(f"{base}/{path}") as file:
-            contents.append(file.read())
-        paths.append(path)
-        n_bytes += len(contents[-1])
-        if n_bytes >= _BYTES_PER_BATCH:
-            yield pa.record_batch({"file_path": paths, "content": contents})
-            paths, contents, n_bytes = [], [], 0
-    if paths:
-        yield pa.record_batch({"file_path": paths, "content": contents})
-
-
-def _listed_files(spark: SparkSession, root: str, folders_per_task: int) -> DataFrame:
-    """Every ``file_path`` under ``root``, dealt out evenly wherever in the tree it lies.
+def _listed_files(spark: SparkSession, root: str, folders_per_task: int) -> tuple[DataFrame, float]:
+    """``file_path`` and ``n_bytes`` of every file under ``root``, and the tasks to read them with.
 
     A listing task hands back the folders beyond its share, and the next pass spreads those over
     the cluster again.
     """
     n_cores = spark.sparkContext.defaultParallelism
     folders, budget = spark.sql("SELECT '' AS file_path"), 0
-    listings, n_tasks = [], 0
+    listings, n_tasks = [], 0.0
     while True:
         entries, seen = measure(
             folders.mapInArrow(
@@ -99,31 +85,65 @@ def _listed_files(spark: SparkSession, root: str, folders_per_task: int) -> Data
             n_folders="count_if(n_bytes IS NULL)",
             n_tasks=f"coalesce(sum(n_bytes / {BYTES_PER_TASK} + 1 / {FILES_PER_TASK}), 0)",
         )
-        listings.append(entries.where("n_bytes IS NOT NULL").select("file_path"))
-        n_tasks += int(seen["n_tasks"])
+        listings.append(entries.where("n_bytes IS NOT NULL"))
+        n_tasks += seen["n_tasks"]
         if not seen["n_folders"]:
-            break
+            return reduce(DataFrame.union, listings), n_tasks
         folders = entries.where("n_bytes IS NULL").select("file_path")
         folders = folders.repartition(n_cores + seen["n_folders"] // folders_per_task, "file_path")
         budget = folders_per_task
 
-    return reduce(DataFrame.union, listings).repartition(max(n_cores, n_tasks), "file_path")
-
 
-def read_file_tree(
-    spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK
+def _read_blocks(
+    root: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    storage, base = _connect(root)
+    for batch in batches:
+        held, n_held = [], 0
+        for n_done, (path, n_blocks, block_no) in enumerate(_rows([batch]), start=1):
+            with storage.open_input_file(f"{base}/{path}") as file:
+                file.seek(block_no * block_bytes)
+                held.append(file.read(None if block_no == n_blocks - 1 else block_bytes))
+            n_held += len(held[-1])
+            if n_held >= _BYTES_PER_BATCH or n_done == len(batch):
+                yield batch[n_done - len(held) : n_done].append_column("block_data", pa.array(held))
+                held, n_held = [], 0
+
+
+def read_file_blocks(
+    spark: SparkSession, root: str, block_bytes: int, folders_per_task: int = FOLDERS_PER_TASK
 ) -> DataFrame:
-    """``file_path``, relative to ``root``, and ``content`` of every file at any depth.
+    """Every file at any depth, as ``file_path``, ``n_blocks``, ``block_no``, ``block_data``.
 
-    If ``root`` is itself a file, the one row has its name.
+    Paths are relative to ``root``; if that is itself a file, the path is its name. An empty file
+    has one empty block. Blocks are dealt out evenly, whichever folder or file they are from.
     """
     root = filesystem.qualify(spark, root)
-    if filesystem.is_folder(spark, root):
-        paths = _listed_files(spark, root, folders_per_task)
+    size = filesystem.file_size(spark, root)
+    if size is None:
+        files, n_tasks = _listed_files(spark, root, folders_per_task)
     else:
         root, _, name = root.rpartition("/")
-        paths = spark.sql("SELECT ? AS file_path", [name])
-    return paths.mapInArrow(partial(_read_files, root), "file_path STRING, content BINARY")
+        files = spark.sql("SELECT ? AS file_path, ? AS n_bytes", [name, size])
+        n_tasks = size / BYTES_PER_TASK
+    n_tasks = max(int(n_tasks), spark.sparkContext.defaultParallelism)
+    return (
+        files.selectExpr("file_path", f"greatest(n_bytes - 1, 0) div {block_bytes} + 1 AS n_blocks")
+        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block_no")
+        .repartition(n_tasks, "file_path", "block_no")
+        .mapInArrow(
+            partial(_read_blocks, root, block_bytes),
+            "file_path STRING, n_blocks BIGINT, block_no BIGINT, block_data BINARY",
+        )
+    )
+
+
+def read_file_tree(
+    spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK
+) -> DataFrame:
+    """The same with each file whole in one row: ``file_path`` and ``content``."""
+    blocks = read_file_blocks(spark, root, sys.maxsize, folders_per_task)
+    return blocks.selectExpr("file_path", "block_data AS content")
 
 
 def _write_files(

@@ -26,12 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder rather than a file. It must exist."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at ``path``, or ``None`` if it is a folder. It must exist."""
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
-    return filesystem.getFileStatus(location).isDirectory()
+    status = filesystem.getFileStatus(location)
+    return None if status.isDirectory() else status.getLen()
 
 
 def require_absent(spark: SparkSession, path: str) -> None:

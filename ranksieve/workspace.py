@@ -37,7 +37,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is refused."""
-    df.write.parquet(path)
+    # Rows may hold whole files, so Parquet must not wait for a hundred before checking their size.
+    df.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -113,6 +114,25 @@ def test_a_stopped_upload_leaves_the_old_files_readable_and_can_be_finished(spar
     assert finished.store.chunks.count() == finished.report.first().unique_chunks
 
 
+def test_files_of_many_blocks_get_the_recipes_of_whole_files(spark, root, tmp_path):
+    random, chunking = Random(6), Chunking(4, 8, 12)
+    large = random.randbytes(4000) + bytes(3001)
+    contents = {"large": large, "two blocks": large[:200], "one block": large[:100], "empty": b""}
+    (tmp_path / "in").mkdir()
+    for path, content in contents.items():
+        (tmp_path / "in" / path).write_bytes(content)
+    upload(batch(spark, {"large": b"an earlier version"}), root)
+
+    store = uploading.upload_tree(spark, f"{tmp_path}/in", root, chunking, 7, block_bytes=100)
+
+    assert rows_of(store.files, "file_path", "tenant_id", "recipe") == sorted(
+        (path, 7, list(map(md5, brute_force.chunks(content, chunking))))
+        for path, content in contents.items()
+    )
+    assert restored(store) == contents
+    assert orphans(store).isEmpty()
+
+
 def test_a_backup_that_differs_or_lacks_a_file_fails_verification(spark, root):
     upload(batch(spark, CONTENTS), root, TINY)
     with pytest.raises(ValueError, match="2 file"):
