@@ -113,7 +113,7 @@ def upload(
     keeping a copy of it in between; it must not change meanwhile.
     """
     if skipped:
-        files.where("content IS NULL").select("file_path").write.parquet(skipped)
+        require_absent(files.sparkSession, skipped)
     new_chunks = upload_chunks_ahead(files, store_path, chunking)
 
     saved = SavedStore(files.sparkSession, store_path)
@@ -122,6 +122,8 @@ def upload(
     if saved.version > 1 or not files.groupBy("file_path").count().where("count > 1").isEmpty():
         drop_orphans(saved)
     saved.commit()
+    if skipped:
+        files.where("content IS NULL").select("file_path").write.parquet(skipped)
     return Upload(saved.contents(), new_chunks)
 
 

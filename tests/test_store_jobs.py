@@ -104,10 +104,10 @@ def test_a_stopped_upload_leaves_the_old_files_readable_and_can_be_finished(spar
     upload(batch(spark, {"a": b"old a", "kept": b"kept"}), root, TINY)
     with patch.object(uploading, "add_recipes", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
-            upload(batch(spark, CONTENTS), root, TINY)
+            upload(batch(spark, CONTENTS), root, TINY, f"{root}-skipped")
     assert restored(load_store(spark, root)) == {"a": b"old a", "kept": b"kept"}
 
-    finished = upload(batch(spark, CONTENTS), root, TINY)
+    finished = upload(batch(spark, CONTENTS), root, TINY, f"{root}-skipped")
 
     assert finished.new_chunks.isEmpty()
     assert restored(finished.store) == {**CONTENTS, "kept": b"kept"}
