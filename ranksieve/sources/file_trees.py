@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,14 +31,6 @@ BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 
 
-def _connect(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path behind a qualified Hadoop path."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -49,7 +40,7 @@ def _list_folders(
     root: str, budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """List the given folders and up to ``budget`` below them; others come back without a size."""
-    storage, base = _connect(root)
+    storage, base = filesystem.connect(root)
     waiting = deque(folder for (folder,) in _rows(batches))
     paths, sizes = [], []
     while waiting:
@@ -97,7 +88,7 @@ def _listed_files(spark: SparkSession, root: str, folders_per_task: int) -> tupl
 def _read_blocks(
     root: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    storage, base = _connect(root)
+    storage, base = filesystem.connect(root)
     for batch in batches:
         held, n_held = [], 0
         for n_done, (path, n_blocks, block_no) in enumerate(_rows([batch]), start=1):
@@ -149,8 +140,8 @@ def read_file_tree(
 def _write_files(
     root: str, staging: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    storage, base = _connect(root)
-    draft = f"{_connect(staging)[1]}/{uuid.uuid4().hex}"
+    storage, base = filesystem.connect(root)
+    draft = f"{filesystem.connect(staging)[1]}/{uuid.uuid4().hex}"
     written = []
     for path, pieces in groupby(_rows(batches), key=itemgetter(0)):
         digest, n_bytes = hashlib.md5(), 0

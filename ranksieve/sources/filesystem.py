@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def connect(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path by which a task reaches a qualified Hadoop path."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)

@@ -7,14 +7,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ranksieve.sources.filesystem import staging_folder
+
 Save = Callable[[DataFrame], DataFrame]
 
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -42,9 +48,29 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _write_step(df: DataFrame, folder: str | None) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(df.sparkSession, "step")
+    return write_table(df, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, as a table: later steps know its true size and prune its columns."""
-    return write_table(df, new_folder(df.sparkSession, "step"))
+    return _write_step(df, _SCRATCH_FOLDER.get())
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Save]:
+    """Remove, when the block ends, the tables that ``materialize`` made inside it.
+
+    The block is given a function that saves a result which must outlive it.
+    """
+    enclosing = _SCRATCH_FOLDER.get()
+    with staging_folder(spark, new_folder(spark, "steps")) as folder:
+        token = _SCRATCH_FOLDER.set(folder)
+        try:
+            yield lambda df: _write_step(df, enclosing)
+        finally:
+            _SCRATCH_FOLDER.reset(token)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
