@@ -117,7 +117,8 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good rows among unlabelled ones, from two histograms of scores, best first.
 
     The bin is chosen by its ratio's upper confidence bound, and the lower bound is returned: a
-    prior that is a little too low is harmless, while too high a one lets bad rows pass.
+    prior that is a little too low is harmless, while too high a one lets bad rows pass. The
+    trusted rows are among the unlabelled ones, so their share is the least that it can be.
     """
     sizes = np.array([[trusted.sum()], [unlabelled.sum()]])
     if not sizes.all():

@@ -138,7 +138,7 @@ class ShardReader:
         chunk = np.frombuffer(self._file.read_at(frames[-1] - frames[0], frames[0]), np.uint8)
         planes = b"".join(map(self._decompress, np.split(chunk, frames[1:-1] - frames[0])))
         rows = np.frombuffer(planes, np.uint8).reshape(self._n_planes, -1)
-        return from_planes(rows, self._layout.plane_bits)
+        return from_planes(rows, self._layout.plane_bits)[: self._layout.block_ids]
 
     def ids(self, start: int, end: int) -> np.ndarray:
         """The shard's ids from ``start`` up to ``end``, decoded from their chunks alone."""
