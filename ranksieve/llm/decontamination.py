@@ -12,6 +12,7 @@ bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -32,10 +33,13 @@ from ranksieve.llm.texts import (
     text_of,
     unused_name,
 )
+from ranksieve.operators.ordering import ordered_scan
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize
 
-LEAKS = "leaks ARRAY<STRUCT<item_id: BIGINT, start: BIGINT, end: BIGINT, edits: INT, share: DOUBLE>>"
+LEAKS = (
+    "leaks ARRAY<STRUCT<item_id: BIGINT, start: BIGINT, end: BIGINT, edits: INT, share: DOUBLE>>"
+)
 
 # Repetitive text can share any number of q-grams; they are worked off this many at a time.
 _HITS_PER_STEP = 1 << 19
@@ -211,6 +215,17 @@ class _BenchmarkIndex:
         return {"leaks": leaks}
 
 
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
+    """The distinct items, in blocks that exceed ``block_chars`` by less than their last item."""
+    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
+    items = items.distinct().withColumn("size", F.length("text") + 2)
+    n_blocks = math.ceil((items.agg(F.sum("size")).first()[0] or 0) / block_chars)
+    if n_blocks <= 1:
+        return [items]
+    placed = materialize(ordered_scan(items, [], ["item_id", "text"], running={"stop": "size"}))
+    return [placed.where(f"(stop - size) div {block_chars} = {n}") for n in range(n_blocks)]
+
+
 def mark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -232,33 +247,20 @@ def mark_leaks(
     A repeated item counts once, an item with a null id is reported with it, and an empty
     benchmark leaves every document clean.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
-    items = items.distinct()
-    n_chars = items.agg(F.sum(F.length("text") + 2)).first()[0] or 1
-    n_blocks = -(-n_chars // block_chars)
 
-    def search(rows: DataFrame, block: int) -> DataFrame:
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        return annotate(rows, text_col, _BenchmarkIndex(some.toArrow(), matching).describe, LEAKS)
+    def search(items: DataFrame) -> DataFrame:
+        return annotate(docs, text_col, _BenchmarkIndex(items.toArrow(), matching).describe, LEAKS)
 
-    marked = search(docs, 0)
-    if n_blocks > 1:
+    first, *others = _blocks(benchmark, block_chars)
+    marked = search(first)
+    if others:
         key, more = unused_name(marked, "digest"), unused_name(marked, "more_leaks")
-        digest = F.sha2(text_of(text_col), 256)
-        others = [
-            materialize(search(docs, block).select(digest.alias(key), F.explode("leaks")))
-            for block in range(1, n_blocks)
-        ]
-        by_text = reduce(DataFrame.union, others).groupBy(key).agg(F.collect_set("col").alias(more))
+        digest = F.sha2(text_of(text_col), 256).alias(key)
+        found = [materialize(search(items).select(digest, F.explode("leaks"))) for items in others]
+        by_text = reduce(DataFrame.union, found).groupBy(key).agg(F.collect_set("col").alias(more))
+        spreading = {"spread": hashable_columns(marked), "like": docs.select(digest)}
         marked = (
-            lookup(
-                marked.withColumn(key, digest),
-                materialize(by_text),
-                key,
-                "left",
-                spread=hashable_columns(marked),
-                like=docs.select(digest.alias(key)),
-            )
+            lookup(marked.select("*", digest), materialize(by_text), key, "left", **spreading)
             .withColumn("leaks", F.concat("leaks", F.coalesce(more, F.array())))
             .drop(key, more)
         )

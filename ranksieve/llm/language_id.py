@@ -54,7 +54,8 @@ def codewords(n_languages: int, seed: int = 0) -> np.ndarray:
     if n_languages <= _MAX_EXHAUSTIVE_LANGUAGES:
         splits = np.arange(1, (1 << n_languages) // 2)
         return 2 * (splits >> np.arange(n_languages)[:, None] & 1) - 1
-    sides = np.resize([1, -1], n_languages)[:, None].repeat(math.ceil(8 * math.log2(n_languages)), 1)
+    n_bits = math.ceil(8 * math.log2(n_languages))
+    sides = np.resize([1, -1], n_languages)[:, None].repeat(n_bits, axis=1)
     generator = np.random.default_rng(seed)
     codes = (generator.permuted(sides, axis=0) for _ in range(200))
     return min(codes, key=lambda code: np.triu(code @ code.T + code.shape[1], 1).max())
@@ -118,7 +119,7 @@ def _margins(texts: pa.Array, classifiers: np.ndarray) -> tuple[np.ndarray, np.n
 def decode(margins: np.ndarray, code: np.ndarray, accuracy: np.ndarray) -> np.ndarray:
     """Each language's probability for each row of margins, by loss-weighted decoding."""
     weights = accuracy * code.shape[1] / np.maximum(accuracy.sum(axis=1, keepdims=True), 1e-9)
-    losses = sum(np.logaddexp(0, -side * margins) @ (weights * (code == side)).T for side in (1, -1))
+    losses = sum(np.logaddexp(0, -bit * margins) @ (weights * (code == bit)).T for bit in (1, -1))
     odds = np.exp(losses.min(axis=1, keepdims=True) - losses)
     return odds / odds.sum(axis=1, keepdims=True)
 

@@ -139,7 +139,9 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[tuple[int, int, i
             before, (covered, first) = matches[earlier], best[earlier]
             if before.text_end < start - max_gap:
                 break
-            advance = min(match.text_end - before.text_end, match.template_end - before.template_end)
+            advance = min(
+                match.text_end - before.text_end, match.template_end - before.template_end
+            )
             if advance > 0:
                 options.append((covered + min(advance, match.length), first))
         best.append(max(options))
@@ -225,7 +227,8 @@ class LicenseScanner:
         matches = defaultdict(lambda: defaultdict(list))
         for doc, first, start, end in np.column_stack([run_docs, borders[run_docs], runs]).tolist():
             run = symbols[start:end].tolist()
-            for number, match in self._automaton.maximal_matches(run, self._min_match, start - first):
+            found = self._automaton.maximal_matches(run, self._min_match, offset=start - first)
+            for number, match in found:
                 matches[doc][number].append(match)
 
         phrases, licenses = ([[] for _ in n_words] for _ in range(2))
@@ -254,4 +257,5 @@ def scan_licenses(
     whole, in time proportional to their length.
     """
     found = annotate(docs, text_col, (scanner or LicenseScanner()).describe, _FINDINGS)
-    return found.withColumn("labels", F.sort_array(F.array_union("phrases.label", "licenses.label")))
+    labels = F.sort_array(F.array_union("phrases.label", "licenses.label"))
+    return found.withColumn("labels", labels)

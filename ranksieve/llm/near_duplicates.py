@@ -169,7 +169,7 @@ def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int, size: in
     )
     compared = _compare_blocks(dealt.join(sets, "id"), percent)
     if seen["n_unfinished"]:
-        unsampled = compared.where("block > 0").select("leader", "set_no", "id", "n_shingles", "in_core")
+        unsampled = compared.where("block > 0").drop("block", "root")
         rest = lookup(unsampled, crowded.where("n_blocks > 2"), "leader", "left_semi")
         compared = compared.union(_compare_undecided(materialize(rest), sets, percent, size))
     return compared.selectExpr("id AS src", "root AS dst")

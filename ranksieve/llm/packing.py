@@ -54,7 +54,7 @@ class FirstFit:
 def _cut(
     batches: Iterator[pa.RecordBatch], encoder: Callable, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's full pieces and its remainder, with ids as narrow as the vocabulary allows."""
+    """Each document's full pieces and its remainder, in ids as narrow as the vocabulary allows."""
     for batch in batches:
         for rows, ids, borders in encoder().encode(batch["text"]):
             doc_tokens = np.diff(borders)

@@ -59,7 +59,9 @@ def non_negative_risk_slopes(
     return -2 * on_trusted, on_unlabelled
 
 
-def _separation_slopes(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _separation_slopes(
+    trusted: np.ndarray, unlabelled: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Descend the logistic loss of telling trusted rows from unlabelled ones."""
     return (trusted - 1) / len(trusted), unlabelled / len(unlabelled)
 

@@ -139,7 +139,7 @@ def check_repetition(
     A null or empty text measures zero throughout, and fails for having too few words. A text of
     any length is measured whole, in memory of about 200 bytes per word.
     """
-    too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_word_percent * F.col("n_words")
+    too_repetitive = F.expr(f"100 * n_repeat_words > {limits.max_repeat_word_percent} * n_words")
     within_limits = (F.col("repeated_share") <= limits.max_repeated_share) & (
         F.col("longest_repeat") <= limits.max_repeat_chars
     )

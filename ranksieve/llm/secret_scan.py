@@ -174,7 +174,8 @@ def learn_formats(
         raise ValueError(f"more than {MAX_KINDS} kinds of token")
     for kind, (prefix, alphabet, length) in published.items():
         draw = random.Random(kind).choices
-        examples[kind] += [prefix + "".join(draw(alphabet, k=length)) for _ in range(examples_per_kind)]
+        bodies = ("".join(draw(alphabet, k=length)) for _ in range(examples_per_kind))
+        examples[kind] += [prefix + body for body in bodies]
     return SecretScanner(examples)
 
 

@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranksieve.llm.texts import as_binary, borders_of, runs_of_weight, text_of
+from ranksieve.llm.texts import as_binary, runs_of_weight, text_of
 from ranksieve.llm.tokens import shared_encoder
 from ranksieve.operators.ordering import ordered_scan
 from ranksieve.session import shuffle_partitions
