@@ -2,11 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return their input's columns. ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``. Every stage takes texts of any length whole, and turns an empty table into one.
+``benchmark``. Every stage takes texts of any length whole, and leaves an empty table empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from ranksieve.llm.quality import score_quality
 from ranksieve.llm.queries import MIN_QUALITY, packed_pieces, quality_model, read_corpus_table
 from ranksieve.llm.secret_scan import labelled_tokens, learn_formats, redact_secrets
 from ranksieve.llm.signatures import Similarity
-from ranksieve.workspace import materialize, scratch
+from ranksieve.workspace import scratch
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -53,7 +57,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     masked = redact_secrets(_set_aside(docs), learn_formats(labelled_tokens(docs)))
     updated = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        updated = updated.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        updated = updated.withField("n_chars", length)
     row = F.when(F.col("text") != F.col("original.text"), updated).otherwise(F.col("original"))
     return masked.select(row.alias("row")).select("row.*")
 
@@ -75,11 +80,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, saving each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
+def _applied(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
     with scratch(spark) as keep:
-        for _, stage in cleaning:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        return keep(stage(spark, _applied(earlier, spark, sf_dir), sf_dir))
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``.
+
+    Each result is saved as Parquet in the shared folder, and removed once the next one is.
+    """
+    return _applied(STAGES, spark, sf_dir)
