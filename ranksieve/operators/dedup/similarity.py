@@ -11,6 +11,9 @@ from ranksieve.functions.measures import content_key
 from ranksieve.operators.skew import HotKeys, lookup
 from ranksieve.workspace import materialize
 
+# The 64-bit words in the sketch of a set.
+SKETCH_WORDS = 8
+
 
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Every file that has an exact copy, with its group's earliest file and size."""
@@ -41,12 +44,21 @@ def chunk_sets(files: DataFrame) -> DataFrame:
     )
 
 
+def _sketch_word(number: int) -> str:
+    """SQL for a word of a set's sketch, in which each hash flips one bit."""
+    flipped = f"if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0L)"
+    return f"aggregate(bits, 0L, (word, bit) -> word ^ {flipped}) AS sketch_{number}"
+
+
 def candidate_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """A superset of the similar pairs, by prefix and positional filtering (Xiao et al., 2008).
 
     Put every set in one order, rarest hash first. Two sets can share at most what is left in
     either from their first common hash on, so similar sets meet on one of their first few hashes.
-    A common hash such as that of a zero run comes last and pairs nothing. No pair is missed.
+    A common hash such as that of a zero run comes last and pairs nothing.
+
+    Two sets also differ in at least as many hashes as their sketches do in bits (Sandes et al.,
+    2020). That rejects most chance meetings where they occur, before a shuffle. No pair is missed.
     """
     p, q = similarity.as_integer_ratio()
     members = sets.selectExpr("path", "bigint(size(hashes)) AS n", "hashes").selectExpr(
@@ -55,21 +67,29 @@ def candidate_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
     shared = members.groupBy("chunk_hash").count().where("count > 1")
     # This window's groups are single recipes, each of which came from one row.
     commonest_first = Window.partitionBy("path").orderBy(F.desc("count"), "chunk_hash")
+    sketches = sets.selectExpr(
+        "path", f"transform(hashes, h -> pmod(hash(h), {64 * SKETCH_WORDS})) AS bits"
+    ).selectExpr("path", *map(_sketch_word, range(SKETCH_WORDS)))
     probes = materialize(
         lookup(members, shared, "chunk_hash")
         .withColumn("n_left", F.row_number().over(commonest_first).cast("bigint"))
         .where(f"{q} * n_left >= {p} * n")
         .selectExpr("*", f"{p + q} * n_left >= {2 * p} * n AS suits_smaller_set")
+        .join(sketches, "path")
     )
     key = ["chunk_hash"]
     meetings = probes.groupBy(key).agg(F.expr("count(*) * count_if(suits_smaller_set) AS n"))
     hot = HotKeys.from_counts(meetings, key, "n")
     larger = hot.scatter(probes, key, ["path"]).alias("larger")
     smaller = hot.replicate(probes.where("suits_smaller_set"), key).alias("smaller")
+    n_differing = " + ".join(
+        f"bit_count(smaller.sketch_{n} ^ larger.sketch_{n})" for n in range(SKETCH_WORDS)
+    )
     return (
         larger.join(smaller, hot.salted(key))
         .where("struct(smaller.n, smaller.path) < struct(larger.n, larger.path)")
         .where(f"{p + q} * least(smaller.n_left, larger.n_left) >= {p} * (smaller.n + larger.n)")
+        .where(f"{p + q} * ({n_differing}) <= {q - p} * (smaller.n + larger.n)")
         .selectExpr(
             "least(smaller.path, larger.path) AS path_a",
             "greatest(smaller.path, larger.path) AS path_b",

@@ -34,3 +34,9 @@ def test_a_header_that_all_files_share_makes_no_candidates(spark):
     header = [f"header {i}" for i in range(10)]
     rows = [(f"file {n}", [*header, f"{n}a", f"{n}b", f"{n}c"]) for n in range(2000)]
     assert candidate_pairs(chunk_sets(frame(spark, RECIPES, rows)), Fraction(7, 10)).isEmpty()
+
+
+def test_files_that_draw_on_a_common_pool_make_few_candidates(spark):
+    random, pool = Random(2), [f"hash {n}" for n in range(100)]
+    files = frame(spark, RECIPES, [(f"file {n}", random.sample(pool, 20)) for n in range(2000)])
+    assert candidate_pairs(chunk_sets(files), Fraction(7, 10)).count() < 100
