@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.operators.graph.edges import IS_EDGE
 from ranksieve.operators.graph.link_graph import LinkGraph
 from ranksieve.operators.skew import lookup
-from ranksieve.workspace import materialize, measure
+from ranksieve.workspace import materialize, measure, scratch
 
 
 def _initial_state(pairs: DataFrame) -> DataFrame:
@@ -56,7 +58,10 @@ def _peel(reverse: LinkGraph, state: DataFrame) -> DataFrame:
         .withColumn("awaited", F.expr("if(n_open = 1, coalesce(awaited, open_xor), NULL)"))
         .withColumn("just_peeled", F.expr("n_open = 0"))
     )
-    return advanced.unionByName(state.where("n_open = 0").withColumn("just_peeled", F.lit(False)))
+    # A peeled vertex is carried along only while some open vertex still waits for it.
+    awaited = state.where("n_open = 1").selectExpr("awaited AS id").distinct()
+    needed = state.where("n_open = 0").join(awaited, "id", "left_semi")
+    return advanced.unionByName(needed.withColumn("just_peeled", F.lit(False)))
 
 
 def dead_end_layers(edges: DataFrame) -> DataFrame:
@@ -66,11 +71,13 @@ def dead_end_layers(edges: DataFrame) -> DataFrame:
     shuffled once. Chains are crossed by doubling, so their length adds only logarithmically to the
     number of passes.
     """
-    pairs = materialize(edges.where(IS_EDGE).select("src", "dst").distinct())
-    with LinkGraph.from_edges(pairs.toDF("dst", "src")) as reverse:
-        state = _initial_state(pairs)
-        while True:
-            state, seen = measure(state, materialize, n_peeled="count_if(just_peeled)")
-            if not seen["n_peeled"]:
-                return state.where("n_open = 0").selectExpr("id", "int(layer) AS layer")
-            state = _peel(reverse, state)
+    with scratch(edges.sparkSession) as keep:
+        pairs = materialize(edges.where(IS_EDGE).select("src", "dst").distinct())
+        with LinkGraph.from_edges(pairs.toDF("dst", "src")) as reverse:
+            state, peeled = _initial_state(pairs), []
+            while True:
+                state, seen = measure(state, materialize, n_peeled="count_if(just_peeled)")
+                peeled.append(state.where("just_peeled").selectExpr("id", "int(layer) AS layer"))
+                if not seen["n_peeled"]:
+                    return keep(reduce(DataFrame.union, peeled))
+                state = _peel(reverse, state)

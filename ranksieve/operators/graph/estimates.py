@@ -36,11 +36,11 @@ def supporters(edges: DataFrame, distance: int, sketch_bits: int = 8) -> DataFra
     """
     if distance < 1:
         raise ValueError(f"distance must be at least 1, not {distance}")
-    with LinkGraph.from_edges(edges) as graph:
+    with LinkGraph.from_edges(edges, vertex_bytes=VERTEX_ROW_BYTES + 2**sketch_bits) as graph:
         known = graph.vertices.selectExpr("id", "id AS seen")
-        merge, row_bytes = F.hll_sketch_agg("seen", sketch_bits), VERTEX_ROW_BYTES
+        merge = F.hll_sketch_agg("seen", sketch_bits)
         for _ in range(distance):
-            by_target = graph.send(known, row_bytes=row_bytes).groupBy(F.expr("dst AS id"))
+            by_target = graph.send(known).groupBy(F.expr("dst AS id"))
             known = checkpoint(by_target.agg(merge.alias("seen")))
-            merge, row_bytes = F.hll_union_agg("seen"), VERTEX_ROW_BYTES + 2**sketch_bits
+            merge = F.hll_union_agg("seen")
     return known.selectExpr("id", "hll_sketch_estimate(seen) AS supporters_estimate")

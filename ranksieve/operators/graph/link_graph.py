@@ -47,16 +47,25 @@ def prepare_graph(
 class LinkGraph:
     """Links that are placed once, so that no later step has to move them.
 
-    They are partitioned by source, with a hub's links spread over several partitions. If the
-    counted vertices fit the session's broadcast limit, the links are partitioned by target instead:
-    values are then broadcast, and summing them per target needs no shuffle.
+    They are partitioned by source, with a hub's links spread over several partitions. If all that
+    will be sent fits the session's broadcast limit, the links are partitioned by target instead:
+    values are then broadcast, and summing them per target needs no shuffle. ``vertex_bytes`` is the
+    most that one ``send`` carries per vertex; the length of text ids is measured and added.
 
     ``vertices`` and ``links`` are as from ``prepare_graph``; further link columns must be amounts
     that add up. Use the graph in a ``with`` block, which releases the cached links at its end. A
     lost cache partition is rebuilt from the input.
     """
 
-    def __init__(self, vertices: DataFrame, links: DataFrame, by: Sequence[str] = ()):
+    def __init__(
+        self,
+        vertices: DataFrame,
+        links: DataFrame,
+        by: Sequence[str] = (),
+        vertex_bytes: int = VERTEX_ROW_BYTES,
+    ):
+        texts = [name for name, kind in vertices.select(*by, "id").dtypes if kind == "string"]
+        text_bytes = " + ".join(["0", *(f"octet_length({name}) + 16" for name in texts)])
         self.vertices, counts = measure(
             vertices.selectExpr("*", "out_rows = 0 AS is_dangling"),
             checkpoint,
@@ -64,6 +73,7 @@ class LinkGraph:
             n_dangling="count_if(is_dangling)",
             n_links="coalesce(sum(out_rows), 0)",
             most_links="coalesce(max(out_rows), 0)",
+            text_bytes=f"coalesce(sum({text_bytes}), 0)",
         )
         self.n_vertices: int = counts["n_vertices"]
         self.n_dangling: int = counts["n_dangling"]
@@ -72,15 +82,18 @@ class LinkGraph:
         least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         n_rows = counts["n_links"] + self.n_vertices
         self._n_partitions = max(least, math.ceil(n_rows / LINKS_PER_TASK))
-        self._broadcast_limit = broadcast_limit(spark)
         self._source = (*by, "src")
         self._hubs = skew.HotKeys()
 
-        if self.n_vertices * VERTEX_ROW_BYTES <= self._broadcast_limit:
+        sent_bytes = self.n_vertices * vertex_bytes + counts["text_bytes"]
+        if sent_bytes <= broadcast_limit(spark):
+            self._strategy = "broadcast"
             # With repeats summed, no target has more rows than the few vertices.
             rows = self._with_own_rows(self._summed(links))
             self._links = rows.repartition(self._n_partitions, *by, "dst")
         else:
+            fits_in_memory = sent_bytes <= MAX_HASHED_BYTES * self._n_partitions
+            self._strategy = "shuffle_hash" if fits_in_memory else "merge"
             self._links = self._placed_by_source(links, counts["most_links"])
         self._links = (
             self.send(self.vertices.select(*by, "id", "out_weight"))
@@ -90,9 +103,15 @@ class LinkGraph:
         )
 
     @classmethod
-    def from_edges(cls, edges: DataFrame, weight: str = "1", by: Sequence[str] = ()) -> LinkGraph:
+    def from_edges(
+        cls,
+        edges: DataFrame,
+        weight: str = "1",
+        by: Sequence[str] = (),
+        vertex_bytes: int = VERTEX_ROW_BYTES,
+    ) -> LinkGraph:
         """Lay out an edge table as in ``prepare_graph``. It is read more than once."""
-        return cls(*prepare_graph(edges, weight, by), by)
+        return cls(*prepare_graph(edges, weight, by), by, vertex_bytes)
 
     def __enter__(self) -> LinkGraph:
         return self
@@ -100,24 +119,14 @@ class LinkGraph:
     def __exit__(self, *exception) -> None:
         self._links.unpersist()
 
-    def send(
-        self, values: DataFrame, n_rows: int | None = None, row_bytes: int = VERTEX_ROW_BYTES
-    ) -> DataFrame:
+    def send(self, values: DataFrame) -> DataFrame:
         """Put rows keyed by ``id`` on their vertex's out-links: ``src``, ``dst``, ``probability``.
 
         Each row also goes to its own vertex, with probability 0. So grouping by ``dst`` loses no
-        vertex and can carry its other columns along, without a second join. ``n_rows`` is the size
-        of ``values``, if that is not one row per vertex.
+        vertex and can carry its other columns along, without a second join.
         """
-        n_bytes = (n_rows or self.n_vertices) * row_bytes
-        if n_bytes <= self._broadcast_limit:
-            strategy = "broadcast"
-        elif n_bytes <= MAX_HASHED_BYTES * self._n_partitions:
-            strategy = "shuffle_hash"
-        else:
-            strategy = "merge"
         sources = self._hubs.replicate(values.withColumnRenamed("id", "src"), self._source)
-        return self._links.join(sources.hint(strategy), self._hubs.salted(self._source))
+        return self._links.join(sources.hint(self._strategy), self._hubs.salted(self._source))
 
     def _placed_by_source(self, links: DataFrame, most_links: int) -> DataFrame:
         if most_links > skew.HOT_ROWS:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import total
 from ranksieve.operators.graph.edges import IS_LINK, totals_by_vertex
-from ranksieve.operators.graph.link_graph import LinkGraph
+from ranksieve.operators.graph.link_graph import VERTEX_ROW_BYTES, LinkGraph
 from ranksieve.operators.graph.pagerank import (
     ALPHA,
     ITERATIONS,
@@ -19,7 +19,7 @@ from ranksieve.operators.graph.pagerank import (
     uniform_share,
 )
 from ranksieve.operators.skew import HotKeys, lookup
-from ranksieve.workspace import checkpoint, materialize, measure
+from ranksieve.workspace import checkpoint, materialize, measure, scratch
 
 
 def alpha_sweep(
@@ -27,7 +27,7 @@ def alpha_sweep(
 ) -> DataFrame:
     """One ranking per ``alpha_percent``, all computed in the same passes over the links."""
     surfers = {p: Surfer(f"rank_{p}", p / 100) for p in percents}
-    with LinkGraph.from_edges(edges) as graph:
+    with LinkGraph.from_edges(edges, vertex_bytes=VERTEX_ROW_BYTES + 8 * len(surfers)) as graph:
         ranks = iterate(graph, iterations, list(surfers.values()))
     settings = ", ".join(f"{percent}, {surfer.column}" for percent, surfer in surfers.items())
     stacked = ranks.selectExpr("id", f"stack({len(surfers)}, {settings}) AS (alpha_percent, rank)")
@@ -93,7 +93,7 @@ def version_pageranks(
         **{f"ends_{v}": (v, v) for v in versions},
     )
     links = pairs.where(IS_LINK).selectExpr("src", "dst", "1 AS weight", *versions)
-    with LinkGraph(vertices, links) as graph:
+    with LinkGraph(vertices, links, vertex_bytes=VERTEX_ROW_BYTES + 16 * len(versions)) as graph:
         # From here on, an out-degree of null stands for a vertex that the version lacks.
         degrees = graph.vertices.selectExpr(
             "id", "is_dangling", *(f"if(ends_{v} > 0, out_{v}, NULL) AS out_{v}" for v in versions)
@@ -130,32 +130,34 @@ def grouped_pagerank(
     """
     check_settings(alpha, iterations)
     members = members.select(group, "id")
-    sizes, seen = measure(members.groupBy(group).count(), materialize, n_rows="sum(count)")
-    large = HotKeys.from_counts(sizes, [group], "count")
-    ranks = lookup(members, sizes, group, hot=large).selectExpr(
-        group, "id", "1 / count AS jump", "1 / count AS rank"
-    )
     followed = (F.expr("sum(rank * probability)") * (1 - alpha)).alias("followed")
-    for _ in range(iterations):
-        by_target = graph.send(ranks, seen["n_rows"]).groupBy(group, F.expr("dst AS id"))
-        gathered, seen = measure(
-            by_target.agg(total("jump", where="src = dst").alias("jump"), followed),
-            materialize,
-            n_rows="count(*)",
-        )
-        # Whatever did not follow a link has jumped, by choice or from a dangling vertex.
-        jumped = gathered.groupBy(group).agg(F.expr("greatest(1 - sum(followed), 0) AS jumped"))
-        ranks = lookup(gathered, jumped, group, spread=["id"], hot=large).selectExpr(
-            group, "id", "jump", "followed + jumped * jump AS rank"
+    own_jump = total("jump", where="src = dst").alias("jump")
+    with scratch(members.sparkSession) as keep:
+        sizes = materialize(members.groupBy(group).count())
+        large = HotKeys.from_counts(sizes, [group], "count")
+        ranks = lookup(members, sizes, group, hot=large).selectExpr(
+            group, "id", "1 / count AS jump", "1 / count AS rank"
         )
-    return ranks.select(group, "id", "rank")
+        for _ in range(iterations):
+            by_target = graph.send(ranks).groupBy(group, F.expr("dst AS id"))
+            gathered = materialize(by_target.agg(own_jump, followed))
+            # Whatever did not follow a link has jumped, by choice or from a dangling vertex.
+            jumped = gathered.groupBy(group).agg(F.expr("greatest(1 - sum(followed), 0) AS jumped"))
+            ranks = lookup(gathered, jumped, group, spread=["id"], hot=large).selectExpr(
+                group, "id", "jump", "followed + jumped * jump AS rank"
+            )
+        return keep(ranks.select(group, "id", "rank"))
 
 
 def topic_pageranks(
     edges: DataFrame, topics: DataFrame, alpha: float = ALPHA, iterations: int = ITERATIONS
 ) -> DataFrame:
     """One personalised ranking per topic, given rows of ``id`` and ``topic``."""
-    with LinkGraph.from_edges(edges) as graph:
-        members = topics.where("topic IS NOT NULL").join(graph.vertices, "id", "left_semi")
+    topics = topics.where("topic IS NOT NULL")
+    # At worst, every topic reaches every vertex.
+    row_bytes = f"{VERTEX_ROW_BYTES + 16} + octet_length(topic)"
+    vertex_bytes = topics.select("topic").distinct().agg(total(row_bytes)).first()[0]
+    with LinkGraph.from_edges(edges, vertex_bytes=max(vertex_bytes, VERTEX_ROW_BYTES)) as graph:
+        members = topics.join(graph.vertices, "id", "left_semi")
         ranks = grouped_pagerank(graph, materialize(members), "topic", alpha, iterations)
     return ranks.where("rank > 0")

@@ -13,8 +13,8 @@ bounded by its walkers, whatever the graph. All chance comes from hashes, so ret
 
 from __future__ import annotations
 
-import math
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,6 @@ WALKERS = 1000
 # After each leg the trails are saved, and walkers that have met become one crowd again.
 STEPS_PER_LEG = 6
 
-# Trips are followed until their remaining weight is below this; the last leg stands for the rest.
-TAIL_WEIGHT = 0.025
-
 ROWS_PER_TASK = 2_000_000
 
 _LINK = ["id", "link_no"]
@@ -98,11 +95,14 @@ def _regroup(trails: DataFrame, survival: float, leg: int) -> DataFrame:
 
 
 def _stays(crowds: DataFrame, links: DataFrame, busy: HotKeys, alpha: float) -> DataFrame:
-    """All visits on the crowds' trips: ``origin_id``, ``id`` and the weighted ``walkers``."""
+    """All visits on the crowds' trips: ``origin_id``, ``id`` and the weighted ``walkers``.
+
+    Walkers are thinned out after each leg, and followed until none is left.
+    """
     survival = (1 - alpha) ** STEPS_PER_LEG
-    n_legs = math.ceil(math.log(TAIL_WEIGHT, survival))
+    weight = F.col("walkers") * F.pow(F.lit(1 - alpha), F.col("step") + 1)
     visits = [crowds.select("origin_id", "id", "walkers")]
-    for leg in range(1, n_legs + 1):
+    for leg in count(1):
         trails = crowds.selectExpr(
             "*",
             f"xxhash64(origin_id, id, {leg}) AS luck",
@@ -110,13 +110,12 @@ def _stays(crowds: DataFrame, links: DataFrame, busy: HotKeys, alpha: float) ->
         )
         for _ in range(STEPS_PER_LEG):
             trails = _step(trails, links, busy)
-        trails = materialize(trails.drop("luck"))
-        repeats = 1 / (1 - survival) if leg == n_legs else 1
-        weight = F.col("walkers") * F.pow(F.lit(1 - alpha), F.col("step") + 1) * repeats
+        trails, seen = measure(trails.drop("luck"), materialize, n_going="count_if(out_degree > 0)")
         stops = trails.selectExpr("origin_id", "walkers", "posexplode(trail) AS (step, id)")
         visits.append(stops.where("id IS NOT NULL").select("origin_id", "id", weight))
+        if not seen["n_going"]:
+            return reduce(DataFrame.union, visits)
         crowds = _regroup(trails, survival, leg)
-    return reduce(DataFrame.union, visits)
 
 
 def related_pages(

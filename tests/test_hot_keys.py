@@ -61,6 +61,13 @@ def test_links_of_a_hub_and_of_one_repeated_pair_are_spread(spark, plain_shuffle
         assert sums.agg(F.min("p"), F.max("p")).first() == pytest.approx((1, 1))
 
 
+def test_links_stay_put_when_few_vertices_send_more_than_a_broadcast_holds(spark):
+    edges = spark.range(1000).selectExpr("id AS src", "id * 7 % 1000 AS dst")
+    with LinkGraph.from_edges(edges, vertex_bytes=1 << 20) as graph:
+        sent = graph.send(graph.vertices.select("id")).withColumn("task", F.spark_partition_id())
+        assert sent.select("src", "task").distinct().count() == 1000
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_ordered_scan_equals_a_plain_window(spark, plain_shuffles, keys):
     rows = spark.range(3000).selectExpr(
