@@ -18,17 +18,17 @@ from ranksieve.operators.skew import lookup
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.text_files import read_edge_lines
 from ranksieve.sources.versioned import VersionedTables
-from ranksieve.workspace import materialize, measure, write_table
+from ranksieve.workspace import materialize, measure, scratch, set_aside, write_table
 
 ADJACENCY_SCHEMAS = {
-    "adjacency": "id BIGINT, part_no BIGINT, neighbours ARRAY<STRUCT<dst: BIGINT, n_links: BIGINT>>"
+    "adjacency": "id BIGINT, out_degree BIGINT, part_no BIGINT, neighbours ARRAY<BIGINT>"
 }
 
 
 def read_edges(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """``src`` and ``dst`` of every line in edge-list text files, which are parsed once.
 
-    An invalid line raises ``ValueError``, unless ``quarantine`` names a new folder for such lines.
+    An invalid line raises ``ValueError``, unless ``quarantine`` names a folder for such lines.
     """
     parsed, seen = measure(
         without_accepted_text(parse_edge_lines(read_edge_lines(spark, path))),
@@ -36,7 +36,7 @@ def read_edges(spark: SparkSession, path: str, quarantine: str | None = None) ->
         n_invalid="count_if(status != 'ok')",
     )
     if quarantine:
-        refused_lines(parsed).write.parquet(quarantine)
+        set_aside(refused_lines(parsed), quarantine)
     elif seen["n_invalid"]:
         example = refused_lines(parsed).first()
         raise ValueError(
@@ -52,11 +52,12 @@ def build_adjacency(
     """Save every vertex's neighbours and the vertex count in a new folder; return the count."""
     require_absent(spark, output)
     tables = VersionedTables(spark, output, ADJACENCY_SCHEMAS)
-    _, seen = measure(
-        adjacency(read_edges(spark, input_path, quarantine)),
-        lambda parts: tables.append("adjacency", parts),
-        n_vertices="count_if(part_no = 0)",
-    )
+    with scratch(spark):
+        _, seen = measure(
+            adjacency(read_edges(spark, input_path, quarantine)),
+            lambda parts: tables.append("adjacency", parts),
+            n_vertices="count_if(part_no = 0)",
+        )
     tables.commit(n_vertices=seen["n_vertices"])
     return seen["n_vertices"]
 
@@ -71,7 +72,7 @@ def load_lines(lines: DataFrame, edges_path: str, quarantine: str) -> DataFrame:
 
     Returns ``file_name``, ``line_no``, ``status``, ``src`` and ``dst`` for every line, as written.
     """
-    parsed = parse_edge_lines(lines)
+    parsed = materialize(without_accepted_text(parse_edge_lines(lines)))
     edges = write_table(accepted_edges(parsed, "file_name", "line_no"), edges_path)
     refused = write_table(refused_lines(parsed), quarantine)
     return edges.selectExpr("file_name", "line_no", "'ok' AS status", "src", "dst").unionByName(
@@ -81,11 +82,11 @@ def load_lines(lines: DataFrame, edges_path: str, quarantine: str) -> DataFrame:
 
 def load_whole_files(lines: DataFrame, edges_path: str) -> DataFrame:
     """Write the edges of only those files that have no bad line, and report on every file."""
-    parsed = parse_edge_lines(lines)
+    parsed = materialize(without_accepted_text(parse_edge_lines(lines)))
     verdicts = materialize(file_verdicts(parsed))
     rejected = verdicts.where("NOT accepted").select("file_name")
     edges = accepted_edges(parsed, "file_name", "line_no")
-    written = write_table(lookup(edges, rejected, "file_name", "left_anti", like=lines), edges_path)
+    written = write_table(lookup(edges, rejected, "file_name", "left_anti"), edges_path)
     loaded = written.groupBy("file_name").agg(F.count("*").alias("n_loaded"))
     return verdicts.join(loaded, "file_name", "left").fillna({"n_loaded": 0})
 
@@ -95,5 +96,5 @@ def merge_change_log(
 ) -> DataFrame:
     """Write an ``edges_by_pair`` table with the changes applied, and set unusable changes aside."""
     require_absent(pairs.sparkSession, output)
-    refused_changes(changes).write.parquet(quarantine)
+    set_aside(refused_changes(changes), quarantine)
     return write_table(merge_changes(pairs, changes), output)

@@ -5,30 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.operators.graph.edges import IS_EDGE
+from ranksieve.operators.graph.edges import IS_EDGE, IS_LINK
 from ranksieve.operators.ordering import ordered_scan
+from ranksieve.operators.skew import lookup
+from ranksieve.workspace import materialize, measure
 
 NEIGHBOURS_PER_PART = 10_000
 
 
-def adjacency(edges: DataFrame, part_size: int = NEIGHBOURS_PER_PART) -> DataFrame:
-    """Every vertex's out-links, as rows of ``id``, ``part_no`` and ``neighbours``.
+def _hub_parts(links: DataFrame, part_size: int) -> DataFrame:
+    """Number each hub's links in order, and give each part its range of them.
 
-    ``neighbours`` holds up to ``part_size`` entries ``(dst, n_links)``, ascending within and
-    across parts. Every vertex has a part 0, which is empty if the vertex is dangling.
+    Repeats of a pair travel as one row with their count, which may reach into several parts.
     """
-    # Each target also gets a self-loop, which names it as a vertex but counts as no link.
-    pairs = (
-        edges.where(IS_EDGE)
-        .selectExpr("explode(array(src, dst)) AS id", "dst")
-        .groupBy("id", "dst")
-        .agg(F.expr("count_if(id != dst) AS n_links"))
+    pairs = materialize(links.groupBy("id", "out_degree", "dst").count())
+    parts = f"sequence((stop - count) div {part_size}, (stop - 1) div {part_size})"
+    first, stop = f"part_no * {part_size}", f"(part_no + 1) * {part_size}"
+    repeats = f"array_repeat(dst, int(least(stop, {stop}) - greatest(stop - count, {first})))"
+    return (
+        ordered_scan(pairs, ["id"], ["dst"], running={"stop": "count"})
+        .selectExpr("*", f"explode({parts}) AS part_no")
+        .groupBy("id", "out_degree", "part_no")
+        .agg(F.expr(f"sort_array(flatten(collect_list({repeats}))) AS neighbours"))
     )
-    numbered = ordered_scan(pairs, ["id"], ["dst"], running={"position": "int(n_links > 0)"})
-    entry = F.expr("if(n_links > 0, struct(dst, n_links), NULL)")
-    return numbered.groupBy(
-        "id", F.expr(f"greatest(position - 1, 0) div {part_size} AS part_no")
-    ).agg(F.sort_array(F.collect_list(entry)).alias("neighbours"))
+
+
+def _whole_lists(ends: DataFrame) -> DataFrame:
+    return (
+        ends.groupBy("id")
+        .agg(F.sort_array(F.collect_list("dst")).alias("neighbours"))
+        .selectExpr("id", "bigint(size(neighbours)) AS out_degree", "0L AS part_no", "neighbours")
+    )
+
+
+def adjacency(edges: DataFrame, part_size: int = NEIGHBOURS_PER_PART) -> DataFrame:
+    """Every vertex's out-links, as rows of ``id``, ``out_degree``, ``part_no`` and ``neighbours``.
+
+    ``neighbours`` holds up to ``part_size`` targets with their repeats, ascending within and across
+    parts. Every vertex has a part 0, which is empty if the vertex is dangling. The links of all
+    but the hubs, which need more parts, are shuffled once.
+    """
+    degrees = edges.where(IS_LINK).groupBy("src").count().toDF("id", "out_degree")
+    hubs, seen = measure(degrees.where(f"out_degree > {part_size}"), materialize, n="count(*)")
+    # Each target also gets a row without a neighbour, which names it as a vertex.
+    ends = edges.where(IS_EDGE).selectExpr("explode(array(src, dst)) AS id", "dst")
+    ends = ends.selectExpr("id", "nullif(dst, id) AS dst")
+    if not seen["n"]:
+        return _whole_lists(ends)
+    # Equal rows are told apart by their place, so that even those of one vertex can be spread.
+    ends = materialize(ends.withColumn("row_id", F.monotonically_increasing_id()))
+    marked = lookup(ends, hubs, "id", "left", spread=["row_id"])
+    from_hubs = marked.where("out_degree IS NOT NULL AND dst IS NOT NULL")
+    return _whole_lists(marked.where("out_degree IS NULL")).union(_hub_parts(from_hubs, part_size))
 
 
 def adjacency_as_text(parts: DataFrame) -> DataFrame:
@@ -36,15 +64,12 @@ def adjacency_as_text(parts: DataFrame) -> DataFrame:
 
     This view is for display and export: a vertex's whole list must fit in one value.
     """
-    spelled = parts.selectExpr(
-        "id",
-        "part_no",
-        "aggregate(neighbours, 0L, (n, entry) -> n + entry.n_links) AS n_links",
-        """array_join(
-               flatten(transform(neighbours, e -> array_repeat(string(e.dst), int(e.n_links)))), ','
-           ) AS text""",
-    )
-    return spelled.groupBy("id").agg(
-        F.sum("n_links").alias("out_degree"),
-        F.expr("listagg(text, ',') WITHIN GROUP (ORDER BY part_no) AS neighbours"),
+    is_whole = F.size("neighbours") == F.col("out_degree")
+    spelled = {"neighbours": F.array_join(F.col("neighbours").cast("array<string>"), ",")}
+    joined = (
+        parts.where(~is_whole)
+        .withColumns(spelled)
+        .groupBy("id", "out_degree")
+        .agg(F.expr("listagg(neighbours, ',') WITHIN GROUP (ORDER BY part_no) AS neighbours"))
     )
+    return parts.where(is_whole).withColumns(spelled).drop("part_no").unionByName(joined)

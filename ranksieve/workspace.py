@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,6 +49,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, folder: str) -> None:
+    """List refused rows in a subfolder of their own, so that a job can be run again as it was.
+
+    Reading ``folder`` gives the rows of all runs, with a ``run`` column that sorts by time.
+    """
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{folder.rstrip('/')}/run={run}")
+
+
 def _write_step(df: DataFrame, folder: str | None) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(df.sparkSession, "step")
     return write_table(df, path)

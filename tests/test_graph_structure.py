@@ -40,15 +40,20 @@ def test_vertices_include_targets_and_self_loops_but_not_half_edges(spark):
 def test_a_hub_gets_several_bounded_parts(spark):
     edges = [(1, 10), (1, -4), (1, 1), (1, 9), (1, 9), (1, 2), (1, 3), (2, 2)]
     parts = adjacency(frame(spark, "graph_edges", edges), part_size=2)
-    assert rows_of(parts.where("id = 1"), "part_no", "neighbours.dst") == [
+    assert rows_of(parts.where("id = 1"), "part_no", "neighbours") == [
         (0, [-4, 2]),
         (1, [3, 9]),
-        (2, [10]),
+        (2, [9, 10]),
     ]
     lists = rows_of(adjacency_as_text(parts))
     assert lists[:3] == [(-4, 0, ""), (1, 6, "-4,2,3,9,9,10"), (2, 0, "")]
 
 
+def test_ordinary_links_are_shuffled_once_on_their_way_to_a_list(spark):
+    parts = adjacency(frame(spark, "graph_edges", sparse_graph(1)))
+    assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @pytest.mark.parametrize("slice_size", [1, 16])
 def test_components_when_no_task_sees_much_of_the_graph(spark, slice_size):
     edges = sparse_graph(1) + list(pairwise(range(2000, 2100)))
