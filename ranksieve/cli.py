@@ -8,11 +8,12 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from ranksieve.jobs import command_log, maintenance, removal
+from ranksieve.jobs import command_log, history, maintenance, removal
 from ranksieve.jobs.download import download
 from ranksieve.jobs.edge_loading import build_adjacency
 from ranksieve.jobs.ranking import rank_text_files
@@ -43,6 +44,10 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(SCHEMAS["store_commands"]).parquet(args.log)
+
+
 def _rank(spark: SparkSession, args: Namespace) -> None:
     """Rank edge-list text files, and write the ranks above a threshold as text."""
     rank_text_files(
@@ -82,8 +87,8 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Carry out a table of upload, download and delete commands on a new store."""
-    log = spark.read.schema(SCHEMAS["store_commands"]).parquet(args.log)
-    _print_figures(_status_counts(command_log.replay(log, args.store, args.downloads)))
+    answers = command_log.replay(_log(spark, args), args.store, args.downloads)
+    _print_figures(_status_counts(answers))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -98,9 +103,27 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Sweep and rewrite a store, and print the folders that it no longer needs."""
+    """Sweep a store, and rewrite it into few, even partitions."""
     removal.sweep(spark, args.store)
-    print(*maintenance.compact(spark, args.store), sep="\n")
+    maintenance.compact(spark, args.store)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge two stores into a new one, and print its report. The second's files win."""
+    maintenance.merge(spark, args.first, args.second, args.output)
+    _print_figures(report(load_store(spark, args.output)).first().asDict())
+
+
+def _record(spark: SparkSession, args: Namespace) -> None:
+    """Keep every version in a table of commands in a new store."""
+    history.record_history(_log(spark, args), args.store)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a recorded store's files as of a moment, such as 2024-03-20T12:00Z."""
+    moment = datetime.fromisoformat(args.moment)
+    files = history.restore_as_of(spark, moment, args.store, args.output)
+    _print_figures({"n_files": files.count()})
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -125,23 +148,26 @@ def _parser() -> ArgumentParser:
         command("rank", _rank, alpha=float, iterations=int, threshold=float, input=str, output=str),
         command("adjacency", _adjacency, input=str, output=str),
     ):
-        reading.add_argument("--quarantine", help="a new folder for invalid lines, else they fail")
+        reading.add_argument("--quarantine", help="a folder for invalid lines, else they fail")
 
     sizes = {"min_size": int, "modulus": int, "max_size": int}
     uploading = command("upload", _upload, **sizes, input=str, store=str)
     uploading.add_argument("--table", action="store_true", help="the input is a Parquet table")
     uploading.add_argument("--tenant", type=int, help="the owner of a tree's files")
-    uploading.add_argument("--skipped", help="a new folder in which to list files without content")
+    uploading.add_argument("--skipped", help="a folder in which to list files without content")
 
     downloading = command("download", _download, store=str, output=str)
     deleting = command("delete", _delete, store=str)
-    deleting.add_argument("--unmatched", help="a new folder for unknown paths, else they fail")
+    deleting.add_argument("--unmatched", help="a folder for unknown paths, else they fail")
     for asking, names in ((downloading, ("PATH", "LOCAL_NAME")), (deleting, ("PATH",))):
         source = asking.add_mutually_exclusive_group(required=True)
         source.add_argument("--file", nargs=len(names), metavar=names, action="append")
         source.add_argument("--requests", help="a Parquet table of requests")
 
     command("replay", _replay, log=str, store=str, downloads=str)
+    command("record", _record, log=str, store=str)
+    command("restore", _restore, moment=str, store=str, output=str)
+    command("merge", _merge, first=str, second=str, output=str)
     command("report", _report, store=str)
     command("audit", _audit, store=str, output=str)
     command("compact", _compact, store=str)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import recipe_md5
 from ranksieve.jobs.removal import release
-from ranksieve.jobs.upload import supply_chunks
-from ranksieve.operators.dedup.chunking import PARAMETERS, PER_ROW, recipes
+from ranksieve.jobs.upload import add_chunks
+from ranksieve.operators.dedup.batches import Batch, with_source
+from ranksieve.operators.dedup.chunking import PARAMETERS, PER_ROW, cuts
 from ranksieve.operators.dedup.commands import (
     last_commands,
     outcomes,
@@ -21,7 +24,7 @@ from ranksieve.operators.skew import lookup
 from ranksieve.sources.file_trees import write_file_tree
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
-from ranksieve.workspace import materialize
+from ranksieve.workspace import materialize, scratch
 
 
 def _uploads_among(commands: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -30,11 +33,21 @@ def _uploads_among(commands: DataFrame, wanted: DataFrame) -> DataFrame:
     return uploads.join(wanted.select("command_id").distinct(), "command_id", "left_semi")
 
 
+def cut_uploads(commands: DataFrame) -> Batch:
+    """Cut every valid upload with its own parameters, where it lies, and count it once."""
+    uploads = valid_commands(commands, "upload").selectExpr(
+        "command_id", "file_path", "tenant_id", "issued_at AS stored_at", *PARAMETERS, "content"
+    )
+    contents = with_source(uploads, "command_id").drop("command_id")
+    once_each = cuts(contents, PER_ROW).drop(*PARAMETERS).dropDuplicates(["source"])
+    return Batch.save(contents, once_each)
+
+
 def apply_changes(saved: SavedStore, commands: DataFrame) -> None:
     """Bring a store up to date with more of its log, which may be late, repeated or out of order.
 
-    Only a path's last upload or delete matters, so superseded uploads are never cut. That command
-    is remembered, even a delete, and older ones that arrive later lose to it. Does not commit.
+    Only a path's last upload or delete matters, so superseded uploads are never stored. That
+    command is remembered, even a delete, and older ones that follow lose to it. Does not commit.
     """
     refused = refused_commands(commands)
     saved.append(
@@ -45,23 +58,26 @@ def apply_changes(saved: SavedStore, commands: DataFrame) -> None:
     known = saved.matching("last_commands", commands.select("file_path")).alias("old")
     settled = """new.file_path = old.file_path
                  AND (new.issued_at, new.command_id) <= (old.issued_at, old.command_id)"""
-    newer = offered.join(known, F.expr(settled), "left_anti")
-    deciding = saved.accumulate("last_commands", newer, fold=last_commands)
-
-    paths = deciding.select("file_path")
-    outdated = saved.matching("files", paths) if saved.has("files") else None
-    saved.exclude("files", paths)
-    uploads = materialize(
-        _uploads_among(commands, deciding).selectExpr(
-            "file_path", "tenant_id", "issued_at AS stored_at", *PARAMETERS, "content"
-        )
-    )
-    new_files = saved.append("files", recipes(uploads, PER_ROW).drop(*PARAMETERS, "n_bytes"))
-    supply_chunks(saved, new_files, uploads.select(*PARAMETERS, "content"), PER_ROW)
-    if outdated is not None:
+    deciding = saved.append("last_commands", offered.join(known, F.expr(settled), "left_anti"))
+
+    outdated = saved.drop_files(deciding) if saved.has("files") else None
+    batch = cut_uploads(commands)
+    is_deciding = F.col("source.command_id") == F.col("command_id")
+    batch = replace(batch, cuts=batch.cuts.join(deciding, is_deciding, "left_semi"))
+    add_chunks(saved, batch)
+    saved.add_files(batch.parts, batch.head_bytes, batch.tail_bytes)
+    if outdated:
         release(saved, outdated)
 
 
+def apply_log(commands: DataFrame, store_path: str) -> None:
+    """Commit ``apply_changes`` to the store at a path, which is started if there is none."""
+    saved = SavedStore(commands.sparkSession, store_path, create=True)
+    with scratch(saved.spark):
+        apply_changes(saved, commands)
+    saved.commit()
+
+
 def answer_commands(commands: DataFrame, downloads: str) -> DataFrame:
     """Answer every command of a whole log, and write the downloads to a new folder.
 
@@ -86,9 +102,7 @@ def replay(commands: DataFrame, store_path: str, downloads: str) -> DataFrame:
     """
     require_absent(commands.sparkSession, store_path)
     answers = answer_commands(commands, downloads)
-    saved = SavedStore(commands.sparkSession, store_path, create=True)
-    apply_changes(saved, commands)
-    saved.commit()
+    apply_log(commands, store_path)
     return answers
 
 

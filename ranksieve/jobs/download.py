@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.operators.dedup.restore import (
-    file_pieces,
+    file_runs,
     files_lacking_chunks,
     needed_chunks,
     place_downloads,
@@ -18,7 +21,27 @@ from ranksieve.session import shuffle_partitions
 from ranksieve.sources.file_trees import write_file_tree
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import load_store
-from ranksieve.workspace import materialize, measure
+from ranksieve.workspace import materialize, measure, scratch
+
+
+def write_downloads(wanted: DataFrame, id_column: str, store: Store, output: str) -> DataFrame:
+    """Write the stored file at each row's ``file_path`` under its ``local_name`` in a new folder.
+
+    Returns each row's id with ``saved_as``, ``n_bytes`` and ``content_md5``.
+    """
+    placed = materialize(
+        place_downloads(wanted, id_column).select(id_column, "file_path", "saved_as")
+    )
+    # A request is a short row that stands for a whole file, so spread them before they grow.
+    spread = placed.repartition(shuffle_partitions(wanted.sparkSession), id_column)
+
+    def under_new_names(recipes: DataFrame) -> DataFrame:
+        copies = lookup(spread, recipes, "file_path")
+        return copies.withColumn("file_path", F.col("saved_as")).select(recipes.columns)
+
+    written = write_file_tree(file_runs(store.map_files(under_new_names)), output)
+    receipts = written.withColumnRenamed("file_path", "saved_as")
+    return placed.drop("file_path").join(receipts, "saved_as")
 
 
 def download(requests: DataFrame, store_path: str, output: str) -> DataFrame:
@@ -34,54 +57,54 @@ def download(requests: DataFrame, store_path: str, output: str) -> DataFrame:
     wanted = requests.where("verb = 'download'").select(
         "request_id", "file_path", "local_name", "issued_at"
     )
-    paths = wanted.select("file_path").distinct()
-    files = materialize(store.files.join(paths, "file_path").select("file_path", "recipe"))
-    chunks = materialize(needed_chunks(Store(files, store.chunks)).where("chunk_data IS NOT NULL"))
-
-    damaged = files_lacking_chunks(files, chunks).withColumn("is_damaged", F.lit(True))
-    health = files.join(damaged, "file_path", "left").selectExpr(
-        "file_path", "if(is_damaged, 'damaged', 'ok') AS status"
-    )
     status = "if(file_path IS NULL OR local_name IS NULL, 'invalid', coalesce(status, 'not_found'))"
-    answered = lookup(wanted.distinct(), health, "file_path", "left", like=wanted)
-    answered = materialize(answered.withColumn("status", F.expr(status)))
+    with scratch(spark) as keep:
+        asked = store.only(wanted).map_files(materialize)
+        chunks = materialize(needed_chunks(asked).where("chunk_data IS NOT NULL"))
+        damaged = files_lacking_chunks(asked.parts, chunks).withColumn("is_damaged", F.lit(True))
+        health = asked.heads.join(damaged, "file_path", "left").selectExpr(
+            "file_path", "if(is_damaged, 'damaged', 'ok') AS status"
+        )
+        answered = lookup(wanted.distinct(), health, "file_path", "left", like=wanted)
+        answered = materialize(answered.withColumn("status", F.expr(status)))
 
-    placed = materialize(place_downloads(answered.where("status = 'ok'"), "request_id"))
-    # A request is a short row that stands for a whole file, so spread them before they grow.
-    spread = placed.repartition(shuffle_partitions(spark), "request_id")
-    targets = lookup(spread, files, "file_path").selectExpr("saved_as AS file_path", "recipe")
-    written = write_file_tree(file_pieces(Store(targets, chunks)), output)
-    receipts = placed.select("request_id", "saved_as").join(
-        written.withColumnRenamed("file_path", "saved_as"), "saved_as"
-    )
-    return answered.select("request_id", "status").join(receipts, "request_id", "left")
+        served = answered.where("status = 'ok'")
+        receipts = write_downloads(served, "request_id", replace(asked, chunks=chunks), output)
+        return keep(answered.select("request_id", "status").join(receipts, "request_id", "left"))
 
 
-def verify_backup(originals: DataFrame, store_path: str) -> DataFrame:
-    """Rebuild every original from the saved store, and raise ``ValueError`` if one differs.
+def require_same(
+    originals: DataFrame, rebuilt: DataFrame, key: Sequence[str], noun: str
+) -> DataFrame:
+    """Raise ``ValueError`` unless every original ``content`` has been rebuilt as it was.
 
-    Returns ``file_path``, ``n_chunks``, ``n_bytes`` and ``content_md5`` of the rebuilt files. They
-    are compared by SHA-256, so even chunks that were merged by an MD5 collision would show.
+    Returns the rebuilt rows with ``n_bytes`` and ``content_md5`` in place of the content. They are
+    compared by SHA-256, so even chunks that were merged by an MD5 collision would show.
     """
-    expected = materialize(
-        originals.where("content IS NOT NULL").selectExpr("file_path", "sha2(content, 256) AS want")
-    )
-    store = load_store(originals.sparkSession, store_path)
-    backed_up = store.files.join(expected, "file_path", "left_semi")
-    rebuilt = restore(Store(backed_up, store.chunks)).selectExpr(
-        "file_path",
-        "n_chunks",
+    expected = originals.selectExpr(*key, "sha2(content, 256) AS want").distinct()
+    digested = rebuilt.selectExpr(
+        "*",
         "bigint(length(content)) AS n_bytes",
         "md5(content) AS content_md5",
         "sha2(content, 256) AS got",
-    )
+    ).drop("content")
     differs = "got IS DISTINCT FROM want"
     compared, seen = measure(
-        expected.join(rebuilt, "file_path", "left"),
+        expected.join(digested, list(key), "left"),
         materialize,
         n_wrong=f"count_if({differs})",
-        example=f"min(if({differs}, file_path, NULL))",
+        example=f"min(if({differs}, concat_ws('/', {', '.join(key)}), NULL))",
     )
     if seen["n_wrong"]:
-        raise ValueError(f"{seen['n_wrong']} file(s) do not restore, such as {seen['example']!r}")
+        raise ValueError(f"{seen['n_wrong']} {noun}(s) do not restore, such as {seen['example']!r}")
     return compared.drop("want", "got")
+
+
+def verify_backup(originals: DataFrame, store_path: str) -> DataFrame:
+    """Rebuild every original from the saved store, and raise ``ValueError`` if one differs.
+
+    Returns ``file_path``, ``n_chunks``, ``n_bytes`` and ``content_md5`` of the rebuilt files.
+    """
+    readable = originals.where("content IS NOT NULL")
+    store = load_store(originals.sparkSession, store_path)
+    return require_same(readable, restore(store.only(originals)), ["file_path"], "file")

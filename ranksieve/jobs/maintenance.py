@@ -1,23 +1,35 @@
-"""Jobs that check, heal and migrate a store."""
+"""Jobs that check, heal, migrate and merge stores."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranksieve.functions.measures import recipe_md5
-from ranksieve.operators.dedup.chunking import STANDARD, Chunking, chunk, recipes_from_pieces
-from ranksieve.operators.dedup.integrity import bad_hashes, faults, harmed_files, sound_hashes
-from ranksieve.operators.dedup.restore import files_lacking_chunks, needed_chunks, recut
-from ranksieve.operators.dedup.store import Store, unique_chunks
+from ranksieve.jobs.upload import add_chunks, add_recipes
+from ranksieve.operators.dedup.batches import Batch
+from ranksieve.operators.dedup.chunking import STANDARD, Chunking, chunk
+from ranksieve.operators.dedup.commands import last_commands
+from ranksieve.operators.dedup.integrity import (
+    bad_hashes,
+    faults,
+    harmed_files,
+    recipe_checksums,
+    sound_hashes,
+)
+from ranksieve.operators.dedup.large_objects import cut_spans
+from ranksieve.operators.dedup.restore import file_spans, files_lacking_chunks, needed_chunks
+from ranksieve.operators.dedup.store import Store, references, unique_chunks
+from ranksieve.operators.skew import lookup
 from ranksieve.sources.filesystem import require_absent
-from ranksieve.sources.stores import STORE_SCHEMAS, SavedStore, save_store
-from ranksieve.workspace import materialize, write_table
+from ranksieve.sources.stores import SavedStore, load_store, new_store, save_store
+from ranksieve.workspace import materialize, scratch, write_table
 
 
 def audit(store: Store, output: str) -> DataFrame:
     """Write the store's ``faults`` and ``harmed_files`` to a new folder, and return the faults."""
-    require_absent(store.files.sparkSession, output)
+    require_absent(store.chunks.sparkSession, output)
     found = write_table(faults(store), f"{output}/faults")
     harmed_files(store.files, found.select("chunk_hash")).write.parquet(f"{output}/harmed_files")
     return found
@@ -33,7 +45,9 @@ def repair(donors: DataFrame, store_path: str, chunking: Chunking = STANDARD) ->
     bad = materialize(bad_hashes(store))
     # If the bad hashes are few, Spark applies this join before the chunks are shuffled.
     offered = unique_chunks(chunk(donors.select("content"), chunking))
-    healed = saved.upsert("chunks", offered.join(bad, "chunk_hash", "left_semi"), ["chunk_hash"])
+    healed = materialize(offered.join(bad, "chunk_hash", "left_semi"))
+    saved.exclude("chunks", healed.select("chunk_hash"))
+    saved.append("chunks", healed)
     saved.commit()
 
     outcome = bad.join(healed.select("chunk_hash", "chunk_size"), "chunk_hash", "left")
@@ -44,42 +58,70 @@ def repair(donors: DataFrame, store_path: str, chunking: Chunking = STANDARD) ->
 def rechunk(store: Store, output: str, chunking: Chunking) -> DataFrame:
     """Write a new store in which every file that can be rebuilt is cut with ``chunking``.
 
-    A damaged file keeps its recipe and whatever chunks it has. Returns, per file, whether it was
-    ``migrated``, its recipe's length before and after, and the new recipe's checksum.
+    No file is ever assembled whole. A damaged one keeps its recipe and whatever chunks it has.
+    Returns, per file, whether it was ``migrated``, its recipe's length before and after, and the
+    new recipe's checksum.
     """
-    require_absent(store.files.sparkSession, output)
-    damaged = materialize(files_lacking_chunks(store.files, sound_hashes(store.chunks)))
-    whole = store.files.join(damaged, "file_path", "left_anti")
-    left_as_is = store.files.join(damaged, "file_path", "left_semi")
-
-    pieces = materialize(recut(Store(whole, store.chunks), chunking))
-    new_recipes = recipes_from_pieces(pieces).withColumnRenamed("recipe", "new_recipe")
-    files = store.files.join(new_recipes, "file_path", "left")
-    files = files.withColumn("recipe", F.coalesce("new_recipe", "recipe")).drop("new_recipe")
-    carried = needed_chunks(Store(left_as_is, store.chunks)).join(
-        pieces.select("chunk_hash").distinct(), "chunk_hash", "left_anti"
-    )
-    saved = save_store(Store(files, unique_chunks(pieces).unionByName(carried)), output)
+    saved = new_store(store.chunks.sparkSession, output)
+    damaged = materialize(files_lacking_chunks(store.parts, sound_hashes(store.chunks)))
+    with scratch(saved.spark):
+        contents, parts = cut_spans(file_spans(store.without(damaged)), "file_path", chunking)
+        batch = Batch.save(contents, parts)
+        listed = lookup(batch.cuts, store.heads.drop("recipe"), "file_path", spread=["first_seq"])
+        new_chunks = add_chunks(saved, batch)
+        add_recipes(saved, replace(batch, cuts=listed))
+
+        left_as_is = store.only(damaged)
+        carried = needed_chunks(left_as_is).join(new_chunks, "chunk_hash", "left_anti")
+        saved.add(replace(left_as_is, chunks=carried))
+    saved.commit()
 
-    after = saved.files.withColumns({"n_after": F.size("recipe"), "md5_after": recipe_md5()})
     return (
-        store.files.selectExpr("file_path", "size(recipe) AS n_before")
-        .join(after, "file_path")
+        store.parts.groupBy("file_path")
+        .agg(F.sum(F.size("recipe")).alias("old_chunks"))
+        .join(recipe_checksums(saved.contents()), "file_path")
         .join(damaged.withColumn("is_damaged", F.lit(True)), "file_path", "left")
         .selectExpr(
             "file_path",
             "is_damaged IS NULL AS migrated",
-            "bigint(n_before) AS old_chunks",
-            "bigint(n_after) AS new_chunks",
-            "if(is_damaged, NULL, md5_after) AS recipe_md5",
+            "old_chunks",
+            "n_chunks AS new_chunks",
+            "if(is_damaged, NULL, recipe_md5) AS recipe_md5",
         )
     )
 
 
-def compact(spark: SparkSession, store_path: str) -> list[str]:
-    """Rewrite a store that many small uploads have fragmented; return the folders now unused."""
+def merge(spark: SparkSession, first_path: str, second_path: str, output: str) -> DataFrame:
+    """Write a new store with the files of two others, and once each the chunks that these use.
+
+    Where both have a path or a hash, the second's counts. Neither store changes. Returns the merged
+    chunks with their ``ref_count`` and their ``origin``: ``first``, ``second`` or ``both``.
+    """
+    require_absent(spark, output)
+    first, second = load_store(spark, first_path), load_store(spark, second_path)
+    parts = second.parts.unionByName(first.without(second.heads).parts)
+    chunks = second.chunks.unionByName(first.chunks.join(second.chunks, "chunk_hash", "left_anti"))
+    with scratch(spark):
+        both = Store.from_parts(parts, chunks)
+        merged = save_store(replace(both, chunks=needed_chunks(both)), output)
+
+    origin = "if(in_first, if(in_second, 'both', 'first'), 'second')"
+    return (
+        references(merged)
+        .join(first.chunks.selectExpr("chunk_hash", "true AS in_first"), "chunk_hash", "left")
+        .join(second.chunks.selectExpr("chunk_hash", "true AS in_second"), "chunk_hash", "left")
+        .selectExpr("chunk_hash", "chunk_size", "ref_count", f"{origin} AS origin")
+    )
+
+
+def compact(spark: SparkSession, store_path: str) -> None:
+    """Rewrite a store that many small uploads have fragmented, into few, even partitions."""
     saved = SavedStore(spark, store_path)
-    for table in filter(saved.has, STORE_SCHEMAS):
-        saved.replace(table, saved.read(table))
+    store = saved.contents()
+    for table in ("files", "recipe_tails", "chunks"):
+        saved.clear(table)
+    saved.add(store)
+    if saved.has("last_commands"):
+        saved.replace("last_commands", last_commands(saved.read("last_commands")))
+        saved.replace("refused_commands", saved.read("refused_commands"))
     saved.commit()
-    return saved.unused_folders()

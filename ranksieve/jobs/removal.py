@@ -6,26 +6,34 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranksieve.jobs.upload import drop_orphans
-from ranksieve.operators.dedup.store import released_chunks
+from ranksieve.operators.dedup.store import Store, orphans, released_chunks
 from ranksieve.operators.dedup.usage import expiry_report, mark_expired
 from ranksieve.operators.skew import lookup
 from ranksieve.sources.stores import SavedStore
-from ranksieve.workspace import materialize
+from ranksieve.workspace import materialize, measure, set_aside
 
 
-def release(saved: SavedStore, removed_files: DataFrame) -> DataFrame:
-    """Free the chunks that only ``removed_files`` used, once these have left the file table."""
-    released = materialize(released_chunks(removed_files, saved.contents()))
-    saved.exclude("chunks", released.where("freed").select("chunk_hash"))
+def release(saved: SavedStore, removed: Store) -> DataFrame:
+    """Free the chunks that only the ``removed`` files used, once these have left the store."""
+    released, seen = measure(
+        released_chunks(removed.parts, saved.contents()), materialize, n_freed="count_if(freed)"
+    )
+    if seen["n_freed"]:
+        saved.exclude("chunks", released.where("freed").select("chunk_hash"))
     return released
 
 
-def _remove(saved: SavedStore, files: DataFrame) -> DataFrame:
-    """Commit the store without these of its files and the chunks that only they use."""
-    files = materialize(files.select("file_path", "recipe"))
-    saved.exclude("files", files.select("file_path"))
-    released = release(saved, files)
+def drop_orphans(saved: SavedStore) -> DataFrame:
+    """Take the chunks that are in no recipe out of the store, and return their hashes and sizes."""
+    unused, seen = measure(orphans(saved.contents()), materialize, n_chunks="count(*)")
+    if seen["n_chunks"]:
+        saved.exclude("chunks", unused.select("chunk_hash"))
+    return unused
+
+
+def _remove(saved: SavedStore, paths: DataFrame) -> DataFrame:
+    """Commit the store without the files at these paths and the chunks that only they use."""
+    released = release(saved, saved.drop_files(materialize(paths.select("file_path").distinct())))
     saved.commit()
     return released
 
@@ -34,25 +42,24 @@ def delete(requests: DataFrame, store_path: str, unmatched: str | None = None) -
     """Remove the file of every ``delete`` request, and free the chunks that no other file uses.
 
     A null or unknown path raises ``FileNotFoundError`` before anything is changed, unless
-    ``unmatched`` names a new folder in which to list such requests. Returns the deleted files'
-    chunks, with their references removed and left.
+    ``unmatched`` names a folder under which each run lists such requests. Returns the deleted
+    files' chunks, with their references removed and left.
     """
     saved = SavedStore(requests.sparkSession, store_path)
     paths = saved.read("files").select("file_path")
     deletes = requests.where("verb = 'delete'")
     misses = lookup(deletes.distinct(), paths, "file_path", "left_anti", like=deletes)
     if unmatched:
-        misses.write.parquet(unmatched)
+        set_aside(misses, unmatched)
     elif miss := misses.first():
         raise FileNotFoundError(f"{miss.file_path!r} is not in the store")
-
-    return _remove(saved, saved.matching("files", deletes.select("file_path")))
+    return _remove(saved, deletes)
 
 
 def expire(tenants: DataFrame, store_path: str, now: datetime) -> DataFrame:
     """Delete the files that outlived their tenant's ``retention_days``, and report per tenant."""
     saved = SavedStore(tenants.sparkSession, store_path)
-    marked = mark_expired(saved.read("files"), tenants, now)
+    marked = mark_expired(saved.contents().parts, tenants, now)
     return expiry_report(marked, _remove(saved, marked.where("expired")))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,24 +17,41 @@ from ranksieve.sources.stores import STORE_SCHEMAS
 MONTHS_PER_PASS = 24
 
 
+def _require_continuable(files: DataFrame, replica: Store, last_finished: date) -> None:
+    """Refuse to go on if the store has a file that its month's finished increment should hold."""
+    compared = ["month_start", "file_path", "first_seq", "recipe"]
+    due = files.where(F.col("month_start") <= last_finished)
+    if lacking := due.join(replica.parts, compared, "left_anti").select(compared[:2]).first():
+        raise ValueError(
+            f"the month of {lacking.month_start} has changed since it was exported, as in "
+            f"{lacking.file_path!r}; export to a new folder"
+        )
+
+
 def export_months(store: Store, output: str, months_per_pass: int = MONTHS_PER_PASS) -> None:
-    """Write a folder per UTC month with its ``files`` and the ``chunks`` that it is first to use.
+    """Write a folder per UTC month with its ``files`` and the ``chunks`` that the replica lacks.
 
-    A month's folder gets its name only when it is complete, and existing months are skipped, so a
-    stopped export of the same store is finished by running it again. Each pass reads the chunks
-    once; fewer months per pass lose less work to a stop.
+    A month's folder gets its name only when it is complete, and is never written again. So running
+    this again finishes a stopped export, or adds the store's later months. It raises ``ValueError``
+    if a file has been added to or changed in an exported month; deleted files stay in the replica.
+    Each pass reads the chunks once; fewer months per pass lose less work to a stop.
     """
-    spark = store.files.sparkSession
-    files = store.files.withColumn("month_start", utc_month("stored_at"))
-    finished = filesystem.list_names(spark, output)
-    months = sorted(row[0] for row in files.select("month_start").distinct().collect())
-    pending = [month for month in months if f"month_start={month}" not in finished]
-
+    spark = store.chunks.sparkSession
+    files = store.parts.withColumn("month_start", utc_month("stored_at"))
+    names = [name.partition("month_start=")[2] for name in filesystem.list_names(spark, output)]
+    finished = sorted(map(date.fromisoformat, filter(None, names)))
     first_uses = (
-        recipe_entries(files, "month_start")
+        recipe_entries(files.where(~F.col("month_start").isin(finished)), "month_start")
         .groupBy("chunk_hash")
         .agg(F.min("month_start").alias("month_start"))
     )
+    if finished:
+        replica = load_replica(spark, output)
+        _require_continuable(files, replica, finished[-1])
+        first_uses = first_uses.join(replica.sizes, "chunk_hash", "left_anti")
+
+    months = {month for (month,) in files.select("month_start").distinct().collect()}
+    pending = sorted(months.difference(finished))
     shipped = store.chunks.join(first_uses, "chunk_hash")
     rows = files.withColumn("kind", F.lit("files")).unionByName(
         shipped.withColumn("kind", F.lit("chunks")), allowMissingColumns=True
@@ -50,11 +68,11 @@ def export_months(store: Store, output: str, months_per_pass: int = MONTHS_PER_P
 
 def load_replica(spark: SparkSession, folder: str) -> Store:
     """The exported months as one store. Both tables also have ``month_start``."""
-    schema = f"{STORE_SCHEMAS['files']}, {STORE_SCHEMAS['chunks']}, month_start DATE, kind STRING"
-    rows = spark.read.schema(schema).parquet(folder)
+    schema = f"{STORE_SCHEMAS['recipe_tails']}, {STORE_SCHEMAS['chunks']}"
+    rows = spark.read.schema(f"{schema}, month_start DATE, kind STRING").parquet(folder)
     chunk_columns = ["chunk_hash", "chunk_size", "chunk_data"]
-    return Store(
-        rows.where("kind = 'files'").drop("kind", *chunk_columns),
+    return Store.from_parts(
+        rows.where("kind = 'files'").drop("kind", *chunk_columns).fillna({"first_seq": 0}),
         rows.where("kind = 'chunks'").select(*chunk_columns, "month_start"),
     )
 
@@ -64,7 +82,7 @@ def replica_report(replica: Store) -> DataFrame:
     figures = ["n_files", "logical_bytes", "shipped_chunks", "shipped_bytes"]
     uses = references(replica, "month_start")
     months = (
-        replica.files.selectExpr("month_start", "1", "0", "0", "0")
+        replica.heads.selectExpr("month_start", "1", "0", "0", "0")
         .toDF("month_start", *figures)
         .union(uses.selectExpr("month_start", "0", "ref_count * chunk_size", "0", "0"))
         .union(replica.chunks.selectExpr("month_start", "0", "0", "1", "chunk_size"))

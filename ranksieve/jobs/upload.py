@@ -7,28 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranksieve.operators.dedup.chunking import (
-    STANDARD,
-    Chunking,
-    as_objects,
-    chunk,
-    recipes,
-    recipes_from_pieces,
-)
-from ranksieve.operators.dedup.large_objects import chunk_blocks
-from ranksieve.operators.dedup.store import (
-    Store,
-    orphans,
-    recipe_entries,
-    report,
-    unique_chunks,
-    unseen_chunks,
-)
+from ranksieve.jobs.removal import drop_orphans, release
+from ranksieve.operators.dedup.batches import Batch, with_source
+from ranksieve.operators.dedup.chunking import STANDARD, Chunking, as_objects, cuts
+from ranksieve.operators.dedup.large_objects import cut_spans
+from ranksieve.operators.dedup.store import Store, report
 from ranksieve.sources.file_trees import read_file_blocks
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
-from ranksieve.workspace import materialize, measure, write_table
+from ranksieve.sources.versioned import PARTITION
+from ranksieve.workspace import materialize, scratch, set_aside, write_table
 
+# Files in a tree are read this many bytes at a time.
 BLOCK_BYTES = 8 << 20
 
 
@@ -45,85 +35,106 @@ class Upload:
         return report(self.store)
 
 
-def _put_files(saved: SavedStore, new: DataFrame, paths: DataFrame) -> DataFrame:
-    """Insert or replace rows of the file table by path. An unchanged file keeps its row."""
-    new = new.selectExpr("file_path", "tenant_id", "now() AS stored_at", "recipe").alias("new")
-    old = saved.matching("files", paths.select("file_path")).alias("old")
-    same = """new.file_path = old.file_path
-              AND new.tenant_id <=> old.tenant_id AND new.recipe = old.recipe"""
-    return saved.upsert("files", new.join(old, F.expr(same), "left_anti"), ["file_path"])
+def cut_files(files: DataFrame, chunking: Chunking) -> Batch:
+    """Cut rows of files. Of several rows for a path, the one modified last counts."""
+    listed = files.select("file_path", "tenant_id", "modified_at", "content")
+    contents = with_source(listed, "file_path")
+    latest = F.max(F.struct("modified_at", "tenant_id", "recipe", "borders", "n_bytes", "source"))
+    newest = cuts(contents, chunking).groupBy("file_path").agg(latest.alias("latest"))
+    return Batch.save(contents, newest.selectExpr("file_path", "latest.*", "now() AS stored_at"))
 
 
-def add_recipes(saved: SavedStore, files: DataFrame, chunking: Chunking) -> DataFrame:
-    """Give each path the recipe of its latest content, and return the rows that this changes."""
-    newest = (
-        recipes(files.select("file_path", "tenant_id", "modified_at", "content"), chunking)
-        .groupBy("file_path")
-        .agg(F.max(F.struct("modified_at", "tenant_id", "recipe")).alias("latest"))
-    )
-    return _put_files(saved, newest.select("file_path", "latest.*"), files)
+def cut_large_files(spans: DataFrame, chunking: Chunking, tenant_id: int | None) -> Batch:
+    """Cut one owner's files that come as ``file_path``, ``byte_offset`` and ``block_data``."""
+    contents, parts = cut_spans(spans, "file_path", chunking)
+    listing = {
+        "tenant_id": F.lit(tenant_id).cast("bigint"),
+        "modified_at": F.lit(None).cast("timestamp"),
+        "stored_at": F.now(),
+    }
+    return Batch.save(contents, parts.withColumns(listing))
 
 
-def supply_chunks(
-    saved: SavedStore, new_files: DataFrame, objects: DataFrame, chunking: Chunking | None
-) -> None:
-    """Append the chunks that the recipes of ``new_files`` lack, cut from their ``objects``.
+def add_chunks(saved: SavedStore, batch: Batch) -> DataFrame:
+    """Append the batch's chunks that the store lacks, and return them.
 
-    This suits a small batch and a large store, whose index is then scanned but not shuffled.
+    Stored bytes are not read. For a small batch, the stored hashes are scanned but not shuffled.
     """
-    needed = recipe_entries(new_files).distinct()
-    present = saved.matching("chunks", needed)
-    pieces = unique_chunks(chunk(objects, chunking)).join(needed, "chunk_hash", "left_semi")
-    saved.append("chunks", pieces.join(present, "chunk_hash", "left_anti"))
+    wanted = batch.first_occurrences()
+    if saved.has("chunks"):
+        wanted = materialize(wanted)
+        present = saved.matching("chunks", wanted.select("chunk_hash"))
+        wanted = wanted.join(present, "chunk_hash", "left_anti")
+    return saved.append("chunks", batch.slice(wanted))
+
 
+def add_recipes(saved: SavedStore, batch: Batch) -> Store | None:
+    """Insert or replace recipes by path, and return the replaced files if there can be any.
 
-def drop_orphans(saved: SavedStore) -> DataFrame:
-    """Take the chunks that are in no recipe out of the store, and return their hashes and sizes."""
-    unused, seen = measure(orphans(saved.contents()), materialize, n_chunks="count(*)")
-    if seen["n_chunks"]:
-        saved.exclude("chunks", unused.select("chunk_hash"))
-    return unused
+    An unchanged file keeps its rows.
+    """
+    parts, replaced = batch.parts, None
+    if saved.has("files"):
+        compared = ["file_path", "first_seq", "tenant_id", "modified_at", "recipe"]
+        both = parts.select(compared).union(saved.contents().only(parts).parts.select(compared))
+        unpaired = both.groupBy(compared).count().where("count = 1")
+        changed = materialize(unpaired.select("file_path").distinct())
+        parts, replaced = parts.join(changed, "file_path", "left_semi"), saved.drop_files(changed)
+    saved.add_files(parts, batch.head_bytes, batch.tail_bytes)
+    return replaced
+
+
+def store_batch(saved: SavedStore, batch: Batch, sweep: bool = False) -> DataFrame:
+    """Put a batch in the store, and return its new chunks. The recipes are left to be committed.
+
+    Chunks are committed first, so a stopped upload need not write them again. Readers notice
+    nothing of that, as no recipe names them yet.
+    """
+    new_chunks = add_chunks(saved, batch)
+    saved.commit()
+    replaced = add_recipes(saved, batch)
+    if sweep:
+        drop_orphans(saved)
+    elif replaced:
+        release(saved, replaced)
+    return new_chunks
 
 
 def upload_chunks_ahead(
     files: DataFrame, store_path: str, chunking: Chunking = STANDARD
 ) -> DataFrame:
-    """The first half of an upload: commit the unseen chunks, and return them.
-
-    This is its only shuffle of content. Readers notice nothing, as no recipe names the chunks yet.
-    """
+    """The first half of an upload: commit the unseen chunks, and return them."""
     saved = SavedStore(files.sparkSession, store_path, create=True)
-    pieces = chunk(files.select("content"), chunking)
-    new_chunks = saved.append("chunks", unseen_chunks(pieces, saved.read("chunks")))
+    with scratch(saved.spark):
+        new_chunks = add_chunks(saved, cut_files(files, chunking))
     saved.commit()
     return new_chunks
 
 
 def upload(
-    files: DataFrame, store_path: str, chunking: Chunking = STANDARD, skipped: str | None = None
+    files: DataFrame,
+    store_path: str,
+    chunking: Chunking = STANDARD,
+    skipped: str | None = None,
+    *,
+    sweep: bool = False,
 ) -> Upload:
     """Upload rows of ``file_path``, ``tenant_id``, ``modified_at`` and ``content``.
 
     The store is started if there is none. A known path gets the new recipe; of several rows for a
-    path, the one modified last counts. Chunks that end up in no recipe are dropped. Files with null
-    content are left out, and listed in the new folder ``skipped`` if one is named.
+    path, the one modified last counts. Chunks that only the replaced recipes used are dropped, or
+    with ``sweep`` all that are in no recipe. Files with null content are left out, and listed under
+    ``skipped`` if that is named.
 
-    Chunks are committed before recipes, so the store is sound at every moment, and a stopped upload
-    is finished by running it again. ``files`` is read once for each half, which is cheaper than
-    keeping a copy of it in between; it must not change meanwhile.
+    The store is sound at every moment, and a stopped upload is finished by running it again.
+    ``files`` is read twice, which is cheaper than keeping a copy; it must not change meanwhile.
     """
-    if skipped:
-        require_absent(files.sparkSession, skipped)
-    new_chunks = upload_chunks_ahead(files, store_path, chunking)
-
-    saved = SavedStore(files.sparkSession, store_path)
-    add_recipes(saved, files, chunking)
-    # In a store that this upload started, only a superseded row of the batch can leave orphans.
-    if saved.version > 1 or not files.groupBy("file_path").count().where("count > 1").isEmpty():
-        drop_orphans(saved)
+    saved = SavedStore(files.sparkSession, store_path, create=True)
+    with scratch(saved.spark):
+        new_chunks = store_batch(saved, cut_files(files, chunking), sweep)
     saved.commit()
     if skipped:
-        files.where("content IS NULL").select("file_path").write.parquet(skipped)
+        set_aside(files.where("content IS NULL").select("file_path"), skipped)
     return Upload(saved.contents(), new_chunks)
 
 
@@ -137,22 +148,16 @@ def upload_tree(
 ) -> Store:
     """Upload a folder tree, or one file, and return the store as saved.
 
-    The tree is read once, as it may be changing. A file of more than ``block_bytes`` is read and
-    cut by many tasks, with the same result as by one.
+    The tree is read once, as it may be changing, and all its files appear in one commit. A large
+    file is read and cut by many tasks, with the same result as by one.
     """
-    blocks = materialize(read_file_blocks(spark, root, block_bytes))
-    listing = {"tenant_id": F.lit(tenant_id).cast("bigint"), "modified_at": F.now()}
-
-    large = blocks.where("n_blocks > 1")
-    if not large.isEmpty():
-        pieces = materialize(chunk_blocks(large, "file_path", chunking))
-        saved = SavedStore(spark, store_path, create=True)
-        saved.append("chunks", unseen_chunks(pieces, saved.read("chunks")))
-        _put_files(saved, recipes_from_pieces(pieces).withColumns(listing), large)
-        saved.commit()
-
-    small = blocks.where("n_blocks = 1").withColumnRenamed("block_data", "content")
-    return upload(small.withColumns(listing), store_path, chunking).store
+    saved = SavedStore(spark, store_path, create=True)
+    with scratch(spark):
+        blocks = read_file_blocks(spark, root, block_bytes)
+        spans = blocks.withColumn("byte_offset", F.col("block_no") * block_bytes)
+        store_batch(saved, cut_large_files(spans, chunking, tenant_id))
+    saved.commit()
+    return saved.contents()
 
 
 def store_column(
@@ -163,24 +168,18 @@ def store_column(
     Returns each row's chunks and bytes, and how many of them no row with a smaller id has.
     """
     require_absent(df.sparkSession, output)
-    objects = as_objects(df, id_column, content_column)
-    distinct = (
-        chunk(objects, chunking)
-        .groupBy("chunk_hash")
-        .agg(
-            F.first("chunk_size").alias("chunk_size"),
-            F.first("chunk_data").alias("chunk_data"),
-            F.min(id_column).alias("first_user"),
-        )
-    )
-    costs = (
-        write_table(distinct, f"{output}/chunks")
-        .groupBy(F.col("first_user").alias(id_column))
-        .agg(F.count("*").alias("new_chunks"), F.sum("chunk_size").alias("new_bytes"))
+    contents = with_source(as_objects(df, id_column, content_column), id_column)
+    with scratch(df.sparkSession) as keep:
+        batch = Batch.save(contents, cuts(contents, chunking))
+        firsts = keep(batch.first_occurrences())
+        write_table(batch.slice(firsts).drop(PARTITION), f"{output}/chunks")
+        listed = batch.cuts.select(id_column, "n_bytes", "recipe")
+        recipes = write_table(listed, f"{output}/recipes")
+    costs = firsts.groupBy(F.col("source")[id_column].alias(id_column)).agg(
+        F.count("*").alias("new_chunks"), F.sum("chunk_size").alias("new_bytes")
     )
     return (
-        write_table(recipes(objects, chunking), f"{output}/recipes")
-        .selectExpr(id_column, "bigint(size(recipe)) AS n_chunks", "n_bytes")
+        recipes.selectExpr(id_column, "bigint(size(recipe)) AS n_chunks", "n_bytes")
         .join(costs, id_column, "left")
         .fillna(0, ["new_chunks", "new_bytes"])
     )

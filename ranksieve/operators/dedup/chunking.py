@@ -73,12 +73,12 @@ def _pieces(contents: pa.Array, min_size: int, modulus: int, max_size: int) -> p
     flags = anchor_flags(data, min_size, modulus)
     ends = [chunk_ends(flags, *span, min_size, max_size) for span in pairwise(borders.tolist())]
     counts = list(map(len, ends))
-    cuts = np.fromiter(chain([0], *ends), borders.dtype)
+    ends = np.fromiter(chain([0], *ends), borders.dtype)
     fields = {
-        "byte_offset": (cuts[:-1] - np.repeat(borders[:-1], counts)).astype(np.int64),
-        "at_anchor": np.frombuffer(flags, np.bool_)[cuts[1:]],
+        "byte_offset": (ends[:-1] - np.repeat(borders[:-1], counts)).astype(np.int64),
+        "at_anchor": np.frombuffer(flags, np.bool_)[ends[1:]],
         "data": pa.Array.from_buffers(
-            contents.type, len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+            contents.type, len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)]
         ),
     }
     pieces = pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -123,7 +123,8 @@ def _map_contents(objects: DataFrame, function, name: str, data_type: T.DataType
     return objects.where("content IS NOT NULL").mapInArrow(function, schema)
 
 
-def _cut(objects: DataFrame, chunking: Chunking | None) -> DataFrame:
+def split_contents(objects: DataFrame, chunking: Chunking | None) -> DataFrame:
+    """Replace ``content`` by its chunks, as an array ``pieces`` with their bytes in ``data``."""
     fixed = None if chunking is PER_ROW else astuple(chunking)
     return _map_contents(objects, partial(_cut_batches, fixed), "pieces", _PIECES)
 
@@ -154,7 +155,7 @@ def chunk(objects: DataFrame, chunking: Chunking | None = STANDARD) -> DataFrame
     kept = [column for column in objects.columns if column != "content"]
     reason = "CASE WHEN seq = last THEN 'end' WHEN piece.at_anchor THEN 'anchor' ELSE 'forced' END"
     return fingerprint(
-        _cut(objects, chunking)
+        split_contents(objects, chunking)
         .selectExpr("*", "size(pieces) - 1 AS last")
         .selectExpr(*kept, "last", "posexplode(pieces) AS (seq, piece)")
         .selectExpr(
@@ -163,14 +164,17 @@ def chunk(objects: DataFrame, chunking: Chunking | None = STANDARD) -> DataFrame
     )
 
 
-def recipes(objects: DataFrame, chunking: Chunking | None = STANDARD) -> DataFrame:
-    """Replace ``content`` by its ``n_bytes`` and its ``recipe``: its chunks' hashes, in order."""
+def cuts(objects: DataFrame, chunking: Chunking | None = STANDARD) -> DataFrame:
+    """Replace ``content`` by its ``n_bytes``, its ``recipe`` and the ``borders`` of its chunks."""
     measured = objects.selectExpr("*", "bigint(length(content)) AS n_bytes")
-    hashes = F.expr("transform(pieces, piece -> md5(piece.data))")
-    return _cut(measured, chunking).withColumn("recipe", hashes).drop("pieces")
+    return (
+        split_contents(measured, chunking)
+        .withColumn("recipe", F.expr("transform(pieces, piece -> md5(piece.data))"))
+        .withColumn("borders", F.expr("array_append(pieces.byte_offset, n_bytes)"))
+        .drop("pieces")
+    )
 
 
-def recipes_from_pieces(pieces: DataFrame, key: str = "file_path") -> DataFrame:
-    """The ``recipe`` per ``key``, for chunks that are already rows. Only hashes are shuffled."""
-    ordered = F.expr("sort_array(collect_list(struct(seq, chunk_hash))).chunk_hash AS recipe")
-    return pieces.groupBy(key).agg(ordered)
+def recipes(objects: DataFrame, chunking: Chunking | None = STANDARD) -> DataFrame:
+    """Replace ``content`` by its ``n_bytes`` and its ``recipe``: its chunks' hashes, in order."""
+    return cuts(objects, chunking).drop("borders")

@@ -123,6 +123,33 @@ def version_history(commands: DataFrame) -> DataFrame:
     )
 
 
+def version_spans(commands: DataFrame) -> DataFrame:
+    """Per valid upload, the places in the log at which it ``starts`` and ``ends``, if it does."""
+    changes = valid_commands(commands, "upload", "delete").select(
+        "file_path", "verb", F.struct(*ORDER).alias("starts")
+    )
+    changes = materialize(changes.distinct())
+    return (
+        ordered_scan(changes, ["file_path"], ["starts"], following={"ends": "starts"})
+        .where("verb = 'upload'")
+        .select("file_path", "starts.command_id", "starts", "ends")
+    )
+
+
+def versions_asked_for(requests: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add to distinct commands the ``version_id`` that was current on their path, if any was."""
+    upload = "struct(command_id, ends) AS upload"
+    uploads = spans.selectExpr("file_path", "starts AS moment", upload)
+    events = requests.withColumn("moment", F.struct(*ORDER))
+    events = events.unionByName(uploads, allowMissingColumns=True)
+    version = "if(latest.ends < moment, NULL, latest.command_id) AS version_id"
+    return (
+        ordered_scan(events, ["file_path"], ["moment"], previous={"latest": "upload"})
+        .where("upload IS NULL")
+        .selectExpr(*requests.columns, version)
+    )
+
+
 def _steps(spans: DataFrame, amount: str) -> DataFrame:
     """A ``step`` up by ``amount`` at the ``moment`` a row starts, and one down when it ends."""
     both = f"stack(2, starts, {amount}, ends, -{amount}) AS (moment, step)"
@@ -136,16 +163,7 @@ def running_report(commands: DataFrame) -> DataFrame:
     change. A running sum per chunk shows when the chunk enters and leaves the store, and one
     running sum over the whole log then gives every report.
     """
-    changes = valid_commands(commands, "upload", "delete").select(
-        "file_path", "verb", F.struct(*ORDER).alias("starts")
-    )
-    changes = materialize(changes.distinct())
-    versions = materialize(
-        ordered_scan(changes, ["file_path"], ["starts"], following={"ends": "starts"})
-        .where("verb = 'upload'")
-        .select("starts.command_id", "starts", "ends")
-    )
-
+    versions = materialize(version_spans(commands).drop("file_path"))
     held = upload_chunks(commands).groupBy("command_id", "chunk_hash", "chunk_size").count()
     chunk_steps = materialize(
         _steps(held.join(versions, "command_id"), "count")

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +22,7 @@ def sound_hashes(chunks: DataFrame) -> DataFrame:
 
 def bad_hashes(store: Store) -> DataFrame:
     """The hashes in recipes that have no sound chunk."""
-    used = recipe_entries(store.files).distinct()
+    used = recipe_entries(store.parts).distinct()
     return used.join(sound_hashes(store.chunks), "chunk_hash", "left_anti")
 
 
@@ -46,3 +52,31 @@ def harmed_files(files: DataFrame, bad: DataFrame, *aggregates: str) -> DataFram
         .groupBy("file_path")
         .agg(F.count("*").alias("n_bad"), *map(F.expr, aggregates))
     )
+
+
+def _checksum(file_path: str, parts: Iterator[dict]) -> dict:
+    digest, n_chunks = hashlib.md5(), 0
+    for part in parts:
+        digest.update(b"," * (n_chunks > 0) + part["spelled"].encode())
+        n_chunks += part["n_chunks"]
+    return {"file_path": file_path, "n_chunks": n_chunks, "recipe_md5": digest.hexdigest()}
+
+
+def _checksum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in batch.to_pylist())
+    files = (_checksum(*file) for file in groupby(parts, itemgetter("file_path")))
+    for some in batched(files, 10_000):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def recipe_checksums(store: Store) -> DataFrame:
+    """Per file, ``n_chunks`` and the MD5 of its hashes, separated by commas.
+
+    Spark's ``md5`` needs its input in one value, so a long recipe's parts are streamed instead.
+    """
+    return (
+        store.parts.repartition("file_path")
+        .sortWithinPartitions("file_path", "first_seq")
+        .selectExpr("file_path", "size(recipe) AS n_chunks", "array_join(recipe, ',') AS spelled")
+        .mapInArrow(_checksum_batches, "file_path STRING, n_chunks BIGINT, recipe_md5 STRING")
+    )

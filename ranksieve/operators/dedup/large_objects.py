@@ -14,6 +14,7 @@ so a task cannot guess where to start. It does not have to:
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import astuple
 from functools import partial
@@ -39,19 +40,27 @@ FAN_IN = 256
 MAX_ROW_LENGTH = 4 << 20
 
 
-def _segments(blocks: DataFrame, key: str, length: int, overlap: int) -> DataFrame:
-    """Regroup blocks into rows of ``key``, ``segment_no`` and ``data``."""
+def block_layout(blocks: DataFrame, key: str) -> DataFrame:
+    """Each distinct block's ``byte_offset`` in its object, and its ``n_bytes``."""
+    sizes = blocks.selectExpr(key, "block_no", "bigint(length(block_data)) AS n_bytes").distinct()
+    places = ordered_scan(materialize(sizes), [key], ["block_no"], running={"stop": "n_bytes"})
+    return places.selectExpr(key, "block_no", "stop - n_bytes AS byte_offset", "n_bytes")
+
+
+def block_spans(blocks: DataFrame, layout: DataFrame, key: str) -> DataFrame:
+    """Each distinct block with its place in the ``layout``."""
     block = [key, "block_no"]
-    filled = blocks.where("length(block_data) > 0")
-    sizes = materialize(filled.selectExpr(*block, "length(block_data) AS size").distinct())
-    places = ordered_scan(sizes, [key], ["block_no"], running={"stop": "size"})
+    return blocks.select(*block, "block_data").dropDuplicates(block).join(layout, block)
+
+
+def _segments(spans: DataFrame, key: str, length: int, overlap: int) -> DataFrame:
+    """Regroup the bytes into rows of ``key``, ``segment_no`` and ``data``."""
     first, last = f"greatest(start - {overlap}, 0) div {length}", f"(stop - 1) div {length}"
     skipped = f"greatest(segment_no * {length} - start, 0)"
     reached = f"least((segment_no + 1) * {length} + {overlap}, stop) - start"
     return (
-        filled.select(*block, "block_data")
-        .dropDuplicates(block)
-        .join(places.selectExpr(*block, "stop - size AS start", "stop"), block)
+        spans.selectExpr(key, "block_data", "byte_offset AS start")
+        .selectExpr("*", "start + length(block_data) AS stop")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS segment_no")
         .withColumn("part", F.expr(f"substr(block_data, {skipped} + 1, {reached} - {skipped})"))
         .groupBy(key, "segment_no")
@@ -66,8 +75,11 @@ def _crossing_batches(
     for batch in batches:
         exits, counts = [], []
         for data in batch["data"].to_pylist():
-            flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
-            overhang, n_chunks = crossings(flags, min(length, len(data)), min_size, max_size)
+            # Nothing follows an object's last segment, so its table stays empty.
+            overhang = n_chunks = np.empty(0, np.int64)
+            if len(data) > length:
+                flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
+                overhang, n_chunks = crossings(flags, length, min_size, max_size)
             exits.append(overhang)
             counts.append(n_chunks.astype(np.int64))
         yield (
@@ -116,20 +128,71 @@ def _chunk_batches(
 ) -> Iterator[pa.RecordBatch]:
     min_size, modulus, max_size = setting
     for batch in batches:
-        starts, pieces = [], []
+        borders, pieces = [], []
         for data, entry in zip(batch["data"].to_pylist(), batch["entry"].to_pylist()):
             flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
             cuts = [entry, *chunk_ends(flags, entry, len(data), min_size, max_size)]
-            owned = [(start, stop) for start, stop in pairwise(cuts) if start < length]
-            starts.append([start for start, _ in owned])
-            pieces.append([data[start:stop] for start, stop in owned])
+            borders.append(cuts[: bisect_left(cuts, length) + 1])
+            pieces.append([data[start:stop] for start, stop in pairwise(borders[-1])])
         yield (
             batch.drop_columns(["data", "entry"])
-            .append_column("starts", pa.array(starts, pa.list_(pa.int64())))
+            .append_column("borders", pa.array(borders, pa.list_(pa.int64())))
             .append_column("pieces", pa.array(pieces, pa.list_(batch["data"].type)))
         )
 
 
+def _cut_segments(
+    spans: DataFrame, key: str, chunking: Chunking, chunks_per_segment: int, fan_in: int
+) -> tuple[DataFrame, DataFrame]:
+    """The segments, as the one saved copy of the bytes, and the ``pieces`` that each one owns."""
+    most_per_row = max(MAX_ROW_LENGTH // chunking.max_size, 2)
+    length = min(chunks_per_segment, most_per_row) * chunking.max_size
+    segments, seen = measure(
+        _segments(spans, key, length, chunking.max_size),
+        materialize,
+        most_segments="coalesce(max(segment_no) + 1, 0)",
+    )
+    segment = f"{key} {spans.schema[key].dataType.simpleString()}, segment_no BIGINT"
+    # An object's first segment is entered at its start, so one that has no other needs no table.
+    tables = segments.where(f"segment_no > 0 OR length(data) > {length}").mapInArrow(
+        partial(_crossing_batches, astuple(chunking), length),
+        f"{segment}, exits ARRAY<INT>, counts ARRAY<BIGINT>",
+    )
+    entries = _entry_points(tables, key, seen["most_segments"], min(fan_in, most_per_row))
+    later = segments.where("segment_no > 0").join(materialize(entries), [key, "segment_no"])
+    cut = (
+        segments.where("segment_no = 0")
+        .selectExpr("*", "0 AS entry", "0L AS seq")
+        .unionByName(later)
+        .mapInArrow(
+            partial(_chunk_batches, astuple(chunking), length),
+            f"{segment}, seq BIGINT, borders ARRAY<BIGINT>, pieces ARRAY<BINARY>",
+        )
+    )
+    return segments, cut.withColumn("segment_offset", F.col("segment_no") * length)
+
+
+def cut_spans(
+    spans: DataFrame, key: str, chunking: Chunking = STANDARD
+) -> tuple[DataFrame, DataFrame]:
+    """The contents and cuts of a ``Batch``, for objects in rows that tile them without gaps.
+
+    The rows have ``key``, ``byte_offset`` and ``block_data``. Each segment becomes a part of its
+    object's recipe, which continues that at ``first_seq``.
+    """
+    segments, cut = _cut_segments(spans, key, chunking, CHUNKS_PER_SEGMENT, FAN_IN)
+    source = f"struct({key}, segment_no) AS source"
+    parts = cut.where("segment_no = 0 OR size(pieces) > 0").selectExpr(
+        key,
+        source,
+        "seq AS first_seq",
+        "transform(pieces, piece -> md5(piece)) AS recipe",
+        "borders",
+        "element_at(borders, -1) - borders[0] AS n_bytes",
+    )
+    return segments.selectExpr(source, "data AS content"), parts
+
+
 def chunk_blocks(
     blocks: DataFrame,
     key: str,
@@ -143,28 +206,14 @@ def chunk_blocks(
     An object is its blocks in ``block_no`` order; numbers may skip, and repeated rows count once.
     Returns fingerprinted chunks with their ``seq`` and ``byte_offset`` in the whole object.
     """
-    most_per_row = max(MAX_ROW_LENGTH // chunking.max_size, 2)
-    length = min(chunks_per_segment, most_per_row) * chunking.max_size
-    segments, seen = measure(
-        _segments(blocks, key, length, chunking.max_size),
-        materialize,
-        most_segments="coalesce(max(segment_no) + 1, 0)",
-    )
-    segment = f"{key} {blocks.schema[key].dataType.simpleString()}, segment_no BIGINT"
-    tables = segments.mapInArrow(
-        partial(_crossing_batches, astuple(chunking), length),
-        f"{segment}, exits ARRAY<INT>, counts ARRAY<BIGINT>",
-    )
-    entries = _entry_points(tables, key, seen["most_segments"], min(fan_in, most_per_row))
-    cut = segments.join(materialize(entries), [key, "segment_no"]).mapInArrow(
-        partial(_chunk_batches, astuple(chunking), length),
-        f"{segment}, seq BIGINT, starts ARRAY<BIGINT>, pieces ARRAY<BINARY>",
-    )
+    spans = block_spans(blocks, block_layout(blocks, key), key)
+    _, cut = _cut_segments(spans, key, chunking, chunks_per_segment, fan_in)
+    zipped = "arrays_zip(slice(borders, 1, size(pieces)), pieces)"
     return fingerprint(
-        cut.selectExpr("*", "posexplode(arrays_zip(starts, pieces)) AS (i, piece)").selectExpr(
+        cut.selectExpr("*", f"posexplode({zipped}) AS (i, piece)").selectExpr(
             key,
             "seq + i AS seq",
-            f"segment_no * {length} + piece.starts AS byte_offset",
+            "segment_offset + piece.`0` AS byte_offset",
             "piece.pieces AS chunk_data",
         )
     )

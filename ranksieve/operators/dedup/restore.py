@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.functions.paths import enclosing_folders, is_plain_relative
-from ranksieve.operators.dedup.chunking import Chunking, chunk
-from ranksieve.operators.dedup.large_objects import chunk_blocks
 from ranksieve.operators.dedup.store import Store, recipe_entries
+from ranksieve.operators.ordering import ordered_scan
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize
 
 # Where a download goes if it cannot have the name it asked for.
 DISPLACED_FOLDER = "_displaced"
 
-# A file with a longer recipe is never assembled in one row for cutting it anew.
-MAX_ASSEMBLED_CHUNKS = 8192
+# Chunks are joined into runs of at most this many bytes before a Python task writes them.
+RUN_BYTES = 4 << 20
 
 
 def needed_chunks(store: Store) -> DataFrame:
@@ -25,27 +24,110 @@ def needed_chunks(store: Store) -> DataFrame:
     The needed hashes are saved first. If they prove few, Spark filters the chunk table while
     scanning it, and the bytes of all other chunks stay where they are.
     """
-    needed = materialize(recipe_entries(store.files).distinct())
+    needed = materialize(recipe_entries(store.parts).distinct())
     return store.chunks.join(needed, "chunk_hash", "left_semi")
 
 
+def _entries(store: Store) -> DataFrame:
+    """``file_path``, ``seq`` and ``chunk_hash`` per entry; an empty file has one with nulls."""
+    return store.parts.selectExpr(
+        "file_path", "first_seq", "posexplode_outer(recipe) AS (place, chunk_hash)"
+    ).selectExpr("file_path", "first_seq + place AS seq", "chunk_hash")
+
+
+def _looked_up(
+    entries: DataFrame, chunks: DataFrame, name: str, value: str, empty: str
+) -> DataFrame:
+    """Add a ``value`` of each entry's chunk. A missing one fails rather than shorten the file."""
+    values = chunks.selectExpr("chunk_hash", f"{value} AS {name}")
+    failure = "raise_error('a chunk is missing from ' || file_path)"
+    checked = F.expr(f"if(seq IS NULL, {empty}, coalesce({name}, {failure}))")
+    return lookup(entries, values, "chunk_hash", "left").withColumn(name, checked)
+
+
+def _with_data(entries: DataFrame, chunks: DataFrame) -> DataFrame:
+    return _looked_up(entries, chunks, "data", "chunk_data", "X''")
+
+
+def _placed_entries(store: Store) -> DataFrame:
+    """The entries with their ``start`` and ``stop`` in the file, found without moving any bytes."""
+    sized = _looked_up(_entries(store), store.chunks, "size", "length(chunk_data)", "0")
+    placed = ordered_scan(materialize(sized), ["file_path"], ["seq"], running={"stop": "size"})
+    return materialize(placed.withColumn("start", F.expr("stop - size")).drop("size"))
+
+
 def file_pieces(store: Store) -> DataFrame:
     """``file_path``, ``seq`` and ``data`` per recipe entry; one empty piece for an empty file.
 
     An entry without stored bytes fails the job rather than shorten the file.
     """
-    entries = store.files.selectExpr("file_path", "posexplode_outer(recipe) AS (seq, chunk_hash)")
-    failure = "raise_error('a chunk is missing from ' || file_path)"
-    data = store.chunks.select("chunk_hash", "chunk_data")
-    return lookup(entries, data, "chunk_hash", "left").selectExpr(
-        "file_path", "seq", f"if(seq IS NULL, X'', coalesce(chunk_data, {failure})) AS data"
+    return _with_data(_entries(store), store.chunks).select("file_path", "seq", "data")
+
+
+def file_runs(store: Store) -> DataFrame:
+    """The same with consecutive pieces joined, for ``write_file_tree``, whose shuffle it shares."""
+    largest = store.chunks.agg(F.greatest(F.max("chunk_size"), F.lit(1))).scalar()
+    return (
+        file_pieces(store)
+        .withColumn("run", F.floor(F.col("seq") / F.greatest(RUN_BYTES / largest, F.lit(1))))
+        .repartition("file_path")
+        .groupBy("file_path", "run")
+        .agg(F.expr("listagg(data) WITHIN GROUP (ORDER BY seq) AS data"))
+        .withColumnRenamed("run", "seq")
+    )
+
+
+def file_spans(store: Store) -> DataFrame:
+    """The files' bytes as ``file_path``, ``byte_offset`` and ``block_data``, for cutting anew."""
+    return _with_data(_placed_entries(store), store.chunks).selectExpr(
+        "file_path", "start AS byte_offset", "data AS block_data"
+    )
+
+
+def restore_blocks(store: Store, layout: DataFrame) -> DataFrame:
+    """Add ``block_data``, and the ``n_chunks`` that supply it, to the layout of some files' blocks.
+
+    The starts of chunks and of blocks are merged in order. Each opens a fragment that lies within
+    one chunk and one block, so no range join is needed and only a block is ever assembled.
+    """
+    block = ["file_path", "block_no"]
+    chunk_starts = _placed_entries(store.only(layout)).selectExpr(
+        "file_path", "start AS at", "1 AS turn", "struct(seq, chunk_hash, start, stop) AS chunk"
+    )
+    block_starts = layout.where("n_bytes > 0").selectExpr(
+        "file_path",
+        "byte_offset AS at",
+        "0 AS turn",
+        "struct(block_no, byte_offset + n_bytes AS stop) AS block",
+    )
+    starts = chunk_starts.unionByName(block_starts, allowMissingColumns=True)
+    carried = {"open_chunk": "chunk", "open_block": "block"}
+    fragments = materialize(
+        ordered_scan(starts, ["file_path"], ["at", "turn"], previous=carried)
+        .withColumns({name: F.coalesce(name, earlier) for earlier, name in carried.items()})
+        .selectExpr(
+            *("file_path", "block.block_no", "at", "chunk.*"),
+            "least(chunk.stop, block.stop) - at AS n",
+        )
+        .where("n > 0 AND seq IS NOT NULL")
+    )
+    joined = "listagg(substr(data, at - start + 1, n)) WITHIN GROUP (ORDER BY at) AS block_data"
+    filled = (
+        _with_data(fragments, store.chunks)
+        .groupBy(block)
+        .agg(F.count("*").alias("n_chunks"), F.expr(joined))
+    )
+    return layout.join(filled, block, "left").selectExpr(
+        *layout.columns,
+        "coalesce(n_chunks, 0) AS n_chunks",
+        "coalesce(block_data, X'') AS block_data",
     )
 
 
 def restore(store: Store) -> DataFrame:
     """``file_path``, ``n_chunks`` and ``content`` of every file, each in one row as it came.
 
-    For files too large for a row, stream ``file_pieces`` to disk with ``write_file_tree``.
+    For files too large for a row, stream ``file_runs`` to disk with ``write_file_tree``.
     """
     return (
         file_pieces(store)
@@ -64,19 +146,6 @@ def files_lacking_chunks(files: DataFrame, usable: DataFrame) -> DataFrame:
     return lacking.select("file_path").distinct()
 
 
-def recut(store: Store, chunking: Chunking, max_assembled: int = MAX_ASSEMBLED_CHUNKS) -> DataFrame:
-    """The chunks that the stored files would have under another chunking."""
-    columns = ["file_path", "seq", "chunk_hash", "chunk_size", "chunk_data"]
-    is_long = F.size("recipe") > max_assembled
-    short, long = store.files.where(~is_long), store.files.where(is_long)
-    pieces = chunk(restore(Store(short, store.chunks)), chunking).select(columns)
-    if long.isEmpty():
-        return pieces
-    blocks = file_pieces(Store(long, needed_chunks(Store(long, store.chunks))))
-    blocks = materialize(blocks.toDF("file_path", "block_no", "block_data"))
-    return pieces.union(chunk_blocks(blocks, "file_path", chunking).select(columns))
-
-
 def place_downloads(downloads: DataFrame, id_column: str) -> DataFrame:
     """Add ``saved_as``: a distinct, safe path for each download, by default its ``local_name``.
 

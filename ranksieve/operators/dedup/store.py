@@ -6,6 +6,7 @@ hold no content, which keeps these shuffles to a few percent of the stored bytes
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +16,63 @@ from ranksieve.functions.measures import dedup_ratio, total
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize
 
+# SQL for about the bytes that a row with a recipe takes.
+RECIPE_BYTES = "32L * (size(recipe) + 2)"
+
 
 @dataclass(frozen=True)
 class Store:
-    """``files`` has a row per ``file_path``, whose ``recipe`` lists hashes in order.
+    """``heads`` has a row per ``file_path``, whose ``recipe`` lists hashes in order.
+
+    The recipe of a file that was too large for one row goes on in ``tails``: rows of the same
+    columns, and the ``first_seq`` at which each continues it.
 
     ``chunks`` has a row per ``chunk_hash``, with ``chunk_size`` and ``chunk_data``. A *reference*
     is a recipe entry whose chunk is stored. In a damaged store, not every entry is one.
     """
 
-    files: DataFrame
+    heads: DataFrame
     chunks: DataFrame
+    tails: DataFrame | None = None
+
+    @classmethod
+    def from_parts(cls, parts: DataFrame, chunks: DataFrame) -> Store:
+        """The inverse of ``parts``."""
+        heads = parts.where("first_seq = 0").drop("first_seq")
+        return cls(heads, chunks, parts.where("first_seq > 0"))
+
+    @property
+    def parts(self) -> DataFrame:
+        """Heads and tails together: all recipes, in rows of bounded size."""
+        heads = self.heads.selectExpr("*", "0L AS first_seq")
+        return heads if self.tails is None else heads.unionByName(self.tails)
+
+    @property
+    def files(self) -> DataFrame:
+        """A row per file with its whole recipe, for reports that compare files. It must fit."""
+        if self.tails is None:
+            return self.heads
+        rest = "flatten(sort_array(collect_list(struct(first_seq, recipe))).recipe) AS rest"
+        return (
+            self.heads.join(self.tails.groupBy("file_path").agg(F.expr(rest)), "file_path", "left")
+            .withColumn("recipe", F.expr("concat(recipe, coalesce(rest, array()))"))
+            .drop("rest")
+        )
+
+    def map_files(self, change: Callable[[DataFrame], DataFrame]) -> Store:
+        """The store with the same change made to heads and tails."""
+        tails = None if self.tails is None else change(self.tails)
+        return Store(change(self.heads), self.chunks, tails)
+
+    def only(self, paths: DataFrame) -> Store:
+        """The store with just the files whose ``file_path`` is in ``paths``."""
+        named = paths.select("file_path").distinct()
+        return self.map_files(lambda rows: rows.join(named, "file_path", "left_semi"))
+
+    def without(self, paths: DataFrame) -> Store:
+        """The store with all the other files."""
+        named = paths.select("file_path").distinct()
+        return self.map_files(lambda rows: rows.join(named, "file_path", "left_anti"))
 
     @property
     def sizes(self) -> DataFrame:
@@ -53,10 +100,10 @@ def reference_counts(files: DataFrame, *by: str) -> DataFrame:
 
 def references(store: Store, *by: str) -> DataFrame:
     """``reference_counts`` of the stored chunks, with their ``chunk_size``."""
-    counts = reference_counts(store.files, *by)
+    counts = reference_counts(store.parts, *by)
     if not by:
         return counts.join(store.sizes, "chunk_hash")
-    return lookup(counts, store.sizes, "chunk_hash", spread=by, like=recipe_entries(store.files))
+    return lookup(counts, store.sizes, "chunk_hash", spread=by, like=recipe_entries(store.parts))
 
 
 def usage_counts(files: DataFrame) -> DataFrame:
@@ -103,7 +150,7 @@ def volume_totals() -> list[Column]:
 def report(store: Store) -> DataFrame:
     """One row: files, then chunks and bytes before and after deduplication, and their ratio."""
     volumes = references(store).agg(*volume_totals())
-    n_files = store.files.agg(F.count("*")).scalar().alias("n_files")
+    n_files = store.heads.agg(F.count("*")).scalar().alias("n_files")
     return volumes.select(n_files, *volumes.columns, dedup_ratio().alias("dedup_ratio"))
 
 
@@ -112,11 +159,6 @@ def unique_chunks(pieces: DataFrame) -> DataFrame:
     return pieces.select("chunk_hash", "chunk_size", "chunk_data").dropDuplicates(["chunk_hash"])
 
 
-def unseen_chunks(pieces: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The distinct chunks among ``pieces`` that ``chunks`` lacks. Stored bytes are not read."""
-    return unique_chunks(pieces).join(chunks.select("chunk_hash"), "chunk_hash", "left_anti")
-
-
 def classify(pieces: DataFrame, chunks: DataFrame, key: str = "file_path") -> DataFrame:
     """Give every chunk occurrence a ``verdict``: ``stored``, ``new`` or ``repeat``.
 
@@ -138,7 +180,7 @@ def classify(pieces: DataFrame, chunks: DataFrame, key: str = "file_path") -> Da
 
 def orphans(store: Store) -> DataFrame:
     """Hash and size of the stored chunks that are in no recipe."""
-    return store.sizes.join(recipe_entries(store.files).distinct(), "chunk_hash", "left_anti")
+    return store.sizes.join(recipe_entries(store.parts).distinct(), "chunk_hash", "left_anti")
 
 
 def released_chunks(removed_files: DataFrame, rest: Store) -> DataFrame:
@@ -149,7 +191,7 @@ def released_chunks(removed_files: DataFrame, rest: Store) -> DataFrame:
     """
     removed = materialize(reference_counts(removed_files).toDF("chunk_hash", "refs_removed"))
     sizes = rest.sizes.join(removed, "chunk_hash")
-    left = reference_counts(rest.files).join(removed, "chunk_hash", "left_semi")
+    left = reference_counts(rest.parts).join(removed, "chunk_hash", "left_semi")
     return sizes.join(left, "chunk_hash", "left").selectExpr(
         *sizes.columns, "coalesce(ref_count, 0) AS refs_left", "ref_count IS NULL AS freed"
     )

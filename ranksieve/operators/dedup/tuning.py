@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import astuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import content_key, total, totals
 from ranksieve.functions.paths import extension
-from ranksieve.operators.dedup.chunking import PARAMETERS, PER_ROW, STANDARD, Chunking, chunk
+from ranksieve.operators.dedup.chunking import (
+    PARAMETERS,
+    PER_ROW,
+    STANDARD,
+    Chunking,
+    chunk,
+    split_contents,
+)
 from ranksieve.operators.dedup.store import volume_totals
 
 # What one recipe entry costs: the size of an MD5.
@@ -43,16 +50,28 @@ def parameter_sweep(files: DataFrame, chunkings: Sequence[Chunking]) -> DataFram
 def method_comparison(
     files: DataFrame, block_size: int, chunking: Chunking = STANDARD
 ) -> DataFrame:
-    """Per file extension, the bytes left by deduplicating whole files, fixed blocks and chunks."""
-    typed = files.where("content IS NOT NULL").select(extension().alias("extension"), "content")
-    fixed_blocks = Chunking(block_size, 2, block_size)
-    pieces = (
-        typed.selectExpr("extension", "'whole_file' AS method", "content AS data")
-        .union(chunk(typed, fixed_blocks).selectExpr("extension", "'fixed_block'", "chunk_data"))
-        .union(chunk(typed, chunking).selectExpr("extension", "'chunked'", "chunk_data"))
-    )
-    distinct = pieces.groupBy("extension", "method", content_key("data")).agg(
-        F.count("*").alias("n"), F.max(F.length("data")).alias("size")
+    """Per file extension, the bytes left by deduplicating whole files, fixed blocks and chunks.
+
+    One scan serves all three, and only digests are shuffled.
+    """
+
+    def digests(method: str, pieces: Column) -> Column:
+        def digest(piece: Column) -> Column:
+            fields = {"method": F.lit(method), "key": content_key(piece), "size": F.length(piece)}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        return F.transform(pieces, digest)
+
+    # A length that the block size divides gives a last block of no bytes, which adds nothing.
+    starts = F.sequence(F.lit(0), F.length("content"), F.lit(block_size))
+    blocks = F.transform(starts, lambda start: F.substring("content", start + 1, block_size))
+    plain = F.concat(digests("whole_file", F.array("content")), digests("fixed_block", blocks))
+    typed = files.select(extension().alias("extension"), "content", plain.alias("plain"))
+    distinct = (
+        split_contents(typed, chunking)
+        .select("extension", F.inline(F.concat("plain", digests("chunked", F.col("pieces.data")))))
+        .groupBy("extension", "method", "key", "size")
+        .agg(F.count("*").alias("n"))
     )
     return distinct.groupBy("extension").agg(
         total("n", where="method = 'whole_file'").alias("n_files"),

@@ -46,8 +46,8 @@ def shares_of_chunks(
 
 
 def _shares_of_store(store: Store, owner: str) -> DataFrame:
-    uses = materialize(reference_counts(store.files, owner))
-    return shares_of_chunks(uses, store.sizes, store.files, owner)
+    uses = materialize(reference_counts(store.parts, owner))
+    return shares_of_chunks(uses, store.sizes, store.heads, owner)
 
 
 def file_usage(store: Store) -> DataFrame:
@@ -82,11 +82,11 @@ def tenant_chargeback(store: Store, tenants: DataFrame) -> DataFrame:
 
 def folder_usage(store: Store) -> DataFrame:
     """Files and bytes under every folder at every depth, before and after deduplication."""
-    files = store.files.withColumn("home", parent_folder())
+    housed = store.map_files(lambda rows: rows.withColumn("home", parent_folder()))
     folder = F.explode(enclosing_folders("home"))
     # References are first summed per innermost folder; only those sums travel up the tree.
     figures = (
-        references(Store(files, store.chunks), "home")
+        references(housed, "home")
         .withColumn("folder", folder)
         .groupBy("folder", "chunk_hash")
         .agg(
@@ -95,7 +95,7 @@ def folder_usage(store: Store) -> DataFrame:
         )
         .drop("chunk_hash")
     )
-    return _with_file_counts(figures, files.withColumn("folder", folder), "folder")
+    return _with_file_counts(figures, housed.heads.withColumn("folder", folder), "folder")
 
 
 def tenant_overlap(store: Store) -> DataFrame:
@@ -105,7 +105,7 @@ def tenant_overlap(store: Store) -> DataFrame:
     distinct set and not once per chunk. A set is never longer than the list of tenants.
     """
     circles = materialize(
-        recipe_entries(store.files.where("tenant_id IS NOT NULL"), "tenant_id")
+        recipe_entries(store.parts.where("tenant_id IS NOT NULL"), "tenant_id")
         .groupBy("chunk_hash")
         .agg(F.expr("sort_array(collect_set(tenant_id)) AS tenants"))
         .join(store.sizes, "chunk_hash")
@@ -143,7 +143,10 @@ def mark_expired(files: DataFrame, tenants: DataFrame, now: datetime) -> DataFra
 
 
 def expiry_report(marked: DataFrame, released: DataFrame) -> DataFrame:
-    """Per tenant: files kept and expired, and the bytes that the expired ones held and freed."""
+    """Per tenant: files kept and expired, and the bytes that the expired ones held and freed.
+
+    ``marked`` holds a store's recipe parts.
+    """
     expired = marked.where("expired")
     volumes = lookup(
         reference_counts(expired, "tenant_id"), released, "chunk_hash", like=recipe_entries(expired)
@@ -153,7 +156,8 @@ def expiry_report(marked: DataFrame, released: DataFrame) -> DataFrame:
         "if(freed, chunk_size, 0) AS freed_bytes",
     )
     return (
-        marked.selectExpr("tenant_id", "int(NOT expired) AS n_kept", "int(expired) AS n_expired")
+        marked.where("first_seq = 0")
+        .selectExpr("tenant_id", "int(NOT expired) AS n_kept", "int(expired) AS n_expired")
         .unionByName(volumes, allowMissingColumns=True)
         .groupBy("tenant_id")
         .agg(*totals("n_kept", "n_expired", "expired_bytes", "freed_bytes"))
@@ -166,7 +170,7 @@ def growth_forecast(store: Store, days_ahead: int) -> DataFrame:
     A tenant's size is a sum of steps, one on the day on which each chunk first appears. A step's
     least-squares line has a closed form, so no row per tenant and day is needed.
     """
-    files = store.files.withColumn("day", epoch_day("stored_at"))
+    files = store.parts.withColumn("day", epoch_day("stored_at"))
     first, last = files.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
     n_days = last - first + 1
 

@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranksieve.plans import chunking, commands, estimates, graph, ranking, store, streams, usage
+from ranksieve.plans import chunking, commands, estimates, graph, ranking, store, usage
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (graph, ranking, chunking, store, usage, commands, streams, estimates)
+    for module in (graph, ranking, chunking, store, usage, commands, estimates)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,6 +1,6 @@
 """What the queries in ``chunking`` return, stated for DuckDB."""
 
-from ranksieve.plans.shared_sql import SOURCE_PIECES, chunked, total
+from ranksieve.plans.shared_sql import IMAGE_PIECES, SOURCE_PIECES, chunked, total
 
 FILE_SCAN = """
 SELECT file_path, octet_length(content) AS n_bytes, md5(content) AS content_md5
@@ -84,16 +84,12 @@ SELECT k AS doc_id, count(seq) AS n_chunks, n AS n_bytes, count(*) FILTER (is_ne
        {total("chunk_size", "is_new")} AS new_bytes
 FROM objects LEFT JOIN marked USING (k) GROUP BY k, n"""
 
-_IMAGE_PIECES = chunked("""
-    SELECT image_id, unhex(string_agg(hex(block_data), '' ORDER BY block_no)), 16, 512, 1024
-    FROM (SELECT DISTINCT * FROM image_blocks) GROUP BY image_id""")
-
 IMAGE_CHUNKS = f"""
-WITH RECURSIVE {_IMAGE_PIECES}
+WITH RECURSIVE {IMAGE_PIECES}
 SELECT k AS image_id, seq::BIGINT AS seq, byte_offset, chunk_size, chunk_hash FROM pieces"""
 
 IMAGE_DEDUP_SAVINGS = f"""
-WITH RECURSIVE {_IMAGE_PIECES},
+WITH RECURSIVE {IMAGE_PIECES},
 held AS (
     SELECT k, chunk_size, count(*) OVER (PARTITION BY chunk_hash) AS n_images
     FROM pieces GROUP BY k, chunk_hash, chunk_size)

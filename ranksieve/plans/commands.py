@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ranksieve.jobs import command_log
+from ranksieve.jobs import command_log, history
 from ranksieve.operators.dedup import commands
 from ranksieve.sources.tables import read_table
 from ranksieve.workspace import new_folder, write_table
 
+RESTORE_TIME = datetime(2024, 3, 20, 12, tzinfo=UTC)
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_commands")
@@ -33,6 +37,21 @@ def store_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return command_log.answer_commands(_log(spark, data_dir), new_folder(spark, "downloads"))
 
 
+def store_command_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every download of the log from stored recipes and chunks, not from the log's bytes."""
+    root, output = new_folder(spark, "store"), new_folder(spark, "downloads")
+    return history.serve_downloads(_log(spark, data_dir), root, output).drop("saved_as")
+
+
+def store_restore_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = RESTORE_TIME
+) -> DataFrame:
+    """Store every version in the log, and rebuild all files as they were at one moment."""
+    root, output = new_folder(spark, "store"), new_folder(spark, "restored")
+    history.record_history(_log(spark, data_dir), root)
+    return history.restore_as_of(spark, moment, root, output).drop("saved_as")
+
+
 def store_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage report that follows each upload."""
     return commands.running_report(_log(spark, data_dir))
@@ -40,5 +59,5 @@ def store_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved table of all file versions and the time for which each was current."""
-    history = commands.version_history(_log(spark, data_dir))
-    return write_table(history, new_folder(spark, "versions"))
+    versions = commands.version_history(_log(spark, data_dir))
+    return write_table(versions, new_folder(spark, "versions"))

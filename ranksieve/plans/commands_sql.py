@@ -27,6 +27,24 @@ FROM log c LEFT JOIN uploads u
      ON u.file_path = c.file_path AND u.place < c.place
         AND c.place <= coalesce(u.end_place, 1e18)"""
 
+_VERSION = """
+u.command_id AS version_id, len(recipe) AS n_chunks, n_bytes, md5(u.content) AS content_md5"""
+
+STORE_COMMAND_DOWNLOADS = f"""
+WITH RECURSIVE {COMMANDS}, {UPLOAD_PIECES}
+SELECT c.command_id, {_VERSION}
+FROM log c LEFT JOIN uploads u
+     ON u.file_path = c.file_path AND u.place < c.place AND c.place < coalesce(u.end_place, 1e18)
+     LEFT JOIN recipes ON k = u.command_id
+WHERE c.verb = 'download' AND c.file_path IS NOT NULL AND c.local_name IS NOT NULL"""
+
+STORE_RESTORE_AS_OF = f"""
+WITH RECURSIVE {COMMANDS}, {UPLOAD_PIECES},
+latest AS (
+    FROM changes WHERE epoch_us(issued_at) <= epoch_us(TIMESTAMP '2024-03-20 12:00:00')
+    QUALIFY place = max(place) OVER (PARTITION BY file_path))
+SELECT file_path, {_VERSION} FROM latest u JOIN recipes ON k = command_id"""
+
 STORE_RUNNING_REPORT = f"""
 WITH RECURSIVE {COMMANDS}, {UPLOAD_PIECES},
 stored AS (

@@ -166,3 +166,6 @@ SOURCE_PIECES = chunked("SELECT file_path, content, 16, 512, 1024 FROM source_fi
 UPLOAD_PIECES = chunked(
     "SELECT command_id, content, min_size, modulus, max_size FROM uploads", any_modulus=True
 )
+IMAGE_PIECES = chunked("""
+    SELECT image_id, unhex(string_agg(hex(block_data), '' ORDER BY block_no)), 16, 512, 1024
+    FROM (SELECT DISTINCT * FROM image_blocks) GROUP BY image_id""")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import recipe_md5
-from ranksieve.jobs import maintenance, removal, replication
+from ranksieve.jobs import command_log, images, maintenance, removal, replication
 from ranksieve.jobs.download import download, verify_backup
 from ranksieve.jobs.upload import upload, upload_chunks_ahead
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking
-from ranksieve.operators.dedup.store import chunk_index, chunk_inventory
+from ranksieve.operators.dedup.store import chunk_index, chunk_inventory, report
 from ranksieve.plans.inputs import existing_store, source_contents, writable_store
+from ranksieve.sources.stores import load_store
 from ranksieve.sources.tables import read_table
 from ranksieve.workspace import new_folder, write_table
 
@@ -29,7 +30,8 @@ def store_first_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_incremental_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the source files into the existing store, save its report, and list its chunks."""
-    done = upload(read_table(spark, data_dir, "source_files"), writable_store(spark, data_dir))
+    files = read_table(spark, data_dir, "source_files")
+    done = upload(files, writable_store(spark, data_dir), sweep=True)
     done.report.write.json(new_folder(spark, "upload-report"))
     added = done.new_chunks.selectExpr("chunk_hash", "true AS is_new")
     inventory = chunk_inventory(done.store).drop("n_files")
@@ -60,6 +62,14 @@ def store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_backup(files, root)
 
 
+def image_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove a backup of disk images: upload them, then rebuild and compare every block."""
+    blocks, root = read_table(spark, data_dir, "image_blocks"), new_folder(spark, "store")
+    images.upload_images(blocks, root)
+    rebuilt = images.restore_images(spark, root, new_folder(spark, "images"))
+    return images.verify_images(blocks, rebuilt)
+
+
 def store_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out every requested file, and answer each request."""
     requests = read_table(spark, data_dir, "store_requests")
@@ -109,6 +119,15 @@ def store_rechunk(
     return maintenance.rechunk(store, new_folder(spark, "store"), chunking)
 
 
+def store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the existing store with the one that the command log leaves, and list the chunks."""
+    second, merged = new_folder(spark, "store"), new_folder(spark, "store")
+    command_log.apply_log(read_table(spark, data_dir, "store_commands"), second)
+    chunks = maintenance.merge(spark, writable_store(spark, data_dir), second, merged)
+    report(load_store(spark, merged)).write.json(new_folder(spark, "merge-report"))
+    return chunks
+
+
 def store_monthly_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the store month by month, shipping each chunk once, and report on the replica."""
     folder = new_folder(spark, "replica")

@@ -1,9 +1,12 @@
 """What the queries in ``store`` return, stated for DuckDB."""
 
 from ranksieve.plans.shared_sql import (
+    COMMANDS,
+    IMAGE_PIECES,
     RATIO,
     REFERENCES,
     SOURCE_PIECES,
+    UPLOAD_PIECES,
     checksum_of_recipe,
     chunked,
     total,
@@ -137,3 +140,28 @@ SELECT month_start, n_files, coalesce(n_bytes, 0) AS logical_bytes,
        (sum(shipped_bytes) OVER (ORDER BY month_start))::BIGINT AS replica_bytes
 FROM months LEFT JOIN used USING (month_start) LEFT JOIN shipped USING (month_start)
 GROUP BY 1, 2, 3"""
+
+STORE_MERGE = f"""
+WITH RECURSIVE {COMMANDS}, {UPLOAD_PIECES},
+live AS (SELECT file_path, command_id AS k FROM uploads WHERE end_place IS NULL),
+second AS (SELECT DISTINCT chunk_hash, chunk_size FROM live JOIN pieces USING (k)),
+entries AS (
+    SELECT chunk_hash FROM live JOIN pieces USING (k)
+    UNION ALL SELECT unnest(recipe) FROM stored_files ANTI JOIN live USING (file_path))
+SELECT chunk_hash, coalesce(b.chunk_size, a.chunk_size) AS chunk_size, count(*) AS ref_count,
+       CASE WHEN b.chunk_size IS NULL THEN 'first' WHEN a.chunk_size IS NULL THEN 'second'
+            ELSE 'both' END AS origin
+FROM stored_chunks a FULL JOIN second b USING (chunk_hash) JOIN entries USING (chunk_hash)
+GROUP BY chunk_hash, a.chunk_size, b.chunk_size"""
+
+IMAGE_ROUNDTRIP = f"""
+WITH RECURSIVE {IMAGE_PIECES},
+blocks AS (
+    SELECT image_id, block_no, octet_length(block_data) AS n_bytes, md5(block_data) AS content_md5,
+           (sum(n_bytes) OVER (PARTITION BY image_id ORDER BY block_no) - n_bytes)::BIGINT AS start
+    FROM (SELECT DISTINCT * FROM image_blocks))
+SELECT image_id, block_no, start AS byte_offset, count(seq) AS n_chunks, n_bytes, content_md5
+FROM blocks LEFT JOIN pieces
+     ON k = image_id
+        AND greatest(start, byte_offset) < least(start + n_bytes, byte_offset + chunk_size)
+GROUP BY image_id, block_no, start, n_bytes, content_md5"""

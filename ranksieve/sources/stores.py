@@ -1,16 +1,24 @@
-"""A deduplicating store on disk: versioned tables of recipes and chunks."""
+"""A deduplicating store on disk: partitioned Parquet tables of recipes and chunks.
+
+A chunk lies in the partition of the file that brought it, so removing a file touches few of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranksieve.operators.dedup.store import Store
+from ranksieve.functions.measures import total
+from ranksieve.operators.dedup.store import RECIPE_BYTES, Store, recipe_entries
 from ranksieve.sources import filesystem
 from ranksieve.sources.tables import SCHEMAS
-from ranksieve.sources.versioned import VersionedTables
+from ranksieve.sources.versioned import VersionedTables, partitioned
+
+_MOMENT = "STRUCT<issued_at: TIMESTAMP, command_id: BIGINT>"
 
 STORE_SCHEMAS = {
-    "files": SCHEMAS["stored_files"],
+    "files": f"{SCHEMAS['stored_files']}, modified_at TIMESTAMP",
+    "recipe_tails": f"{SCHEMAS['stored_files']}, modified_at TIMESTAMP, first_seq BIGINT",
     "chunks": SCHEMAS["stored_chunks"],
     # Kept by stores that follow a command log: each path's deciding command, and the refusals.
     "last_commands": "file_path STRING, issued_at TIMESTAMP, command_id BIGINT, verb STRING",
@@ -18,6 +26,10 @@ STORE_SCHEMAS = {
         "command_id BIGINT, verb STRING, file_path STRING, min_size INT, modulus INT, "
         "max_size INT, reason STRING"
     ),
+    # Kept by stores of every version in a log: from when to when each one was current.
+    "versions": f"file_path STRING, command_id BIGINT, starts {_MOMENT}, ends {_MOMENT}",
+    # Kept by stores of disk images: where each block lies in its image.
+    "blocks": "file_path STRING, block_no BIGINT, byte_offset BIGINT, n_bytes BIGINT",
 }
 
 
@@ -31,7 +43,36 @@ class SavedStore(VersionedTables):
 
     def contents(self) -> Store:
         """The files and chunks as they are now. Later changes do not affect these DataFrames."""
-        return Store(self.read("files"), self.read("chunks"))
+        tails = self.read("recipe_tails") if self.has("recipe_tails") else None
+        return Store(self.read("files"), self.read("chunks"), tails)
+
+    def add_files(self, parts: DataFrame, head_bytes: int, tail_bytes: int) -> None:
+        """Add the recipe parts of files that are not in the store, given roughly their size."""
+        heads, tails = parts.where("first_seq = 0").drop("first_seq"), parts.where("first_seq > 0")
+        self.append("files", partitioned(heads, head_bytes, "file_path"))
+        if tail_bytes:
+            self.append("recipe_tails", partitioned(tails, tail_bytes, "file_path", "first_seq"))
+
+    def drop_files(self, paths: DataFrame) -> Store:
+        """Take these files out, but not their chunks, and return them as they were."""
+        dropped = self.contents().only(paths)
+        for table in ("files", "recipe_tails", "blocks"):
+            self.exclude(table, paths.select("file_path"))
+        return dropped
+
+    def add(self, other: Store) -> None:
+        """Add files and chunks that are not in the store, each chunk beside those of one user."""
+        sizes = [total(RECIPE_BYTES, where=f"first_seq {test} 0") for test in "=>"]
+        self.add_files(other.parts, *other.parts.agg(*sizes).first())
+        homes = (
+            recipe_entries(other.parts, "xxhash64(file_path, first_seq) AS home")
+            .groupBy("chunk_hash")
+            .agg(F.min("home").alias("home"))
+        )
+        housed = other.chunks.join(homes, "chunk_hash", "left")
+        housed = housed.withColumn("home", F.coalesce("home", F.xxhash64("chunk_hash")))
+        n_bytes = other.chunks.agg(total("chunk_size")).first()[0]
+        self.append("chunks", partitioned(housed, n_bytes, "home").drop("home"))
 
 
 def load_store(spark: SparkSession, root: str) -> Store:
@@ -39,21 +80,26 @@ def load_store(spark: SparkSession, root: str) -> Store:
     return SavedStore(spark, root).contents()
 
 
+def new_store(spark: SparkSession, root: str) -> SavedStore:
+    """An empty store at a location that must not exist yet."""
+    filesystem.require_absent(spark, root)
+    return SavedStore(spark, root, create=True)
+
+
 def save_store(store: Store, root: str) -> Store:
     """Write a store to a new location, and return it as saved."""
-    spark = store.files.sparkSession
-    filesystem.require_absent(spark, root)
-    saved = SavedStore(spark, root, create=True)
-    saved.append("chunks", store.chunks)
-    saved.append("files", store.files)
+    saved = new_store(store.chunks.sparkSession, root)
+    saved.add(store)
     saved.commit()
     return saved.contents()
 
 
 def adopt_store(spark: SparkSession, files_path: str, chunks_path: str, root: str) -> None:
-    """Start a store from two existing Parquet tables. They are neither copied nor ever changed."""
-    filesystem.require_absent(spark, root)
-    saved = SavedStore(spark, root, create=True)
+    """Start a store from two existing Parquet tables, which are never changed.
+
+    They are read where they lie until the first removal, which copies the rest into partitions.
+    """
+    saved = new_store(spark, root)
     saved.attach("files", files_path)
     saved.attach("chunks", chunks_path)
     saved.commit()

@@ -1,32 +1,38 @@
-"""Parquet tables that change together and are never seen half written.
+"""An atomic pointer to finished folders of plain Parquet.
 
-Every write goes to a new folder. A *version* is a small JSON file that lists the folders of each
+Every write goes to a new folder. A *version* is a small JSON file that names the folders of each
 table, and publishing that file is the only step that readers notice. A job that stops earlier
 leaves the previous version intact. Nothing is changed in place or removed, so a DataFrame read
 from one version stays valid. There must be one writer at a time.
-
-This is the little that the jobs need of a table format such as Delta Lake or Iceberg, so that they
-also run where only plain Parquet is to be had.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranksieve.session import shuffle_partitions
 from ranksieve.sources import filesystem
 
-# ``accumulate`` folds a table's increments into one once there are more than this many.
-MAX_INCREMENTS = 16
+# Rows that have this column are written to one subfolder per value, which can be replaced alone.
+PARTITION = "partition"
+
 
-# A version lists at most this many superseded files per table; beyond that it is written anew.
-MAX_SUPERSEDED_FILES = 10_000
+def partitioned(rows: DataFrame, n_bytes: int, *by: str) -> DataFrame:
+    """Deal ``n_bytes`` of rows into partitions, one per task, keeping equal ``by`` values together.
+
+    The partitions' number and size both grow as the square root: 1 GB makes 128 of 8 MB, and 1 TB
+    makes 4,096 of 256 MB. So a partition is cheap to rewrite, and there are never many to list.
+    """
+    n = math.isqrt(n_bytes >> 16) or 1
+    return rows.repartition(n, *by).withColumn(PARTITION, F.pmod(F.hash(*by), F.lit(n)))
 
 
 class VersionedTables:
@@ -43,28 +49,24 @@ class VersionedTables:
         self.notes: dict[str, Any] = {}
         self._schemas = schemas
         self._folders: dict[str, list[str]] = {}
-        self._superseded: dict[str, list[str]] = {}
 
         names = filesystem.list_names(spark, f"{self.root}/_versions")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         if versions:
             self.version = max(versions)
             listing = json.loads(filesystem.read_text(spark, self._version_path(self.version)))
-            self._folders, self._superseded = listing["folders"], listing["superseded"]
-            self.notes = listing["notes"]
+            self._folders, self.notes = listing["folders"], listing["notes"]
+            if listing.get("superseded"):
+                raise ValueError(f"{root} must first be compacted with release 0.1")
         self._published = self._listing() if versions else None
 
     def has(self, table: str) -> bool:
-        """Whether anything was ever written to the table."""
+        """Whether the table has any folder."""
         return bool(self._folders.get(table))
 
     def read(self, table: str) -> DataFrame:
         """The table's rows, uncommitted changes included."""
-        if not self.has(table):
-            return self.spark.createDataFrame([], self._schemas[table]).limit(0)
-        if table in self._superseded:
-            return self._current_rows(table).drop("_file")
-        return self._read(table, self._folders[table])
+        return self._read(table, self._folders.get(table, []))
 
     def matching(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``. For a few keys the table is scanned but not shuffled."""
@@ -73,74 +75,60 @@ class VersionedTables:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as saved."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        self._folders.setdefault(table, []).append(folder)
-        return self._read(table, [folder])
+        if PARTITION in rows.columns:
+            rows.write.partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
+            names = filesystem.list_names(self.spark, f"{self.root}/{folder}")
+            written = [f"{folder}/{name}" for name in names if name.startswith(PARTITION)]
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
+            written = [folder]
+        self._folders.setdefault(table, []).extend(written)
+        return self._read(table, written)
+
+    def clear(self, table: str) -> None:
+        """Leave all of a table's folders out of the next version."""
+        self._folders[table] = []
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as saved."""
-        self._folders[table] = []
-        self._superseded.pop(table, None)
+        self.clear(table)
         return self.append(table, rows)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Sequence[int | date]
     ) -> None:
         """In a table divided by ``column``, replace the partitions of ``values`` and no others."""
-        folder = f"{table}/{uuid.uuid4().hex}"
-        divided = rows.withColumn("partition", F.col(column)).write.partitionBy("partition")
-        divided.parquet(f"{self.root}/{folder}")
-        names = {f"partition={value}" for value in values}
-        kept = [old for old in self._folders.get(table, []) if old.rpartition("/")[2] not in names]
-        written = names.intersection(filesystem.list_names(self.spark, f"{self.root}/{folder}"))
-        self._folders[table] = [*kept, *(f"{folder}/{name}" for name in sorted(written))]
+        names = tuple(f"/{PARTITION}={value}" for value in values)
+        self._folders[table] = [f for f in self._folders.get(table, []) if not f.endswith(names)]
+        self.append(table, rows.withColumn(PARTITION, F.col(column)))
 
     def attach(self, table: str, path: str) -> None:
         """Add existing Parquet data to a table where it lies, without copying it."""
         self._folders.setdefault(table, []).append(filesystem.qualify(self.spark, path))
 
     def exclude(self, table: str, keys: DataFrame) -> None:
-        """Drop the rows that match the distinct ``keys``, rewriting only files that hold one."""
+        """Drop the rows that match ``keys``, by replacing the partitions that hold one.
+
+        Folders that are not partitioned count as one, and are divided when they are replaced.
+        """
         if not self.has(table):
             return
-        rows, on = self._current_rows(table), keys.columns
-        room = MAX_SUPERSEDED_FILES - len(self._superseded.get(table, []))
-        files = (
-            rows.join(keys.withColumn("_matched", F.lit(True)), on, "left")
-            .groupBy("_file")
-            .agg(F.max("_matched").alias("matched"))
-            .orderBy(F.desc("matched"))
-            .take(room + 1)
-        )
-        touched = [name for name, matched in files if matched]
-        if not touched:
-            return
-        if len(touched) == len(files):
-            self.replace(table, rows.drop("_file").join(keys, on, "left_anti"))
-        else:
-            affected = rows.where(F.col("_file").isin(touched)).drop("_file")
-            self.append(table, affected.join(keys, on, "left_anti"))
-            self._superseded.setdefault(table, []).extend(touched)
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add rows in place of those with the same key, and return them as saved."""
-        saved = self.append(table, rows)
-        added = self._folders[table].pop()
-        self.exclude(table, saved.select(*key))
-        self._folders[table].append(added)
-        return saved
-
-    def accumulate(
-        self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Append an increment to a table whose readers combine its rows with ``fold``.
-
-        The cost follows the increment, not the table, except for the occasional folding.
-        """
-        saved = self.append(table, rows)
-        if len(self._folders[table]) > MAX_INCREMENTS:
-            self.replace(table, fold(self.read(table)))
-        return saved
+        file = F.col("_metadata.file_path")
+        home = F.regexp_extract(file, f"/({table}/[^/]+/{PARTITION}=[^/]+)/[^/]+$", 1)
+        matches = self.read(table).withColumn(PARTITION, home).join(keys, keys.columns, "left_semi")
+        touched = {folder for (folder,) in matches.select(PARTITION).distinct().collect()}
+        folders = self._folders[table]
+        if not touched.issubset(folders):
+            touched |= {f for f in folders if ":/" in f or f"/{PARTITION}=" not in f}
+        if touched:
+            by_file = F.pmod(F.crc32(file), F.lit(shuffle_partitions(self.spark)))
+            rest = (
+                self._read(table, [folder for folder in folders if folder in touched])
+                .withColumn(PARTITION, F.when(home == "", by_file).otherwise(F.crc32(home)))
+                .join(keys, keys.columns, "left_anti")
+            )
+            self._folders[table] = [folder for folder in folders if folder not in touched]
+            self.append(table, rest.hint("rebalance", PARTITION))
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes, if any, at once. Fails if another writer has published first."""
@@ -150,32 +138,16 @@ class VersionedTables:
             filesystem.publish_text(self.spark, self._version_path(self.version + 1), listing)
             self.version, self._published = self.version + 1, listing
 
-    def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions or stopped jobs used, for the owner to clear away."""
-        listed = [folder for folders in self._folders.values() for folder in folders]
-        used = {folder.partition("/partition=")[0] for folder in listed}
-        return [
-            f"{self.root}/{table}/{name}"
-            for table in self._schemas
-            for name in filesystem.list_names(self.spark, f"{self.root}/{table}")
-            if f"{table}/{name}" not in used
-        ]
-
     def _listing(self) -> str:
-        listing = {"folders": self._folders, "superseded": self._superseded, "notes": self.notes}
-        return json.dumps(listing, indent=1)
+        folders = {table: names for table, names in self._folders.items() if names}
+        return json.dumps({"folders": folders, "notes": self.notes}, indent=1)
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
     def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self._schemas[table]).limit(0)
         paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
         reader = self.spark.read.schema(self._schemas[table])
         return reader.parquet(*paths, recursiveFileLookup=True)
-
-    def _current_rows(self, table: str) -> DataFrame:
-        """The rows with the name of their ``_file``. Superseded files are not even opened."""
-        rows = self._read(table, self._folders[table])
-        named = rows.withColumn("_file", F.col("_metadata.file_name"))
-        superseded = self._superseded.get(table)
-        return named.where(~F.col("_file").isin(superseded)) if superseded else named

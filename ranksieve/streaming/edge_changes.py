@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ranksieve.functions.measures import totals
 from ranksieve.operators.graph.changes import last_change, usable_changes
 from ranksieve.operators.graph.edges import IS_LINK
 from ranksieve.sources.versioned import VersionedTables
 from ranksieve.streaming.runner import keep_current
+from ranksieve.workspace import materialize
 
-_PERIOD_COUNTS = "period_start TIMESTAMP, dst BIGINT, n_puts BIGINT, n_sources BIGINT"
 _PERIOD = ["period_start", "dst"]
 
 open_tables = partial(
@@ -27,8 +26,8 @@ open_tables = partial(
             "src BIGINT, dst BIGINT, change_id BIGINT, is_live BOOLEAN, weight INT, "
             "n_changes BIGINT"
         ),
-        "activity": _PERIOD_COUNTS,
-        "bursts": _PERIOD_COUNTS,
+        "puts": "changed_at TIMESTAMP, src BIGINT, dst BIGINT",
+        "bursts": "period_start TIMESTAMP, dst BIGINT, n_puts BIGINT, n_sources BIGINT",
     },
 )
 
@@ -56,10 +55,10 @@ def track_edge_states(changes: DataFrame, root: str, every: str | None = None) -
         )
     )
 
-    def upsert(tables: VersionedTables, updated: DataFrame) -> None:
-        tables.accumulate("states", updated, fold=_newest)
+    def record(tables: VersionedTables, updated: DataFrame) -> None:
+        tables.append("states", updated)
 
-    return keep_current(states, root, open_tables, upsert, output_mode="update", every=every)
+    return keep_current(states, root, open_tables, record, output_mode="update", every=every)
 
 
 def current_edge_states(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +66,9 @@ def current_edge_states(spark: SparkSession, root: str) -> DataFrame:
     return _newest(open_tables(spark, root).read("states"))
 
 
-def _summed(increments: DataFrame) -> DataFrame:
-    return increments.groupBy(*_PERIOD).agg(*totals("n_puts", "n_sources"))
+def _highest(bursts: DataFrame) -> DataFrame:
+    """Counts only grow, so a period's highest ones are its latest."""
+    return bursts.groupBy(*_PERIOD).agg(*(F.max(n).alias(n) for n in ("n_puts", "n_sources")))
 
 
 def track_bursts(
@@ -81,26 +81,37 @@ def track_bursts(
 ) -> StreamingQuery:
     """Keep a table of the sliding periods in which ``min_sources`` or more linked to one target.
 
-    Each put states two facts about each of its periods: this change happened, and this source was
-    active. The stream lets every fact through once, so both counts simply add up, and the state of
-    a popular target is spread over its facts instead of being one set.
+    The stream remembers only the ids of the changes, and lets each put through once. A batch saves
+    its puts, counts anew the periods and targets that they touch, and appends those that burst.
     """
-    both_facts = "stack(2, 1, 0, change_id, 0, 1, src) AS (n_puts, n_sources, subject)"
-    facts = (
-        changes.where(f"op = 'put' AND {IS_LINK}")
-        .withColumn("period_start", F.window("changed_at", period, slide)["start"])
-        .selectExpr(*_PERIOD, both_facts)
-        .distinct()
-    )
-
-    def apply_batch(tables: VersionedTables, new_facts: DataFrame) -> None:
-        touched = tables.accumulate("activity", _summed(new_facts), fold=_summed)
-        counts = _summed(tables.matching("activity", touched.select(_PERIOD)))
-        tables.upsert("bursts", counts.where(F.col("n_sources") >= min_sources), _PERIOD)
+    puts = changes.where(f"op = 'put' AND {IS_LINK}").dropDuplicates(["change_id"])
+    period_start = F.window("changed_at", period, slide)["start"].alias("period_start")
+
+    def apply_batch(tables: VersionedTables, new_puts: DataFrame) -> None:
+        saved = tables.append("puts", new_puts.select("changed_at", "src", "dst"))
+        counts = (
+            tables.read("puts")
+            .select(period_start, "dst", "src")
+            .groupBy(*_PERIOD, "src")
+            .count()
+            .join(materialize(saved.select(period_start, "dst").distinct()), _PERIOD, "left_semi")
+            .groupBy(*_PERIOD)
+            .agg(F.sum("count").alias("n_puts"), F.count("*").alias("n_sources"))
+        )
+        tables.append("bursts", counts.where(F.col("n_sources") >= min_sources))
 
-    return keep_current(facts, root, open_tables, apply_batch, every=every)
+    return keep_current(puts, root, open_tables, apply_batch, every=every)
 
 
 def current_bursts(spark: SparkSession, root: str) -> DataFrame:
     """The bursts that ``track_bursts`` has found so far, open periods included."""
-    return open_tables(spark, root).read("bursts")
+    return _highest(open_tables(spark, root).read("bursts"))
+
+
+def compact_changes(spark: SparkSession, root: str) -> None:
+    """Rewrite a stopped stream's tables without their outdated rows, for quicker reading."""
+    tables = open_tables(spark, root)
+    for table, latest in (("states", _newest), ("bursts", _highest), ("puts", lambda rows: rows)):
+        if tables.has(table):
+            tables.replace(table, latest(tables.read(table)))
+    tables.commit()

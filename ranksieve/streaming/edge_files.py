@@ -37,7 +37,7 @@ def track_degrees(lines: DataFrame, root: str, every: str | None = None) -> Stre
 
     def apply_batch(tables: VersionedTables, parsed: DataFrame) -> None:
         tables.append("quarantine", refused_lines(parsed))
-        tables.accumulate("degrees", degrees(accepted_edges(parsed)), fold=_summed)
+        tables.append("degrees", degrees(accepted_edges(parsed)))
 
     return keep_current(parse_edge_lines(lines), root, open_tables, apply_batch, every=every)
 
@@ -47,6 +47,14 @@ def current_degrees(spark: SparkSession, root: str) -> DataFrame:
     return _summed(open_tables(spark, root).read("degrees"))
 
 
+def compact_degrees(spark: SparkSession, root: str) -> None:
+    """Sum the batches' counts into one table, for quicker reading. The stream must be stopped."""
+    tables = open_tables(spark, root)
+    tables.replace("degrees", _summed(tables.read("degrees")))
+    tables.replace("quarantine", tables.read("quarantine"))
+    tables.commit()
+
+
 def refresh_ranks(
     lines: DataFrame,
     root: str,

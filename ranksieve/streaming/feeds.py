@@ -1,18 +1,14 @@
-"""Folders that files keep arriving in, and backfilling a stream from a table."""
+"""Folders that files keep arriving in."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
-from ranksieve.sources import filesystem
 from ranksieve.sources.tables import SCHEMAS
-from ranksieve.sources.text_files import as_edge_lines, as_written_line
-
-DELIVERIES = 3
+from ranksieve.sources.text_files import as_edge_lines
 
 
 def _arrivals(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
@@ -32,30 +28,3 @@ def stream_table(spark: SparkSession, inbox: str, name: str, **options: str) ->
 def stream_edge_lines(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """The lines of the edge-list text files arriving under ``inbox``."""
     return as_edge_lines(_arrivals(spark, options).text(inbox))
-
-
-def backfill(
-    rows: DataFrame,
-    key: str,
-    inbox: str,
-    start: Callable[[], StreamingQuery],
-    *,
-    as_text: bool = False,
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Feed all rows of a table to a stream that reads ``inbox``, in several deliveries.
-
-    Rows are dealt out by the hash of ``key``, so they arrive out of time order. Each delivery
-    appears whole; the stream is then started, works it off and stops. With ``as_text``, the rows'
-    ``line_text`` is delivered as text files.
-    """
-    spark = rows.sparkSession
-    delivery = F.pmod(F.xxhash64(key), deliveries).alias("delivery")
-    writer = rows.select(as_written_line() if as_text else "*", delivery).write
-    with filesystem.staging_folder(spark, beside=inbox) as staging:
-        waiting = f"{staging}/rows"
-        writer.save(waiting, "text" if as_text else "parquet", partitionBy="delivery")
-        for name in filesystem.list_names(spark, waiting):
-            if name.startswith("delivery="):
-                filesystem.rename(spark, f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-                start().awaitTermination()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ranksieve.sources.versioned import VersionedTables
+from ranksieve.workspace import scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,7 +39,8 @@ def keep_current(
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(tables, batch)
+        with scratch(tables.spark):
+            apply_batch(tables, batch)
         tables.commit(batch_id=batch_id)
 
     writer = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ranksieve.functions.measures import totals
 from ranksieve.functions.utc import utc_day
 from ranksieve.jobs.command_log import apply_changes
-from ranksieve.jobs.upload import add_recipes, supply_chunks
+from ranksieve.jobs.upload import add_chunks, add_recipes, cut_files
 from ranksieve.operators.dedup.chunking import PARAMETERS, PER_ROW, STANDARD, Chunking, chunk
 from ranksieve.operators.dedup.commands import valid_commands
 from ranksieve.sources.stores import SavedStore
@@ -37,13 +38,20 @@ def upload_files(
 ) -> StreamingQuery:
     """Upload files as they arrive: each batch saves its recipes and only its unseen chunks.
 
-    A file that is delivered again changes nothing. Of several versions of a path in one batch, the
-    one modified last is stored. The chunks of replaced versions stay until the store is swept.
+    A file that is delivered again changes nothing. Of a path's versions, the one modified last is
+    stored, in whatever order they come. Replaced versions' chunks stay until the store is swept.
     """
 
-    def apply_batch(saved: SavedStore, batch: DataFrame) -> None:
-        new_files = add_recipes(saved, batch, chunking)
-        supply_chunks(saved, new_files, batch.select("content"), chunking)
+    def apply_batch(saved: SavedStore, arrived: DataFrame) -> None:
+        batch = cut_files(arrived, chunking)
+        stored = saved.matching("files", batch.cuts.select("file_path")).alias("old")
+        # In an array, a missing time counts as the earliest, as it does within a batch.
+        is_late = """new.file_path = old.file_path
+                     AND array(new.modified_at) < array(old.modified_at)"""
+        timely = batch.cuts.alias("new").join(stored, F.expr(is_late), "left_anti")
+        batch = replace(batch, cuts=materialize(timely))
+        add_chunks(saved, batch)
+        add_recipes(saved, batch)
 
     return keep_current(files, store_path, _open_store, apply_batch, every=every)
 

@@ -58,9 +58,9 @@ def test_backing_up_a_folder_and_getting_a_file_back(run, tmp_path):
     assert run("delete ~/store --file a") == (0, "freed_chunks\t2\n")
     assert run("download ~/store ~/none --file a a")[0] == 1
 
-    status, unused = run("compact ~/store")
-    assert status == 0 and len(unused.split()) == 4
-    assert run("download ~/store ~/out --file sub/.b copy/b") == (0, "ok\t1\n")
+    assert run("compact ~/store") == (0, "")
+    assert "n_files\t1\n" in run("merge ~/store ~/store ~/merged")[1]
+    assert run("download ~/merged ~/out --file sub/.b copy/b") == (0, "ok\t1\n")
     assert files_under(tmp_path / "out") == {"copy/b": b"\1" * 9}
 
 

@@ -8,45 +8,51 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ranksieve.plans import estimates
-from ranksieve.plans.catalog import QUERIES
+from ranksieve.plans.catalog import QUERIES, Query
+from ranksieve.workspace import materialize
 from tests import odd_tables
 from tests.comparison import assert_same_table, run_sql
+from tests.plan_guard import guarded_plans
 
-# Operators that would not survive a large input.
-FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-
-def statement_of(name: str) -> str | None:
+def statement_of(query: Query) -> str | None:
     """The query's SQL. Those that have none are judged in ``test_estimates``."""
-    module = QUERIES[name].__module__
-    if module == estimates.__name__ or name == "store_split_plan":
+    if query.__module__ == estimates.__name__ or query.__name__ == "store_split_plan":
         return None
-    return getattr(importlib.import_module(f"{module}_sql"), name.upper())
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper())
+
+
+def test_the_plan_guard_sees_steps_that_the_result_does_not_show(spark):
+    with guarded_plans(), pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
 
 
 class QueryChecks:
     """The checks; each subclass says which tables they run on."""
 
+    queries = QUERIES
+
+    def pytest_generate_tests(self, metafunc):
+        metafunc.parametrize("name", self.queries)
+
     @pytest.fixture(scope="class")
     @classmethod
     def results(cls, request, spark, data_dir):
         """The selected queries' futures. Small queries mostly wait, so several run at a time."""
 
-        def run(name: str):
-            result, statement = QUERIES[name](spark, data_dir), statement_of(name)
-            plan = result._jdf.queryExecution().sparkPlan().toString()
-            return result.toArrow(), plan, statement and run_sql(statement, data_dir)
+        def run(query: Query):
+            statement = statement_of(query)
+            return query(spark, data_dir).toArrow(), statement and run_sql(statement, data_dir)
 
         selected = [test for test in request.session.items if test.cls is cls]
-        pool = ThreadPoolExecutor(6)
         names = [test.callspec.params["name"] for test in selected]
-        yield {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+        with guarded_plans():
+            pool = ThreadPoolExecutor(6)
+            yield {name: pool.submit(run, cls.queries[name]) for name in names}
+            pool.shutdown(cancel_futures=True)
 
-    @pytest.mark.parametrize("name", QUERIES)
     def test_query(self, results, name):
-        actual, plan, expected = results[name].result()
-        assert not [operator for operator in FORBIDDEN_IN_PLANS if operator in plan]
+        actual, expected = results[name].result()
         if expected is not None:
             assert_same_table(actual, expected)
 

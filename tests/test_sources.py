@@ -7,11 +7,11 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from ranksieve.sources import versioned
 from ranksieve.sources.file_trees import read_file_tree, write_file_tree
-from ranksieve.workspace import shared_folder
+from ranksieve.sources.filesystem import exists
+from ranksieve.workspace import materialize, scratch, shared_folder
 from tests.helpers import files_under, frame, md5, rows_of
 
 PAIRS = "k INT, v BIGINT"
@@ -45,40 +45,39 @@ def test_the_slower_of_two_writers_fails(open_tables):
         second.commit(by="second")
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, open_tables):
+def test_a_removal_replaces_only_the_partitions_that_hold_its_keys(spark, open_tables):
     tables = open_tables()
-    untouched = tables.append("t", frame(spark, PAIRS, [(1, 1)]))
-    tables.append("t", frame(spark, PAIRS, [(2, 2), (3, 3)]))
+    rows = spark.range(6).selectExpr("int(id) AS k", "id AS v", "id div 2 AS partition")
+    tables.append("t", rows)
+    homes = rows_of(tables.read("t").where("k < 2"), "input_file_name()")
 
-    tables.upsert("t", frame(spark, PAIRS, [(3, 30), (4, 40)]), ["k"])
-
-    assert rows_of(tables.read("t")) == [(1, 1), (2, 2), (3, 30), (4, 40)]
-    home = "input_file_name()"
-    assert rows_of(tables.read("t").where("k = 1"), home) == rows_of(untouched, home)
+    tables.exclude("t", frame(spark, "k INT", [(2,), (4,), (5,), (9,)]))
     tables.commit()
-    assert rows_of(open_tables().read("t")) == rows_of(tables.read("t"))
 
+    after = open_tables().read("t")
+    assert rows_of(after) == [(0, 0), (1, 1), (3, 3)]
+    assert rows_of(after.where("k < 2"), "input_file_name()") == homes
 
-def test_a_table_with_too_many_superseded_files_is_written_anew(spark, open_tables, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_SUPERSEDED_FILES", 2)
-    tables = open_tables()
-    tables.append("t", spark.range(0, 10, numPartitions=5).selectExpr("int(id) AS k", "id AS v"))
-    tables.exclude("t", frame(spark, "k INT", [(0,)]))
-    assert tables.unused_folders() == []
 
-    tables.exclude("t", frame(spark, "k INT", [(2,), (4,), (6,)]))
+def test_rows_are_also_removed_from_attached_and_undivided_folders(spark, open_tables, tmp_path):
+    outside = tmp_path / "t" / "looks like" / "partition=1"
+    frame(spark, PAIRS, [(1, 1), (2, 2)]).write.parquet(str(outside))
+    before, tables = files_under(outside), open_tables()
+    tables.attach("t", str(outside))
+    tables.exclude("t", frame(spark, "k INT", [(1,)]))
+    tables.append("t", frame(spark, PAIRS, [(3, 3), (4, 4)]))
+    tables.exclude("t", frame(spark, "k INT", [(3,)]))
 
-    assert rows_of(tables.read("t"), "k") == [(1,), (3,), (5,), (7,), (8,), (9,)]
-    assert sorted(spark.read.parquet(old).count() for old in tables.unused_folders()) == [1, 10]
+    assert rows_of(tables.read("t")) == [(2, 2), (4, 4)]
+    assert files_under(outside) == before
 
 
-def test_increments_are_folded_before_they_pile_up(spark, open_tables, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_INCREMENTS", 2)
-    tables = open_tables()
-    for _ in range(4):
-        increment = frame(spark, PAIRS, [(1, 1)])
-        tables.accumulate("t", increment, lambda df: df.groupBy("k").agg(F.sum("v").alias("v")))
-    assert rows_of(tables.read("t")) == [(1, 1), (1, 3)]
+def test_a_scratch_block_leaves_only_what_it_keeps(spark):
+    with scratch(spark) as keep:
+        step = materialize(spark.range(3))
+        result = keep(step)
+    assert not any(exists(spark, file) for file in step.inputFiles())
+    assert result.count() == 3
 
 
 def test_a_tree_of_awkward_files_is_written_and_read_exactly(spark, tmp_path):

@@ -9,20 +9,23 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import PySparkException
 
-from ranksieve.jobs import command_log, maintenance, removal, replication
+from ranksieve.jobs import command_log, history, images, maintenance, removal, replication
 from ranksieve.jobs import upload as uploading
 from ranksieve.jobs.download import download, verify_backup
 from ranksieve.jobs.upload import upload
-from ranksieve.operators.dedup.chunking import Chunking
+from ranksieve.operators.dedup.chunking import Chunking, recipes
 from ranksieve.operators.dedup.integrity import bad_hashes, sound_hashes
-from ranksieve.operators.dedup.restore import recut, restore
+from ranksieve.operators.dedup.restore import file_runs, restore
 from ranksieve.operators.dedup.store import Store, orphans, report
 from ranksieve.plans.inputs import existing_store, source_contents, writable_store
 from ranksieve.sources import filesystem
 from ranksieve.sources.stores import SavedStore, load_store, save_store
 from ranksieve.sources.tables import read_table
+from ranksieve.streaming.feeds import stream_table
+from ranksieve.streaming.uploads import upload_files
 from tests import brute_force
 from tests.helpers import at, files_under, frame, md5, rows_of
+from tests.plan_guard import recorded_plans
 
 TINY = Chunking(2, 4, 4)
 CONTENTS = {
@@ -88,7 +91,7 @@ def test_uploading_a_batch_again_changes_nothing(spark, root, tmp_path):
     first = upload(files, root, TINY, f"{tmp_path}/skipped")
     second = upload(files, root, TINY)
 
-    assert rows_of(spark.read.parquet(f"{tmp_path}/skipped")) == [("unreadable",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/skipped"), "file_path") == [("unreadable",)]
     assert second.new_chunks.isEmpty()
     assert rows_of(second.store.files) == rows_of(first.store.files)
     assert rows_of(second.store.chunks) == rows_of(first.store.chunks)
@@ -174,16 +177,21 @@ def test_downloads_stay_inside_their_folder_and_never_overwrite_each_other(spark
     assert files_under(Path(root)) == before
 
 
-def test_deleting_an_unknown_path_fails_or_is_listed(spark, odd_dir, tmp_path):
+def test_deleting_an_unknown_path_fails_or_is_listed_by_each_run(spark, odd_dir, tmp_path):
     root, requests = writable_store(spark, odd_dir), deletes(spark, "a/unreadable", "?", None)
     with pytest.raises(FileNotFoundError):
         removal.delete(requests, root)
     assert SavedStore(spark, root).version == 1
 
-    removal.delete(requests, root, f"{tmp_path}/first")
-    assert removal.delete(requests, root, f"{tmp_path}/second").isEmpty()
+    unmatched = f"{tmp_path}/unmatched"
+    with patch.object(SavedStore, "commit", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            removal.delete(requests, root, unmatched)
+    assert not removal.delete(requests, root, unmatched).isEmpty()
+    assert removal.delete(requests, root, unmatched).isEmpty()
 
-    assert rows_of(spark.read.parquet(f"{tmp_path}/first"), "request_id") == [(1,), (2,)]
+    by_run = spark.read.parquet(unmatched).groupBy("run").agg({"request_id": "collect_list"})
+    assert sorted(sorted(ids) for _, ids in by_run.collect()) == [[0, 1, 2], [1, 2], [1, 2]]
     assert SavedStore(spark, root).version == 2
     assert rows_of(orphans(load_store(spark, root))) == rows_of(
         orphans(existing_store(spark, odd_dir))
@@ -239,14 +247,130 @@ def test_rechunking_keeps_every_byte_and_the_chunks_of_damaged_files(spark, odd_
     assert after.chunks.count() == report(after).first().unique_chunks
 
 
-def test_long_files_are_recut_without_being_assembled(spark, odd_dir):
-    store, chunking = undamaged(existing_store(spark, odd_dir)), Chunking(8, 32, 100)
-    pieces = recut(store, chunking, max_assembled=6)
-    assert rows_of(pieces, "file_path", "seq", "chunk_data") == sorted(
-        (path, seq, piece)
-        for path, content in restored(store).items()
-        for seq, piece in enumerate(brute_force.chunks(content, chunking))
-    )
+def test_deleting_one_of_many_files_rewrites_few_chunks(spark, root):
+    random = Random(1)
+    upload(batch(spark, {f"file {n}": random.randbytes(20_000) for n in range(1000)}), root)
+    before = files_under(Path(root, "chunks"))
+
+    freed = removal.delete(deletes(spark, "file 7"), root)
+
+    after = files_under(Path(root, "chunks"))
+    written = [after[name] for name in after.keys() - before.keys()]
+    assert 0 < sum(map(len, written)) < 0.1 * sum(map(len, before.values()))
+    assert rows_of(freed, "sum(chunk_size)") == [(20_000,)]
+    assert rows_of(load_store(spark, root).chunks, "sum(length(chunk_data))") == [(999 * 20_000,)]
+
+
+@pytest.mark.parametrize("job", ["upload", "column", "log", "stream"])
+def test_content_passes_through_python_once(spark, root, tmp_path, job):
+    files, inbox = batch(spark, CONTENTS), f"{tmp_path}/inbox"
+    files.write.parquet(inbox)
+    log = frame(spark, "store_commands", [(1, 1, "upload", "a", 2, 4, 4, b"abc", None, at(0))])
+    feed = stream_table(spark, inbox, "source_files")
+    jobs = {
+        "upload": lambda: upload(files, root),
+        "column": lambda: uploading.store_column(files, "file_path", "content", root).collect(),
+        "log": lambda: command_log.apply_log(log, root),
+        "stream": lambda: upload_files(feed, root).awaitTermination(),
+    }
+    with recorded_plans() as plans:
+        jobs[job]()
+    assert "".join(plans).count("MapInArrow") == 1
+
+
+class TestLongRecipes:
+    """A file with a long run of zeros, whose recipe is saved in several parts."""
+
+    contents = {"disk": Random(2).randbytes(5000) + bytes(1 << 20) + b"end", "note": b"small"}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def saved_at(cls, spark, tmp_path_factory) -> str:
+        folder = tmp_path_factory.mktemp("long")
+        (folder / "in").mkdir()
+        for path, content in cls.contents.items():
+            (folder / "in" / path).write_bytes(content)
+        uploading.upload_tree(spark, f"{folder}/in", f"{folder}/store", block_bytes=100_000)
+        return f"{folder}/store"
+
+    def test_parts_are_bounded_and_all_files_appear_in_one_commit(self, spark, saved_at):
+        store = load_store(spark, saved_at)
+        assert rows_of(store.parts, "count(*)", "max(size(recipe))") == [(6, 1 << 14)]
+        assert report(store).first().n_files == 2
+        assert '"files"' not in Path(saved_at, "_versions", "0000000001.json").read_text()
+        assert SavedStore(spark, saved_at).version == 2
+
+    def test_a_download_is_written_in_long_runs(self, spark, saved_at, tmp_path):
+        requests = frame(spark, "store_requests", [(1, "download", "disk", "copy", at(0))])
+        download(requests, saved_at, f"{tmp_path}/out")
+        assert files_under(tmp_path / "out") == {"copy": self.contents["disk"]}
+        assert file_runs(load_store(spark, saved_at)).count() < 20
+
+    def test_it_is_cut_anew_as_if_whole(self, spark, saved_at, root):
+        chunking = Chunking(64, 512, 100)
+        migrated = maintenance.rechunk(load_store(spark, saved_at), root, chunking)
+        whole = recipes(batch(spark, self.contents), chunking)
+        assert rows_of(migrated, "file_path", "recipe_md5") == rows_of(
+            whole, "file_path", "md5(array_join(recipe, ','))"
+        )
+        assert restored(load_store(spark, root)) == self.contents
+
+    def test_it_is_exported_merged_and_deleted_whole(self, spark, saved_at, root, tmp_path):
+        replication.export_months(load_store(spark, saved_at), f"{tmp_path}/replica")
+        assert restored(replication.load_replica(spark, f"{tmp_path}/replica")) == self.contents
+
+        upload(batch(spark, {"note": b"newer"}), f"{tmp_path}/second")
+        maintenance.merge(spark, saved_at, f"{tmp_path}/second", root)
+        assert restored(load_store(spark, root)) == self.contents | {"note": b"newer"}
+
+        removal.delete(deletes(spark, "disk"), root)
+        assert rows_of(load_store(spark, root).chunks, "chunk_data") == [(b"newer",)]
+
+
+def test_a_replaced_image_is_rebuilt_and_a_differing_block_is_noticed(spark, root, tmp_path):
+    old = frame(spark, "image_blocks", [(1, 0, bytes(2000)), (1, 1, b"gone")])
+    new = frame(spark, "image_blocks", [(1, 0, bytes(1500)), (1, 7, b"\1" * 900)])
+    images.upload_images(old, root, TINY)
+    assert orphans(images.upload_images(new, root, TINY)).isEmpty()
+
+    rebuilt = images.restore_images(spark, root, f"{tmp_path}/out")
+
+    assert rows_of(rebuilt, *new.columns) == rows_of(new)
+    with pytest.raises(ValueError, match="2 block"):
+        images.verify_images(old, rebuilt)
+
+
+def test_exporting_a_grown_store_adds_later_months_or_fails_clearly(spark, tmp_path):
+    chunks = frame(spark, "stored_chunks", [("x", 1, b"x"), ("y", 1, b"y")])
+    march, also_march = ("a", 1, at(0), ["x"]), ("b", 1, at(1), ["y"])
+    april, replica = ("c", 1, at(900), ["x", "y"]), f"{tmp_path}/replica"
+
+    def export(*files: tuple) -> None:
+        replication.export_months(Store(frame(spark, "stored_files", files), chunks), replica)
+
+    export(march)
+    with pytest.raises(ValueError, match="2024-03-01 has changed"):
+        export(march, also_march, april)
+    export(april)
+
+    copy = replication.load_replica(spark, replica)
+    assert restored(copy) == {"a": b"x", "c": b"xy"} and copy.chunks.count() == 2
+
+
+def test_any_moment_of_a_recorded_log_can_be_restored(spark, root, tmp_path):
+    script = [("upload", b"first"), ("download", None), ("upload", b"second"), ("delete", None)]
+    log = [
+        (n, 1, verb, "d/f", 2, 4, 4, data, "got", at(n)) for n, (verb, data) in enumerate(script)
+    ]
+    history.serve_downloads(frame(spark, "store_commands", log), root, f"{tmp_path}/out")
+    before = files_under(Path(root))
+
+    for hour, expected in ((1, {"d/f": b"first"}), (2, {"d/f": b"second"}), (3, {})):
+        history.restore_as_of(spark, at(hour), root, f"{tmp_path}/{hour}")
+        assert files_under(tmp_path / str(hour)) == expected
+
+    assert files_under(tmp_path / "out") == {"got": b"first"}
+    assert files_under(Path(root)) == before
 
 
 def test_a_stopped_export_does_not_rewrite_finished_months(spark, odd_dir, tmp_path):

@@ -73,6 +73,7 @@ def test_degrees_are_not_recounted_when_a_committed_batch_is_repeated(spark, del
     with stop_at_commit(after_publishing=True), pytest.raises(StreamingQueryException):
         send(("a", 1, "1 2"), ("a", 2, "oops"))
 
+    edge_files.compact_degrees(spark, root)
     send(("b", 1, "1 2"), ("b", 2, "2 2"))
 
     assert rows_of(edge_files.current_degrees(spark, root)) == [(1, 2, 0, 0), (2, 0, 2, 1)]
@@ -118,6 +119,7 @@ def test_a_burst_builds_up_over_batches(spark, deliver, root):
     send(first)
     assert edge_changes.current_bursts(spark, root).isEmpty()
 
+    edge_changes.compact_changes(spark, root)
     send(first, (2, "put", 1, 9, None, at(19)), (3, "put", 2, 9, None, at(0)))
 
     bursts = edge_changes.current_bursts(spark, root)
@@ -138,6 +140,12 @@ def test_files_delivered_again_change_nothing(spark, deliver, root):
     assert rows_of(chunk_inventory(after)) == [(md5(b"same"), 4, 2, 2)]
 
 
+def test_an_older_version_in_a_later_batch_does_not_replace_a_newer_one(spark, deliver, root):
+    deliver(uploads.upload_files, "source_files", ("a", 1, at(2), b"new"), ("b", 1, at(1), b"old"))
+    deliver(uploads.upload_files, "source_files", ("a", 1, at(1), b"old"), ("b", 1, at(2), b"new"))
+    assert rows_of(load_store(spark, root).files, "recipe") == [([md5(b"new")],)] * 2
+
+
 def test_a_late_upload_neither_revives_nor_replaces(spark, deliver, root):
     send = partial(deliver, uploads.follow_commands, "store_commands")
     refused = command(9, "upload", "x", None, 0)
