@@ -1,21 +1,23 @@
 """Grouping near-duplicate documents by min-max hashing, with links confirmed on whole sets.
 
 1. Documents with equal shingle sets collapse into one representative before any band is shuffled.
-2. Each band's bucket is led by its smallest id, and the buckets of one leader form a
-   *neighbourhood*. Every candidate pair lies in one, and a set travels once per leader.
+2. Each band's bucket is led by the member whose buckets are fullest, which in a group of copies is
+   most likely the original. The buckets of one leader form a *neighbourhood*. Every candidate pair
+   lies in one, and a set travels once per leader, not once per band.
 3. A neighbourhood is dealt into blocks of bounded size. A task compares one *tile* of two blocks
    by a matrix product, and returns one spanning link per member, never the pairs.
-4. In a crowded neighbourhood, each block first meets only block 0, a random sample. That linear
-   step ties the members of a large group into one *core*, which needs no further comparison.
-5. Of the others, those with too many shingles of their own to reach the threshold are set aside.
-   Whatever is still undecided meets every block, so no candidate is left unchecked.
+4. In a crowded neighbourhood, each block first meets only block 0: the leader and a random sample.
+   That linear step ties a large group into one *core*, which needs no further comparison.
+5. The members of crowded neighbourhoods are then bucketed anew, exactly, by their rarest shingles
+   (prefix filtering; Xiao et al., 2008). That separates documents which only share boilerplate.
+   In those neighbourhoods, whatever is outside the core meets every block, so no link is missed.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranksieve.llm.signatures import Similarity, with_bands, with_shingles
@@ -60,7 +62,7 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
+def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Let the first ``n_probes`` of each neighbourhood's ``n_blocks`` meet all its other blocks.
 
     Returns a row per member and tile, with the ``root`` that the tile connects it to. The core is
@@ -68,110 +70,115 @@ def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
     """
 
     def compare(tile: pa.Table) -> pa.Table:
-        sets = tile["shingles"].combine_chunks()
-        linked = _links(sets, percent)
+        linked = _links(tile["shingles"].combine_chunks(), percent)
         roots = _roots(linked)
         sample = np.flatnonzero(tile["block"].to_numpy() == 0)
         n_links = linked[np.ix_(sample, sample)].sum(axis=1)
-        hub = sample[np.lexsort([tile["set_no"].to_numpy()[sample], -n_links])[:1]]
+        hub = sample[np.lexsort([tile["id"].to_numpy()[sample], -n_links])[:1]]
         return (
-            tile.select(["leader", "block", "set_no", "id"])
-            .append_column("n_shingles", sets.value_lengths())
+            tile.select(["leader", "id"])
             .append_column("root", tile["id"].take(roots))
             .append_column("in_core", pa.array(np.isin(roots, roots[hub])))
         )
 
     partners = "sequence(0, if(block < n_probes, n_blocks, n_probes) - 1)"
+    tile = "least(block, partner) * n_blocks + greatest(block, partner) AS tile"
     return materialize(
-        members.selectExpr("*", f"explode({partners}) AS partner")
+        members.join(sets, "id")
+        .selectExpr("*", f"explode({partners}) AS partner")
         .where("partner != block OR n_blocks = 1")
-        .selectExpr(
-            *("leader", "block", "set_no", "id", "shingles"),
-            "least(block, partner) * n_blocks + greatest(block, partner) AS tile",
-        )
+        .selectExpr("leader", tile, "block", "id", "shingles")
         .groupBy("leader", "tile")
-        .applyInArrow(
-            compare,
-            "leader BIGINT, block BIGINT, set_no BIGINT, id BIGINT, n_shingles INT, root BIGINT, "
-            "in_core BOOLEAN",
-        )
+        .applyInArrow(compare, "leader BIGINT, id BIGINT, root BIGINT, in_core BOOLEAN")
     )
 
 
-def _neighbourhoods(representatives: DataFrame) -> DataFrame:
-    """``leader``, ``id`` and ``n_shingles`` for every set that shares a band with another."""
-    entries = representatives.selectExpr("id", "n_shingles", "explode(bands) AS bucket")
-    buckets = materialize(
-        entries.groupBy("bucket")
-        .agg(F.min("id").alias("leader"), F.count("*").alias("n_sets"))
-        .where("n_sets > 1")
-    )
-    hot = HotKeys.from_counts(buckets, ["bucket"], "n_sets")
-    led = lookup(entries, buckets.hint("shuffle_hash"), "bucket", hot=hot)
-    return materialize(led.select("leader", "id", "n_shingles").distinct())
-
-
-def _blocks_needed(block_shingles: int, among: str = "true") -> str:
-    """SQL for the number of blocks that a neighbourhood's members fill."""
-    weight = f"least(n_shingles + {_MEMBER_WEIGHT}, {block_shingles})"
-    return f"ceil(sum(if({among}, {weight}, 0)) / {block_shingles})"
-
-
-def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members that could link to another one, if it held every shingle that they share."""
-    n_private = (
-        sets.join(members, "set_no", "left_semi")
-        .selectExpr("set_no", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(F.min("set_no").alias("set_no"), F.count("*").alias("n_holders"))
-        .where("n_holders = 1")
-        .groupBy("set_no")
-        .agg(F.count("*").alias("n_private"))
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
+    """From rows of ``id``, ``weight`` and ``bucket``: those that share one, by ``leader``."""
+    buckets = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    hot = HotKeys.from_counts(buckets, ["bucket"], "count")
+    company = F.sum("count").over(Window.partitionBy("id"))
+    shared = lookup(entries, buckets.hint("shuffle_hash"), "bucket", hot=hot)
+    shared = materialize(shared.withColumn("company", company))
+    leaders = shared.groupBy("bucket").agg(F.expr("max(struct(company, id)).id AS leader"))
+    led = lookup(shared, materialize(leaders), "bucket", hot=hot)
+    return materialize(led.select("leader", "id", "weight").distinct())
+
+
+def _weight(block_shingles: int) -> str:
+    """SQL for the room that a set takes in a block."""
+    return f"least(n_shingles + {_MEMBER_WEIGHT}, {block_shingles}) AS weight"
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """As ``bucket``, each set's shingles that could be the rarest one it shares with a partner.
+
+    Two sets have at most as many in common as are left in either from that one on.
+    """
+    sized = sets.selectExpr("*", "bigint(size(shingles)) AS n_shingles")
+    held = sized.selectExpr("id", "set_no", "n_shingles", "explode(shingles) AS bucket")
+    counts = materialize(
+        held.groupBy("bucket")
+        .agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
+        .where("count > 1")
     )
-    smallest = members.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
-    partner = f"greatest(smallest, bigint(n_shingles) * {percent} div 100)"
-    shared = "n_shingles - coalesce(n_private, 0)"
+    commonest_first = Window.partitionBy("set_no").orderBy(F.desc("count"), "bucket")
+    smallest_partner = f"greatest(smallest, n_shingles * {percent} div 100)"
     return (
-        lookup(members, smallest, "leader")
-        .join(n_private, "set_no", "left")
-        .where(f"{100 + percent} * ({shared}) >= {percent} * (n_shingles + {partner})")
-        .select(*members.columns)
+        lookup(held, counts, "bucket", hot=HotKeys.from_counts(counts, ["bucket"], "count"))
+        .withColumn("n_left", F.row_number().over(commonest_first).cast("long"))
+        .where(f"{100 + percent} * n_left >= {percent} * (n_shingles + {smallest_partner})")
     )
 
 
-def _compare_undecided(members: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
-    """Compare the members outside a core with each other and with the core."""
-    members = materialize(_able_to_link(members, sets, percent))
-    layouts = members.groupBy("leader").agg(
-        F.expr(f"{_blocks_needed(size, 'NOT in_core')} AS n_probes"),
-        F.expr(f"{_blocks_needed(size, 'in_core')} AS n_core"),
+def _compare_undecided(cores: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
+    """Find all links among the ids of ``cores``, but for those within a known ``core``."""
+    rarest = _rarest_shingles(sets.join(cores, "id", "left_semi"), percent)
+    members = _neighbourhoods(materialize(rarest.selectExpr("id", _weight(size), "bucket")))
+    members = members.join(cores, "id")
+    largest = "max(struct(if(core IS NULL, 0, weight) AS weight, core)) AS largest"
+    layouts = materialize(
+        members.groupBy("leader", "core")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("leader")
+        .agg(F.sum("weight").alias("weight"), F.expr(largest))
+        .selectExpr(
+            *("leader", "largest.core AS main_core"),
+            f"ceil((weight - largest.weight) / {size}) AS n_probes",
+            f"ceil(largest.weight / {size}) AS n_core",
+        )
+        .where("n_probes > 0")
     )
-    draw = "pmod(xxhash64(id), if(in_core, n_core, n_probes))"
-    dealt = lookup(members, layouts.where("n_probes > 0"), "leader").selectExpr(
-        *("leader", "set_no", "n_probes", "n_probes + n_core AS n_blocks"),
-        f"if(in_core, n_probes, 0) + {draw} AS block",
+    draw = "xxhash64(leader, id)"
+    dealt = lookup(members, layouts, "leader").selectExpr(
+        *("leader", "id", "n_probes", "n_probes + n_core AS n_blocks"),
+        f"if(core = main_core, n_probes + pmod({draw}, n_core), pmod({draw}, n_probes)) AS block",
     )
-    return _compare_blocks(dealt.join(sets, "set_no"), percent)
+    return _compare_blocks(dealt, sets, percent)
 
 
 def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
     """Links that connect whatever reaches the threshold within a neighbourhood."""
     crowded, seen = measure(
         members.groupBy("leader")
-        .agg(F.expr(f"{_blocks_needed(size)} AS n_blocks"))
+        .agg(F.ceil(F.sum("weight") / size).alias("n_blocks"))
         .where("n_blocks > 1"),
         materialize,
         n_unfinished="count_if(n_blocks > 2)",
     )
     dealt = lookup(members, crowded, "leader", "left").selectExpr(
         *("leader", "id", "1 AS n_probes", "coalesce(n_blocks, 1) AS n_blocks"),
-        "pmod(xxhash64(leader, id), coalesce(n_blocks, 1)) AS block",
+        "if(id = leader, 0, pmod(xxhash64(leader, id), coalesce(n_blocks, 1))) AS block",
     )
-    compared = _compare_blocks(dealt.join(sets, "id"), percent)
+    compared = _compare_blocks(dealt, sets, percent)
     if seen["n_unfinished"]:
-        unsampled = compared.where("block > 0").drop("block", "root")
-        rest = lookup(unsampled, crowded.where("n_blocks > 2"), "leader", "left_semi")
-        compared = compared.union(_compare_undecided(materialize(rest), sets, percent, size))
+        # Of several cores that hold a member, that of the largest neighbourhood names it.
+        cores = materialize(
+            lookup(compared, crowded.where("n_blocks > 2"), "leader")
+            .groupBy("id")
+            .agg(F.expr("max(if(in_core, struct(n_blocks, leader), NULL)).leader AS core"))
+        )
+        compared = compared.union(_compare_undecided(cores, sets, percent, size))
     return compared.selectExpr("id AS src", "root AS dst")
 
 
@@ -212,7 +219,9 @@ def near_duplicate_classes(
             hot=HotKeys.from_counts(representatives, ["digest"], "n_copies"),
         )
 
-        members = _neighbourhoods(representatives)
+        members = _neighbourhoods(
+            representatives.selectExpr("id", _weight(block_shingles), "explode(bands) AS bucket")
+        )
         wanted = texts.join(members.select("id").hint("shuffle_hash"), "id", "left_semi")
         sets = materialize(
             with_shingles(wanted, similarity)

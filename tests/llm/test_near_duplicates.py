@@ -7,6 +7,7 @@ from random import Random
 from unittest.mock import patch
 
 import numpy as np
+import pytest
 
 from ranksieve.llm import near_duplicates
 from ranksieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -45,6 +46,20 @@ def edited(text: str, n_edits: int, random: Random) -> str:
     return " ".join(words)
 
 
+def components_and_work(spark, texts: list[str]) -> tuple[list[int], list[int]]:
+    """Each text's component, and how many sets were sent to tiles in each step."""
+    compare, n_compared = near_duplicates._compare_blocks, []
+
+    def counting(*arguments):
+        compared = compare(*arguments)
+        n_compared.append(compared.count())
+        return compared
+
+    with patch.object(near_duplicates, "_compare_blocks", counting):
+        found = near_duplicate_classes(documents(spark, texts), block_shingles=5000)
+    return [row[2] for row in rows_of(found)], n_compared
+
+
 def test_both_extremes_estimate_the_similarity_without_bias():
     words = prose(0, 304).split()
     sets = shingle_sets(as_slice([" ".join(words[:204]), " ".join(words[100:])]), 5)
@@ -81,22 +96,21 @@ class TestCrowdedBuckets:
 
         assert rows_of(found) == expected
 
-    def test_a_large_group_costs_comparisons_in_proportion(self, spark, as_if_large):
+    @pytest.mark.parametrize("n_edits", [1, 4])
+    def test_a_large_group_costs_comparisons_in_proportion(self, spark, as_if_large, n_edits):
+        """With four edits, the variants link to the original at the end, but not to each other."""
         random, base = Random(7), prose(8, 200)
-        texts = [edited(base, 1 if n % 2 else 9, random) for n in range(1200)]
-        compare, n_compared = near_duplicates._compare_blocks, []
-
-        def counting(members, percent):
-            compared = compare(members, percent)
-            n_compared.append(compared.count())
-            return compared
-
-        with patch.object(near_duplicates, "_compare_blocks", counting):
-            found = near_duplicate_classes(documents(spark, texts), block_shingles=5000)
-
-        assert rows_of(found.where("doc_id % 2 = 1").select("component_id").distinct()) == [(1,)]
+        texts = [*(edited(base, n_edits if n % 2 else 9, random) for n in range(1199)), base]
+        components, n_compared = components_and_work(spark, texts)
+        assert set(components[1::2]) == {1}
         assert len(n_compared) == 2 and sum(n_compared) < 15 * len(texts)
 
+    def test_pages_that_share_boilerplate_meet_only_their_own_copies(self, spark, as_if_large):
+        texts = [f"{prose(-1, 200)} {prose(n // 2, 80)} {n}" for n in range(1200)]
+        components, n_compared = components_and_work(spark, texts)
+        assert components == [n - n % 2 for n in range(1200)]
+        assert n_compared[1] <= len(texts)
+
 
 def test_dropping_keeps_the_first_of_each_group_with_its_columns(spark):
     a, b = prose(1, 100), prose(2, 100)
