@@ -16,11 +16,12 @@ from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.llm.formats import ALPHABET, Format
 from ranksieve.llm.texts import annotate, unused_name
+from ranksieve.workspace import materialize, scratch
 
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -145,6 +146,25 @@ class SecretScanner:
         return sorted(found, key=lambda secret: secret.start)
 
 
+def _sample(tokens: DataFrame, per_kind: int) -> defaultdict[str, list[str]]:
+    """At most ``per_kind`` distinct tokens of each kind, drawn by hash where they lie."""
+    usable = F.col("token").rlike(rf"\A[{ALPHABET}]{{1,{MAX_EXAMPLE_CHARS}}}\z")
+    distinct = tokens.select("kind", "token").where(usable & F.col("kind").isNotNull()).distinct()
+    with scratch(tokens.sparkSession):
+        saved = materialize(distinct.withColumn("draw", F.xxhash64("token")))
+        sizes = saved.groupBy("kind").count().take(MAX_KINDS + 1)
+        if len(sizes) > MAX_KINDS:
+            raise ValueError(f"more than {MAX_KINDS} kinds of token")
+        size = F.coalesce(*(F.when(F.col("kind") == kind, n) for kind, n in sizes), F.lit(1))
+        drawn = saved.where(F.pmod("draw", size) < per_kind).orderBy("draw", "kind")
+        rows = drawn.take(2 * MAX_KINDS * per_kind)
+    examples = defaultdict(list)
+    for kind, token, _ in rows:
+        if len(examples[kind]) < per_kind:
+            examples[kind].append(token)
+    return examples
+
+
 def learn_formats(
     tokens: DataFrame,
     *,
@@ -153,25 +173,10 @@ def learn_formats(
 ) -> SecretScanner:
     """Infer a scanner from rows of ``kind`` and ``token``, and from the ``published`` formats.
 
-    Each of at most ``MAX_KINDS`` kinds is fitted on a sample of ``examples_per_kind`` distinct
-    tokens. Nulls, and tokens that are empty, too long or outside the alphabet, are no examples.
+    Each of at most ``MAX_KINDS`` kinds is fitted on a sample of up to ``examples_per_kind``
+    distinct tokens. Nulls, and tokens that are empty, too long or outside the alphabet, are unused.
     """
-    usable = F.col("token").rlike(rf"\A[{ALPHABET}]{{1,{MAX_EXAMPLE_CHARS}}}\z")
-    at_random = Window.partitionBy("kind").orderBy(F.xxhash64("token"), "token")
-    sample = (
-        tokens.select("kind", "token")
-        .where(usable & F.col("kind").isNotNull())
-        .distinct()
-        .withColumn("draw", F.row_number().over(at_random))
-        .where(F.col("draw") <= examples_per_kind)
-        .orderBy("kind", "draw")
-        .take(MAX_KINDS * examples_per_kind + 1)
-    )
-    examples = defaultdict(list)
-    for kind, token, _ in sample:
-        examples[kind].append(token)
-    if len(examples) > MAX_KINDS:
-        raise ValueError(f"more than {MAX_KINDS} kinds of token")
+    examples = _sample(tokens, examples_per_kind)
     for kind, (prefix, alphabet, length) in published.items():
         draw = random.Random(kind).choices
         bodies = ("".join(draw(alphabet, k=length)) for _ in range(examples_per_kind))
