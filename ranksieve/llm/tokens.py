@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -97,15 +98,25 @@ class Encoder:
         starts = _word_starts(data)
         starts[borders] = True
         cuts = np.flatnonzero(starts)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, as_binary(data, cuts)]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._learn(coded.dictionary[n_known:])])
-        found = word_ids.take(coded.indices[n_known:])
-        # Frequent words turn up early, so the earliest are the ones to keep.
-        self._words = coded.dictionary[:REMEMBERED_WORDS]
-        self._word_ids = word_ids[:REMEMBERED_WORDS]
+        words = as_binary(data, cuts).dictionary_encode()
+        found = self._ids_of(words.dictionary).take(words.indices)
         return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(cuts, borders)]
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory where possible."""
+        # The hash table is built over these words, which are fewer than the remembered ones.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        is_new = places < 0
+        places[is_new] = len(self._words) + np.arange(is_new.sum())
+        word_ids = pa.concat_arrays([self._word_ids, self._learn(words.filter(is_new))])
+        # Frequent words turn up early, so the earliest are the ones to keep.
+        if len(self._words) < REMEMBERED_WORDS:
+            self._words = pa.concat_arrays([self._words, words.filter(is_new)])[:REMEMBERED_WORDS]
+            self._word_ids = word_ids[:REMEMBERED_WORDS]
+        return word_ids.take(places)
+
     def _learn(self, words: pa.Array) -> pa.Array:
         """Each word's ids. Words are encoded in runs, and told apart by their tokens' lengths."""
         data, borders = utf8(words)
