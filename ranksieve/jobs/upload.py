@@ -7,16 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranksieve.functions.measures import total
 from ranksieve.jobs.removal import drop_orphans, release
 from ranksieve.operators.dedup.batches import Batch, with_source
-from ranksieve.operators.dedup.chunking import STANDARD, Chunking, as_objects, cuts
+from ranksieve.operators.dedup.chunking import STANDARD, Chunking, as_objects, cuts, split_contents
 from ranksieve.operators.dedup.large_objects import cut_spans
 from ranksieve.operators.dedup.store import Store, report
 from ranksieve.sources.file_trees import read_file_blocks
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
-from ranksieve.sources.versioned import PARTITION
-from ranksieve.workspace import materialize, scratch, set_aside, write_table
+from ranksieve.workspace import materialize, scratch, set_aside
 
 # Files in a tree are read this many bytes at a time.
 BLOCK_BYTES = 8 << 20
@@ -163,23 +163,36 @@ def upload_tree(
 def store_column(
     df: DataFrame, id_column: str, content_column: str, output: str, chunking: Chunking = STANDARD
 ) -> DataFrame:
-    """Save a text or binary column as ``recipes`` and distinct ``chunks`` in a new folder.
+    """Save a text or binary column in a new folder, as ``kind=recipes`` and ``kind=chunks``.
 
-    Returns each row's chunks and bytes, and how many of them no row with a smaller id has.
+    Both come from one scan and one write. Returns each row's chunks and bytes, and how many of them
+    no row with a smaller id has.
     """
     require_absent(df.sparkSession, output)
-    contents = with_source(as_objects(df, id_column, content_column), id_column)
-    with scratch(df.sparkSession) as keep:
-        batch = Batch.save(contents, cuts(contents, chunking))
-        firsts = keep(batch.first_occurrences())
-        write_table(batch.slice(firsts).drop(PARTITION), f"{output}/chunks")
-        listed = batch.cuts.select(id_column, "n_bytes", "recipe")
-        recipes = write_table(listed, f"{output}/recipes")
-    costs = firsts.groupBy(F.col("source")[id_column].alias(id_column)).agg(
-        F.count("*").alias("new_chunks"), F.sum("chunk_size").alias("new_bytes")
+    hashed = split_contents(as_objects(df, id_column, content_column), chunking).selectExpr(
+        id_column, "pieces.data", "transform(pieces, piece -> md5(piece.data)) AS hashes"
     )
-    return (
-        recipes.selectExpr(id_column, "bigint(size(recipe)) AS n_chunks", "n_bytes")
-        .join(costs, id_column, "left")
-        .fillna(0, ["new_chunks", "new_bytes"])
+    recipe_and_chunks = f"""
+        inline(array_prepend(
+            zip_with(hashes, data, (chunk_hash, chunk_data) -> named_struct(
+                'owner', NULL, 'recipe', NULL, 'chunk_hash', chunk_hash, 'chunk_data', chunk_data,
+                'n_bytes', bigint(length(chunk_data)))),
+            named_struct(
+                'owner', {id_column}, 'recipe', hashes, 'chunk_hash', NULL, 'chunk_data', NULL,
+                'n_bytes', aggregate(data, 0L, (n, piece) -> n + length(piece)))))"""
+    rows = (
+        hashed.selectExpr(id_column, recipe_and_chunks)
+        .groupBy("chunk_hash", "owner", "recipe", "n_bytes")
+        .agg(F.min(id_column).alias(id_column), F.first("chunk_data").alias("chunk_data"))
+        .withColumn("kind", F.expr("if(recipe IS NULL, 'chunks', 'recipes')"))
+        .drop("owner")
+    )
+    rows.write.partitionBy("kind").parquet(output)
+
+    saved = df.sparkSession.read.schema(rows.schema).parquet(output)
+    return saved.groupBy(id_column).agg(
+        total("size(recipe)", where="kind = 'recipes'").alias("n_chunks"),
+        total("n_bytes", where="kind = 'recipes'").alias("n_bytes"),
+        total("1", where="kind = 'chunks'").alias("new_chunks"),
+        total("n_bytes", where="kind = 'chunks'").alias("new_bytes"),
     )

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.functions.binary import map_pieces
 from ranksieve.operators.dedup.store import RECIPE_BYTES
 from ranksieve.sources.versioned import PARTITION, partitioned
 from ranksieve.workspace import materialize, measure
@@ -22,6 +23,11 @@ def with_source(objects: DataFrame, key: str) -> DataFrame:
     return objects.where("content IS NOT NULL").withColumn("source", source)
 
 
+def _chunk(content: Column, at: Column) -> Column:
+    data = F.substr(content, at["start"] + 1, at["chunk_size"]).alias("chunk_data")
+    return F.struct(*(at[name].alias(name) for name in ("chunk_hash", "chunk_size")), data)
+
+
 @dataclass(frozen=True)
 class Batch:
     """``contents`` has a ``content`` per ``source``; ``cuts`` has its ``recipe`` and ``borders``.
@@ -78,10 +84,6 @@ class Batch:
             .agg(F.expr("sort_array(collect_list(struct(start, chunk_size, chunk_hash))) AS at"))
         )
         contents = partitioned(self.contents, self.n_bytes, "source").drop(PARTITION)
-        content = "coalesce(content, raise_error('the input changed while it was being stored'))"
-        chunks = f"""
-            transform(at, c -> struct(
-                c.chunk_hash, c.chunk_size,
-                substr({content}, c.start + 1, c.chunk_size) AS chunk_data))"""
         found = wanted.join(contents.dropDuplicates(["source"]).hint("merge"), "source", "left")
-        return found.selectExpr(f"inline({chunks})", PARTITION)
+        content = F.coalesce("content", F.raise_error("the input changed while it was stored"))
+        return found.select(F.inline(map_pieces(content, F.col("at"), _chunk)), PARTITION)

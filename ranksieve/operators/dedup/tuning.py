@@ -8,6 +8,7 @@ from dataclasses import astuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.functions.binary import map_pieces
 from ranksieve.functions.measures import content_key, total, totals
 from ranksieve.functions.paths import extension
 from ranksieve.operators.dedup.chunking import (
@@ -64,7 +65,9 @@ def method_comparison(
 
     # A length that the block size divides gives a last block of no bytes, which adds nothing.
     starts = F.sequence(F.lit(0), F.length("content"), F.lit(block_size))
-    blocks = F.transform(starts, lambda start: F.substring("content", start + 1, block_size))
+    blocks = map_pieces(
+        F.col("content"), starts, lambda content, start: F.substring(content, start + 1, block_size)
+    )
     plain = F.concat(digests("whole_file", F.array("content")), digests("fixed_block", blocks))
     typed = files.select(extension().alias("extension"), "content", plain.alias("plain"))
     distinct = (

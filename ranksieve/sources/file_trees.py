@@ -95,6 +95,8 @@ def _read_blocks(
             with storage.open_input_file(f"{base}/{path}") as file:
                 file.seek(block_no * block_bytes)
                 held.append(file.read(None if block_no == n_blocks - 1 else block_bytes))
+            if block_no < n_blocks - 1 and len(held[-1]) < block_bytes:
+                raise OSError(f"{path} shrank while it was being read")
             n_held += len(held[-1])
             if n_held >= _BYTES_PER_BATCH or n_done == len(batch):
                 yield batch[n_done - len(held) : n_done].append_column("block_data", pa.array(held))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from time import monotonic
 from unittest.mock import patch
 
 import pytest
@@ -17,6 +18,7 @@ from ranksieve.operators.dedup.chunking import Chunking, recipes
 from ranksieve.operators.dedup.integrity import bad_hashes, sound_hashes
 from ranksieve.operators.dedup.restore import file_runs, restore
 from ranksieve.operators.dedup.store import Store, orphans, report
+from ranksieve.operators.dedup.tuning import method_comparison
 from ranksieve.plans.inputs import existing_store, source_contents, writable_store
 from ranksieve.sources import filesystem
 from ranksieve.sources.stores import SavedStore, load_store, save_store
@@ -261,6 +263,14 @@ def test_deleting_one_of_many_files_rewrites_few_chunks(spark, root):
     assert rows_of(load_store(spark, root).chunks, "sum(length(chunk_data))") == [(999 * 20_000,)]
 
 
+def test_a_large_row_is_not_copied_for_each_of_its_chunks(spark, root):
+    """Copying 30 MB for each of 60,000 chunks would take many minutes."""
+    files, started = batch(spark, {"large": Random(3).randbytes(30_000_000)}), monotonic()
+    assert upload(files, root).report.first().unique_bytes == 30_000_000
+    assert method_comparison(files, 512).first().fixed_block_bytes == 30_000_000
+    assert monotonic() - started < 120
+
+
 @pytest.mark.parametrize("job", ["upload", "column", "log", "stream"])
 def test_content_passes_through_python_once(spark, root, tmp_path, job):
     files, inbox = batch(spark, CONTENTS), f"{tmp_path}/inbox"
