@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ranksieve.operators.graph.edges import IS_EDGE
 from ranksieve.operators.graph.slices import EDGES_PER_SLICE, map_slices, numbered_ends
 from ranksieve.operators.skew import lookup
-from ranksieve.workspace import materialize, measure
+from ranksieve.workspace import materialize, measure, scratch
 
 
 def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
@@ -71,17 +71,21 @@ def component_labels(edges: DataFrame, slice_size: int = EDGES_PER_SLICE) -> Dat
     """``id`` and ``label`` per vertex; equal labels mean connected. Ids may be numbers or text."""
     levels = []
     remaining, n_remaining = edges.where(IS_EDGE), None
-    while n_remaining != 0:
-        parents, remaining = _contract(remaining, len(levels), slice_size)
-        levels.append(parents)
-        remaining, seen = measure(remaining, materialize, n_edges="count(*)")
-        n_remaining = seen["n_edges"]
+    with scratch(edges.sparkSession) as keep:
+        while n_remaining != 0:
+            parents, remaining = _contract(remaining, len(levels), slice_size)
+            levels.append(parents)
+            remaining, seen = measure(remaining, materialize, n_edges="count(*)")
+            n_remaining = seen["n_edges"]
+            # As the edges dwindle, fewer tasks keep the slices full, which saves the last passes.
+            remaining = remaining.coalesce(n_remaining // slice_size + 1)
 
-    labels = levels.pop().toDF("id", "label")
-    for parents in reversed(levels):
-        inherited = lookup(parents, labels.toDF("parent", "label"), "parent", "left")
-        labels = materialize(inherited.selectExpr("id", "coalesce(label, parent) AS label"))
-    return labels
+        labels = levels.pop().toDF("id", "label")
+        for parents in reversed(levels):
+            above = materialize(labels.toDF("parent", "label"))
+            inherited = lookup(parents, above, "parent", "left")
+            labels = inherited.selectExpr("id", "coalesce(label, parent) AS label")
+        return keep(labels)
 
 
 def connected_components(edges: DataFrame, slice_size: int = EDGES_PER_SLICE) -> DataFrame:
