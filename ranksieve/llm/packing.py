@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ranksieve.llm.texts import as_binary, borders_of, owners, ranges, text_of, utf8
 from ranksieve.llm.tokens import shared_encoder
+from ranksieve.operators.skew import HotKeys
 from ranksieve.session import shuffle_partitions
 
 _PIECE = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
@@ -115,7 +116,8 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` within the document,
     ``doc_tokens``, ``ids`` as little-endian unsigned 32-bit integers, ``sequence_id``, and the
     ``offset`` in that sequence. Sequence ids are distinct but not consecutive. The result depends
-    on ``seed`` and not on how the input is partitioned.
+    on ``seed`` and not on how the input is partitioned, unless one id, or null, is a hot key. Its
+    rows could all be alike, so they are also dealt by input partition, and cannot fill one group.
 
     A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
     Every row is packed, also a repeated one or one with a null id. Pieces of equal length are
@@ -127,7 +129,9 @@ def pack_documents(
     encoder = shared_encoder(spark, vocabulary, end_id)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     n_groups = max(1, round(texts.count() / docs_per_group))
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(n_groups))
+    is_hot = HotKeys.find(texts, ["doc_id"]).n_salts(["doc_id"]) > 1
+    salt = F.when(is_hot, F.spark_partition_id())
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids", salt), F.lit(n_groups))
     return (
         texts.mapInArrow(partial(_cut, encoder=encoder, capacity=capacity), _PIECE)
         .withColumn("group", group.cast("int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -81,3 +82,13 @@ def test_sequences_are_their_pieces_and_then_padding(spark):
 
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, []), end_id=1).collect() == []
+
+
+class TestHotIds:
+    @pytest.mark.parametrize("doc_id", [7, None])
+    def test_a_much_repeated_row_is_spread_over_groups(self, spark, as_if_large, doc_id):
+        docs = frame(spark, DOCS, [(doc_id, "one and the same")] * 400).repartition(8)
+        pieces = pack_documents(docs, end_id=1, capacity=32, docs_per_group=10).collect()
+        assert len(pieces) == 400
+        assert_gapless(pieces, 32)
+        assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) <= 150
