@@ -1,9 +1,9 @@
 """Judging URLs by rules and, where no rule fits, by a ratio of two character language models.
 
-The URLs that the rules allow and those that they block each train a variable-order Markov model:
-a context counts only if its class saw it often enough, and is blended with the next shorter one by
-Witten-Bell smoothing. A URL's ``log_ratio`` is the difference of its two log-likelihoods per
-character. Ruled URLs that were held out of training calibrate that into a probability.
+Allowed and blocked URLs, known from the rules or from a labelled table, each train a variable-order
+Markov model: a context counts only if its class saw it often enough, and is blended with the next
+shorter one by Witten-Bell smoothing. A URL's ``log_ratio`` is the difference of its two
+log-likelihoods per character. Known URLs held out of training calibrate that into a probability.
 
 Everything is done with built-in functions, and the models stay distributed tables.
 """
@@ -52,6 +52,15 @@ class Rule:
         return self.host + self.path
 
 
+def _host(url: Column) -> Column:
+    return F.translate(F.regexp_extract(url, "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+
+
+def _spelling(url: Column) -> Column:
+    """What the models read: the URL without its scheme, and with its host in lower case."""
+    return F.concat(_host(url), F.regexp_replace(url, r"(?s)\A.*?://[^/?#]*", ""))
+
+
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, or else nulls.
 
@@ -59,7 +68,6 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
     empty. The longest rule wins, and among equally long ones a block.
     """
     url = text_of(url_col)
-    host = F.translate(F.regexp_extract(url, "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
     dotted = F.concat(F.lit("."), "host")
     fitting = [
         F.when(
@@ -70,7 +78,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
     ]
     best = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     return pages.withColumns(
-        {"host": host, "path": F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)}
+        {"host": _host(url), "path": F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)}
     ).withColumns({"rule": best[0], "verdict": best[1]})
 
 
@@ -150,6 +158,7 @@ def _calibration(seen: dict[str, float]) -> Column:
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
+    examples: DataFrame | None = None,
     *,
     order: int = 4,
     min_context: int = 3,
@@ -161,8 +170,12 @@ def judge_urls(
     The verdict is the rule's; without one, ``block`` if the probability exceeds ``threshold``. The
     models look back up to ``order`` characters, over contexts seen ``min_context`` times or more,
     and read the whole URL but for its scheme. Unless the held-out URLs have both verdicts and the
-    models tell them apart, the probability is the logistic of the plain log-ratio. So if no rule
-    fits any URL, everything is allowed.
+    models tell them apart, the probability is the logistic of the plain log-ratio. So with nothing
+    to learn from, everything is allowed.
+
+    ``examples`` is a table of any size with further URLs and their ``verdict``. They teach the
+    models, but overrule nothing. A URL known under both verdicts teaches ``block``, and a row with
+    a null URL or any other verdict teaches nothing.
 
     A repeated URL is learned from once, and all its rows get the same result. A null URL is judged
     as the empty string, and an empty table gives an empty result.
@@ -171,8 +184,11 @@ def judge_urls(
         raise ValueError("need order >= 0 and min_context >= 1")
     ruled = apply_rules(pages, rules, url_col).drop("log_ratio", "block_probability")
     key = unused_name(ruled, "spelling")
-    after_host = F.regexp_replace(text_of(url_col), r"(?s)\A.*?://[^/?#]*", "")
-    ruled = ruled.withColumn(key, F.concat("host", after_host))
+    ruled = ruled.withColumn(key, _spelling(text_of(url_col)))
+    known = ruled.select(F.col(key).alias("spelling"), "verdict")
+    if examples is not None:
+        usable = examples.where(F.col(url_col).isNotNull() & F.col("verdict").isin(*VERDICTS))
+        known = known.union(usable.select(_spelling(text_of(url_col)), "verdict"))
 
     held_out = {v: f"if(verdict = '{v}' AND teaches IS NULL, log_ratio, NULL)" for v in VERDICTS}
     moments = {
@@ -182,7 +198,7 @@ def judge_urls(
     }
     with scratch(pages.sparkSession) as keep:
         urls = materialize(
-            ruled.groupBy(F.col(key).alias("spelling"))
+            known.groupBy("spelling")
             .agg(F.max("verdict").alias("verdict"))
             .selectExpr(
                 "*",

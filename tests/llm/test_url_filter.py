@@ -89,6 +89,19 @@ class TestModel:
         assert judged.count() == 520
 
 
+def test_labelled_urls_teach_the_models_but_overrule_no_rule(spark):
+    random, verdicts = Random(2), {"good": "allow", "bad": "block"}
+    listed = [(made_up_url(kind, "list.test", random), verdicts[kind]) for kind in [*TOPICS] * 100]
+    urls = [made_up_url(kind, "other.example", random) for kind in [*TOPICS] * 10]
+    urls.append(made_up_url("bad", "good.test", random))
+    listed += [(urls[-1], "block"), (None, "block"), (urls[0], "unsure"), (urls[1], None)]
+
+    examples = frame(spark, "url STRING, verdict STRING", listed)
+    judged = judge_urls(frame(spark, PAGES, enumerate(urls)), RULES, examples)
+
+    assert [row.verdict for row in in_order(judged)] == ["allow", "block"] * 10 + ["allow"]
+
+
 def test_odd_rows_are_all_judged_and_allowed_without_evidence(spark):
     rows = [(1, None), (2, ""), (None, "://"), *[(3, "http://a/" + "x" * 100_000)] * 2]
     pages = with_clashes(frame(spark, PAGES, rows), "host", "verdict", "spelling", "log_ratio")
