@@ -68,6 +68,13 @@ class VersionedTables:
         """The table's rows, uncommitted changes included."""
         return self._read(table, self._folders.get(table, []))
 
+    def read_partitions(self, table: str, values: Sequence[int | date]) -> DataFrame:
+        """The rows in the partitions of ``values``, and those saved without a partition."""
+        names = tuple(f"/{PARTITION}={value}" for value in values)
+        folders = self._folders.get(table, [])
+        wanted = [f for f in folders if f.endswith(names) or f"/{PARTITION}=" not in f]
+        return self._read(table, wanted)
+
     def matching(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``. For a few keys the table is scanned but not shuffled."""
         return self.read(table).join(keys.distinct(), keys.columns, "left_semi")

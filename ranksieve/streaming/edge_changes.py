@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ranksieve.functions.utc import MICROS_PER_DAY
 from ranksieve.operators.graph.changes import last_change, usable_changes
 from ranksieve.operators.graph.edges import IS_LINK
-from ranksieve.sources.versioned import VersionedTables
+from ranksieve.sources.versioned import PARTITION, VersionedTables
 from ranksieve.streaming.runner import keep_current
 from ranksieve.workspace import materialize
 
@@ -71,6 +72,14 @@ def _highest(bursts: DataFrame) -> DataFrame:
     return bursts.groupBy(*_PERIOD).agg(*(F.max(n).alias(n) for n in ("n_puts", "n_sources")))
 
 
+def _week(moment: str) -> Column:
+    return F.expr(f"unix_micros({moment}) div {7 * MICROS_PER_DAY}")
+
+
+def _by_week(puts: DataFrame) -> DataFrame:
+    return puts.select("changed_at", "src", "dst", _week("changed_at").alias(PARTITION))
+
+
 def track_bursts(
     changes: DataFrame,
     root: str,
@@ -83,18 +92,23 @@ def track_bursts(
 
     The stream remembers only the ids of the changes, and lets each put through once. A batch saves
     its puts, counts anew the periods and targets that they touch, and appends those that burst.
+    It reads only the weeks that those periods overlap, so its cost does not grow with the history.
     """
     puts = changes.where(f"op = 'put' AND {IS_LINK}").dropDuplicates(["change_id"])
-    period_start = F.window("changed_at", period, slide)["start"].alias("period_start")
+    window = F.window("changed_at", period, slide)
+    period_start = window["start"].alias("period_start")
 
     def apply_batch(tables: VersionedTables, new_puts: DataFrame) -> None:
-        saved = tables.append("puts", new_puts.select("changed_at", "src", "dst"))
+        saved = tables.append("puts", _by_week(new_puts))
+        periods = saved.select(period_start, window["end"].alias("period_end"), "dst")
+        touched = materialize(periods.distinct())
+        weeks = touched.select(F.explode(F.sequence(_week("period_start"), _week("period_end"))))
         counts = (
-            tables.read("puts")
+            tables.read_partitions("puts", [week for (week,) in weeks.distinct().collect()])
             .select(period_start, "dst", "src")
             .groupBy(*_PERIOD, "src")
             .count()
-            .join(materialize(saved.select(period_start, "dst").distinct()), _PERIOD, "left_semi")
+            .join(touched, _PERIOD, "left_semi")
             .groupBy(*_PERIOD)
             .agg(F.sum("count").alias("n_puts"), F.count("*").alias("n_sources"))
         )
@@ -111,7 +125,7 @@ def current_bursts(spark: SparkSession, root: str) -> DataFrame:
 def compact_changes(spark: SparkSession, root: str) -> None:
     """Rewrite a stopped stream's tables without their outdated rows, for quicker reading."""
     tables = open_tables(spark, root)
-    for table, latest in (("states", _newest), ("bursts", _highest), ("puts", lambda rows: rows)):
+    for table, latest in (("states", _newest), ("bursts", _highest), ("puts", _by_week)):
         if tables.has(table):
             tables.replace(table, latest(tables.read(table)))
     tables.commit()

@@ -128,6 +128,28 @@ def test_a_burst_builds_up_over_batches(spark, deliver, root):
     ]
 
 
+def test_a_late_put_reads_only_the_weeks_that_its_periods_overlap(spark, deliver, root):
+    send = partial(deliver, partial(edge_changes.track_bursts, min_sources=3), "edge_changes")
+    # Weeks are counted from the epoch, so one ends at hour 72.
+    hours = (71, 73, 1000, -1000)
+    send(*((n, "put", n, 9, None, at(hour)) for n, hour in enumerate(hours)))
+    read, seen = VersionedTables.read_partitions, []
+
+    def watched(*arguments):
+        puts = read(*arguments)
+        seen.extend(rows_of(puts, "src"))
+        return puts
+
+    with patch.object(VersionedTables, "read_partitions", watched):
+        send((4, "put", 4, 9, None, at(70)))
+
+    assert seen == [(0,), (1,), (4,)]
+    bursts = edge_changes.current_bursts(spark, root)
+    assert rows_of(bursts, "unix_seconds(period_start)", "n_sources") == [
+        (at(hour).timestamp(), 3) for hour in (54, 60, 66)
+    ]
+
+
 def test_files_delivered_again_change_nothing(spark, deliver, root):
     files = [("a", 1, None, b"same"), ("b", None, None, b"same")]
     deliver(uploads.upload_files, "source_files", *files)
