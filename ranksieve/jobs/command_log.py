@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranksieve.functions.measures import recipe_md5
 from ranksieve.jobs.removal import release
 from ranksieve.jobs.upload import add_chunks
 from ranksieve.operators.dedup.batches import Batch, with_source
@@ -18,6 +17,7 @@ from ranksieve.operators.dedup.commands import (
     refused_commands,
     valid_commands,
 )
+from ranksieve.operators.dedup.integrity import recipe_checksums
 from ranksieve.operators.dedup.restore import place_downloads
 from ranksieve.operators.dedup.store import references
 from ranksieve.operators.skew import lookup
@@ -116,14 +116,10 @@ def stored_versions(spark: SparkSession, store_path: str) -> DataFrame:
         .agg(F.expr("sum(ref_count * chunk_size) AS n_bytes"))
     )
     return (
-        store.files.withColumns({"n_chunks": F.size("recipe"), "recipe_md5": recipe_md5()})
+        recipe_checksums(store)
         .join(last_commands(saved.read("last_commands")), "file_path")
         .join(sizes, "file_path", "left")
         .selectExpr(
-            "file_path",
-            "command_id",
-            "coalesce(n_bytes, 0) AS n_bytes",
-            "bigint(n_chunks) AS n_chunks",
-            "recipe_md5",
+            "file_path", "command_id", "coalesce(n_bytes, 0) AS n_bytes", "n_chunks", "recipe_md5"
         )
     )

@@ -31,7 +31,7 @@ def audit(store: Store, output: str) -> DataFrame:
     """Write the store's ``faults`` and ``harmed_files`` to a new folder, and return the faults."""
     require_absent(store.chunks.sparkSession, output)
     found = write_table(faults(store), f"{output}/faults")
-    harmed_files(store.files, found.select("chunk_hash")).write.parquet(f"{output}/harmed_files")
+    harmed_files(store, found.select("chunk_hash")).write.parquet(f"{output}/harmed_files")
     return found
 
 
@@ -51,7 +51,7 @@ def repair(donors: DataFrame, store_path: str, chunking: Chunking = STANDARD) ->
     saved.commit()
 
     outcome = bad.join(healed.select("chunk_hash", "chunk_size"), "chunk_hash", "left")
-    harmed = harmed_files(store.files, outcome, "count(chunk_size) AS n_repaired")
+    harmed = harmed_files(store, outcome, "count(chunk_size) AS n_repaired")
     return harmed.withColumn("is_whole", F.expr("n_bad = n_repaired"))
 
 

@@ -83,7 +83,7 @@ def predict_savings(
     require_absent(spark, output)
     measured = known_shares(files, store.chunks, chunking).withColumn("held_out", F.expr(held_out))
     examples, seen = measure(
-        with_listing_features(measured, store.files),
+        with_listing_features(measured, store.parts),
         materialize,
         n_train="count_if(NOT held_out)",
         training_mean="coalesce(avg(if(held_out, NULL, known_share)), 0)",

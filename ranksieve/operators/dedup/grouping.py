@@ -19,7 +19,7 @@ def sharing_groups(store: Store) -> DataFrame:
     Each user of a chunk is tied to the chunk's first user, which connects the same files as tying
     all pairs would, with one tie per use.
     """
-    uses = distinct_entries(store.files, "file_path")
+    uses = distinct_entries(store)
     chunks = materialize(
         uses.groupBy("chunk_hash")
         .agg(F.min("file_path").alias("first_user"), F.count("*").alias("n_users"))
@@ -30,7 +30,7 @@ def sharing_groups(store: Store) -> DataFrame:
     labels = component_labels(ties.where("src != dst").distinct()).toDF("file_path", "label")
     own_bytes = chunks.groupBy(F.col("first_user").alias("file_path")).agg(*totals("chunk_size"))
     files = materialize(
-        store.files.join(labels, "file_path", "left")
+        store.heads.join(labels, "file_path", "left")
         .join(own_bytes, "file_path", "left")
         .selectExpr("file_path", "coalesce(label, file_path) AS label", "chunk_size AS group_bytes")
     )
@@ -81,14 +81,14 @@ def split_plan(store: Store, n_stores: int) -> DataFrame:
     and ``store_bytes`` of its store.
     """
     file_no = F.xxhash64("file_path")
-    entries = distinct_entries(store.files, "file_path").withColumn("file_no", file_no)
+    entries = distinct_entries(store).withColumn("file_no", file_no)
     chunks = entries.groupBy("chunk_hash").agg(
         F.count("*").alias("n_users"), F.min("file_no").alias("holder")
     )
     uses = materialize(lookup(entries, chunks.join(store.sizes, "chunk_hash"), "chunk_hash"))
     weights, seen = measure(
         uses.selectExpr("file_path", "1024L * chunk_size div n_users AS weight")
-        .union(store.files.selectExpr("file_path", "1"))
+        .union(store.heads.selectExpr("file_path", "1"))
         .groupBy("file_path")
         .agg(*totals("weight")),
         materialize,
@@ -104,7 +104,7 @@ def split_plan(store: Store, n_stores: int) -> DataFrame:
     part = f"least(int((so_far - weight / 2) / {seen['weight']} * {n_stores}), {n_stores - 1})"
     plan = materialize(lined_up.selectExpr("file_path", f"{part} AS store_no"))
 
-    divided = Store(store.files.join(plan, "file_path"), store.chunks)
+    divided = store.map_files(lambda rows: lookup(rows, plan, "file_path"))
     stores = (
         references(divided, "store_no")
         .selectExpr("store_no", "0 AS store_files", "chunk_size AS store_bytes")

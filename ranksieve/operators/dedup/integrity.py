@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.functions.measures import recipe_md5
 from ranksieve.operators.dedup.store import Store, distinct_entries, recipe_entries, usage_counts
 from ranksieve.operators.skew import lookup
 
@@ -39,16 +40,16 @@ def faults(store: Store) -> DataFrame:
                 ELSE 'none' END AS problem""",
     )
     return (
-        checked.join(usage_counts(store.files), "chunk_hash", "full")
+        checked.join(usage_counts(store), "chunk_hash", "full")
         .fillna({"problem": "missing", "ref_count": 0, "n_files": 0})
         .where("problem != 'none'")
     )
 
 
-def harmed_files(files: DataFrame, bad: DataFrame, *aggregates: str) -> DataFrame:
+def harmed_files(store: Store, bad: DataFrame, *aggregates: str) -> DataFrame:
     """Per file that uses a hash of ``bad``: ``n_bad``, and any SQL aggregates over those rows."""
     return (
-        lookup(distinct_entries(files, "file_path"), bad, "chunk_hash")
+        lookup(distinct_entries(store), bad, "chunk_hash")
         .groupBy("file_path")
         .agg(F.count("*").alias("n_bad"), *map(F.expr, aggregates))
     )
@@ -74,9 +75,11 @@ def recipe_checksums(store: Store) -> DataFrame:
 
     Spark's ``md5`` needs its input in one value, so a long recipe's parts are streamed instead.
     """
-    return (
-        store.parts.repartition("file_path")
+    short, long = store.by_length()
+    streamed = (
+        long.repartition("file_path")
         .sortWithinPartitions("file_path", "first_seq")
         .selectExpr("file_path", "size(recipe) AS n_chunks", "array_join(recipe, ',') AS spelled")
         .mapInArrow(_checksum_batches, "file_path STRING, n_chunks BIGINT, recipe_md5 STRING")
     )
+    return streamed.union(short.select("file_path", F.size("recipe"), recipe_md5()))

@@ -7,12 +7,12 @@ hold no content, which keeps these shuffles to a few percent of the stored bytes
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.functions.measures import dedup_ratio, total
+from ranksieve.functions.measures import dedup_ratio, total, totals
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize
 
@@ -49,7 +49,7 @@ class Store:
 
     @property
     def files(self) -> DataFrame:
-        """A row per file with its whole recipe, for reports that compare files. It must fit."""
+        """A row per file with its whole recipe, which must fit. Jobs use ``parts`` instead."""
         if self.tails is None:
             return self.heads
         rest = "flatten(sort_array(collect_list(struct(first_seq, recipe))).recipe) AS rest"
@@ -74,6 +74,13 @@ class Store:
         named = paths.select("file_path").distinct()
         return self.map_files(lambda rows: rows.join(named, "file_path", "left_anti"))
 
+    def by_length(self) -> tuple[DataFrame, DataFrame]:
+        """The files whose recipe is one row, and the ``parts`` of all the others."""
+        if self.tails is None:
+            return self.heads, self.parts.limit(0)
+        continued = replace(self, heads=self.only(self.tails).heads)
+        return self.without(self.tails).heads, continued.parts
+
     @property
     def sizes(self) -> DataFrame:
         """The chunk table without its bytes."""
@@ -86,9 +93,13 @@ def recipe_entries(files: DataFrame, *columns: str) -> DataFrame:
     return entries.where("chunk_hash IS NOT NULL")
 
 
-def distinct_entries(files: DataFrame, *columns: str) -> DataFrame:
-    """The same once per file and hash, without a shuffle."""
-    return recipe_entries(files.withColumn("recipe", F.array_distinct("recipe")), *columns)
+def distinct_entries(store: Store) -> DataFrame:
+    """``file_path`` and ``chunk_hash``, once per file and hash. Only long recipes are shuffled."""
+    short, long = (
+        recipe_entries(rows.withColumn("recipe", F.array_distinct("recipe")), "file_path")
+        for rows in store.by_length()
+    )
+    return short.union(long.distinct())
 
 
 def reference_counts(files: DataFrame, *by: str) -> DataFrame:
@@ -106,26 +117,30 @@ def references(store: Store, *by: str) -> DataFrame:
     return lookup(counts, store.sizes, "chunk_hash", spread=by, like=recipe_entries(store.parts))
 
 
-def usage_counts(files: DataFrame) -> DataFrame:
-    """Per hash, its ``ref_count`` and the ``n_files`` that use it, in a single shuffle."""
+def usage_counts(store: Store) -> DataFrame:
+    """Per hash, its ``ref_count`` and the ``n_files`` that use it.
+
+    This takes one shuffle, and one more for the recipes that come in several parts.
+    """
+    short, long = store.by_length()
     # In a sorted recipe, a hash's first use is the one that differs from the entry before it.
     with_predecessor = "inline(arrays_zip(hashes, array_prepend(hashes, NULL)))"
+    is_first_use = "chunk_hash IS DISTINCT FROM predecessor"
     return (
-        files.selectExpr("sort_array(recipe) AS hashes")
+        short.selectExpr("sort_array(recipe) AS hashes")
         .selectExpr(f"{with_predecessor} AS (chunk_hash, predecessor)")
         .where("chunk_hash IS NOT NULL")
+        .selectExpr("chunk_hash", "1L AS ref_count", f"int({is_first_use}) AS n_files")
+        .union(reference_counts(long, "file_path").selectExpr("chunk_hash", "ref_count", "1"))
         .groupBy("chunk_hash")
-        .agg(
-            F.count("*").alias("ref_count"),
-            F.expr("count_if(chunk_hash IS DISTINCT FROM predecessor) AS n_files"),
-        )
+        .agg(*totals("ref_count", "n_files"))
     )
 
 
 def chunk_index(store: Store) -> DataFrame:
     """Every hash in a recipe, with its size (null if missing), its uses and the bytes saved."""
     return (
-        usage_counts(store.files)
+        usage_counts(store)
         .join(store.sizes, "chunk_hash", "left")
         .select("chunk_hash", "chunk_size", "ref_count", "n_files")
         .withColumn("saved_bytes", F.expr("(ref_count - 1) * chunk_size"))
@@ -134,7 +149,7 @@ def chunk_index(store: Store) -> DataFrame:
 
 def chunk_inventory(store: Store) -> DataFrame:
     """Every stored chunk with its size and uses, which are 0 if it is in no recipe."""
-    return store.sizes.join(usage_counts(store.files), "chunk_hash", "left").fillna(0)
+    return store.sizes.join(usage_counts(store), "chunk_hash", "left").fillna(0)
 
 
 def volume_totals() -> list[Column]:

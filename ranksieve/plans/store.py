@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ranksieve.functions.measures import recipe_md5
 from ranksieve.jobs import command_log, images, maintenance, removal, replication
 from ranksieve.jobs.download import download, verify_backup
 from ranksieve.jobs.upload import upload, upload_chunks_ahead
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking
+from ranksieve.operators.dedup.integrity import recipe_checksums
 from ranksieve.operators.dedup.store import chunk_index, chunk_inventory, report
 from ranksieve.plans.inputs import existing_store, source_contents, writable_store
 from ranksieve.sources.stores import load_store
@@ -42,13 +41,13 @@ def store_upload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish an upload that got no further than its chunks, and say what became of each file."""
     files, root = read_table(spark, data_dir, "source_files"), writable_store(spark, data_dir)
     upload_chunks_ahead(files, root)
-    final = upload(files, root).store.files
+    final = upload(files, root).store
 
     uploaded = files.where("content IS NOT NULL").selectExpr("file_path", "true AS uploaded")
-    known = existing_store(spark, data_dir).files.selectExpr("file_path", "true AS known")
+    known = existing_store(spark, data_dir).heads.selectExpr("file_path", "true AS known")
     state = "if(uploaded, if(known, 'replaced', 'added'), 'kept')"
     return (
-        final.withColumns({"n_chunks": F.size("recipe").cast("bigint"), "recipe_md5": recipe_md5()})
+        recipe_checksums(final)
         .join(uploaded, "file_path", "left")
         .join(known, "file_path", "left")
         .selectExpr("file_path", f"{state} AS state", "n_chunks", "recipe_md5")
