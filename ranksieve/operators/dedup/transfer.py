@@ -40,9 +40,9 @@ def known_shares(files: DataFrame, chunks: DataFrame, chunking: Chunking = STAND
     )
 
 
-def with_listing_features(listing: DataFrame, stored_files: DataFrame) -> DataFrame:
+def with_listing_features(listing: DataFrame, recipe_parts: DataFrame) -> DataFrame:
     """Add the ``LISTING_FEATURES`` to rows of ``file_path`` and ``n_bytes``. No content is used."""
-    old_versions = stored_files.selectExpr("file_path", "size(recipe) AS old_chunks")
+    old_versions = recipe_parts.groupBy("file_path").agg(F.expr("sum(size(recipe)) AS old_chunks"))
     return (
         listing.join(old_versions, "file_path", "left")
         .withColumns({"extension": extension(), "is_stored": F.isnotnull("old_chunks")})

@@ -7,6 +7,7 @@ import pytest
 from ranksieve.operators.dedup.grouping import sharing_groups, split_plan
 from ranksieve.operators.dedup.integrity import bad_hashes, faults, harmed_files, recipe_checksums
 from ranksieve.operators.dedup.store import Store, chunk_index
+from ranksieve.operators.dedup.transfer import with_listing_features
 from tests.helpers import frame, md5, rows_of
 from tests.plan_guard import recorded_plans
 
@@ -59,3 +60,9 @@ def test_a_chunk_in_the_last_part_ties_files_together(store):
 
 def test_a_split_plan_counts_each_file_and_chunk_once(store):
     assert rows_of(split_plan(store, 1), "store_files", "store_bytes") == [(4, 7)] * 4
+
+
+def test_a_listed_file_keeps_one_row_of_features(spark, store):
+    listing = frame(spark, "file_path STRING, n_bytes BIGINT", [("long", 9), ("new", 9)])
+    described = with_listing_features(listing, store.parts)
+    assert rows_of(described, "file_path") == [("long",), ("new",)]
