@@ -15,17 +15,19 @@ from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize
 
 
-def with_relative_rank(ranks: DataFrame) -> DataFrame:
+def with_relative_rank(ranks: DataFrame, n_vertices: int | None = None) -> DataFrame:
     """Add ``relative_rank``: the rank as a multiple of the average, rounded to six decimals.
 
-    Comparing these keeps the order of floating-point additions from deciding ties.
+    Comparing these keeps the order of floating-point additions from deciding ties. The ranks are
+    counted unless ``n_vertices`` is given.
     """
-    return ranks.withColumn("relative_rank", F.expr(f"round(rank * {ranks.count()}, 6)"))
+    n = ranks.count() if n_vertices is None else n_vertices
+    return ranks.withColumn("relative_rank", F.expr(f"round(rank * {n}, 6)"))
 
 
-def above_average(ranks: DataFrame) -> DataFrame:
-    """The vertices ranked above ``1/N``."""
-    return with_relative_rank(ranks).where("relative_rank > 1").drop("relative_rank")
+def above_average(ranks: DataFrame, n_vertices: int) -> DataFrame:
+    """The vertices ranked above ``1 / n_vertices``."""
+    return with_relative_rank(ranks, n_vertices).where("relative_rank > 1").drop("relative_rank")
 
 
 def top_vertices(ranks: DataFrame, edges: DataFrame, sites: DataFrame, k: int) -> DataFrame:

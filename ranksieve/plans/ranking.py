@@ -11,6 +11,7 @@ from ranksieve.operators.graph.pagerank import (
     ALPHA,
     ITERATIONS,
     first_iteration_terms,
+    iterate,
     mass_by_iteration,
     pagerank,
     pagerank_until_settled,
@@ -80,7 +81,8 @@ def pagerank_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the above-average ranks as text in id order, and number the lines as written."""
     output = new_folder(spark, "ranks")
-    write_ranks(rank_reports.above_average(pagerank_all_vertices(spark, data_dir)), output)
+    with LinkGraph.from_edges(graph_edges(spark, data_dir)) as graph:
+        write_ranks(rank_reports.above_average(iterate(graph), graph.n_vertices), output)
     return ranking.read_numbered_ranks(spark, output)
 
 
