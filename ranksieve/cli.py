@@ -24,6 +24,7 @@ from ranksieve.plans.catalog import QUERIES
 from ranksieve.session import build_session
 from ranksieve.sources.stores import load_store
 from ranksieve.sources.tables import SCHEMAS
+from ranksieve.workspace import scratch
 
 
 def _print_figures(figures: dict[str, object]) -> None:
@@ -175,12 +176,19 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit status."""
-    args = _parser().parse_args(argv)
+def run_job(label: str, job: Callable[[SparkSession], None]) -> int:
+    """Run a job, remove its intermediate tables, and return its exit status."""
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, OSError, PySparkException) as failure:
-        print(f"ranksieve {args.command}: {failure}", file=sys.stderr)
+        spark = SparkSession.getActiveSession() or build_session()
+        with scratch(spark):
+            job(spark)
+    except (ValueError, OSError, RuntimeError, PySparkException) as failure:
+        print(f"{label}: {failure}", file=sys.stderr)
         return 1
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return its exit status."""
+    args = _parser().parse_args(argv)
+    return run_job(f"ranksieve {args.command}", lambda spark: args.run(spark, args))

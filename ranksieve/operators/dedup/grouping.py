@@ -10,11 +10,11 @@ from ranksieve.operators.dedup.store import Store, distinct_entries, references
 from ranksieve.operators.graph.components import component_labels
 from ranksieve.operators.ordering import ordered_scan
 from ranksieve.operators.skew import lookup
-from ranksieve.workspace import materialize, measure
+from ranksieve.workspace import materialize, measure, scratch
 
 
-def sharing_groups(store: Store) -> DataFrame:
-    """Per file, its group of files tied by shared chunks: first path, files and distinct bytes.
+def _labelled_files(store: Store) -> DataFrame:
+    """Per file, its group's ``label``, and as ``group_bytes`` the chunks that it is first to use.
 
     Each user of a chunk is tied to the chunk's first user, which connects the same files as tying
     all pairs would, with one tie per use.
@@ -29,11 +29,17 @@ def sharing_groups(store: Store) -> DataFrame:
     ties = lookup(uses, shared, "chunk_hash").selectExpr("file_path AS src", "first_user AS dst")
     labels = component_labels(ties.where("src != dst").distinct()).toDF("file_path", "label")
     own_bytes = chunks.groupBy(F.col("first_user").alias("file_path")).agg(*totals("chunk_size"))
-    files = materialize(
+    return (
         store.heads.join(labels, "file_path", "left")
         .join(own_bytes, "file_path", "left")
         .selectExpr("file_path", "coalesce(label, file_path) AS label", "chunk_size AS group_bytes")
     )
+
+
+def sharing_groups(store: Store) -> DataFrame:
+    """Per file, its group of files tied by shared chunks: first path, files and distinct bytes."""
+    with scratch(store.heads.sparkSession) as keep:
+        files = keep(_labelled_files(store))
     groups = files.groupBy("label").agg(
         F.min("file_path").alias("group_path"),
         F.count("*").alias("group_files"),
@@ -72,14 +78,8 @@ def _ancestries(parents: DataFrame) -> DataFrame:
             return paths.drop("above")
 
 
-def split_plan(store: Store, n_stores: int) -> DataFrame:
-    """Assign every file a ``store_no`` so that the stores are even and few chunks are in several.
-
-    Each file is hung under the one it shares most with. The resulting trees are lined up depth
-    first, which keeps every family together, and the line is cut into parts of equal weight. A
-    file weighs its even part of each chunk it uses. Every row also gives the exact ``store_files``
-    and ``store_bytes`` of its store.
-    """
+def _store_numbers(store: Store, n_stores: int) -> DataFrame:
+    """``file_path`` and ``store_no``, as ``split_plan`` describes."""
     file_no = F.xxhash64("file_path")
     entries = distinct_entries(store).withColumn("file_no", file_no)
     chunks = entries.groupBy("chunk_hash").agg(
@@ -102,8 +102,19 @@ def split_plan(store: Store, n_stores: int) -> DataFrame:
 
     lined_up = ordered_scan(files, [], ["ancestry", "file_path"], running={"so_far": "weight"})
     part = f"least(int((so_far - weight / 2) / {seen['weight']} * {n_stores}), {n_stores - 1})"
-    plan = materialize(lined_up.selectExpr("file_path", f"{part} AS store_no"))
+    return lined_up.selectExpr("file_path", f"{part} AS store_no")
+
+
+def split_plan(store: Store, n_stores: int) -> DataFrame:
+    """Assign every file a ``store_no`` so that the stores are even and few chunks are in several.
 
+    Each file is hung under the one it shares most with. The resulting trees are lined up depth
+    first, which keeps every family together, and the line is cut into parts of equal weight. A
+    file weighs its even part of each chunk it uses. Every row also gives the exact ``store_files``
+    and ``store_bytes`` of its store.
+    """
+    with scratch(store.heads.sparkSession) as keep:
+        plan = keep(_store_numbers(store, n_stores))
     divided = store.map_files(lambda rows: lookup(rows, plan, "file_path"))
     stores = (
         references(divided, "store_no")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import content_key
 from ranksieve.operators.skew import HotKeys, lookup
-from ranksieve.workspace import materialize
+from ranksieve.workspace import materialize, scratch
 
 # The 64-bit words in the sketch of a set.
 SKETCH_WORDS = 8
@@ -103,7 +103,8 @@ def similar_files(files: DataFrame, similarity: Fraction) -> DataFrame:
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
     sets = materialize(chunk_sets(files))
-    candidates = materialize(candidate_pairs(sets, similarity))
+    with scratch(files.sparkSession) as keep:
+        candidates = keep(candidate_pairs(sets, similarity))
     with_a = lookup(candidates, sets.toDF("path_a", "a"), "path_a")
     both = lookup(with_a, sets.toDF("path_b", "b"), "path_b", spread=["path_a"], like=candidates)
     return (

@@ -23,7 +23,7 @@ from ranksieve.operators.graph.edges import IS_LINK, degrees
 from ranksieve.operators.graph.pagerank import ALPHA
 from ranksieve.operators.ordering import ordered_scan
 from ranksieve.operators.skew import HotKeys, lookup, will_be_broadcast
-from ranksieve.workspace import materialize, measure
+from ranksieve.workspace import materialize, measure, scratch
 
 # With this many walkers per origin, 99% of the reported scores are off by less than about 0.006.
 WALKERS = 1000
@@ -118,6 +118,20 @@ def _stays(crowds: DataFrame, links: DataFrame, busy: HotKeys, alpha: float) ->
         crowds = _regroup(trails, survival, leg)
 
 
+def _scores(stays: DataFrame, min_score: float, walkers: int) -> DataFrame:
+    """The share of an origin's trips spent at each vertex, where it reaches ``min_score``."""
+    trips = stays.groupBy("origin_id").agg(F.sum("walkers").alias("trip_time"))
+    return (
+        stays.groupBy("origin_id", "id")
+        .agg(F.sum("walkers").alias("time"))
+        # A trip takes at least its first visit, so few vertices per origin can pass this test.
+        .where(F.col("time") >= min_score * walkers)
+        .join(trips, "origin_id")
+        .selectExpr("origin_id", "id", "time / trip_time AS score_estimate")
+        .where(F.col("score_estimate") >= min_score)
+    )
+
+
 def related_pages(
     edges: DataFrame,
     origins: DataFrame,
@@ -142,17 +156,8 @@ def related_pages(
         place = busy.salted(_LINK)
         links = links.repartition(n_tasks, *place).sortWithinPartitions(*place).persist()
     try:
-        stays = _stays(crowds.repartition(n_tasks, "origin_id"), links, busy, alpha)
+        with scratch(edges.sparkSession) as keep:
+            stays = _stays(crowds.repartition(n_tasks, "origin_id"), links, busy, alpha)
+            return keep(_scores(stays, min_score, walkers))
     finally:
         links.unpersist()
-
-    trips = stays.groupBy("origin_id").agg(F.sum("walkers").alias("trip_time"))
-    return (
-        stays.groupBy("origin_id", "id")
-        .agg(F.sum("walkers").alias("time"))
-        # A trip takes at least its first visit, so few vertices per origin can pass this test.
-        .where(F.col("time") >= min_score * walkers)
-        .join(trips, "origin_id")
-        .selectExpr("origin_id", "id", "time / trip_time AS score_estimate")
-        .where(F.col("score_estimate") >= min_score)
-    )

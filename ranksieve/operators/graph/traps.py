@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ranksieve.operators.graph.edges import IS_LINK, label_ends, totals_by_vertex
 from ranksieve.operators.graph.slices import EDGES_PER_SLICE, map_slices, numbered_ends
 from ranksieve.operators.skew import lookup
-from ranksieve.workspace import materialize, measure
+from ranksieve.workspace import materialize, measure, scratch
 
 # A task sweeps over a slice until nothing changes or it has handled this many links.
 _LINK_VISITS_PER_SLICE = 20_000_000
@@ -102,14 +102,15 @@ def rank_traps(edges: DataFrame, slice_size: int = EDGES_PER_SLICE) -> DataFrame
     A trap has at least two vertices. Ids must be 64-bit integers.
     """
     distinct = edges.where(IS_LINK).select("src", "dst").distinct()
-    links, seen = measure(distinct, materialize, n_links="count(*)")
-    groups = _candidate_groups(_trimmed(links, seen["n_links"], slice_size), slice_size)
-    touching = materialize(
-        label_ends(links, groups, "left")
-        .where("src_root IS NOT NULL OR dst_root IS NOT NULL")
-        .selectExpr("src AS id", "src_root", "dst_root")
-        .distinct()
-    )
+    with scratch(edges.sparkSession) as keep:
+        links, seen = measure(distinct, materialize, n_links="count(*)")
+        groups = _candidate_groups(_trimmed(links, seen["n_links"], slice_size), slice_size)
+        touching = keep(
+            label_ends(links, groups, "left")
+            .where("src_root IS NOT NULL OR dst_root IS NOT NULL")
+            .selectExpr("src AS id", "src_root", "dst_root")
+            .distinct()
+        )
     roles = touching.selectExpr(
         "id",
         """inline(if(src_root = dst_root,

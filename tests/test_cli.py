@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from ranksieve.cli import main
+from ranksieve.workspace import new_folder
 from tests.helpers import files_under
 
 
@@ -69,3 +72,11 @@ def test_uploading_a_single_file(run, tmp_path):
     assert run("upload 2 4 4 ~/_notes ~/store")[0] == 0
     assert run("download ~/store ~/out --file _notes again") == (0, "ok\t1\n")
     assert files_under(tmp_path / "out") == {"again": b"hello"}
+
+
+def test_a_command_leaves_no_intermediate_table(spark, run, odd_dir, tmp_path):
+    workspace = Path(new_folder(spark, "unused").removeprefix("file:")).parent
+    before = set(workspace.glob("*"))
+    assert run(f"query store_duplicate_files {odd_dir} ~/copies")[0] == 0
+    assert not spark.read.parquet(f"{tmp_path}/copies").isEmpty()
+    assert workspace.is_dir() and set(workspace.glob("*")) == before
