@@ -1,56 +1,125 @@
-"""Copies and near copies among stored files, found from their recipes alone."""
+"""Copies and near copies among stored files, found from their recipes alone.
+
+No recipe is ever put together, so a disk image is spread over as many tasks as it needs.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.functions.measures import content_key
+from ranksieve.operators.dedup.store import Store, distinct_entries
+from ranksieve.operators.ordering import ordered_scan
 from ranksieve.operators.skew import HotKeys, lookup
 from ranksieve.workspace import materialize, scratch
 
 # The 64-bit words in the sketch of a set.
 SKETCH_WORDS = 8
 
+# Sets are intersected in slices of up to about this many hashes.
+SLICE_HASHES = 1 << 14
+
+_SKETCH = [f"sketch_{number}" for number in range(SKETCH_WORDS)]
+
+
+@dataclass(frozen=True)
+class ChunkSets:
+    """Each distinct non-empty set of hashes once, under the first ``path`` that has it.
+
+    ``summaries`` has a row per set, with its size ``n``, its sketch and ``n_slices``, a power of
+    two. ``slices`` has its ``hashes``, divided by their remainder ``slice_no``.
+    """
+
+    summaries: DataFrame
+    slices: DataFrame
+
+
+def _fingerprint(*values: str | Column) -> Column:
+    """128 bits that stand for a group's distinct rows, however these are ordered or divided."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *values)) for seed in (0, 1))
+    return F.array(*halves).alias("fingerprint")
 
-def duplicate_files(files: DataFrame) -> DataFrame:
-    """Every file that has an exact copy, with its group's earliest file and size."""
+
+def duplicate_files(store: Store) -> DataFrame:
+    """Every file that has an exact copy, with its group's earliest file and size.
+
+    Recipes are compared by a fingerprint of their entries and places. Empty files are left out.
+    """
     keyed = materialize(
-        files.where("size(recipe) > 0").select(
-            "file_path", "stored_at", content_key(F.to_json("recipe")).alias("recipe_key")
+        store.parts.selectExpr("*", "posexplode(recipe) AS (place, chunk_hash)")
+        .groupBy("file_path")
+        .agg(
+            F.min("stored_at").alias("stored_at"),
+            _fingerprint(F.col("first_seq") + F.col("place"), "chunk_hash"),
         )
     )
     groups = (
-        keyed.groupBy("recipe_key")
+        keyed.groupBy("fingerprint")
         .agg(
             F.expr("min(struct(stored_at, file_path)).file_path AS original_path"),
             F.count("*").alias("n_copies"),
         )
         .where("n_copies > 1")
     )
-    return lookup(keyed.drop("stored_at"), groups, "recipe_key").drop("recipe_key")
+    return lookup(keyed.drop("stored_at"), groups, "fingerprint").drop("fingerprint")
 
 
-def chunk_sets(files: DataFrame) -> DataFrame:
-    """Each distinct non-empty set of ``hashes`` once, under the first ``path`` that has it."""
-    return (
-        files.selectExpr("file_path", "sort_array(array_distinct(array_compact(recipe))) AS hashes")
-        .groupBy(content_key(F.to_json("hashes")))
-        .agg(F.min("file_path").alias("path"), F.first("hashes").alias("hashes"))
-        .where("size(hashes) > 0")
-        .select("path", "hashes")
+def _sketch_word(number: int) -> Column:
+    """A word of a set's sketch, in which each hash flips one ``bit``."""
+    flipped = F.expr(f"if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0L)")
+    return F.bit_xor(flipped).alias(_SKETCH[number])
+
+
+def chunk_sets(store: Store, slice_hashes: int = SLICE_HASHES) -> ChunkSets:
+    """The sets of the store's files. Equal sets collapse before any of them is gathered."""
+    members = distinct_entries(store).withColumnRenamed("file_path", "path")
+    n_slices = f"shiftleft(1L, int(ceil(log2(ceil(n / {slice_hashes}))))) AS n_slices"
+    summaries = materialize(
+        members.withColumn("bit", F.pmod(F.hash("chunk_hash"), F.lit(64 * SKETCH_WORDS)))
+        .groupBy("path")
+        .agg(
+            F.count("*").alias("n"),
+            _fingerprint("chunk_hash"),
+            *map(_sketch_word, range(SKETCH_WORDS)),
+        )
+        .groupBy("n", "fingerprint", *_SKETCH)
+        .agg(F.min("path").alias("path"))
+        .selectExpr("path", "n", n_slices, *_SKETCH)
     )
+    slices = (
+        lookup(members, summaries.drop(*_SKETCH), "path", hot=_large_sets(summaries))
+        .groupBy("path", "n", F.pmod(F.xxhash64("chunk_hash"), "n_slices").alias("slice_no"))
+        .agg(F.collect_list("chunk_hash").alias("hashes"))
+    )
+    return ChunkSets(summaries, materialize(slices))
+
+
+def _large_sets(summaries: DataFrame) -> HotKeys:
+    return HotKeys.from_counts(summaries, ["path"], "n")
 
 
-def _sketch_word(number: int) -> str:
-    """SQL for a word of a set's sketch, in which each hash flips one bit."""
-    flipped = f"if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0L)"
-    return f"aggregate(bits, 0L, (word, bit) -> word ^ {flipped}) AS sketch_{number}"
+def _probes(sets: ChunkSets, similarity: Fraction) -> DataFrame:
+    """Each set's hashes that could be the rarest one it shares with a partner.
+
+    ``n_left`` counts that hash and the set's commoner ones.
+    """
+    p, q = similarity.as_integer_ratio()
+    members = sets.slices.selectExpr("path", "n", "explode(hashes) AS chunk_hash")
+    shared = members.groupBy("chunk_hash").count().where("count > 1")
+    held = lookup(members, shared.selectExpr("chunk_hash", "-count AS rarity"), "chunk_hash")
+    rarest = (
+        ordered_scan(materialize(held), ["path"], ["rarity", "chunk_hash"], running={"n_left": "1"})
+        .where(f"{q} * n_left >= {p} * n")
+        .selectExpr("*", f"{p + q} * n_left >= {2 * p} * n AS suits_smaller_set")
+    )
+    sketches = sets.summaries.drop("n")
+    return lookup(rarest.drop("rarity"), sketches, "path", hot=_large_sets(sets.summaries))
 
 
-def candidate_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def candidate_pairs(sets: ChunkSets, similarity: Fraction) -> DataFrame:
     """A superset of the similar pairs, by prefix and positional filtering (Xiao et al., 2008).
 
     Put every set in one order, rarest hash first. Two sets can share at most what is left in
@@ -59,56 +128,62 @@ def candidate_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
 
     Two sets also differ in at least as many hashes as their sketches do in bits (Sandes et al.,
     2020). That rejects most chance meetings where they occur, before a shuffle. No pair is missed.
+
+    Returns ``a`` and ``b`` in order of path, each with its ``path``, ``n`` and ``n_slices``.
     """
     p, q = similarity.as_integer_ratio()
-    members = sets.selectExpr("path", "bigint(size(hashes)) AS n", "hashes").selectExpr(
-        "path", "n", "explode(hashes) AS chunk_hash"
-    )
-    shared = members.groupBy("chunk_hash").count().where("count > 1")
-    # This window's groups are single recipes, each of which came from one row.
-    commonest_first = Window.partitionBy("path").orderBy(F.desc("count"), "chunk_hash")
-    sketches = sets.selectExpr(
-        "path", f"transform(hashes, h -> pmod(hash(h), {64 * SKETCH_WORDS})) AS bits"
-    ).selectExpr("path", *map(_sketch_word, range(SKETCH_WORDS)))
-    probes = materialize(
-        lookup(members, shared, "chunk_hash")
-        .withColumn("n_left", F.row_number().over(commonest_first).cast("bigint"))
-        .where(f"{q} * n_left >= {p} * n")
-        .selectExpr("*", f"{p + q} * n_left >= {2 * p} * n AS suits_smaller_set")
-        .join(sketches, "path")
-    )
-    key = ["chunk_hash"]
+    probes, key = materialize(_probes(sets, similarity)), ["chunk_hash"]
     meetings = probes.groupBy(key).agg(F.expr("count(*) * count_if(suits_smaller_set) AS n"))
     hot = HotKeys.from_counts(meetings, key, "n")
     larger = hot.scatter(probes, key, ["path"]).alias("larger")
     smaller = hot.replicate(probes.where("suits_smaller_set"), key).alias("smaller")
-    n_differing = " + ".join(
-        f"bit_count(smaller.sketch_{n} ^ larger.sketch_{n})" for n in range(SKETCH_WORDS)
-    )
+    n_differing = " + ".join(f"bit_count(smaller.{word} ^ larger.{word})" for word in _SKETCH)
+    both = ", ".join(f"struct({s}.path, {s}.n, {s}.n_slices)" for s in ("smaller", "larger"))
     return (
         larger.join(smaller, hot.salted(key))
         .where("struct(smaller.n, smaller.path) < struct(larger.n, larger.path)")
         .where(f"{p + q} * least(smaller.n_left, larger.n_left) >= {p} * (smaller.n + larger.n)")
         .where(f"{p + q} * ({n_differing}) <= {q - p} * (smaller.n + larger.n)")
-        .selectExpr(
-            "least(smaller.path, larger.path) AS path_a",
-            "greatest(smaller.path, larger.path) AS path_b",
-        )
+        .selectExpr(f"least({both}) AS a", f"greatest({both}) AS b")
         .distinct()
     )
 
 
-def similar_files(files: DataFrame, similarity: Fraction) -> DataFrame:
-    """All pairs of distinct chunk sets that share at least ``similarity`` of their union."""
-    if not 0 < similarity <= 1:
-        raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
-    sets = materialize(chunk_sets(files))
-    with scratch(files.sparkSession) as keep:
-        candidates = keep(candidate_pairs(sets, similarity))
-    with_a = lookup(candidates, sets.toDF("path_a", "a"), "path_a")
-    both = lookup(with_a, sets.toDF("path_b", "b"), "path_b", spread=["path_a"], like=candidates)
+def _overlaps(pairs: DataFrame, slices: DataFrame) -> DataFrame:
+    """``n_shared`` and ``n_union`` of each pair of sets.
+
+    A slice of the more finely divided set can share hashes with only one slice of the other.
+    """
+    steps = pairs.selectExpr(
+        "*", "explode(sequence(0, greatest(a.n_slices, b.n_slices) - 1)) AS step"
+    ).selectExpr(
+        *(f"{side}.path AS path_{side}" for side in "ab"),
+        *(f"step % {side}.n_slices AS slice_{side}" for side in "ab"),
+        "a.n + b.n AS n_both",
+    )
+    filled = steps
+    for side in "ab":
+        key = [f"path_{side}", f"slice_{side}"]
+        hashes = slices.select("path", "slice_no", "hashes").toDF(*key, side)
+        filled = lookup(filled, hashes, key, spread=steps.columns, like=steps)
     return (
-        both.withColumn("n_shared", F.expr("bigint(size(array_intersect(a, b)))"))
-        .selectExpr("path_a", "path_b", "n_shared", "size(a) + size(b) - n_shared AS n_union")
-        .where(f"{similarity.denominator} * n_shared >= {similarity.numerator} * n_union")
+        filled.groupBy("path_a", "path_b", "n_both")
+        .agg(F.expr("sum(size(array_intersect(a, b))) AS n_shared"))
+        .selectExpr("path_a", "path_b", "n_shared", "n_both - n_shared AS n_union")
     )
+
+
+def similar_files(
+    store: Store, similarity: Fraction, slice_hashes: int = SLICE_HASHES
+) -> DataFrame:
+    """All pairs of distinct chunk sets that share at least ``similarity`` of their union.
+
+    ``slice_hashes`` bounds the size of a row and has no bearing on the result.
+    """
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
+    p, q = similarity.as_integer_ratio()
+    with scratch(store.heads.sparkSession) as keep:
+        sets = chunk_sets(store, slice_hashes)
+        overlaps = _overlaps(materialize(candidate_pairs(sets, similarity)), sets.slices)
+        return keep(overlaps.where(f"{q} * n_shared >= {p} * n_union"))

@@ -65,7 +65,7 @@ def chunk_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_version_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file with a stored version: chunks kept, added and dropped, and bytes to send."""
     files = source_contents(spark, data_dir).where("content IS NOT NULL")
-    old_versions = existing_store(spark, data_dir).files.join(files, "file_path", "left_semi")
+    old_versions = existing_store(spark, data_dir).parts.join(files, "file_path", "left_semi")
     return version_delta(chunk(files), old_versions)
 
 

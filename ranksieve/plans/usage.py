@@ -47,12 +47,12 @@ def store_growth_forecast(spark: SparkSession, data_dir: str, days_ahead: int =
 
 def store_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that are exact copies of each other, each with its group's original."""
-    return similarity.duplicate_files(read_table(spark, data_dir, "stored_files"))
+    return similarity.duplicate_files(existing_store(spark, data_dir))
 
 
 def store_similar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of files that have at least seven tenths of their chunks in common."""
-    return similarity.similar_files(read_table(spark, data_dir, "stored_files"), NEAR_COPY)
+    return similarity.similar_files(existing_store(spark, data_dir), NEAR_COPY)
 
 
 def store_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:

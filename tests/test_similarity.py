@@ -1,4 +1,4 @@
-"""Near copies are all found, without pairing up the users of common chunks."""
+"""Copies and near copies are all found, without pairing up the users of common chunks."""
 
 from __future__ import annotations
 
@@ -8,14 +8,28 @@ from random import Random
 
 import pytest
 
-from ranksieve.operators.dedup.similarity import candidate_pairs, chunk_sets, similar_files
-from tests.helpers import frame, rows_of
+from ranksieve.operators.dedup.similarity import (
+    candidate_pairs,
+    chunk_sets,
+    duplicate_files,
+    similar_files,
+)
+from ranksieve.operators.dedup.store import Store
+from tests.helpers import at, frame, rows_of
 
-RECIPES = "file_path STRING, recipe ARRAY<STRING>"
+PARTS = "file_path STRING, stored_at TIMESTAMP, first_seq BIGINT, recipe ARRAY<STRING>"
 
 
-@pytest.mark.parametrize("similarity", [Fraction(7, 10), Fraction(1, 3)])
-def test_similar_files_equal_a_comparison_of_all_pairs(spark, similarity):
+def store_of(spark, recipes: dict[str, list], part_lengths: tuple[int, ...] = (100,)) -> Store:
+    """Files stored in the given order, whose recipes take turns at the lengths of their parts."""
+    rows = []
+    for n, (path, recipe) in enumerate(recipes.items()):
+        step = part_lengths[n % len(part_lengths)]
+        rows += [(path, at(n), i, recipe[i : i + step]) for i in range(0, len(recipe) or 1, step)]
+    return Store.from_parts(frame(spark, PARTS, rows), frame(spark, "stored_chunks", []))
+
+
+def recipes_and_all_pairs(similarity: Fraction) -> tuple[dict[str, list], list[tuple]]:
     random = Random(5)
     distinct = {frozenset(random.sample("abcdefghijkl", random.randint(1, 12))) for _ in range(150)}
     sets = {"".join(sorted(hashes)): hashes for hashes in distinct}
@@ -25,18 +39,49 @@ def test_similar_files_equal_a_comparison_of_all_pairs(spark, similarity):
         if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b])
     ]
     assert any(Fraction(*pair[2:]) == similarity for pair in expected)
+    return {path: [*path, None, path[0]] for path in sorted(sets)}, expected
+
+
+@pytest.mark.parametrize("similarity", [Fraction(7, 10), Fraction(1, 3)])
+def test_similar_files_equal_a_comparison_of_all_pairs(spark, similarity):
+    recipes, expected = recipes_and_all_pairs(similarity)
+    assert rows_of(similar_files(store_of(spark, recipes), similarity)) == expected
+
+
+class TestLongRecipes:
+    def test_parts_and_slices_of_any_size_give_the_same_pairs(self, spark, as_if_large):
+        recipes, expected = recipes_and_all_pairs(Fraction(1, 3))
+        recipes |= {f"~{path}": recipe[::-1] for path, recipe in recipes.items()}
+        store = store_of(spark, recipes, part_lengths=(2, 5, 100))
+        assert rows_of(similar_files(store, Fraction(1, 3), slice_hashes=2)) == expected
+
+    def test_copies_need_equal_order_but_not_equal_parts(self, spark, as_if_large):
+        recipe = ["a", "b", None, "a", "c"]
+        recipes = {
+            **dict.fromkeys(["original", "copy", "another"], recipe),
+            "swapped": ["b", "a", None, "a", "c"],
+            "moved gap": ["a", None, "b", "a", "c"],
+            "longer": [*recipe, None, None],
+            **dict.fromkeys(["empty", "empty too"], []),
+        }
+        copies = duplicate_files(store_of(spark, recipes, part_lengths=(2, 3, 100)))
+        assert rows_of(copies) == [(p, "original", 3) for p in ("another", "copy", "original")]
+
 
-    files = frame(spark, RECIPES, [(path, [*path, None, path[0]]) for path in sets])
-    assert rows_of(similar_files(files, similarity)) == expected
+def test_a_large_set_is_held_in_small_slices(spark):
+    store = store_of(spark, {"disk": [f"hash {n % 5000}" for n in range(9000)]})
+    slices = chunk_sets(store, slice_hashes=100).slices
+    [(n_hashes, largest)] = rows_of(slices, "sum(size(hashes))", "max(size(hashes))")
+    assert n_hashes == 5000 and largest < 125
 
 
 def test_a_header_that_all_files_share_makes_no_candidates(spark):
     header = [f"header {i}" for i in range(10)]
-    rows = [(f"file {n}", [*header, f"{n}a", f"{n}b", f"{n}c"]) for n in range(2000)]
-    assert candidate_pairs(chunk_sets(frame(spark, RECIPES, rows)), Fraction(7, 10)).isEmpty()
+    recipes = {f"file {n}": [*header, f"{n}a", f"{n}b", f"{n}c"] for n in range(2000)}
+    assert candidate_pairs(chunk_sets(store_of(spark, recipes)), Fraction(7, 10)).isEmpty()
 
 
 def test_files_that_draw_on_a_common_pool_make_few_candidates(spark):
     random, pool = Random(2), [f"hash {n}" for n in range(100)]
-    files = frame(spark, RECIPES, [(f"file {n}", random.sample(pool, 20)) for n in range(2000)])
-    assert candidate_pairs(chunk_sets(files), Fraction(7, 10)).count() < 100
+    store = store_of(spark, {f"file {n}": random.sample(pool, 20) for n in range(2000)})
+    assert candidate_pairs(chunk_sets(store), Fraction(7, 10)).count() < 100
