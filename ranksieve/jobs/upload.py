@@ -63,7 +63,7 @@ def add_chunks(saved: SavedStore, batch: Batch) -> DataFrame:
     wanted = batch.first_occurrences()
     if saved.has("chunks"):
         wanted = materialize(wanted)
-        present = saved.matching("chunks", wanted.select("chunk_hash"))
+        present = saved.read("chunks").join(wanted, "chunk_hash", "left_semi")
         wanted = wanted.join(present, "chunk_hash", "left_anti")
     return saved.append("chunks", batch.slice(wanted))
 
