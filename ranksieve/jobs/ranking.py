@@ -29,7 +29,7 @@ from ranksieve.operators.ordering import ordered_scan
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.text_files import read_ranks, write_ranks
 from ranksieve.sources.versioned import VersionedTables
-from ranksieve.workspace import write_table
+from ranksieve.workspace import scratch, write_table
 
 RUN_SCHEMAS = {
     "vertices": "id BIGINT, out_rows BIGINT, out_weight BIGINT, in_weight BIGINT",
@@ -61,8 +61,9 @@ def rank_text_files(
     if math.isnan(threshold):
         raise ValueError("threshold must be a number")
     require_absent(spark, output)
-    ranks = pagerank(read_edges(spark, input_path, quarantine), alpha, iterations)
-    write_ranks(above_threshold(ranks, threshold), output)
+    with scratch(spark):
+        ranks = pagerank(read_edges(spark, input_path, quarantine), alpha, iterations)
+        write_ranks(above_threshold(ranks, threshold), output)
 
 
 def read_numbered_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +80,10 @@ def start_run(edges: DataFrame, folder: str, alpha: float = ALPHA) -> None:
     run = VersionedTables(edges.sparkSession, folder, RUN_SCHEMAS)
     if run.version:
         raise FileExistsError(f"{folder} already holds a run")
-    vertices, links = prepare_graph(edges)
-    run.append("vertices", vertices)
-    run.append("links", links)
+    with scratch(run.spark):
+        vertices, links = prepare_graph(edges)
+        run.append("vertices", vertices)
+        run.append("links", links)
     run.commit(alpha=alpha, iterations_done=0)
 
 
@@ -121,7 +123,7 @@ def update_ranks(
     spark = edges.sparkSession
     require_absent(spark, output)
     earlier = spark.read.schema(RUN_SCHEMAS["ranks"]).parquet(ranks_path)
-    with LinkGraph.from_edges(edges, weight) as graph:
+    with scratch(spark), LinkGraph.from_edges(edges, weight) as graph:
         return write_table(warm_start(graph, earlier, iterations, alpha), output)
 
 
@@ -142,7 +144,8 @@ def backfill_history(
         raise ValueError("weeks are named by their Monday")
     history = VersionedTables(edges.sparkSession, folder, HISTORY_SCHEMAS)
     for due in batched(weeks, WEEKS_PER_PASS):
-        ranks = weekly_ranks(edges, changes, due, alpha, iterations)
-        history.replace_partitions("ranks", ranks, "week_start", due)
+        with scratch(history.spark):
+            ranks = weekly_ranks(edges, changes, due, alpha, iterations)
+            history.replace_partitions("ranks", ranks, "week_start", due)
         history.commit()
     return history.read("ranks")

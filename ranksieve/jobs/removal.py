@@ -10,13 +10,13 @@ from ranksieve.operators.dedup.store import Store, orphans, released_chunks
 from ranksieve.operators.dedup.usage import expiry_report, mark_expired
 from ranksieve.operators.skew import lookup
 from ranksieve.sources.stores import SavedStore
-from ranksieve.workspace import materialize, measure, set_aside
+from ranksieve.workspace import Save, materialize, measure, scratch, set_aside
 
 
-def release(saved: SavedStore, removed: Store) -> DataFrame:
+def release(saved: SavedStore, removed: Store, save: Save = materialize) -> DataFrame:
     """Free the chunks that only the ``removed`` files used, once these have left the store."""
     released, seen = measure(
-        released_chunks(removed.parts, saved.contents()), materialize, n_freed="count_if(freed)"
+        released_chunks(removed.parts, saved.contents()), save, n_freed="count_if(freed)"
     )
     if seen["n_freed"]:
         saved.exclude("chunks", released.where("freed").select("chunk_hash"))
@@ -33,7 +33,9 @@ def drop_orphans(saved: SavedStore) -> DataFrame:
 
 def _remove(saved: SavedStore, paths: DataFrame) -> DataFrame:
     """Commit the store without the files at these paths and the chunks that only they use."""
-    released = release(saved, saved.drop_files(materialize(paths.select("file_path").distinct())))
+    with scratch(saved.spark) as keep:
+        dropped = saved.drop_files(materialize(paths.select("file_path").distinct()))
+        released = release(saved, dropped, keep)
     saved.commit()
     return released
 

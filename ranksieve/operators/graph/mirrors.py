@@ -10,7 +10,7 @@ from ranksieve.operators.graph.edges import edge_counts, label_ends
 from ranksieve.operators.graph.pagerank import ALPHA, ITERATIONS, pagerank
 from ranksieve.operators.graph.rank_reports import with_relative_rank
 from ranksieve.operators.skew import lookup
-from ranksieve.workspace import materialize
+from ranksieve.workspace import materialize, scratch
 
 
 def page_contents(pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -26,19 +26,19 @@ def rank_with_mirrors_merged(
     edges: DataFrame, contents: DataFrame, alpha: float = ALPHA, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Rank the graph in which each group of mirrors is one vertex, named by its smallest id."""
-    groups = materialize(
-        contents.groupBy("content_key")
-        .agg(F.min("id").alias("leader"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
-    leaders = materialize(lookup(contents, groups, "content_key").select("id", "leader"))
-    merged = label_ends(edge_counts(edges), leaders, "left", like=edges).selectExpr(
-        "coalesce(src_leader, src) AS src", "coalesce(dst_leader, dst) AS dst", "n_edges"
-    )
-    ranks = pagerank(materialize(merged), alpha, iterations, weight="n_edges")
-    return ranks.join(groups.selectExpr("leader AS id", "group_size"), "id", "left").selectExpr(
-        "id", "coalesce(group_size, 1) AS group_size", "rank"
-    )
+    with scratch(edges.sparkSession) as keep:
+        groups = materialize(
+            contents.groupBy("content_key")
+            .agg(F.min("id").alias("leader"), F.count("*").alias("group_size"))
+            .where("group_size > 1")
+        )
+        leaders = materialize(lookup(contents, groups, "content_key").select("id", "leader"))
+        merged = label_ends(edge_counts(edges), leaders, "left", like=edges).selectExpr(
+            "coalesce(src_leader, src) AS src", "coalesce(dst_leader, dst) AS dst", "n_edges"
+        )
+        ranks = pagerank(materialize(merged), alpha, iterations, weight="n_edges")
+        sized = ranks.join(groups.selectExpr("leader AS id", "group_size"), "id", "left")
+        return keep(sized.selectExpr("id", "coalesce(group_size, 1) AS group_size", "rank"))
 
 
 def canonical_pages(ranks: DataFrame, contents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from ranksieve.operators.graph.edges import IS_LINK, edge_counts
 from ranksieve.operators.graph.link_graph import LinkGraph
 from ranksieve.operators.graph.pagerank import ALPHA, ITERATIONS, Surfer, contributions, iterate
 from ranksieve.operators.skew import lookup
-from ranksieve.workspace import materialize
+from ranksieve.workspace import materialize, scratch
 
 
 def with_relative_rank(ranks: DataFrame, n_vertices: int | None = None) -> DataFrame:
@@ -83,10 +83,13 @@ def rank_quantiles(ranks: DataFrame, permilles: Sequence[int], accuracy: int = 1
 
 def link_flow(edges: DataFrame, alpha: float = ALPHA, iterations: int = ITERATIONS) -> DataFrame:
     """The final rank that travels over each linked pair, and its share of the target's intake."""
-    with LinkGraph.from_edges(materialize(edge_counts(edges)), "n_edges") as graph:
+    with (
+        scratch(edges.sparkSession) as keep,
+        LinkGraph.from_edges(materialize(edge_counts(edges)), "n_edges") as graph,
+    ):
         ranks = iterate(graph, iterations, [Surfer(alpha=alpha)])
         carried = contributions(graph, ranks).where(IS_LINK)
-        flows = materialize(carried.selectExpr("src", "dst", "rank_share AS flow"))
+        flows = keep(carried.selectExpr("src", "dst", "rank_share AS flow"))
     intakes = flows.groupBy("dst").agg(F.sum("flow").alias("intake"))
     return lookup(flows, intakes, "dst", spread=["src"]).selectExpr(
         "src", "dst", "flow", "try_divide(flow, intake) AS intake_share"
