@@ -34,9 +34,15 @@ def default_vocabulary() -> str:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces before a visible character, and the end. No token spans such a place."""
+    """Marks places at which a text can be cut without changing its tokens, and its end.
+
+    These are a space or line break before a visible character, and an ASCII non-letter after an
+    ASCII letter. So a word is recognised whatever punctuation follows it.
+    """
     starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    starts[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     starts[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
     starts[-1] = True
     return starts
@@ -96,6 +102,8 @@ class Encoder:
     def _recall(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, borders = utf8(texts)
         starts = _word_starts(data)
+        # What follows a text's last character belongs to the next text.
+        starts[borders[1:] - 1] = False
         starts[borders] = True
         cuts = np.flatnonzero(starts)
         words = as_binary(data, cuts).dictionary_encode()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 from hypothesis import given, settings
@@ -32,6 +32,16 @@ def test_ids_equal_those_of_whole_texts(texts):
     assert encoded(texts) == [library_ids(text, 7) for text in texts]
 
 
+def test_every_short_text_of_awkward_characters():
+    texts = ["".join(chars) for n in range(6) for chars in product("s'. \n1é", repeat=n)]
+    assert encoded(texts) == [library_ids(text, 7) for text in texts]
+
+
+def test_line_breaks_at_the_end_of_a_text_do_not_see_the_next_text():
+    texts = ["", "end\n\n", "next", "\n\n", "", "last"]
+    assert encoded(texts) == [library_ids(text, 7) for text in texts]
+
+
 def test_forgetting_words_and_slicing_change_nothing(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     monkeypatch.setattr(tokens, "_SLICE_BYTES", 700)
