@@ -1,13 +1,14 @@
 """Finding benchmark text in documents, with a q-gram filter and banded alignment.
 
 Texts are compared in lower case, with every run of characters other than letters and digits as one
-space. A benchmark item is covered by overlapping *passages*, and a document leaks the item if it
-holds one of them within the edit budget.
+space. A *passage* of a benchmark item may begin at any of its characters, and a document leaks the
+item if it holds one within the edit budget.
 
 By the q-gram lemma, a passage of ``m`` characters and its copy with ``k`` edits share at least
 ``m + 1 - (k + 1) q`` q-grams, on at most ``k + 1`` neighbouring diagonals. Shared q-grams are
-therefore counted in bands of diagonals that overlap by that many, and only bands that reach the
-bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
+therefore counted in bands of diagonals that overlap by that many, in a window that slides along each
+band. Only passages that reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter
+loses no match.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,37 +48,63 @@ _HITS_PER_STEP = 1 << 19
 
 _ALIGNMENTS_PER_STEP = 1 << 12
 
-_BAND_BITS = 36
+# A *spot* is a band and a place in the benchmark as one number, with the place in the low bits.
+_PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
+
+# Two common words can reach the bound for long q-grams, but hardly that for grams of this size.
+_SHORT_Q = 3
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak. A quotation of ``passage_chars + stride`` characters is always seen.
+    """What counts as a leak: a passage of any of the lengths ``passage_chars``, from any start.
 
-    Items shorter than a passage must appear whole, and those under ``min_chars`` are no evidence.
+    The default lengths are the shortest that allow 4, 5 and 6 edits, so every quotation of 50 to 87
+    characters within its own budget is seen, even if its edits lie together in the middle.
+    Items shorter than every passage must appear whole; those under ``min_chars`` are no evidence.
     """
 
-    passage_chars: int = 80
-    stride: int = 20
+    passage_chars: tuple[int, ...] = (50, 63, 75)
     edits_per_hundred: int = 8
     min_chars: int = 32
     q: int = 9
 
     def __post_init__(self):
-        if not 0 < self.q <= self.min_chars <= self.passage_chars:
+        if not 0 < self.q <= self.min_chars <= min(self.passage_chars, default=0):
             raise ValueError("need 0 < q <= min_chars <= passage_chars")
-        if not 0 < self.stride <= self.passage_chars or self.edits_per_hundred < 0:
-            raise ValueError("need 0 < stride <= passage_chars and edits_per_hundred >= 0")
-        if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
+        if self.edits_per_hundred < 0:
+            raise ValueError("need edits_per_hundred >= 0")
+        lengths = np.arange(self.min_chars, max(self.passage_chars) + 1)
+        if self.shared_grams(lengths, self.q).min() < 1:
             raise ValueError("so many edits could destroy every q-gram of a passage: lower q")
 
     def edits(self, length):
         """The edit budget of a passage."""
         return length * self.edits_per_hundred // 100
 
-    def shared_grams(self, length):
+    def shared_grams(self, length, q: int):
         """The q-grams that a passage shares at least with any copy within its budget."""
-        return length + 1 - (self.edits(length) + 1) * self.q
+        return length + 1 - (self.edits(length) + 1) * q
+
+
+class _Matches(NamedTuple):
+    """Matches under their keys: about where they start and end in the texts, and their edits."""
+
+    keys: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    edits: np.ndarray
+
+
+def _merged(*parts: _Matches) -> _Matches:
+    """One match for each key, in their order, with the whole extent and the fewest edits."""
+    keys, *columns = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    reducers = np.minimum, np.maximum, np.minimum
+    reduced = (reducer.reduceat(x[order], firsts) for reducer, x in zip(reducers, columns))
+    return _Matches(keys[order[firsts]], *reduced)
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
@@ -88,10 +116,10 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
-def _full_bands(cells: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """The bands with enough hits. A band is two neighbouring cells, and is named by the first."""
-    bands, counts = np.unique(np.concatenate([cells, cells - 1]), return_counts=True)
-    return bands[counts >= needed[bands >> _BAND_BITS]]
+def _covered(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Each number in some closed ranges once, given that neither of their ends ever falls."""
+    lows = np.concatenate([lows[:1], np.maximum(lows[1:], highs[:-1] + 1)])
+    return ranges(lows, highs + 1 - lows)
 
 
 def banded_distance(
@@ -101,14 +129,18 @@ def banded_distance(
 
     Only the diagonals on which a whole row of ``patterns`` lies inside the window are visited.
     """
-    diagonals = np.arange(windows.shape[1] - patterns.shape[1] + 1, dtype=np.int32)
-    cost = np.zeros((len(patterns), len(diagonals)), np.int32)
-    for row in range(patterns.shape[1]):
-        step = cost + (windows[:, row : row + len(diagonals)] != patterns[:, row, None])
-        np.minimum(step[:, :-1], cost[:, 1:] + 1, out=step[:, :-1])
-        step = np.minimum.accumulate(step - diagonals, axis=1) + diagonals
-        cost = np.where(row < lengths[:, None], step, cost)
-    return cost.min(axis=1), cost.argmin(axis=1)
+    # With alignments along the last axis, every operation runs over long stretches of memory.
+    patterns, windows = patterns.T.copy(), windows.T.copy()
+    n_diagonals, shortest = len(windows) - len(patterns) + 1, lengths.min()
+    cost = np.zeros((n_diagonals, len(lengths)), np.min_scalar_type(len(windows) + 1))
+    for row, wanted in enumerate(patterns):
+        step = cost + (windows[row : row + n_diagonals] != wanted)
+        np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
+        for bit in range((n_diagonals - 1).bit_length()):
+            inserted = 1 << bit
+            np.minimum(step[inserted:], step[:-inserted] + inserted, out=step[inserted:])
+        cost = step if row < shortest else np.where(row < lengths, step, cost)
+    return cost.min(axis=0), cost.argmin(axis=0)
 
 
 class _BenchmarkIndex:
@@ -116,31 +148,32 @@ class _BenchmarkIndex:
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching = matching
-        self._cell_width = matching.edits(matching.passage_chars) + 1
+        self._cell_width = matching.edits(max(matching.passage_chars)) + 1
         texts = items["text"].combine_chunks().cast(pa.large_string())
         self._codes, borders, _ = fold(texts, np.strings.isalnum)
         usable = np.flatnonzero(np.diff(borders) - 2 >= matching.min_chars)
         first, size = borders[usable] + 1, np.diff(borders)[usable] - 2
         self._item_ids = items["item_id"].take(usable).to_pylist()
+        self._item_starts, self._item_ends = first, first + size
+        self._item_at = np.zeros(len(self._codes), np.int32)
+        self._item_at[ranges(first, size)] = owners(borders_of(size))
 
-        length = np.minimum(size, matching.passage_chars)
-        self._item_needs = matching.shared_grams(length)
-        self._n_passages = -(-(size - length) // matching.stride) + 1
-        self._passage_item = item = owners(borders_of(self._n_passages))
-        offset = ranges(np.zeros_like(size), self._n_passages) * matching.stride
-        self._starts = first[item] + np.minimum(offset, (size - length)[item])
-        self._ends = self._starts + length[item]
+        # A row for each length of passage, and a column for each item.
+        shortest, *longer = sorted(set(matching.passage_chars))
+        self._lengths = np.array(np.broadcast_arrays(np.minimum(size, shortest), *longer))
+        self._n_passages = np.maximum(size + 1 - self._lengths, 0).sum(axis=0)
 
         n_grams = size - matching.q + 1
         places = ranges(first, n_grams)
         hashes = _gram_hashes(self._codes, matching.q)[places]
         order = np.argsort(hashes)
         self._hashes, self._places = hashes[order], places[order].astype(np.int32)
-        self._gram_item = owners(borders_of(n_grams))[order].astype(np.int32)
         slot_bits = min(len(places).bit_length() + 4, 22)
         self._shift = np.uint32(32 - slot_bits)
         filling = np.bincount(self._hashes >> self._shift, minlength=1 << slot_bits)
         self._is_filled, self._slots = filling > 0, borders_of(filling).astype(np.int32)
+        self._short_q = min(_SHORT_Q, matching.q)
+        self._short_hashes = _gram_hashes(self._codes, self._short_q)
 
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Text positions and table entries with equal q-grams, in steps that overlap by a match."""
@@ -149,46 +182,85 @@ class _BenchmarkIndex:
         slots = hashes[positions] >> self._shift
         firsts = self._slots[slots]
         counts = self._slots[slots + 1] - firsts
+        overlap = max(self._matching.passage_chars) + self._cell_width
         for step in runs_of_weight(counts, _HITS_PER_STEP):
-            step = slice(step.start, step.stop + self._matching.passage_chars + self._cell_width)
+            step = slice(step.start, step.stop + overlap)
             at, entries = positions[step].repeat(counts[step]), ranges(firsts[step], counts[step])
             equal = np.flatnonzero(hashes[at] == self._hashes[entries])
             yield at[equal], entries[equal]
 
-    def _candidates(self, at: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passages that reach the bound in a band, and where in the text that band begins."""
-        places, lift = self._places[entries], len(self._codes) + self._cell_width
-        cell = (at - places + lift) // self._cell_width
-        # A passage cannot reach the bound in a band in which its whole item does not.
-        item_cells = self._gram_item[entries].astype(np.int64) << _BAND_BITS | cell
-        bands = _full_bands(item_cells, self._item_needs) & (1 << _BAND_BITS) - 1
-        promising = np.flatnonzero(np.isin(cell, np.concatenate([bands, bands + 1])))
-        places, cell = places[promising], cell[promising]
-
-        first = np.searchsorted(self._ends, places + self._matching.q)
-        n_holding = np.searchsorted(self._starts, places, "right") - first
-        passage_cells = ranges(first, n_holding) << _BAND_BITS | cell.repeat(n_holding)
-        bands = _full_bands(passage_cells, self._item_needs[self._passage_item])
-        passages, cell = np.divmod(bands, 1 << _BAND_BITS)
-        return passages, cell * self._cell_width - lift + self._starts[passages]
-
-    def _matches(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The passage, the edits and the approximate start of every verified match."""
-        row = np.arange(self._matching.passage_chars)
+    def _spots(self, at: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The distinct spots of hits, in order. A band is two neighbouring cells of diagonals."""
+        places = self._places[entries]
+        cells = (at - places + len(self._codes)) // self._cell_width
+        spots = np.sort(np.array([cells, cells + 1]) << _PLACE_BITS | places, axis=None)
+        return spots[np.diff(spots, prepend=-1) > 0]
+
+    def _origins(self, spots: np.ndarray) -> np.ndarray:
+        """The text position of each spot, on the first diagonal of its band."""
+        diagonals = ((spots >> _PLACE_BITS) - 1) * self._cell_width - len(self._codes)
+        return diagonals + (spots & _PLACE_MASK)
+
+    def _full_windows(
+        self, spots: np.ndarray, lengths: np.ndarray, q: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The closed ranges of spots at which a passage begins that holds enough of ``spots``."""
+        places = spots & _PLACE_MASK
+        items, bands = self._item_at[places], spots - places
+        length = lengths[items]
+        last = np.arange(len(spots)) + self._matching.shared_grams(length, q) - 1
+        lows = spots.take(last, mode="clip") + q - length
+        lows = np.maximum(lows, bands + self._item_starts[items])
+        highs = np.minimum(spots, bands + self._item_ends[items] - length)
+        full = np.flatnonzero((lows <= highs) & (last < len(spots)))
+        return lows[full], highs[full]
+
+    def _candidates(
+        self, spots: np.ndarray, lengths: np.ndarray, short_hashes: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The first spots of the passages that reach the bounds for long and for short grams."""
+        lows, highs = self._full_windows(spots, lengths, self._matching.q)
+        last_grams = highs + lengths[self._item_at[highs & _PLACE_MASK]] - self._short_q
+        for step in runs_of_weight(last_grams + 1 - lows, _HITS_PER_STEP):
+            near = _covered(lows[step], last_grams[step])
+            wanted, origins = self._short_hashes[near & _PLACE_MASK], self._origins(near)
+            is_shared = np.zeros(len(near), bool)
+            for diagonal in range(2 * self._cell_width):
+                is_shared |= short_hashes.take(origins + diagonal, mode="clip") == wanted
+            starts = _covered(*self._full_windows(near[is_shared], lengths, self._short_q))
+            for first in range(0, len(starts), _ALIGNMENTS_PER_STEP):
+                yield starts[first : first + _ALIGNMENTS_PER_STEP]
+
+    def _verified(
+        self, codes: np.ndarray, borders: np.ndarray, spots: np.ndarray, length_no: int
+    ) -> _Matches:
+        """The candidates within their budget, keyed by text, place and number of their length."""
+        places, origins = spots & _PLACE_MASK, self._origins(spots)
+        lengths = self._lengths[length_no, self._item_at[places]]
+        row = np.arange(lengths.max())
         window = np.arange(len(row) + 2 * self._cell_width - 1)
+        edits, diagonal = banded_distance(
+            self._codes.take(places[:, None] + row, mode="clip"),
+            lengths,
+            codes.take(origins[:, None] + window, mode="clip"),
+        )
+        starts = origins + diagonal
+        docs = borders.searchsorted(starts + lengths // 2, "right") - 1
+        keys = (docs << _PLACE_BITS | places) * len(self._lengths) + length_no
+        found = np.array([keys, starts, starts + lengths, edits])
+        return _Matches(*found[:, edits <= self._matching.edits(lengths)])
+
+    def _matches(self, codes: np.ndarray, borders: np.ndarray) -> _Matches:
+        """The passages that each text holds."""
+        short_hashes = _gram_hashes(codes, self._short_q)
+        found = [_Matches(*np.zeros((4, 0), np.int64))]
         for hits in self._hits(codes):
-            all_passages, all_origins = self._candidates(*hits)
-            for first in range(0, len(all_passages), _ALIGNMENTS_PER_STEP):
-                step = slice(first, first + _ALIGNMENTS_PER_STEP)
-                passages, origins = all_passages[step], all_origins[step]
-                lengths = self._ends[passages] - self._starts[passages]
-                edits, diagonal = banded_distance(
-                    self._codes.take(self._starts[passages, None] + row, mode="clip"),
-                    lengths,
-                    codes.take(origins[:, None] + window, mode="clip"),
-                )
-                found = np.column_stack([passages, edits, origins + diagonal])
-                yield from found[edits <= self._matching.edits(lengths)].tolist()
+            spots = self._spots(*hits)
+            for length_no, lengths in enumerate(self._lengths):
+                for starts in self._candidates(spots, lengths, short_hashes):
+                    found.append(_merged(self._verified(codes, borders, starts, length_no)))
+            found = [_merged(*found)]
+        return found[0]
 
     def describe(self, texts: pa.Array) -> dict[str, list]:
         """The leaks of each text."""
@@ -198,19 +270,17 @@ class _BenchmarkIndex:
         codes = np.append(codes, np.uint32(0))
         codes[borders[:-1, None] + np.arange(gap)] = 0
 
-        found: dict[tuple[int, int], tuple[int, int, int, set[int]]] = {}
-        for passage, edits, start in self._matches(codes):
-            end = start + self._ends[passage] - self._starts[passage]
-            key = borders.searchsorted((start + end) // 2, "right") - 1, self._passage_item[passage]
-            low, high, fewest, passages = found.get(key, (start, end, edits, set()))
-            passages.add(passage)
-            found[key] = min(low, start), max(high, end), min(fewest, edits), passages
+        passages = self._matches(codes, borders)
+        docs, places = np.divmod(passages.keys // len(self._lengths), 1 << _PLACE_BITS)
+        pairs = docs << _PLACE_BITS | self._item_at[places]
+        found = *_merged(passages._replace(keys=pairs)), np.unique(pairs, return_counts=True)[1]
 
         leaks = [[] for _ in range(len(texts))]
-        for (doc, item), (start, end, edits, passages) in found.items():
+        for pair, start, end, edits, n_matching in np.column_stack(found).tolist():
+            doc, item = divmod(pair, 1 << _PLACE_BITS)
             inside = np.clip([start, end - 1], borders[doc] + gap + 1, borders[doc + 1] - 2)
             first, last = (origins[inside] - origins[borders[doc]] - gap - 1).tolist()
-            share = len(passages) / self._n_passages[item]
+            share = n_matching / self._n_passages[item]
             leaks[doc].append((self._item_ids[item], first, last + 1, edits, share))
         return {"leaks": leaks}
 

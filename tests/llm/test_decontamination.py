@@ -1,4 +1,7 @@
-"""The q-gram filter and banded alignment against a full alignment of every passage."""
+"""The q-gram filter and banded alignment against a full alignment of every passage.
+
+All items, and the corrupted quotations of them, are made up for the test.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from tests.helpers import frame
 from tests.llm.samples import ODD_TEXTS, documents, in_order, prose, with_clashes
 
 ITEMS = "item_id BIGINT, text STRING"
-SHORT = Matching(passage_chars=30, stride=10, edits_per_hundred=10, min_chars=12, q=4)
+SHORT = Matching(passage_chars=(30,), edits_per_hundred=10, min_chars=12, q=4)
 
 
 def folded(text: str) -> str:
@@ -32,8 +35,8 @@ def fewest_edits(pattern: str, text: str) -> int:
 def aligned_leaks(text: str, items: list[str]) -> list[tuple]:
     leaks = []
     for item_id, item in enumerate(map(folded, items)):
-        length = min(len(item), SHORT.passage_chars)
-        starts = {*range(0, len(item) - length, SHORT.stride), len(item) - length}
+        length = min(len(item), *SHORT.passage_chars)
+        starts = range(len(item) - length + 1)
         edits = [fewest_edits(item[at : at + length], f" {folded(text)} ") for at in starts]
         within = [n for n in edits if n <= SHORT.edits(length)]
         if within and length >= SHORT.min_chars:
@@ -80,6 +83,57 @@ def test_quotes_are_found_in_any_dress_and_at_any_depth(spark):
     assert list(map(tuple, rows[0].leaks)) == [(5, 5, 5 + len(item), 0, 1.0)]
 
 
+def quoted_items(spark, item: str, quotes: list[str]) -> list[list[int]]:
+    texts = [f"{prose(n, 5)} {quote} {prose(-n, 5)}" for n, quote in enumerate(quotes)]
+    marked = mark_leaks(documents(spark, texts), frame(spark, ITEMS, [(1, item)]))
+    return [[leak.item_id for leak in row.leaks] for row in in_order(marked)]
+
+
+@pytest.mark.parametrize(
+    ("length", "typos"),
+    [(50, ()), (50, (8, 17, 26, 35)), (63, range(29, 34)), (80, range(37, 43)), (87, (20, 45, 70))],
+)
+def test_partial_quotes_are_found_from_every_start(spark, length, typos):
+    item = folded(prose("item", 50))
+    quotes = [
+        "".join("0" if n in typos else item[at + n] for n in range(length))
+        for at in range(len(item) - length + 1)
+    ]
+    assert quoted_items(spark, item, quotes) == [[1]] * len(quotes)
+
+
+def test_quotes_with_a_word_dropped_replaced_or_added_are_found_from_every_start(spark):
+    words = [word for word in folded(prose("item", 200)).split() if len(word) in (4, 5)]
+    quotes = [
+        " ".join([*words[at - 7 : at], *middle, *words[at + 1 : at + 8]])
+        for at in range(7, len(words) - 7)
+        for middle in ([], ["0000"], ["0000", words[at]])
+    ]
+    assert quoted_items(spark, " ".join(words), quotes) == [[1]] * len(quotes)
+
+
+def test_the_default_lengths_equal_a_full_alignment(spark):
+    matching, random = Matching(), Random(0)
+    items = [folded(prose(size, 30)[:size]) for size in (40, 60, 90)]
+    texts = [garbled(items[n % 3], n // 3, random) for n in range(45)]
+    expected = []
+    for n, text in enumerate(texts):
+        item = items[n % 3]
+        passages = [
+            item[at : at + length]
+            for length in matching.passage_chars
+            for at in range(len(item) - length + 1)
+        ] or [item]
+        edits = [fewest_edits(passage, f" {folded(text)} ") for passage in passages]
+        within = [k for k, passage in zip(edits, passages) if k <= matching.edits(len(passage))]
+        expected.append([(n % 3, min(within), len(within) / len(passages))] if within else [])
+
+    marked = mark_leaks(documents(spark, texts), frame(spark, ITEMS, enumerate(items)))
+
+    assert 10 < sum(map(bool, expected)) < 40
+    assert [[(x.item_id, x.edits, x.share) for x in r.leaks] for r in in_order(marked)] == expected
+
+
 def test_a_benchmark_in_blocks_gives_the_same_leaks(spark):
     items = [(n or None, prose(n, 20)) for n in range(8)]
     texts = [" ".join(text for _, text in items[n::3]) for n in range(4)] * 2
