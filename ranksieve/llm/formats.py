@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase, digits
 
-ALPHABET = f"{digits}{ascii_uppercase}{ascii_lowercase}+/_-"
+ALPHABET = f"{digits}{ascii_uppercase}{ascii_lowercase}+/_.=-"
 
 _END = "$"
 

@@ -1,9 +1,10 @@
 """Finding credentials by fixed patterns and by formats inferred from labelled examples.
 
 Three base patterns find assignments to names like ``password``, access key ids and long hex
-strings. What they find in a corpus also serves as labelled credentials, and its other long tokens
-as examples of ordinary text. An automaton is inferred for each label. Every long token is then
-scored against all of them, which finds credentials that stand without their telltale context.
+strings. What they find in a corpus also serves as labelled credentials, and its other tokens as
+examples of ordinary text. An automaton is inferred for each label. Every token that is as long as
+the shortest labelled credential is then scored against them, which finds credentials that stand
+without their telltale context.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import random
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -27,6 +29,10 @@ BASE_KINDS = ("assign", "access", "hex")
 
 ORDINARY = "ordinary"
 
+# Short words have a format of their own, or they would crowd long tokens out of the examples.
+ORDINARY_SHORT = "ordinary_short"
+_LONG_CHARS = 16
+
 # Token formats that their issuers publish: the prefix, and the alphabet and length of the rest.
 PUBLISHED_FORMATS = {
     "github": ("ghp_", ascii_letters + digits, 36),
@@ -53,9 +59,14 @@ _ASSIGN = re.compile(
 _MIN_ASSIGNED_CHARS = 8
 _KEYS = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
 
-# Candidates are long runs of token characters, and their long parts between slashes.
-_RUN = re.compile(f"[{ALPHABET}]{{16,}}")
-_PART = re.compile("[^/]{16,}")
+# Slashes, dots and equals signs may be part of a token or stand between two, so a run of token
+# characters is read in each way. One reading cuts at the sign of an assignment but not at padding.
+_READINGS = [
+    re.compile(f"(?:[^={slash}{dot}]{equals})+")
+    for slash, dot, equals in product(("", "/"), ("", "."), ("|=", "|=(?![^./=])", ""))
+]
+
+_REMEMBERED_RUNS = 1 << 18
 
 _SECRETS = "secrets ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, value_start: BIGINT>>"
 
@@ -69,9 +80,12 @@ class Secret(NamedTuple):
     value_start: int
 
 
-def _first_look(text: str) -> tuple[list[Secret], list[tuple[int, int]]]:
-    """The base patterns' spans, by kind, and the candidates that those do not wholly cover."""
-    runs = [run.span() for run in _RUN.finditer(text)]
+def _runs_of(min_chars: int) -> re.Pattern:
+    return re.compile(f"[{ALPHABET}]{{{min_chars},}}")
+
+
+def _base_spans(text: str) -> list[Secret]:
+    """The base patterns' spans, by kind."""
     assignments = _ASSIGN.finditer(text) if ":" in text or "=" in text else ()
     base = [
         Secret("assign", *match.span(), match.start(2))
@@ -79,31 +93,59 @@ def _first_look(text: str) -> tuple[list[Secret], list[tuple[int, int]]]:
         if len(match[2]) >= _MIN_ASSIGNED_CHARS
     ]
     for kind, pattern in _KEYS.items():
-        matches = (match for run in runs for match in pattern.finditer(text, *run))
-        base += [Secret(kind, *match.span(), match.start()) for match in matches]
-
-    is_known = bytearray(len(text))
-    for _, start, end, _ in base:
+        base += [Secret(kind, *match.span(), match.start()) for match in pattern.finditer(text)]
+    return base
+
+
+def _candidates(run: str, min_chars: int) -> list[tuple[int, int]]:
+    """The spans of the tokens that a run may hold. Dots at a token's ends are punctuation."""
+    spans = {}
+    for reading in _READINGS[:1] if run.strip(".").isalnum() else _READINGS:
+        for part in reading.finditer(run):
+            token = part[0].strip(".")
+            if len(token) >= min_chars and not token.replace(".", "", 1).isdigit():
+                start = part.start() + part[0].index(token)
+                spans[start, start + len(token)] = None
+    return list(spans)
+
+
+def _beside(base: Sequence[Secret], found: Sequence[Secret], n_chars: int) -> Iterator[Secret]:
+    """The spans that ``base`` does not wholly cover, and that join no name to its value."""
+    is_known, is_value_start = bytearray(n_chars), bytearray(n_chars)
+    for _, start, end, value_start in base:
         is_known[start:end] = b"\x01" * (end - start)
-    parts = (part.span() for run in runs for part in _PART.finditer(text, *run))
-    candidates = [
-        (start, end)
-        for start, end in dict.fromkeys([*runs, *parts])
-        if is_known.find(0, start, end) >= 0 and not text[start:end].isdigit()
-    ]
-    return base, candidates
+        is_value_start[value_start] |= value_start > start
+    for span in found:
+        is_new = is_known.find(0, span.start, span.end) >= 0
+        if is_new and is_value_start.find(1, span.start + 1, span.end) < 0:
+            yield span
 
 
 def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``kind`` and ``token`` for what the base patterns find; other candidates are ordinary."""
+    """``kind`` and ``token`` for what the base patterns find; other candidates are ordinary.
 
-    def label(text: str) -> Iterator[tuple[str, str]]:
-        base, candidates = _first_look(text)
-        yield from ((kind, text[start:end]) for kind, _, end, start in base)
-        yield from ((ORDINARY, text[start:end]) for start, end in candidates)
+    Every token is listed, but not once for each text that holds it.
+    """
+    pattern = _runs_of(_MIN_ASSIGNED_CHARS)
 
     def describe(texts: pa.Array) -> dict:
-        return {"tokens": [sorted(set(label(text))) for text in texts.to_pylist()]}
+        labelled, runs = set(), set()
+        for text in texts.to_pylist():
+            done = 0
+            for kind, start, end, value_start in sorted(_base_spans(text), key=lambda s: s.start):
+                labelled.add((kind, text[value_start:end]))
+                runs.update(pattern.findall(text, done, start))
+                done = max(done, end)
+            runs.update(pattern.findall(text, done))
+        ordinary = set()
+        for run in runs:
+            if (word := run.strip(".")).isalpha():
+                ordinary.add(word)
+            else:
+                ordinary.update(run[a:b] for a, b in _candidates(run, _MIN_ASSIGNED_CHARS))
+        tokens = [*labelled]
+        tokens += [(ORDINARY if len(x) >= _LONG_CHARS else ORDINARY_SHORT, x) for x in ordinary]
+        return {"tokens": [tokens[n :: len(texts)] for n in range(len(texts))]}
 
     schema = "tokens ARRAY<STRUCT<kind: STRING, token: STRING>>"
     return annotate(docs, text_col, describe, schema).select(F.inline("tokens"))
@@ -123,33 +165,59 @@ class SecretScanner:
             if len(tokens) >= MIN_EXAMPLES
         }
         self._ordinary = self.formats.pop(ORDINARY, None) or Format([])
+        self._ordinary_short = self.formats.pop(ORDINARY_SHORT, self._ordinary)
         self._min_evidence = min_evidence
+        self._min_chars = min((form.min_length for form in self.formats.values()), default=1)
+        self._runs = _runs_of(self._min_chars)
+        self._harmless: set[str] = set()
 
     def kind_of(self, token: str) -> str | None:
         """The likeliest format that accepts a candidate, if any; among equals, the last by name."""
-        needed = self._ordinary.log_likelihood(token) + self._min_evidence
-        accepting = [
+        fitting = [
             (likelihood, kind)
             for kind, form in self.formats.items()
             if len(token) >= form.min_length
             and (likelihood := form.log_likelihood(token))
-            >= max(needed, (form.worst_fit - _FIT_SLACK) * len(token))
+            >= (form.worst_fit - _FIT_SLACK) * len(token)
+        ]
+        if not fitting:
+            return None
+        likelihood, kind = max(fitting)
+        ordinary = self._ordinary if len(token) >= _LONG_CHARS else self._ordinary_short
+        return kind if likelihood >= ordinary.log_likelihood(token) + self._min_evidence else None
+
+    def _accepted(self, run: str) -> list[tuple[str, int, int]]:
+        """The kinds and spans of the credentials in a run. A word without any is remembered."""
+        found = [
+            (f"like_{kind}", start, end)
+            for start, end in _candidates(run, self._min_chars)
+            if (kind := self.kind_of(run[start:end]))
         ]
-        return max(accepting)[1] if accepting else None
+        if not found and len(run) < 2 * _LONG_CHARS:
+            if len(self._harmless) >= _REMEMBERED_RUNS:
+                self._harmless.clear()
+            self._harmless.add(run)
+        return found
 
     def scan(self, text: str) -> list[Secret]:
         """All spans by start, and then base kinds first, in their order."""
-        found, candidates = _first_look(text)
-        for start, end in candidates:
-            if kind := self.kind_of(text[start:end]):
-                found.append(Secret(f"like_{kind}", start, end, start))
+        found = _base_spans(text)
+        runs = set(self._runs.findall(text)) - self._harmless if self.formats else ()
+        if accepted := {run: spans for run in runs if (spans := self._accepted(run))}:
+            alike = [
+                Secret(kind, run.start() + start, run.start() + end, run.start() + start)
+                for run in self._runs.finditer(text)
+                for kind, start, end in accepted.get(run[0], ())
+            ]
+            found = [*found, *_beside(found, alike, len(text))]
         return sorted(found, key=lambda secret: secret.start)
 
 
 def _sample(tokens: DataFrame, per_kind: int) -> defaultdict[str, list[str]]:
     """At most ``per_kind`` distinct tokens of each kind, drawn by hash where they lie."""
     usable = F.col("token").rlike(rf"\A[{ALPHABET}]{{1,{MAX_EXAMPLE_CHARS}}}\z")
-    distinct = tokens.select("kind", "token").where(usable & F.col("kind").isNotNull()).distinct()
+    trimmed = tokens.select("kind", F.btrim("token", F.lit(".")).alias("token"))
+    distinct = trimmed.where(usable & F.col("kind").isNotNull()).distinct()
     with scratch(tokens.sparkSession):
         saved = materialize(distinct.withColumn("draw", F.xxhash64("token")))
         sizes = saved.groupBy("kind").count().take(MAX_KINDS + 1)

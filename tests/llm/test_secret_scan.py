@@ -81,6 +81,32 @@ def test_unseen_credentials_are_found_without_their_context(spark, scanner):
     )
 
 
+SHAPES = {
+    "short": lambda n: made_up(n, "k_", n=6 + n % 8),
+    "dotted": lambda n: f"{made_up(n, 'eyJ', n=9)}.{made_up(-n, 'eyJ', n=9)}.{made_up(7 * n, '')}",
+    "padded": lambda n: made_up(n, "", f"{ascii_letters}{digits}+", 22) + "==",
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES.values(), ids=SHAPES)
+def test_short_dotted_and_padded_formats_are_learned_and_masked_whole(spark, shape):
+    texts = [f"{prose(n, 30)} secret = '{shape(n)}' {long_word(n)}" for n in range(200)]
+    scanner = learn_formats(labelled_tokens(documents(spark, texts)))
+    contexts = ["use {} here", "it is {}.", "x?id={}&y", "my_token={}"] * 10
+    bare = [context.format(shape(n)) for n, context in enumerate(contexts, 1000)]
+    harmless = f"{prose(-1, 5000)} www.example.org/a.html size=large 3.14159265358979"
+
+    *masked, kept = in_order(redact_secrets(documents(spark, [*bare, harmless]), scanner))
+
+    assert [row.text for row in masked] == [context.format("[SECRET]") for context in contexts]
+    assert kept.text == harmless
+
+
+def test_dots_and_equals_signs_still_set_a_credential_apart(scanner):
+    for text in map(str.format, ["id={}", "ab.{}.txt", "...{}=1"], [made_up(3000)] * 3):
+        assert ("like_assign", 3, 28, 3) in scanner.scan(text)
+
+
 def test_words_numbers_and_odd_texts_are_left_alone(spark, scanner):
     texts = [*ODD_TEXTS, " ".join(map(long_word, range(500, 900))), "1234567890" * 3]
     assert not any(row.secrets for row in scan_secrets(documents(spark, texts), scanner).collect())
