@@ -8,17 +8,21 @@ held at zero (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 The prior is estimated first. A classifier learns to tell trusted from unlabelled documents. Among
 its top scores there are hardly any bad ones, so the ratio of the two groups' shares there is the
 prior (the best-bin estimate of Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
+
+Every unlabelled row takes part in the fit. Tasks descend the risk on a shard of rows each, and their
+weights are averaged after every pass (parameter mixing; McDonald, Hall and Mann, 2010).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.llm.quality_features import text_features
@@ -35,6 +39,10 @@ _BATCH_ROWS = 1024
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 1e-3
 
+# The steps are dealt over this many passes, and a shard holds about the rows that one pass takes.
+_PASSES = 10
+_SHARD_ROWS = _BATCH_ROWS * _STEPS // _PASSES
+
 # Features that hardly vary in training are not blown up to unit variance.
 _MIN_SCALE = 0.05
 
@@ -66,53 +74,122 @@ def _separation_slopes(
     return (trusted - 1) / len(trusted), unlabelled / len(unlabelled)
 
 
+def _layers(weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The inner weights and bias, and the outer ones, which lie back to back in ``weights``."""
+    inner, *rest = np.split(weights, [-2 * _HIDDEN_UNITS - 1, -_HIDDEN_UNITS - 1, -1])
+    return inner.reshape(-1, _HIDDEN_UNITS), *rest
+
+
+def _by_position(rows: DataFrame, arrays: Column | str, *aggregates: Column) -> np.ndarray:
+    """Aggregates of ``col``, the entries at one position of ``arrays``; a row for each aggregate.
+
+    They are rounded to single precision, which hides the order in which tasks add them up.
+    """
+    found = rows.select(F.posexplode(arrays)).groupBy("pos").agg(*aggregates).collect()
+    return np.array(sorted(found), np.float32).T[1:]
+
+
+class _Shards:
+    """A table of ``draw`` and ``features``, dealt at random into matrices that stay in Spark."""
+
+    def __init__(self, rows: DataFrame):
+        self.moments = _by_position(rows, "features", F.avg("col"), F.stddev_pop("col"))
+        self._n_rows = rows.count()
+        n_shards = math.ceil(self._n_rows / _SHARD_ROWS)
+        shards = (
+            rows.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
+            .repartition(n_shards, "shard")
+            .groupBy("shard")
+            .agg(F.sort_array(F.collect_list(F.struct("draw", "features"))).alias("rows"))
+            .select("rows.features")
+        )
+        # A single shard has nothing to be averaged with, so it takes all steps at once.
+        self._table, self.n_passes = (materialize(shards), _PASSES) if n_shards > 1 else (shards, 1)
+
+    def mean_of(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The flattened results of ``function`` on every shard, weighted by the shards' rows."""
+        n_rows = self._n_rows
+
+        def weighted(shards: pa.Array) -> pa.Array:
+            matrices = (_as_matrix(shard.values) for shard in shards)
+            results = [function(matrix).ravel() * len(matrix) / n_rows for matrix in matrices]
+            return pa.array(results, pa.list_(pa.float64()))
+
+        once = F.arrow_udf(weighted, "array<double>").asNondeterministic()
+        return _by_position(self._table, once("features"), F.sum("col"))[0].astype(np.float64)
+
+
 class Network:
     """One hidden layer over standardised features, fitted with Adam to the given risk."""
 
-    def __init__(self, trusted: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, seed: int):
+    def __init__(
+        self, trusted: np.ndarray, unlabelled: np.ndarray | _Shards, slopes: Slopes, seed: int
+    ):
         generator = np.random.default_rng(seed)
-        self._centre = unlabelled.mean(axis=0)
-        self._scale = np.maximum(unlabelled.std(axis=0), _MIN_SCALE)
-        self._weights = [
-            generator.normal(0, 0.1, (trusted.shape[1], _HIDDEN_UNITS)),
-            np.zeros(_HIDDEN_UNITS),
-            generator.normal(0, 0.1, _HIDDEN_UNITS),
-            np.zeros(1),
-        ]
-        moments = [np.zeros((2, *weights.shape)) for weights in self._weights]
-        for step in range(1, _STEPS + 1):
-            batches = [
-                rows[generator.choice(len(rows), min(len(rows), _BATCH_ROWS), replace=False)]
-                for rows in (trusted, unlabelled)
+        weights = np.concatenate(
+            [
+                generator.normal(0, 0.1, trusted.shape[1] * _HIDDEN_UNITS),
+                np.zeros(_HIDDEN_UNITS),
+                generator.normal(0, 0.1, _HIDDEN_UNITS),
+                np.zeros(1),
             ]
+        )
+        # The weights, and the running means of their gradients and of those gradients' squares.
+        self._state = np.vstack([weights, np.zeros((2, len(weights)))])
+        self._slopes, self._seed = slopes, seed
+        steps = np.arange(1, _STEPS + 1)
+        is_local = isinstance(unlabelled, np.ndarray)
+        moments = (unlabelled.mean(0), unlabelled.std(0)) if is_local else unlabelled.moments
+        self._centre, self._scale = moments[0], np.maximum(moments[1], _MIN_SCALE)
+        if is_local:
+            self._state = self._descended(trusted, unlabelled, steps)
+        else:
+            for own_steps in np.array_split(steps, unlabelled.n_passes):
+                mixed = unlabelled.mean_of(partial(self._descended, trusted, steps=own_steps))
+                self._state = mixed.reshape(self._state.shape)
+
+    def _descended(
+        self, trusted: np.ndarray, unlabelled: np.ndarray, steps: np.ndarray
+    ) -> np.ndarray:
+        """The state after the numbered steps, whose batches together hold every unlabelled row."""
+        generator = np.random.default_rng([self._seed, steps[0]])
+        n_rows = len(unlabelled)
+        n_turns = math.ceil(len(steps) * min(n_rows, _BATCH_ROWS) / n_rows)
+        order = np.concatenate([generator.permutation(n_rows) for _ in range(n_turns)])
+        weights, mean, square = state = self._state.copy()
+        for step, batch in zip(steps, np.array_split(order, len(steps))):
+            vouched = generator.choice(len(trusted), min(len(trusted), _BATCH_ROWS), replace=False)
             rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            gradients = self._gradients(*batches, slopes)
-            for weights, gradient, (mean, square) in zip(self._weights, gradients, moments):
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient**2 - square)
-                weights -= rate * mean / (np.sqrt(square) + 1e-8)
-
-    def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inner, inner_bias, outer, outer_bias = self._weights
+            gradient = self._gradient(weights, trusted[vouched], unlabelled[batch])
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        return state
+
+    def _forward(self, weights: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
+        inner, inner_bias, outer, outer_bias = _layers(weights)
         inputs = (features - self._centre) / self._scale
         hidden = np.maximum(inputs @ inner + inner_bias, 0)
         return inputs, hidden, _sigmoid(hidden @ outer + outer_bias)
 
-    def _gradients(self, trusted: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> list:
-        inner, _, outer, _ = self._weights
-        inputs, hidden, scores = self._forward(np.vstack([trusted, unlabelled]))
-        at_output = np.concatenate(slopes(*np.split(scores, [len(trusted)])))
+    def _gradient(
+        self, weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray
+    ) -> np.ndarray:
+        inner, _, outer, _ = _layers(weights)
+        inputs, hidden, scores = self._forward(weights, np.vstack([trusted, unlabelled]))
+        at_output = np.concatenate(self._slopes(*np.split(scores, [len(trusted)])))
         at_hidden = np.outer(at_output, outer) * (hidden > 0)
-        return [
+        by_layer = [
             inputs.T @ at_hidden + _WEIGHT_DECAY * inner,
             at_hidden.sum(axis=0),
             hidden.T @ at_output + _WEIGHT_DECAY * outer,
             at_output.sum(keepdims=True),
         ]
+        return np.concatenate(by_layer, axis=None)
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """A number from 0 to 1 for each row."""
-        return self._forward(features)[2]
+        return self._forward(self._state[0], features)[2]
 
 
 def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -177,7 +254,7 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from ``docs`` as unlabelled text, of which those in ``trusted_ids`` are known good.
 
-    The networks are fitted on at most ``sample_rows`` trusted and as many unlabelled feature rows.
+    The networks are fitted on all unlabelled feature rows and at most ``sample_rows`` trusted ones.
     The prior is counted over all documents, each scored by a network fitted on the other half.
     Only the text is an input of the model.
 
@@ -201,19 +278,21 @@ def fit_quality(
             .withColumn("draw", F.xxhash64(F.lit(seed), "features"))
         )
         groups = unlabelled.where("trusted"), unlabelled
-        samples = [_sample(rows, sample_rows) for rows in groups]
-        if not len(samples[0]):
+        trusted = _sample(groups[0], sample_rows)
+        if not len(trusted):
             return QualityModel(None, 1.0)
 
         histograms = np.zeros((2, _SCORE_BINS + 1))
         for half in (0, 1):
             is_seen = F.pmod("draw", F.lit(2)) == half
-            seen = [_sample(rows.where(is_seen), sample_rows) for rows in groups]
-            if len(seen[0]):
-                separator = Network(*seen, _separation_slopes, seed)
+            seen = _sample(groups[0].where(is_seen), sample_rows)
+            if len(seen):
+                shards = _Shards(unlabelled.where(is_seen))
+                separator = Network(seen, shards, _separation_slopes, seed)
                 histograms += [_histogram(rows.where(~is_seen), separator) for rows in groups]
-    prior = estimate_prior(*histograms)
-    network = Network(*samples, partial(non_negative_risk_slopes, prior=prior), seed)
+        prior = estimate_prior(*histograms)
+        slopes = partial(non_negative_risk_slopes, prior=prior)
+        network = Network(trusted, _Shards(unlabelled), slopes, seed)
     return QualityModel(network, prior)
 
 

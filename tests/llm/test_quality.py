@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pytest
 
+from ranksieve.llm import quality
 from ranksieve.llm.quality import (
     Network,
     estimate_prior,
@@ -74,6 +75,30 @@ def test_unseen_junk_is_rejected_although_none_was_labelled(spark, model):
     assert 0.65 < model.prior < 0.78
 
 
+def test_one_rare_text_shapes_the_fit_however_few_trusted_rows_are_sampled(spark):
+    texts = [*(prose(n, 30 + n % 90) for n in range(600)), "7 7 7 #### " * 40]
+    trusted = frame(spark, "doc_id BIGINT", [(n,) for n in range(0, 600, 2)])
+
+    network = fit_quality(documents(spark, texts), trusted, sample_rows=60).network
+
+    features = text_features(as_slice(texts))
+    distinct = np.unique(features, axis=0)
+    np.testing.assert_allclose(network._centre, distinct.mean(axis=0), atol=1e-4)
+    np.testing.assert_allclose(network._scale, distinct.std(axis=0).clip(0.05), atol=1e-4)
+    assert network.score(features)[-1] < 0.3
+
+
+def test_shards_that_are_fitted_apart_learn_the_same_verdicts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_SHARD_ROWS", 700)
+    trusted = frame(spark, "doc_id BIGINT", [(n,) for n in range(1, 2000, 4)])
+
+    model = fit_quality(documents(spark, mixed_texts(range(2000))), trusted)
+
+    scores = model.describe(as_slice(mixed_texts(range(4000, 4400))))["score"]
+    assert list(scores >= 0.3) == [bool(n % 4) for n in range(400)]
+    assert 0.65 < model.prior < 0.78
+
+
 def test_wordless_texts_score_zero_and_long_ones_are_read_whole(spark, model):
     texts = [None, "", " \n", prose(1, 5000) + " SPAM" * 200_000]
     scores = [row.score for row in in_order(score_quality(documents(spark, texts), model))]
