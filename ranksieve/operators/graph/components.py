@@ -19,23 +19,26 @@ from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize, measure, scratch
 
 
-def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
-    """For each vertex of a slice, the lowest-priority vertex that the slice connects it to."""
-    ids, src, dst = numbered_ends(edges)
-    priority = np.empty(len(ids), np.int64)
-    priority[src], priority[dst] = edges["src_priority"], edges["dst_priority"]
-    by_priority = np.argsort(priority)
-    place = np.argsort(by_priority)
-
-    root = np.arange(len(place))
-    a, b = place[src], place[dst]
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each vertex's smallest connected vertex, the same after linking ``a`` to ``b``."""
+    root, a, b = root.copy(), root[a], root[b]
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(above := root[root], root):
             root = above
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
+    return root
 
+
+def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
+    """For each vertex of a slice, the lowest-priority vertex that the slice connects it to."""
+    ids, src, dst = numbered_ends(edges)
+    priority = np.empty(len(ids), np.int64)
+    priority[src], priority[dst] = edges["src_priority"], edges["dst_priority"]
+    by_priority = np.argsort(priority)
+    place = np.argsort(by_priority)
+    root = unite(np.arange(len(place)), place[src], place[dst])
     leader = by_priority[root[place]]
     return pa.record_batch({"id": ids, "leader": ids.take(leader), "priority": priority[leader]})
 

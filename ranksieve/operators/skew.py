@@ -7,6 +7,7 @@ work is spread, never the result.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -27,7 +28,8 @@ SALTS_PER_TASK = 16
 
 SAMPLED_ONE_IN = 100
 
-_SALT = "_salt"
+# Callers' rows pass through, so the salt has a name that none of their columns can have by chance.
+_SALT = f"_salt_{uuid.uuid4().hex[:12]}"
 
 
 @dataclass(frozen=True)
