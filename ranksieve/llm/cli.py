@@ -25,6 +25,9 @@ _QUERIES = (
     queries.license_labels,
     queries.languages,
     queries.token_file_roundtrip,
+    queries.simhash_duplicates,
+    queries.periodic_runs,
+    queries.ranked_search,
 )
 
 

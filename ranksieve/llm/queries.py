@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from ranksieve.llm.decontamination import mark_leaks
 from ranksieve.llm.language_id import fit_languages, predict_languages
+from ranksieve.llm.lexical_index import Scoring, build_index
+from ranksieve.llm.lexical_search import search_index
 from ranksieve.llm.license_scan import scan_licenses
 from ranksieve.llm.near_duplicates import near_duplicate_classes
 from ranksieve.llm.packing import pack_documents
+from ranksieve.llm.periodic_runs import find_runs
 from ranksieve.llm.quality import QualityModel, fit_quality, score_quality
 from ranksieve.llm.repetition import check_repetition
 from ranksieve.llm.secret_scan import BASE_KINDS, labelled_tokens, learn_formats, scan_secrets
 from ranksieve.llm.signatures import Similarity
+from ranksieve.llm.simhash import SimHash, simhash_classes
 from ranksieve.llm.token_files import read_token_files, write_token_files
 from ranksieve.llm.url_filter import Rule, judge_urls
 from ranksieve.sources.tables import table_path
@@ -56,6 +60,27 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     )
 
 
+def run_report(found: DataFrame) -> DataFrame:
+    """From ``find_runs``: each document's most repeated run, and digests of its runs and words.
+
+    Of runs that repeat equally often, the first is reported.
+    """
+    more_repeated = "if(run.length * best.period > best.length * run.period, run, best)"
+    spelled = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    single_spaced = r"regexp_replace(coalesce(collapsed, ''), r'\s{2,}|[\x09-\x0D]', ' ')"
+    return found.selectExpr(
+        "doc_id",
+        "runs",
+        "collapsed",
+        f"aggregate(runs, get(runs, 0), (best, run) -> {more_repeated}) AS top",
+    ).selectExpr(
+        *("doc_id", "bigint(size(runs)) AS n_runs", "top.*"),
+        "1000 * top.length div top.period AS exponent_milli",
+        f"sha2(array_join({spelled}, ''), 256) AS runs_sha256",
+        f"sha2(trim({single_spaced}), 256) AS collapsed_sha256",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page, by the rules or else by what they imply."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
@@ -151,3 +176,23 @@ def token_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and its group at up to four differing bits."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return simhash_classes(docs, SimHash(shingle_words=4, max_distance=4, seed=42)).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept"
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of words that each document repeats four times or more in a row."""
+    return run_report(find_runs(read_corpus_table(spark, data_dir, "documents")))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and list the fifty that match each benchmark item best."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    scoring = Scoring(saturation_tenths=20, length_percent=50)
+    return search_index(build_index(docs, new_folder(spark, "index"), scoring), benchmark, k=50)

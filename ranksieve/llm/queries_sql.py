@@ -3,6 +3,7 @@
 _LOWER = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
+_TERMS = rf"unnest(regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE
@@ -31,3 +32,27 @@ reach(doc_id, other) AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY 1, 2
 """
+
+RANKED_SEARCH = f"""
+WITH
+postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents)
+    GROUP BY ALL
+),
+lengths AS MATERIALIZED (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+corpus AS MATERIALIZED (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths),
+normalisers AS (SELECT doc_id, 50 + 50 * n * n_docs // n_terms AS m FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_docs
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN normalisers USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.llm.suffixes import suffix_array
 from ranksieve.llm.texts import annotate, is_any_of, owners, reduce_each, split_words, utf8
 
 SYMBOLS = b"#*$%&|<>"
@@ -39,34 +40,6 @@ class RepetitionLimits:
     max_repeat_chars: int = 1000
 
 
-def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes' starts, and the LCP of each with the one before.
-
-    This is prefix doubling in which only the suffixes that are still tied are sorted again.
-    """
-    n = len(symbols)
-    order, tied, keys = np.arange(n), np.arange(n), symbols
-    rank, ranks = np.zeros(n + 1, np.int64), []
-    while len(tied):
-        by_key = np.argsort(keys)
-        order[tied], keys = order[tied[by_key]], keys[by_key]
-        is_first = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        rank[order[tied]] = np.maximum.accumulate(tied * is_first[:-1]) + 1
-        tied = tied[~(is_first[:-1] & is_first[1:])]
-        keys = rank[order[tied]] * (n + 1) + rank[order[tied] + (1 << len(ranks))]
-        ranks.append(rank.astype(np.int32))
-
-    # Equal ranks at level k mean 2**k equal symbols, which gives each LCP bit by bit.
-    places = np.flatnonzero(symbols[order[1:]] == symbols[order[:-1]]) + 1
-    above, below = order[places - 1], order[places]
-    for level in reversed(range(len(ranks))):
-        step = (ranks[level][above] == ranks[level][below]) * (1 << level)
-        above, below = above + step, below + step
-    lcp = np.zeros(n, np.int64)
-    lcp[places] = below - order[places]
-    return order, lcp
-
-
 def longest_repeats(symbols: np.ndarray) -> np.ndarray:
     """For each position, the length of the longest run from there that also starts elsewhere."""
     order, lcp = suffix_array(symbols)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterable
@@ -47,6 +48,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def sha256(text: str) -> str:
+    """The lower-case hex digest of the text's UTF-8 bytes."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def as_slice(texts: Iterable[str]) -> pa.Array:
     """Texts in the form in which tasks see them."""
     return pa.array(texts, pa.large_string())

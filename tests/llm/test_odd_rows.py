@@ -9,24 +9,28 @@ import pytest
 from ranksieve.llm.decontamination import mark_leaks
 from ranksieve.llm.language_id import fit_languages, predict_languages
 from ranksieve.llm.license_scan import scan_licenses
+from ranksieve.llm.periodic_runs import find_runs
 from ranksieve.llm.quality import fit_quality, score_quality
 from ranksieve.llm.repetition import check_repetition
 from ranksieve.llm.secret_scan import SecretScanner, redact_secrets, scan_secrets
+from ranksieve.llm.simhash import with_fingerprints
 from ranksieve.llm.texts import slices
 from tests.helpers import frame
 from tests.llm.samples import DOCS, ODD_TEXTS, as_slice, with_clashes
 
 OPERATORS = {
+    "fingerprints": with_fingerprints,
     "leaks": lambda docs: mark_leaks(docs, docs.selectExpr("doc_id AS item_id", "text")),
     "language": lambda docs: predict_languages(docs, fit_languages(docs)),
     "licenses": scan_licenses,
     "quality": lambda docs: score_quality(docs, fit_quality(docs, docs.where("doc_id > 4"))),
     "redaction": lambda docs: redact_secrets(docs, SecretScanner({})),
     "repetition": check_repetition,
+    "runs": find_runs,
     "secrets": lambda docs: scan_secrets(docs, SecretScanner({})),
 }
 WORKING_NAMES = ("found", "FOUND_", "redacted", "features", "bits", "id", "a.b")
-RESULT_NAMES = ("score", "kept", "labels", "leaks", "secrets", "n_words", "lang_pred")
+RESULT_NAMES = ("score", "kept", "labels", "leaks", "secrets", "n_words", "lang_pred", "runs")
 
 
 @pytest.mark.parametrize("name", OPERATORS)

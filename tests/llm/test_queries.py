@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
@@ -13,11 +12,13 @@ import pytest
 
 from ranksieve.llm import queries, queries_sql
 from tests.comparison import assert_same_table, run_sql
-from tests.llm.samples import library_ids
+from tests.llm.samples import library_ids, sha256, words_of
 from tests.llm.test_decontamination import folded
 from tests.llm.test_license_scan import phrase_places
+from tests.llm.test_periodic_runs import kept_words
 from tests.llm.test_repetition import BASE, base_measures
 from tests.llm.test_secret_scan import base_spans
+from tests.llm.test_simhash import all_pairs_components, voted_fingerprint
 from tests.plan_guard import guarded_plans, recorded_plans
 
 QUERIES = (
@@ -30,6 +31,9 @@ QUERIES = (
     queries.license_labels,
     queries.languages,
     queries.token_file_roundtrip,
+    queries.simhash_duplicates,
+    queries.periodic_runs,
+    queries.ranked_search,
 )
 
 
@@ -108,7 +112,7 @@ def test_secret_digests_follow_the_patterns(beside_docs):
     for row in beside_docs(queries.secret_spans):
         spans = base_spans(row["text"])
         spelled = ",".join("{}:{}:{}".format(*span) for span in spans)
-        assert row["base_sha256"] == hashlib.sha256(spelled.encode()).hexdigest()
+        assert row["base_sha256"] == sha256(spelled)
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert row["spans"] == spelled
 
@@ -150,3 +154,19 @@ def test_token_files_hold_all_documents_in_order(beside_docs):
     ids = [library_ids(row["text"], 0) for row in rows]
     expected = zip(accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids))
     assert [(row["start"], row["n_tokens"], row["ids_crc32"]) for row in rows] == list(expected)
+
+
+def test_simhash_classes_equal_a_comparison_of_all_pairs(beside_docs):
+    rows = beside_docs(queries.simhash_duplicates)
+    fingerprints = {row["doc_id"]: voted_fingerprint(row["text"]) for row in rows}
+    assert [row["fingerprint"] for row in rows] == [f"{x:016x}" for x in fingerprints.values()]
+    assert {x["doc_id"]: x["component_id"] for x in rows} == all_pairs_components(fingerprints)
+
+
+def test_collapsed_texts_equal_trying_every_period(beside_docs):
+    for row in beside_docs(queries.periodic_runs):
+        assert row["collapsed_sha256"] == sha256(" ".join(kept_words(words_of(row["text"]))))
+
+
+def test_ranked_search_equals_its_sql(results, data_dir):
+    assert_same_table(results[queries.ranked_search], run_sql(queries_sql.RANKED_SEARCH, data_dir))

@@ -11,7 +11,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ranksieve.llm.repetition import RepetitionLimits, _measure, check_repetition, suffix_array
+from ranksieve.llm.repetition import RepetitionLimits, _measure, check_repetition
+from ranksieve.llm.suffixes import suffix_array
 from tests.llm.samples import ODD_TEXTS, as_slice, documents, in_order, prose, words_of
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
