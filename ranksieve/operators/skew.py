@@ -91,10 +91,14 @@ class HotKeys:
         return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.n_salts(keys) - 1)))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner takes ``df`` to have. That of a saved table is its files'."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def will_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for ``df`` is within the session's broadcast threshold."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= broadcast_limit(df.sparkSession)
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def lookup(

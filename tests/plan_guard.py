@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
+from typing import NamedTuple
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
@@ -18,12 +19,34 @@ ACTIONS = {
 }
 
 
+class Shuffle(NamedTuple):
+    """The columns and compressed size of an exchange, and the columns of the action's result."""
+
+    schema: str
+    n_bytes: int
+    result: str
+
+
+def _plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def _exchanges(node) -> Iterator:
+    """The shuffles at and below a node of an executed plan."""
+    name, children = node.nodeName(), node.children()
+    if name == "Exchange":
+        yield node
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        yield from _exchanges(node.plan() if name.endswith("Stage") else node.executedPlan())
+    for number in range(children.size()):
+        yield from _exchanges(children.apply(number))
+
+
 @contextmanager
-def _watching(see: Callable[[str], None]) -> Iterator[None]:
+def _watching(see: Callable[[DataFrame], None]) -> Iterator[None]:
     def watched(action: Callable) -> Callable:
         def run(subject, *arguments, **options):
-            df = subject._df if isinstance(subject, DataFrameWriter) else subject
-            see(df._jdf.queryExecution().sparkPlan().toString())
+            see(subject._df if isinstance(subject, DataFrameWriter) else subject)
             return action(subject, *arguments, **options)
 
         return run
@@ -39,14 +62,32 @@ def _watching(see: Callable[[str], None]) -> Iterator[None]:
 def recorded_plans() -> Iterator[list[str]]:
     """Collect the physical plan of every action in the block."""
     plans = []
-    with _watching(plans.append):
+    with _watching(lambda df: plans.append(_plan_of(df))):
         yield plans
 
 
+@contextmanager
+def recorded_shuffles() -> Iterator[list[Shuffle]]:
+    """Collect the shuffles of every action in the block, by running each plan once more."""
+    shuffles = []
+
+    def measure(df: DataFrame) -> None:
+        plan = df._jdf.queryExecution().executedPlan()
+        plan.execute()
+        for exchange in _exchanges(plan):
+            n_bytes = exchange.metrics().apply("shuffleBytesWritten").value()
+            carried = exchange.schema().catalogString()
+            shuffles.append(Shuffle(carried, n_bytes, df.schema.simpleString()))
+
+    with _watching(measure):
+        yield shuffles
+
+
 def guarded_plans() -> AbstractContextManager:
     """Make any action in the block fail if its plan has a forbidden operator."""
 
-    def check(plan: str) -> None:
+    def check(df: DataFrame) -> None:
+        plan = _plan_of(df)
         found = [operator for operator in FORBIDDEN if operator in plan]
         assert not found, f"{found} in\n{plan}"
 

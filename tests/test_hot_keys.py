@@ -50,6 +50,11 @@ def test_lookup_matches_hot_keys_across_integer_types(spark, plain_shuffles):
     assert lookup(rows, table, "k").count() == 30_000
 
 
+def test_lookup_keeps_a_column_that_is_named_like_a_salt(spark, plain_shuffles):
+    rows = spark.range(30_000).selectExpr("7L AS k", "id AS _salt")
+    assert_same_table(lookup(rows, spark.range(9).toDF("k"), "k").toArrow(), rows.toArrow())
+
+
 def test_links_of_a_hub_and_of_one_repeated_pair_are_spread(spark, plain_shuffles):
     edges = spark.range(90_000).selectExpr(
         "if(id % 3 = 2, id, id % 3) AS src", "if(id % 3 = 1, 7, id + 10) AS dst"
