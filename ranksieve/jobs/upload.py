@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from ranksieve.jobs.removal import drop_orphans, release
 from ranksieve.operators.dedup.batches import Batch, with_source
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking, as_objects, cuts, split_contents
 from ranksieve.operators.dedup.large_objects import cut_spans
-from ranksieve.operators.dedup.store import Store, report
+from ranksieve.operators.dedup.store import RECIPE_BYTES, Store, report
+from ranksieve.operators.sieve import sift
 from ranksieve.sources.file_trees import read_file_blocks
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
-from ranksieve.workspace import materialize, scratch, set_aside
+from ranksieve.workspace import materialize, measure, scratch, set_aside
 
 # Files in a tree are read this many bytes at a time.
 BLOCK_BYTES = 8 << 20
@@ -39,9 +41,8 @@ def cut_files(files: DataFrame, chunking: Chunking) -> Batch:
     """Cut rows of files. Of several rows for a path, the one modified last counts."""
     listed = files.select("file_path", "tenant_id", "modified_at", "content")
     contents = with_source(listed, "file_path")
-    latest = F.max(F.struct("modified_at", "tenant_id", "recipe", "borders", "n_bytes", "source"))
-    newest = cuts(contents, chunking).groupBy("file_path").agg(latest.alias("latest"))
-    return Batch.save(contents, newest.selectExpr("file_path", "latest.*", "now() AS stored_at"))
+    batch = Batch.save(contents, cuts(contents, chunking).withColumn("stored_at", F.now()))
+    return batch.one_per("file_path", "modified_at", "tenant_id", "source")
 
 
 def cut_large_files(spans: DataFrame, chunking: Chunking, tenant_id: int | None) -> Batch:
@@ -58,14 +59,39 @@ def cut_large_files(spans: DataFrame, chunking: Chunking, tenant_id: int | None)
 def add_chunks(saved: SavedStore, batch: Batch) -> DataFrame:
     """Append the batch's chunks that the store lacks, and return them.
 
-    Stored bytes are not read. For a small batch, the stored hashes are scanned but not shuffled.
+    If there are none, the contents are not read again.
     """
-    wanted = batch.first_occurrences()
-    if saved.has("chunks"):
-        wanted = materialize(wanted)
-        present = saved.read("chunks").join(wanted, "chunk_hash", "left_semi")
-        wanted = wanted.join(present, "chunk_hash", "left_anti")
-    return saved.append("chunks", batch.slice(wanted))
+    stored = saved.read("chunks")
+    new = batch.new_chunks(stored)
+    if not new.n_chunks:
+        return stored.limit(0)
+    added, seen = measure(batch.slice(new), partial(saved.append, "chunks"), n_chunks="count(*)")
+    if seen["n_chunks"] < new.n_chunks:
+        raise RuntimeError("the input changed while it was stored")
+    return added
+
+
+def _changed_files(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered files whose parts are not just the stored ones, with the bytes of these parts.
+
+    Recipes are compared by their digests, so none is shuffled.
+    """
+    compared = ["file_path", "first_seq", "tenant_id", "modified_at"]
+    digest = "md5(to_json(recipe)) AS digest"
+    return (
+        offered.selectExpr(*compared, digest, f"{RECIPE_BYTES} AS n_bytes")
+        .union(sift(stored, offered, "file_path").selectExpr(*compared, digest, "0"))
+        .repartition("file_path")
+        .groupBy(*compared, "digest")
+        .agg(F.count("*").alias("n_sides"), F.max("n_bytes").alias("n_bytes"))
+        .groupBy("file_path")
+        .agg(
+            F.min("n_sides").alias("n_sides"),
+            total("n_bytes", where="first_seq = 0").alias("head_bytes"),
+            total("n_bytes", where="first_seq > 0").alias("tail_bytes"),
+        )
+        .where("n_sides = 1 AND head_bytes > 0")
+    )
 
 
 def add_recipes(saved: SavedStore, batch: Batch) -> Store | None:
@@ -73,14 +99,19 @@ def add_recipes(saved: SavedStore, batch: Batch) -> Store | None:
 
     An unchanged file keeps its rows.
     """
-    parts, replaced = batch.parts, None
-    if saved.has("files"):
-        compared = ["file_path", "first_seq", "tenant_id", "modified_at", "recipe"]
-        both = parts.select(compared).union(saved.contents().only(parts).parts.select(compared))
-        unpaired = both.groupBy(compared).count().where("count = 1")
-        changed = materialize(unpaired.select("file_path").distinct())
-        parts, replaced = parts.join(changed, "file_path", "left_semi"), saved.drop_files(changed)
-    saved.add_files(parts, batch.head_bytes, batch.tail_bytes)
+    if not saved.has("files"):
+        saved.add_files(batch.parts, batch.head_bytes, batch.tail_bytes)
+        return None
+    changed, sizes = measure(
+        _changed_files(batch.parts, saved.contents().parts),
+        materialize,
+        head_bytes="sum(head_bytes)",
+        tail_bytes="sum(tail_bytes)",
+    )
+    if not sizes["head_bytes"]:
+        return None
+    replaced = saved.drop_files(changed)
+    saved.add_files(batch.parts.join(changed, "file_path", "left_semi"), **sizes)
     return replaced
 
 
@@ -100,6 +131,27 @@ def store_batch(saved: SavedStore, batch: Batch, sweep: bool = False) -> DataFra
     return new_chunks
 
 
+def plan_upload(files: DataFrame, store_path: str, chunking: Chunking = STANDARD) -> DataFrame:
+    """What ``upload`` would add, without changing or even starting the store.
+
+    Returns each file's ``n_chunks`` and ``n_bytes``, and its ``new_chunks`` and ``new_bytes``: the
+    distinct ones that neither the store nor a file with a smaller path has.
+    """
+    saved = SavedStore(files.sparkSession, store_path, create=True)
+    with scratch(saved.spark) as keep:
+        batch = cut_files(files, chunking)
+        new = batch.new_chunks(saved.read("chunks"))
+        brought = new.places.selectExpr("source", "size(at) AS new_chunks", "new_bytes")
+        return keep(
+            batch.cuts.selectExpr("source", "file_path", "size(recipe) AS n_chunks", "n_bytes")
+            .join(brought, "source", "left")
+            .selectExpr(
+                *("file_path", "bigint(n_chunks) AS n_chunks", "n_bytes"),
+                *(f"coalesce({name}, 0L) AS {name}" for name in ("new_chunks", "new_bytes")),
+            )
+        )
+
+
 def upload_chunks_ahead(
     files: DataFrame, store_path: str, chunking: Chunking = STANDARD
 ) -> DataFrame:
@@ -127,7 +179,8 @@ def upload(
     ``skipped`` if that is named.
 
     The store is sound at every moment, and a stopped upload is finished by running it again.
-    ``files`` is read twice, which is cheaper than keeping a copy; it must not change meanwhile.
+    ``files`` is read again for its new chunks, which is cheaper than keeping a copy. If one of them
+    is gone by then, ``RuntimeError`` is raised and nothing is committed.
     """
     saved = SavedStore(files.sparkSession, store_path, create=True)
     with scratch(saved.spark):

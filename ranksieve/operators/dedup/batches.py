@@ -1,18 +1,25 @@
 """Contents that are cut and hashed once, for whatever is then stored of them.
 
-Only hashes and borders are saved. Which chunks are needed is decided on those alone, and their
-bytes are then sliced out of the contents, so a file's new chunks stay together.
+Only hashes and borders are saved. Which chunks are new is decided on those alone, so a known chunk
+costs a lookup of its hash and none of its bytes. The new ones are then sliced out of the contents,
+which keeps a file's new chunks together and takes one shuffle:
+
+* If the list of new chunks can be broadcast, they are sliced where the contents are read, and only
+  their own bytes move.
+* Otherwise a sieve drops the contents that bring nothing new, and the others move to their lists.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.functions.binary import map_pieces
-from ranksieve.operators.dedup.store import RECIPE_BYTES
+from ranksieve.operators.dedup.store import RECIPE_BYTES, recipe_entries
+from ranksieve.operators.sieve import sift
+from ranksieve.operators.skew import lookup, will_be_broadcast
 from ranksieve.sources.versioned import PARTITION, partitioned
 from ranksieve.workspace import materialize, measure
 
@@ -28,6 +35,29 @@ def _chunk(content: Column, at: Column) -> Column:
     return F.struct(*(at[name].alias(name) for name in ("chunk_hash", "chunk_size")), data)
 
 
+def _occurrences(cuts: DataFrame) -> DataFrame:
+    """Every chunk's ``source``, its ``start`` there, its hash and its size."""
+    places = """
+        transform(recipe, (chunk_hash, i) -> named_struct(
+            'chunk_hash', chunk_hash, 'start', borders[i],
+            'chunk_size', int(borders[i + 1] - borders[i])))"""
+    return cuts.selectExpr("source", f"inline({places})")
+
+
+def _first_of_each(occurrences: DataFrame) -> DataFrame:
+    first = F.min(F.struct("source", "start", "chunk_size")).alias("first")
+    return occurrences.groupBy("chunk_hash").agg(first).select("chunk_hash", "first.*")
+
+
+@dataclass(frozen=True)
+class NewChunks:
+    """``places`` has their starts, sizes and hashes, listed by the ``source`` that brings them."""
+
+    places: DataFrame
+    n_chunks: int
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class Batch:
     """``contents`` has a ``content`` per ``source``; ``cuts`` has its ``recipe`` and ``borders``.
@@ -47,7 +77,7 @@ class Batch:
         if "first_seq" not in cuts.columns:
             cuts = cuts.selectExpr("*", "0L AS first_seq")
         saved, sizes = measure(
-            cuts,
+            cuts.withColumn("cut_no", F.monotonically_increasing_id()),
             materialize,
             n_bytes="coalesce(sum(n_bytes), 0)",
             head_bytes=f"coalesce(sum(if(first_seq = 0, {RECIPE_BYTES}, 0)), 0)",
@@ -58,32 +88,64 @@ class Batch:
     @property
     def parts(self) -> DataFrame:
         """The recipes, with the columns that came with the contents."""
-        return self.cuts.drop("source", "borders", "n_bytes")
-
-    def first_occurrences(self) -> DataFrame:
-        """Each distinct hash with its smallest ``source``, its ``start`` there and its size."""
-        places = """
-            transform(recipe, (chunk_hash, i) -> named_struct(
-                'chunk_hash', chunk_hash, 'start', borders[i],
-                'chunk_size', int(borders[i + 1] - borders[i])))"""
-        return (
-            self.cuts.selectExpr("source", f"inline({places})")
-            .groupBy("chunk_hash")
-            .agg(F.min(F.struct("source", "start", "chunk_size")).alias("first"))
-            .select("chunk_hash", "first.*")
+        return self.cuts.drop("source", "borders", "n_bytes", "cut_no")
+
+    def one_per(self, key: str, *order: str) -> Batch:
+        """The batch with only the last cut by ``order`` for each ``key``.
+
+        The choice is made on those columns alone, so no recipe moves if no key repeats.
+        """
+        last = F.max(F.struct(*order, "cut_no"))["cut_no"].alias("chosen")
+        repeated = self.cuts.groupBy(key).agg(last, F.count("*").alias("n")).where("n > 1")
+        if repeated.isEmpty():
+            return self
+        marked = lookup(self.cuts, materialize(repeated.drop("n")), key, "left", spread=["cut_no"])
+        chosen = marked.where("chosen IS NULL OR chosen = cut_no").drop("chosen")
+        return replace(self, cuts=materialize(chosen))
+
+    def new_chunks(self, stored: DataFrame) -> NewChunks:
+        """The first occurrence of each hash that is not among the ``stored`` chunks.
+
+        Stored bytes are not read, and the stored hashes that the batch lacks are not shuffled.
+        """
+        known = stored.select("chunk_hash")
+        if not will_be_broadcast(known):
+            known = materialize(sift(known, recipe_entries(self.cuts), "chunk_hash"))
+        occurrences = _occurrences(self.cuts)
+        if will_be_broadcast(known):
+            wanted = _first_of_each(occurrences.join(F.broadcast(known), "chunk_hash", "left_anti"))
+        else:
+            # One hash may fill a third of the recipes, so its repeats go before it is looked up.
+            wanted = _first_of_each(occurrences).join(known, "chunk_hash", "left_anti")
+        listed = wanted.groupBy("source").agg(
+            F.expr("sort_array(collect_list(struct(start, chunk_size, chunk_hash))) AS at"),
+            F.sum("chunk_size").alias("new_bytes"),
+        )
+        places, totals = measure(
+            listed,
+            materialize,
+            n_chunks="coalesce(sum(size(at)), 0)",
+            n_bytes="coalesce(sum(new_bytes), 0)",
         )
+        return NewChunks(places, **totals)
 
-    def slice(self, occurrences: DataFrame) -> DataFrame:
-        """The chunks at some of the ``first_occurrences``, partitioned by their source.
+    def slice(self, new: NewChunks) -> DataFrame:
+        """The new chunks with their bytes, partitioned by source, from a second read of contents.
 
-        This reads the contents a second time, and is their only shuffle.
+        A content that has changed since it was cut has another source, and gives no chunk.
         """
-        wanted = (
-            partitioned(occurrences, self.n_bytes, "source")
+        places = new.places.select("source", "at")
+        chunks = map_pieces(F.col("content"), F.col("at"), _chunk)
+        if will_be_broadcast(places):
+            sliced = self.contents.join(F.broadcast(places), "source")
+            moved = partitioned(sliced.select("source", chunks.alias("new")), new.n_bytes, "source")
+            return moved.dropDuplicates(["source"]).select(F.inline("new"), PARTITION)
+
+        both = sift(self.contents, places, "source").unionByName(places, allowMissingColumns=True)
+        return (
+            partitioned(both, self.n_bytes, "source")
             .groupBy("source", PARTITION)
-            .agg(F.expr("sort_array(collect_list(struct(start, chunk_size, chunk_hash))) AS at"))
+            .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("content", "at")))
+            .dropna()
+            .select(F.inline(chunks), PARTITION)
         )
-        contents = partitioned(self.contents, self.n_bytes, "source").drop(PARTITION)
-        found = wanted.join(contents.dropDuplicates(["source"]).hint("merge"), "source", "left")
-        content = F.coalesce("content", F.raise_error("the input changed while it was stored"))
-        return found.select(F.inline(map_pieces(content, F.col("at"), _chunk)), PARTITION)
