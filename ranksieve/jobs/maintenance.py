@@ -21,7 +21,8 @@ from ranksieve.operators.dedup.integrity import (
 from ranksieve.operators.dedup.large_objects import cut_spans
 from ranksieve.operators.dedup.restore import file_spans, files_lacking_chunks, needed_chunks
 from ranksieve.operators.dedup.store import Store, references, unique_chunks
-from ranksieve.operators.skew import lookup
+from ranksieve.operators.sieve import sift
+from ranksieve.operators.skew import lookup, will_be_broadcast
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore, load_store, new_store, save_store
 from ranksieve.workspace import materialize, scratch, write_table
@@ -38,14 +39,18 @@ def audit(store: Store, output: str) -> DataFrame:
 def repair(donors: DataFrame, store_path: str, chunking: Chunking = STANDARD) -> DataFrame:
     """Replace missing and corrupt chunks by equal ones cut from any ``content`` of ``donors``.
 
+    No stored bytes are shuffled, and of the donors' hardly any but those that heal a chunk.
     Returns each harmed file with its bad and repaired hashes counted, and whether it is whole.
     """
     saved = SavedStore(donors.sparkSession, store_path)
     store = saved.contents()
     bad = materialize(bad_hashes(store))
-    # If the bad hashes are few, Spark applies this join before the chunks are shuffled.
-    offered = unique_chunks(chunk(donors.select("content"), chunking))
-    healed = materialize(offered.join(bad, "chunk_hash", "left_semi"))
+    offered = chunk(donors.select("content"), chunking)
+    if will_be_broadcast(bad):
+        offered = offered.join(F.broadcast(bad), "chunk_hash", "left_semi")
+    else:
+        offered = sift(offered, bad, "chunk_hash")
+    healed = materialize(unique_chunks(offered).join(bad, "chunk_hash", "left_semi"))
     saved.exclude("chunks", healed.select("chunk_hash"))
     saved.append("chunks", healed)
     saved.commit()

@@ -1,4 +1,10 @@
-"""Jobs that take files and chunks out of a store. Running one of them again changes nothing."""
+"""Jobs that take files and chunks out of a store. Running one of them again changes nothing.
+
+No surviving chunk is ever shuffled, but a partition that loses one chunk must be written anew.
+``min_dead_share`` limits that to the partitions that lose at least this share of their chunks. The
+other freed chunks stay as orphans until a later ``sweep`` finds enough of them together. At 1, only
+partitions without a survivor are dropped, so no chunk is read or written at all.
+"""
 
 from __future__ import annotations
 
@@ -8,45 +14,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranksieve.operators.dedup.store import Store, orphans, released_chunks
 from ranksieve.operators.dedup.usage import expiry_report, mark_expired
+from ranksieve.operators.sieve import sift
 from ranksieve.operators.skew import lookup
 from ranksieve.sources.stores import SavedStore
 from ranksieve.workspace import Save, materialize, measure, scratch, set_aside
 
 
-def release(saved: SavedStore, removed: Store, save: Save = materialize) -> DataFrame:
+def _require_share(min_dead_share: float) -> None:
+    if not 0 <= min_dead_share <= 1:
+        raise ValueError(f"min_dead_share must be from 0 to 1, not {min_dead_share}")
+
+
+def release(
+    saved: SavedStore, removed: Store, save: Save = materialize, min_dead_share: float = 0.0
+) -> DataFrame:
     """Free the chunks that only the ``removed`` files used, once these have left the store."""
     released, seen = measure(
         released_chunks(removed.parts, saved.contents()), save, n_freed="count_if(freed)"
     )
     if seen["n_freed"]:
-        saved.exclude("chunks", released.where("freed").select("chunk_hash"))
+        saved.exclude("chunks", released.where("freed").select("chunk_hash"), min_dead_share)
     return released
 
 
-def drop_orphans(saved: SavedStore) -> DataFrame:
-    """Take the chunks that are in no recipe out of the store, and return their hashes and sizes."""
+def drop_orphans(saved: SavedStore, min_dead_share: float = 0.0) -> DataFrame:
+    """Take chunks that are in no recipe out of the store, and return their hashes and sizes."""
     unused, seen = measure(orphans(saved.contents()), materialize, n_chunks="count(*)")
     if seen["n_chunks"]:
-        saved.exclude("chunks", unused.select("chunk_hash"))
+        saved.exclude("chunks", unused.select("chunk_hash"), min_dead_share)
+    if min_dead_share:
+        left = sift(saved.contents().sizes, unused, "chunk_hash")
+        return unused.join(left, "chunk_hash", "left_anti")
     return unused
 
 
-def _remove(saved: SavedStore, paths: DataFrame) -> DataFrame:
+def _remove(saved: SavedStore, paths: DataFrame, min_dead_share: float) -> DataFrame:
     """Commit the store without the files at these paths and the chunks that only they use."""
     with scratch(saved.spark) as keep:
         dropped = saved.drop_files(materialize(paths.select("file_path").distinct()))
-        released = release(saved, dropped, keep)
+        released = release(saved, dropped, keep, min_dead_share)
     saved.commit()
     return released
 
 
-def delete(requests: DataFrame, store_path: str, unmatched: str | None = None) -> DataFrame:
+def delete(
+    requests: DataFrame,
+    store_path: str,
+    unmatched: str | None = None,
+    *,
+    min_dead_share: float = 0.0,
+) -> DataFrame:
     """Remove the file of every ``delete`` request, and free the chunks that no other file uses.
 
     A null or unknown path raises ``FileNotFoundError`` before anything is changed, unless
     ``unmatched`` names a folder under which each run lists such requests. Returns the deleted
     files' chunks, with their references removed and left.
     """
+    _require_share(min_dead_share)
     saved = SavedStore(requests.sparkSession, store_path)
     paths = saved.read("files").select("file_path")
     deletes = requests.where("verb = 'delete'")
@@ -55,19 +79,23 @@ def delete(requests: DataFrame, store_path: str, unmatched: str | None = None) -
         set_aside(misses, unmatched)
     elif miss := misses.first():
         raise FileNotFoundError(f"{miss.file_path!r} is not in the store")
-    return _remove(saved, deletes)
+    return _remove(saved, deletes, min_dead_share)
 
 
-def expire(tenants: DataFrame, store_path: str, now: datetime) -> DataFrame:
+def expire(
+    tenants: DataFrame, store_path: str, now: datetime, *, min_dead_share: float = 0.0
+) -> DataFrame:
     """Delete the files that outlived their tenant's ``retention_days``, and report per tenant."""
+    _require_share(min_dead_share)
     saved = SavedStore(tenants.sparkSession, store_path)
     marked = mark_expired(saved.contents().parts, tenants, now)
-    return expiry_report(marked, _remove(saved, marked.where("expired")))
+    return expiry_report(marked, _remove(saved, marked.where("expired"), min_dead_share))
 
 
-def sweep(spark: SparkSession, store_path: str) -> DataFrame:
-    """Drop the chunks that are in no recipe, and return their hashes and sizes."""
+def sweep(spark: SparkSession, store_path: str, *, min_dead_share: float = 0.0) -> DataFrame:
+    """Drop chunks that are in no recipe, and return the hashes and sizes of those that went."""
+    _require_share(min_dead_share)
     saved = SavedStore(spark, store_path)
-    dropped = drop_orphans(saved)
+    dropped = drop_orphans(saved, min_dead_share)
     saved.commit()
     return dropped

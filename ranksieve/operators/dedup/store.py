@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import dedup_ratio, total, totals
+from ranksieve.operators.sieve import sift
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize
 
@@ -201,12 +202,13 @@ def orphans(store: Store) -> DataFrame:
 def released_chunks(removed_files: DataFrame, rest: Store) -> DataFrame:
     """What removing some files does to their chunks, given the ``rest`` of the store.
 
-    One row per stored chunk that they use: ``refs_removed``, ``refs_left`` and ``freed``. If those
-    chunks prove few, the rest of the store is filtered as it is scanned, and not shuffled.
+    One row per stored chunk that they use: ``refs_removed``, ``refs_left`` and ``freed``. The rest
+    of the store is sifted as it is scanned, so hardly any other hash is shuffled.
     """
     removed = materialize(reference_counts(removed_files).toDF("chunk_hash", "refs_removed"))
-    sizes = rest.sizes.join(removed, "chunk_hash")
-    left = reference_counts(rest.parts).join(removed, "chunk_hash", "left_semi")
+    sizes = sift(rest.sizes, removed, "chunk_hash").join(removed, "chunk_hash")
+    uses = sift(recipe_entries(rest.parts), removed, "chunk_hash")
+    left = uses.groupBy("chunk_hash").agg(F.count("*").alias("ref_count"))
     return sizes.join(left, "chunk_hash", "left").selectExpr(
         *sizes.columns, "coalesce(ref_count, 0) AS refs_left", "ref_count IS NULL AS freed"
     )

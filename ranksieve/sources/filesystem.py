@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -22,6 +22,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def from_url(url: str) -> str:
+    """The qualified path of a file that Spark names by its URL."""
+    return unquote(url).replace(":///", ":/", 1)
+
+
 def connect(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path by which a task reaches a qualified Hadoop path."""
     scheme, _, rest = location.partition(":")

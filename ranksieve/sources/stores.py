@@ -97,7 +97,7 @@ def save_store(store: Store, root: str) -> Store:
 def adopt_store(spark: SparkSession, files_path: str, chunks_path: str, root: str) -> None:
     """Start a store from two existing Parquet tables, which are never changed.
 
-    They are read where they lie until the first removal, which copies the rest into partitions.
+    Each of their files is read where it lies, until a removal copies what remains of it.
     """
     saved = new_store(spark, root)
     saved.attach("files", files_path)

@@ -13,16 +13,14 @@ import math
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranksieve.session import shuffle_partitions
 from ranksieve.sources import filesystem
-
-# Rows that have this column are written to one subfolder per value, which can be replaced alone.
-PARTITION = "partition"
+from ranksieve.sources.rewriting import PARTITION, rewrite_without
 
 
 def partitioned(rows: DataFrame, n_bytes: int, *by: str) -> DataFrame:
@@ -49,6 +47,7 @@ class VersionedTables:
         self.notes: dict[str, Any] = {}
         self._schemas = schemas
         self._folders: dict[str, list[str]] = {}
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
         names = filesystem.list_names(spark, f"{self.root}/_versions")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -56,8 +55,6 @@ class VersionedTables:
             self.version = max(versions)
             listing = json.loads(filesystem.read_text(spark, self._version_path(self.version)))
             self._folders, self.notes = listing["folders"], listing["notes"]
-            if listing.get("superseded"):
-                raise ValueError(f"{root} must first be compacted with release 0.1")
         self._published = self._listing() if versions else None
 
     def has(self, table: str) -> bool:
@@ -113,29 +110,18 @@ class VersionedTables:
         """Add existing Parquet data to a table where it lies, without copying it."""
         self._folders.setdefault(table, []).append(filesystem.qualify(self.spark, path))
 
-    def exclude(self, table: str, keys: DataFrame) -> None:
-        """Drop the rows that match ``keys``, by replacing the partitions that hold one.
-
-        Folders that are not partitioned count as one, and are divided when they are replaced.
-        """
+    def exclude(self, table: str, keys: DataFrame, min_share: float = 0.0) -> None:
+        """Drop the rows that match ``keys`` from each file in which at least ``min_share`` do."""
         if not self.has(table):
             return
-        file = F.col("_metadata.file_path")
-        home = F.regexp_extract(file, f"/({table}/[^/]+/{PARTITION}=[^/]+)/[^/]+$", 1)
-        matches = self.read(table).withColumn(PARTITION, home).join(keys, keys.columns, "left_semi")
-        touched = {folder for (folder,) in matches.select(PARTITION).distinct().collect()}
-        folders = self._folders[table]
-        if not touched.issubset(folders):
-            touched |= {f for f in folders if ":/" in f or f"/{PARTITION}=" not in f}
-        if touched:
-            by_file = F.pmod(F.crc32(file), F.lit(shuffle_partitions(self.spark)))
-            rest = (
-                self._read(table, [folder for folder in folders if folder in touched])
-                .withColumn(PARTITION, F.when(home == "", by_file).otherwise(F.crc32(home)))
-                .join(keys, keys.columns, "left_anti")
-            )
-            self._folders[table] = [folder for folder in folders if folder not in touched]
-            self.append(table, rest.hint("rebalance", PARTITION))
+        read, root = partial(self._read, table), f"{filesystem.qualify(self.spark, self.root)}/"
+        gone = rewrite_without(self.read(table), keys, read, partial(self.append, table), min_share)
+        above = {file.rsplit("/", n)[0] for file in gone for n in range(file.count("/"))}
+        touched = {f for f in self._folders[table] if f in above or root + f in above}
+        # A partition is one file, but an attached folder may have others, which stay in use.
+        others = set(map(filesystem.from_url, read([*touched]).inputFiles())) - gone
+        folders = [f for f in self._folders[table] if f not in touched]
+        self._folders[table] = folders + sorted(file.removeprefix(root) for file in others)
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes, if any, at once. Fails if another writer has published first."""
@@ -153,8 +139,9 @@ class VersionedTables:
         return f"{self.root}/_versions/{version:010d}.json"
 
     def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self._schemas[table]).limit(0)
         paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
-        reader = self.spark.read.schema(self._schemas[table])
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        if (table, *paths) not in self._listed:
+            reader = self.spark.read.schema(self._schemas[table])
+            rows = reader.parquet(*paths, recursiveFileLookup=True)
+            self._listed[table, *paths] = rows if paths else rows.limit(0)
+        return self._listed[table, *paths]

@@ -72,6 +72,19 @@ def test_rows_are_also_removed_from_attached_and_undivided_folders(spark, open_t
     assert files_under(outside) == before
 
 
+def test_only_the_touched_files_of_an_attached_folder_are_copied(spark, open_tables, tmp_path):
+    outside = tmp_path / "100% + more"
+    spark.range(0, 9, 1, 3).selectExpr("int(id) AS k", "id AS v").write.parquet(str(outside))
+    tables = open_tables()
+    tables.attach("t", str(outside))
+
+    for doomed, n_outside in (([0], 6), ([3, 4, 5], 3), ([1, 7], 0)):
+        tables.exclude("t", frame(spark, "k INT", zip(doomed)))
+        assert tables.read("t").where("_metadata.file_path LIKE '%more/%'").count() == n_outside
+
+    assert rows_of(tables.read("t"), "k") == [(2,), (6,), (8,)]
+
+
 def test_a_scratch_block_leaves_only_what_it_keeps(spark):
     with scratch(spark) as keep:
         step = materialize(spark.range(3))
