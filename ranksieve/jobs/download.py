@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.operators.dedup.restore import (
-    file_runs,
-    files_lacking_chunks,
-    needed_chunks,
-    place_downloads,
-    restore,
-)
-from ranksieve.operators.dedup.store import Store
+from ranksieve.operators.dedup.restore import fill_runs, place_downloads, plan_runs, restore
+from ranksieve.operators.sieve import sift
 from ranksieve.operators.skew import lookup
 from ranksieve.session import shuffle_partitions
 from ranksieve.sources.file_trees import write_file_tree
@@ -24,9 +17,13 @@ from ranksieve.sources.stores import load_store
 from ranksieve.workspace import materialize, measure, scratch
 
 
-def write_downloads(wanted: DataFrame, id_column: str, store: Store, output: str) -> DataFrame:
-    """Write the stored file at each row's ``file_path`` under its ``local_name`` in a new folder.
+def write_downloads(
+    wanted: DataFrame, id_column: str, plan: DataFrame, chunks: DataFrame, output: str
+) -> DataFrame:
+    """Write the file at each row's ``file_path`` under its ``local_name`` in a new folder.
 
+    ``plan`` is the files' saved ``plan_runs``. Their bytes go from the stored ``chunks`` to the
+    writing tasks without being saved on the way, and nearly all other chunks stay where they are.
     Returns each row's id with ``saved_as``, ``n_bytes`` and ``content_md5``.
     """
     placed = materialize(
@@ -34,12 +31,9 @@ def write_downloads(wanted: DataFrame, id_column: str, store: Store, output: str
     )
     # A request is a short row that stands for a whole file, so spread them before they grow.
     spread = placed.repartition(shuffle_partitions(wanted.sparkSession), id_column)
-
-    def under_new_names(recipes: DataFrame) -> DataFrame:
-        copies = lookup(spread, recipes, "file_path")
-        return copies.withColumn("file_path", F.col("saved_as")).select(recipes.columns)
-
-    written = write_file_tree(file_runs(store.map_files(under_new_names)), output)
+    copies = lookup(spread, plan, "file_path").withColumn("file_path", F.col("saved_as"))
+    runs = fill_runs(copies.select(plan.columns), sift(chunks, plan, "chunk_hash"))
+    written = write_file_tree(runs, output)
     receipts = written.withColumnRenamed("file_path", "saved_as")
     return placed.drop("file_path").join(receipts, "saved_as")
 
@@ -59,17 +53,15 @@ def download(requests: DataFrame, store_path: str, output: str) -> DataFrame:
     )
     status = "if(file_path IS NULL OR local_name IS NULL, 'invalid', coalesce(status, 'not_found'))"
     with scratch(spark) as keep:
-        asked = store.only(wanted).map_files(materialize)
-        chunks = materialize(needed_chunks(asked).where("chunk_data IS NOT NULL"))
-        damaged = files_lacking_chunks(asked.parts, chunks).withColumn("is_damaged", F.lit(True))
-        health = asked.heads.join(damaged, "file_path", "left").selectExpr(
-            "file_path", "if(is_damaged, 'damaged', 'ok') AS status"
+        plan = materialize(plan_runs(store.only(wanted)))
+        health = plan.groupBy("file_path").agg(
+            F.expr("if(bool_or(is_lacking), 'damaged', 'ok') AS status")
         )
         answered = lookup(wanted.distinct(), health, "file_path", "left", like=wanted)
         answered = materialize(answered.withColumn("status", F.expr(status)))
 
         served = answered.where("status = 'ok'")
-        receipts = write_downloads(served, "request_id", replace(asked, chunks=chunks), output)
+        receipts = write_downloads(served, "request_id", plan, store.chunks, output)
         return keep(answered.select("request_id", "status").join(receipts, "request_id", "left"))
 
 

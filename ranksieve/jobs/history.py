@@ -16,7 +16,7 @@ from ranksieve.jobs.command_log import cut_uploads
 from ranksieve.jobs.download import write_downloads
 from ranksieve.jobs.upload import add_chunks, add_recipes
 from ranksieve.operators.dedup.commands import valid_commands, version_spans, versions_asked_for
-from ranksieve.operators.dedup.restore import needed_chunks
+from ranksieve.operators.dedup.restore import plan_runs
 from ranksieve.operators.dedup.store import Store
 from ranksieve.operators.skew import lookup
 from ranksieve.sources.filesystem import require_absent
@@ -43,11 +43,11 @@ def _write_versions(wanted: DataFrame, id_column: str, store: Store, output: str
     """Write each row's ``version_id`` under its ``local_name``; returns what was written, by id."""
     wanted = materialize(wanted.withColumn("file_path", F.col("version_id").cast("string")))
     versions = store.only(wanted)
-    needed = replace(versions, chunks=needed_chunks(versions))
+    plan = materialize(plan_runs(versions))
     lengths = versions.heads.selectExpr("file_path", "bigint(size(recipe)) AS n_chunks")
     return (
         lookup(wanted, lengths, "file_path")
-        .join(write_downloads(wanted, id_column, needed, output), id_column)
+        .join(write_downloads(wanted, id_column, plan, store.chunks, output), id_column)
         .select(id_column, "n_chunks", "n_bytes", "content_md5", "saved_as")
     )
 

@@ -8,31 +8,31 @@ from pyspark.sql import functions as F
 from ranksieve.functions.paths import enclosing_folders, is_plain_relative
 from ranksieve.operators.dedup.store import Store, recipe_entries
 from ranksieve.operators.ordering import ordered_scan
+from ranksieve.operators.sieve import sift
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize
 
 # Where a download goes if it cannot have the name it asked for.
 DISPLACED_FOLDER = "_displaced"
 
-# Chunks are joined into runs of at most this many bytes before a Python task writes them.
-RUN_BYTES = 4 << 20
+# Chunks are joined into runs of about this many bytes before a Python task writes them.
+RUN_BYTES = 1 << 20
 
+# While a run is put together, each of its chunks takes this much room beside its own bytes.
+ENTRY_BYTES = 64
 
-def needed_chunks(store: Store) -> DataFrame:
-    """The chunks that the store's files use.
 
-    The needed hashes are saved first. If they prove few, Spark filters the chunk table while
-    scanning it, and the bytes of all other chunks stay where they are.
-    """
+def needed_chunks(store: Store) -> DataFrame:
+    """The chunks that the store's files use. The bytes of nearly all others stay where they are."""
     needed = materialize(recipe_entries(store.parts).distinct())
-    return store.chunks.join(needed, "chunk_hash", "left_semi")
+    return sift(store.chunks, needed, "chunk_hash").join(needed, "chunk_hash", "left_semi")
 
 
-def _entries(store: Store) -> DataFrame:
+def _entries(store: Store, *columns: str) -> DataFrame:
     """``file_path``, ``seq`` and ``chunk_hash`` per entry; an empty file has one with nulls."""
     return store.parts.selectExpr(
         "file_path", "first_seq", "posexplode_outer(recipe) AS (place, chunk_hash)"
-    ).selectExpr("file_path", "first_seq + place AS seq", "chunk_hash")
+    ).selectExpr("file_path", "first_seq + place AS seq", "chunk_hash", *columns)
 
 
 def _looked_up(
@@ -61,22 +61,70 @@ def file_pieces(store: Store) -> DataFrame:
 
     An entry without stored bytes fails the job rather than shorten the file.
     """
-    return _with_data(_entries(store), store.chunks).select("file_path", "seq", "data")
+    chunks = sift(store.chunks, recipe_entries(store.parts), "chunk_hash")
+    return _with_data(_entries(store), chunks).select("file_path", "seq", "data")
+
+
+def _usable_sizes(store: Store) -> DataFrame:
+    """Hash and size of chunks that have bytes, among them all such that the files use.
+
+    Parquet records where a column has nulls, so it can skip the bytes everywhere else.
+    """
+    sizes = sift(store.sizes, recipe_entries(store.parts), "chunk_hash")
+    return sizes.join(store.chunks.where("chunk_data IS NULL"), "chunk_hash", "left_anti")
 
 
-def file_runs(store: Store) -> DataFrame:
-    """The same with consecutive pieces joined, for ``write_file_tree``, whose shuffle it shares."""
-    largest = store.chunks.agg(F.greatest(F.max("chunk_size"), F.lit(1))).scalar()
+def plan_runs(store: Store, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """Cut the recipes into runs by their running bytes, from the recorded sizes alone.
+
+    A new run begins with each part of a recipe, and whenever the part's bytes so far pass another
+    multiple of ``run_bytes``. There is a row for each distinct chunk of a run, so a chunk that
+    fills a run travels once. It has the ``seqs`` at which it is used, the first as ``seq``, and
+    says whether the chunk ``is_lacking``.
+    """
+    before = f"""
+        coalesce(sum(chunk_size + {ENTRY_BYTES}L) OVER (
+            PARTITION BY file_path, first_seq ORDER BY seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""
     return (
-        file_pieces(store)
-        .withColumn("run", F.floor(F.col("seq") / F.greatest(RUN_BYTES / largest, F.lit(1))))
+        lookup(_entries(store, "first_seq"), _usable_sizes(store), "chunk_hash", "left")
+        .selectExpr("*", f"{before} div {run_bytes} AS run")
+        .groupBy("file_path", "first_seq", "run", "chunk_hash")
+        .agg(
+            F.min("seq").alias("seq"),
+            F.collect_list("seq").alias("seqs"),
+            F.expr("count(chunk_size) < count(seq) AS is_lacking"),
+        )
+    )
+
+
+def fill_runs(plan: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``file_path``, first ``seq``, ``n_chunks`` and ``data`` of each planned run.
+
+    The runs are put together in the shuffle that ``write_file_tree`` needs anyway. An empty file
+    has one empty run, and a lacking chunk fails the job rather than shorten its file.
+    """
+    return (
+        _with_data(plan.drop("is_lacking"), chunks)
+        .select("file_path", "first_seq", "run", "seqs", "data")
         .repartition("file_path")
-        .groupBy("file_path", "run")
-        .agg(F.expr("listagg(data) WITHIN GROUP (ORDER BY seq) AS data"))
-        .withColumnRenamed("run", "seq")
+        .withColumn("seq", F.explode_outer("seqs"))
+        .groupBy("file_path", "first_seq", "run")
+        .agg(
+            F.expr("coalesce(min(seq), 0) AS seq"),
+            F.count("seq").alias("n_chunks"),
+            F.expr("listagg(data) WITHIN GROUP (ORDER BY seq) AS data"),
+        )
+        .drop("first_seq", "run")
     )
 
 
+def file_runs(store: Store, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """Every file as rows of bounded size: ``plan_runs``, filled from the chunks that it names."""
+    plan = materialize(plan_runs(store, run_bytes))
+    return fill_runs(plan, sift(store.chunks, plan, "chunk_hash"))
+
+
 def file_spans(store: Store) -> DataFrame:
     """The files' bytes as ``file_path``, ``byte_offset`` and ``block_data``, for cutting anew."""
     return _with_data(_placed_entries(store), store.chunks).selectExpr(
@@ -146,6 +194,11 @@ def files_lacking_chunks(files: DataFrame, usable: DataFrame) -> DataFrame:
     return lacking.select("file_path").distinct()
 
 
+def whole_files(store: Store) -> Store:
+    """The store with just the files whose chunks all have bytes."""
+    return store.without(materialize(files_lacking_chunks(store.parts, _usable_sizes(store))))
+
+
 def place_downloads(downloads: DataFrame, id_column: str) -> DataFrame:
     """Add ``saved_as``: a distinct, safe path for each download, by default its ``local_name``.
 
