@@ -13,11 +13,12 @@ from datetime import datetime
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from ranksieve.functions.measures import totals
 from ranksieve.jobs import command_log, history, maintenance, removal
 from ranksieve.jobs.download import download
 from ranksieve.jobs.edge_loading import build_adjacency
 from ranksieve.jobs.ranking import rank_text_files
-from ranksieve.jobs.upload import upload, upload_tree
+from ranksieve.jobs.upload import plan_upload, upload, upload_tree
 from ranksieve.operators.dedup.chunking import Chunking
 from ranksieve.operators.dedup.store import report
 from ranksieve.plans.catalog import QUERIES
@@ -72,6 +73,13 @@ def _upload(spark: SparkSession, args: Namespace) -> None:
     _print_figures(report(store).first().asDict())
 
 
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Print what uploading a table of files would add to a store, and change nothing."""
+    files = spark.read.schema(SCHEMAS["source_files"]).parquet(args.input)
+    plan = plan_upload(files, args.store, Chunking(args.min_size, args.modulus, args.max_size))
+    _print_figures(plan.agg(*totals(*plan.columns[1:])).first().asDict())
+
+
 def _download(spark: SparkSession, args: Namespace) -> None:
     """Rebuild stored files in a new folder."""
     counts = _status_counts(download(_requests(spark, args), args.store, args.output))
@@ -82,10 +90,18 @@ def _download(spark: SparkSession, args: Namespace) -> None:
 
 def _delete(spark: SparkSession, args: Namespace) -> None:
     """Delete stored files, and free the chunks that no other file uses."""
-    released = removal.delete(_requests(spark, args), args.store, args.unmatched)
+    released = removal.delete(
+        _requests(spark, args), args.store, args.unmatched, min_dead_share=args.min_dead_share
+    )
     _print_figures({"freed_chunks": released.where("freed").count()})
 
 
+def _sweep(spark: SparkSession, args: Namespace) -> None:
+    """Drop the chunks that no file uses."""
+    dropped = removal.sweep(spark, args.store, min_dead_share=args.min_dead_share)
+    _print_figures({"dropped_chunks": dropped.count()})
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Carry out a table of upload, download and delete commands on a new store."""
     answers = command_log.replay(_log(spark, args), args.store, args.downloads)
@@ -156,6 +172,7 @@ def _parser() -> ArgumentParser:
     uploading.add_argument("--table", action="store_true", help="the input is a Parquet table")
     uploading.add_argument("--tenant", type=int, help="the owner of a tree's files")
     uploading.add_argument("--skipped", help="a folder in which to list files without content")
+    command("plan", _plan, **sizes, input=str, store=str)
 
     downloading = command("download", _download, store=str, output=str)
     deleting = command("delete", _delete, store=str)
@@ -164,6 +181,9 @@ def _parser() -> ArgumentParser:
         source = asking.add_mutually_exclusive_group(required=True)
         source.add_argument("--file", nargs=len(names), metavar=names, action="append")
         source.add_argument("--requests", help="a Parquet table of requests")
+    for removing in (deleting, command("sweep", _sweep, store=str)):
+        advice = "rewrite only the partitions that lose at least this share of their chunks"
+        removing.add_argument("--min-dead-share", type=float, default=0.0, help=advice)
 
     command("replay", _replay, log=str, store=str, downloads=str)
     command("record", _record, log=str, store=str)

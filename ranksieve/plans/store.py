@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranksieve.jobs import command_log, images, maintenance, removal, replication
 from ranksieve.jobs.download import download, verify_backup
-from ranksieve.jobs.upload import upload, upload_chunks_ahead
+from ranksieve.jobs.upload import plan_upload, upload, upload_chunks_ahead
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking
 from ranksieve.operators.dedup.integrity import recipe_checksums
+from ranksieve.operators.dedup.restore import file_runs, restore, whole_files
 from ranksieve.operators.dedup.store import chunk_index, chunk_inventory, report
 from ranksieve.plans.inputs import existing_store, source_contents, writable_store
 from ranksieve.sources.stores import load_store
@@ -18,6 +19,7 @@ from ranksieve.sources.tables import read_table
 from ranksieve.workspace import new_folder, write_table
 
 LARGER_CHUNKS = Chunking(64, 1024, 4096)
+TRANSFER_BYTES = 16 << 10
 EXPIRY_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
@@ -37,6 +39,11 @@ def store_incremental_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.join(added, "chunk_hash", "left").fillna({"is_new": False})
 
 
+def store_upload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each source file would add to the existing store, before anything is uploaded."""
+    return plan_upload(read_table(spark, data_dir, "source_files"), writable_store(spark, data_dir))
+
+
 def store_upload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish an upload that got no further than its chunks, and say what became of each file."""
     files, root = read_table(spark, data_dir, "source_files"), writable_store(spark, data_dir)
@@ -76,12 +83,45 @@ def store_download(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.drop("saved_as")
 
 
+def store_download_parts(
+    spark: SparkSession, data_dir: str, run_bytes: int = TRANSFER_BYTES
+) -> DataFrame:
+    """Rebuild the requested files in parts of bounded size, with a checksum to verify each by."""
+    requests = read_table(spark, data_dir, "store_requests").where("verb = 'download'")
+    runs = file_runs(whole_files(existing_store(spark, data_dir).only(requests)), run_bytes)
+    return runs.selectExpr(
+        "file_path", "seq", "n_chunks", "bigint(length(data)) AS n_bytes", "md5(data) AS part_md5"
+    )
+
+
 def store_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested files, and show what that does to each of their chunks."""
     requests = read_table(spark, data_dir, "store_requests")
     return removal.delete(requests, writable_store(spark, data_dir), new_folder(spark, "unmatched"))
 
 
+def store_delete_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the requested files, and rebuild every other whole file from the store as saved."""
+    requests, root = read_table(spark, data_dir, "store_requests"), writable_store(spark, data_dir)
+    removal.delete(requests, root, new_folder(spark, "unmatched"))
+    return restore(whole_files(load_store(spark, root))).selectExpr(
+        "file_path", "n_chunks", "bigint(length(content)) AS n_bytes", "md5(content) AS content_md5"
+    )
+
+
+def store_deferred_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete without rewriting any chunk, sweep later, and say why each chunk left the store."""
+    requests, root = read_table(spark, data_dir, "store_requests"), writable_store(spark, data_dir)
+    before = load_store(spark, root).sizes
+    released = removal.delete(requests, root, new_folder(spark, "unmatched"), min_dead_share=1)
+    removal.sweep(spark, root)
+    return (
+        before.join(load_store(spark, root).sizes, "chunk_hash", "left_anti")
+        .join(released.select("chunk_hash", "freed"), "chunk_hash", "left")
+        .selectExpr("chunk_hash", "chunk_size", "if(freed, 'deleted', 'orphaned') AS cause")
+    )
+
+
 def store_retention_expiry(
     spark: SparkSession, data_dir: str, now: datetime = EXPIRY_TIME
 ) -> DataFrame:

@@ -45,6 +45,15 @@ LEFT JOIN stored_chunks s USING (chunk_hash)
 LEFT JOIN (SELECT DISTINCT chunk_hash, chunk_size FROM pieces) p USING (chunk_hash)
 WHERE coalesce(s.chunk_size, p.chunk_size) IS NOT NULL GROUP BY 1, 2, 4"""
 
+STORE_UPLOAD_PLAN = f"""
+WITH RECURSIVE {SOURCE_PIECES},
+unseen AS (
+    SELECT chunk_hash, chunk_size, min(k) AS k
+    FROM pieces ANTI JOIN stored_chunks USING (chunk_hash) GROUP BY 1, 2)
+SELECT k AS file_path, len(recipe) AS n_chunks, n_bytes, count(chunk_hash) AS new_chunks,
+       {total("chunk_size")} AS new_bytes
+FROM recipes LEFT JOIN unseen USING (k) GROUP BY 1, 2, 3"""
+
 STORE_UPLOAD_RESTART = f"""
 WITH RECURSIVE {_AFTER_UPLOAD}
 SELECT file_path, state, len(recipe) AS n_chunks, {checksum_of_recipe("recipe")} AS recipe_md5
@@ -65,6 +74,19 @@ SELECT DISTINCT request_id,
        if(status = 'ok', md5(content), NULL) AS content_md5
 FROM store_requests LEFT JOIN rebuilt USING (file_path) WHERE verb = 'download'"""
 
+STORE_DOWNLOAD_PARTS = f"""
+WITH {_REBUILT},
+placed AS (
+    SELECT file_path, seq, chunk_data, chunk_size + 64::BIGINT AS room,
+           (sum(room) OVER (PARTITION BY file_path ORDER BY seq) - room) // 16384 AS part
+    FROM rebuilt LEFT JOIN entries USING (file_path) LEFT JOIN stored_chunks USING (chunk_hash)
+    WHERE is_complete
+      AND file_path IN (SELECT file_path FROM store_requests WHERE verb = 'download'))
+SELECT file_path, coalesce(min(seq) - 1, 0) AS seq, count(seq) AS n_chunks,
+       {total("octet_length(chunk_data)")} AS n_bytes,
+       md5(unhex(coalesce(string_agg(hex(chunk_data), '' ORDER BY placed.seq), ''))) AS part_md5
+FROM placed GROUP BY file_path, part"""
+
 STORE_DELETE = f"""
 WITH {REFERENCES}
 SELECT chunk_hash, chunk_size, count(verb) AS refs_removed, count(*) - count(verb) AS refs_left,
@@ -73,6 +95,21 @@ FROM refs LEFT JOIN (SELECT DISTINCT file_path, verb FROM store_requests WHERE v
      USING (file_path)
 GROUP BY chunk_hash, chunk_size HAVING refs_removed > 0"""
 
+_DELETED = "(SELECT file_path FROM store_requests WHERE verb = 'delete')"
+
+STORE_DELETE_SURVIVORS = f"""
+WITH {_REBUILT}
+SELECT file_path, n_entries AS n_chunks, octet_length(content) AS n_bytes,
+       md5(content) AS content_md5
+FROM rebuilt ANTI JOIN {_DELETED} USING (file_path) WHERE is_complete"""
+
+STORE_DEFERRED_RECLAIM = f"""
+WITH {REFERENCES}
+SELECT chunk_hash, chunk_size,
+       if(chunk_hash IN (SELECT chunk_hash FROM refs), 'deleted', 'orphaned') AS cause
+FROM stored_chunks
+ANTI JOIN (FROM refs ANTI JOIN {_DELETED} USING (file_path)) USING (chunk_hash)"""
+
 STORE_RETENTION_EXPIRY = f"""
 WITH {REFERENCES},
 aged AS (

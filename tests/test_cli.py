@@ -67,6 +67,18 @@ def test_backing_up_a_folder_and_getting_a_file_back(run, tmp_path):
     assert files_under(tmp_path / "out") == {"copy/b": b"\1" * 9}
 
 
+def test_planning_an_upload_and_sweeping_after_a_delete(run, odd_dir, tmp_path):
+    table = f"{odd_dir}/source_files.parquet"
+    status, plan = run(f"plan 16 512 1024 {table} ~/store")
+    assert status == 0 and not (tmp_path / "store").exists()
+    new_bytes = dict(map(str.split, plan.splitlines()))["new_bytes"]
+    assert f"unique_bytes\t{new_bytes}\n" in run(f"upload 16 512 1024 {table} ~/store --table")[1]
+
+    assert run("delete ~/store --file a/_b/.hidden --min-dead-share 1") == (0, "freed_chunks\t1\n")
+    assert run("sweep ~/store --min-dead-share 0.5") == (0, "dropped_chunks\t0\n")
+    assert run("sweep ~/store") == (0, "dropped_chunks\t1\n")
+
+
 def test_uploading_a_single_file(run, tmp_path):
     (tmp_path / "_notes").write_bytes(b"hello")
     assert run("upload 2 4 4 ~/_notes ~/store")[0] == 0
