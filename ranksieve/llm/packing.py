@@ -106,6 +106,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     vocabulary: str | None = None,
+    special_as_text: bool = False,
     docs_per_group: int = 2048,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -119,6 +120,7 @@ def pack_documents(
     on ``seed`` and not on how the input is partitioned, unless one id, or null, is a hot key. Its
     rows could all be alike, so they are also dealt by input partition, and cannot fill one group.
 
+    The string of a special token is that token, unless ``special_as_text`` makes it ordinary text.
     A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
     Every row is packed, also a repeated one or one with a null id. Pieces of equal length are
     placed in order of id. Other columns are ignored, and an empty table gives no pieces.
@@ -126,7 +128,7 @@ def pack_documents(
     if capacity < 1 or docs_per_group < 1:
         raise ValueError("capacity and docs_per_group must be positive")
     spark = docs.sparkSession
-    encoder = shared_encoder(spark, vocabulary, end_id)
+    encoder = shared_encoder(spark, vocabulary, end_id, special_as_text)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     n_groups = max(1, round(texts.count() / docs_per_group))
     is_hot = HotKeys.find(texts, ["doc_id"]).n_salts(["doc_id"]) > 1

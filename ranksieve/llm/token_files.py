@@ -178,6 +178,7 @@ def write_token_files(
     *,
     end_id: int,
     vocabulary: str | None = None,
+    special_as_text: bool = False,
     layout: Layout = Layout(),
     shard_ids: int = 1 << 25,
     id_col: str = "doc_id",
@@ -189,12 +190,14 @@ def write_token_files(
     after ``shard_ids`` ids. Returns the manifest: ``shard``, ``n_docs``, ``n_ids``, ``n_bytes``,
     ``shard_no`` and ``start``, the number of ids in all earlier shards.
 
+    The string of a special token is that token, unless ``special_as_text`` makes it ordinary text.
     A null or empty text is the end id alone, and a long one spans as many chunks as it needs. Null
     ids come first, rows of one id are ordered by text, and a repeated row is written again. Other
     columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    folder, encoder = filesystem.qualify(spark, folder), shared_encoder(spark, vocabulary, end_id)
+    folder = filesystem.qualify(spark, folder)
+    encoder = shared_encoder(spark, vocabulary, end_id, special_as_text)
     filesystem.require_absent(spark, folder)
     filesystem.make_new_folder(spark, f"{folder}/shards")
     write = partial(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -66,12 +67,15 @@ def _splits_at_words(definition: dict) -> bool:
 class Encoder:
     """Gives the library's ids, but asks it only once for each word where that is the same.
 
-    The string of a special token is ordinary text, so no document can inject a control token.
+    As in the library, the string of a special token becomes that token. With ``special_as_text``
+    it is ordinary text instead, so that no document can inject a control token.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._special_as_text = special_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = "" if special_as_text else "|".join(re.escape(x.content) for x in added)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_at_words(json.loads(definition))
@@ -87,11 +91,24 @@ class Encoder:
     def encode(self, batch: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Runs of rows, their ids with the end id after each text, and the texts' borders."""
         for rows, texts in slices(batch, _SLICE_BYTES):
-            ids, borders = self._recall(texts) if self._by_words else self._ask(texts)
+            ids, borders = self._ids(texts)
             closed = np.insert(ids, borders[1:], self._end_id)
             yield rows, closed, borders + np.arange(len(borders))
 
-    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._by_words:
+            return self._ask(texts, self._special_as_text)
+        whole = pc.match_substring_regex(texts, self._added)
+        if not (self._added and whole.true_count):
+            return self._recall(texts)
+        # A special token may span several words, so the library gets the texts with one whole.
+        parts = self._recall(texts.filter(pc.invert(whole))), self._ask(texts.filter(whole), False)
+        lists = pa.concat_arrays([pa.LargeListArray.from_arrays(at, ids) for ids, at in parts])
+        found = lists.take(pc.sort_indices(pc.sort_indices(whole)))
+        return found.values.to_numpy(), found.offsets.to_numpy()
+
+    def _ask(self, texts: pa.Array, special_as_text: bool) -> tuple[np.ndarray, np.ndarray]:
+        self._tokenizer.encode_special_tokens = special_as_text
         parts, lengths = [np.empty(0, self.dtype)], []
         for _, some in slices(texts, 1 << 16):
             found = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
@@ -131,12 +148,14 @@ class Encoder:
         begins_run = ~_word_starts(data)[borders]
         begins_run[:-1] |= np.diff(borders) < 2
         begins_run[::_WORDS_PER_CALL] = begins_run[-1] = True
-        ids, _ = self._ask(as_binary(data, borders[begins_run]))
+        ids, _ = self._ask(as_binary(data, borders[begins_run]), special_as_text=True)
         offsets = np.searchsorted(borders_of(self._token_bytes[ids]), borders)
         return pa.LargeListArray.from_arrays(offsets, ids)
 
 
-def shared_encoder(spark: SparkSession, vocabulary: str | None, end_id: int) -> Callable:
+def shared_encoder(
+    spark: SparkSession, vocabulary: str | None, end_id: int, special_as_text: bool
+) -> Callable:
     """A function by which tasks get their worker's ``Encoder``.
 
     The vocabulary file is read once, here, so executors need no copy of it.
@@ -152,7 +171,7 @@ def shared_encoder(spark: SparkSession, vocabulary: str | None, end_id: int) ->
         held = shared.value
         if "encoder" not in held:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            held["encoder"] = Encoder(held["definition"], end_id)
+            held["encoder"] = Encoder(held["definition"], end_id, special_as_text)
         return held["encoder"]
 
     return encoder

@@ -75,9 +75,7 @@ def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
 
 @cache
 def _tokenizer(name: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}")
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}")
 
 
 def library_ids(text: str | None, end_id: int, name: str = "byte_bpe_50k.json") -> list[int]:

@@ -17,12 +17,12 @@ FRAGMENTS = [*"  \n\t\x85\xa0\u1680\u2003\u3000\x1c'sé1.€", "'ll", " the", "<
 
 
 @cache
-def encoder(name: str = "byte_bpe_50k.json") -> tokens.Encoder:
-    return tokens.Encoder(Path(os.environ["TOKENIZER_DIR"], name).read_text(), end_id=7)
+def encoder(name: str = "byte_bpe_50k.json", special_as_text: bool = False) -> tokens.Encoder:
+    return tokens.Encoder(Path(os.environ["TOKENIZER_DIR"], name).read_text(), 7, special_as_text)
 
 
-def encoded(texts: list[str], *name: str) -> list[list[int]]:
-    runs = encoder(*name).encode(as_slice(texts))
+def encoded(texts: list[str], *name: str, **options: bool) -> list[list[int]]:
+    runs = encoder(*name, **options).encode(as_slice(texts))
     return [ids[a:b].tolist() for _, ids, borders in runs for a, b in pairwise(borders)]
 
 
@@ -37,6 +37,17 @@ def test_every_short_text_of_awkward_characters():
     assert encoded(texts) == [library_ids(text, 7) for text in texts]
 
 
+def test_a_special_token_is_that_token_unless_it_is_to_be_text():
+    assert encoded(["a <|endoftext|> b", "a"]) == [[64, 220, 50256, 275, 7], [64, 7]]
+    assert 50256 not in encoded(["a <|endoftext|> b"], special_as_text=True)[0]
+
+
+def test_remembered_words_do_not_join_into_a_special_token():
+    texts = [" zzq <|endoftext zzq|> zzq"]
+    encoder.cache_clear()
+    assert encoded(texts) == [library_ids(text, 7) for text in texts]
+
+
 def test_line_breaks_at_the_end_of_a_text_do_not_see_the_next_text():
     texts = ["", "end\n\n", "next", "\n\n", "", "last"]
     assert encoded(texts) == [library_ids(text, 7) for text in texts]
