@@ -1,9 +1,12 @@
-"""Quality rules on repetition within a text, found with a suffix array over its words.
+"""Quality rules on repetition within a text, found with a suffix array over its characters.
 
 In a suffix array, the suffixes that start with the same repeat form an interval in which all
 longest common prefixes (LCP) of neighbours are at least as long as the repeat. The innermost
 interval around a suffix thus gives the longest repeat that starts there. Each occurrence of a
 maximal repeat lies within one of these, so their union is all the text that repeats.
+
+Only repeats of some least length count. A suffix whose first window of that length is unique lies
+in no such interval, so the array is built over just the stretches around the other suffixes.
 """
 
 from __future__ import annotations
@@ -17,10 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.llm.suffixes import suffix_array
-from ranksieve.llm.texts import annotate, is_any_of, owners, reduce_each, split_words, utf8
+from ranksieve.llm.texts import (
+    WHITE_SPACE,
+    annotate,
+    borders_of,
+    code_points,
+    is_any_of,
+    owners,
+    ranges,
+    reduce_each,
+    split_words,
+    utf8,
+)
 
 SYMBOLS = b"#*$%&|<>"
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 _MEASURES = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
     "n_repeat_words BIGINT, repeated_share DOUBLE, longest_repeat BIGINT, "
@@ -59,39 +75,90 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measure(texts: pa.Array, limits: RepetitionLimits) -> dict:
+def _base_measures(texts: pa.Array, window_words: int) -> dict:
     data, byte_borders = utf8(texts)
     words = split_words(texts)
-    doc = owners(words.borders)
-    continuations = np.flatnonzero(data >> 6 == 0b10)
-    first_char, starts, ends = (
-        at - np.searchsorted(continuations, at) for at in (byte_borders, words.starts, words.ends)
-    )
-    starts, ends = starts - first_char[doc], ends - first_char[doc]
-
     # Each text gets symbols of its own, so one array serves all and no repeat joins two texts.
-    n_repeated = longest_repeats(doc * len(words.vocabulary) + words.ids)
-    repeat_chars = (ends[np.arange(len(doc)) + n_repeated - 1] - starts) * (n_repeated > 0)
-    counts = repeat_chars >= limits.min_repeat_chars
-    covered = _covered(n_repeated * counts)
-    in_windows = _covered(n_repeated * (n_repeated >= limits.window_words))
-
-    runs = (doc + 1) * covered
-    opening = np.flatnonzero(covered & (np.diff(runs, prepend=0) != 0))
-    closing = np.flatnonzero(covered & (np.diff(runs, append=0) != 0))
-    spans = pa.StructArray.from_arrays([starts[opening], ends[closing]], ["start", "end"])
-
-    total = partial(reduce_each, np.add, borders=words.borders)
-    word_chars = total(ends - starts)
+    n_repeated = longest_repeats(owners(words.borders) * len(words.vocabulary) + words.ids)
+    in_windows = _covered(n_repeated * (n_repeated >= window_words))
+    begins_word_char = (data >> 6 != 0b10) & ~is_any_of(data, WHITE_SPACE)
     return {
         "n_words": np.diff(words.borders),
-        "word_chars": word_chars,
+        "word_chars": reduce_each(np.add, begins_word_char, byte_borders),
         "n_symbols": reduce_each(np.add, is_any_of(data, SYMBOLS), byte_borders),
         "n_dup_lines": list(map(_duplicate_lines, texts.cast(pa.large_binary()).to_pylist())),
-        "n_repeat_words": total(in_windows),
-        "repeated_share": total((ends - starts) * covered) / np.maximum(word_chars, 1),
-        "longest_repeat": reduce_each(np.maximum, repeat_chars * counts, words.borders),
-        "repeats": pa.LargeListArray.from_arrays(np.searchsorted(opening, words.borders), spans),
+        "n_repeat_words": reduce_each(np.add, in_windows, words.borders),
+    }
+
+
+def _tied_windows(codes: np.ndarray, borders: np.ndarray, width: int) -> np.ndarray:
+    """In order, every start of a window that its text has twice; hash collisions only add more."""
+    hashes = np.arange(len(borders) - 1, dtype=np.uint64).repeat(np.diff(borders))
+    hashes <<= np.uint64(32)
+    hashes |= codes
+    for n_hashed in (1 << level for level in range((width - 1).bit_length())):
+        step = min(n_hashed, width - n_hashed)
+        hashes *= _MIXER
+        hashes ^= hashes >> np.uint64(32)
+        hashes = hashes[:-step] * _MIXER + hashes[step:]
+    # With its position in the low bits, sorting a hash in place also tells where it came from.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    hashes *= _MIXER
+    hashes &= ~low_bits
+    hashes |= np.arange(len(hashes), dtype=np.uint32)
+    hashes.sort()
+    is_tied = np.zeros(len(hashes), bool)
+    with_next = np.flatnonzero(hashes[1:] ^ hashes[:-1] <= low_bits)
+    is_tied[hashes[with_next] & low_bits] = is_tied[hashes[with_next + 1] & low_bits] = True
+    starts = np.flatnonzero(is_tied)
+    return starts[starts + width <= borders[borders.searchsorted(starts, "right")]]
+
+
+def _united(
+    starts: np.ndarray, ends: np.ndarray, borders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The union, within each text, of spans that are in order of their starts."""
+    reach = np.maximum.accumulate(ends)
+    is_cut = np.ones(len(starts) + 1, bool)
+    is_cut[1:-1] = starts[1:] > reach[:-1]
+    is_cut[starts.searchsorted(borders)] = True
+    return starts[is_cut[:-1]], reach[is_cut[1:]]
+
+
+def _repeats(codes: np.ndarray, borders: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a repeat of ``least`` or more characters starts, and the longest one from there."""
+    tied = _tied_windows(codes, borders, least)
+    starts, ends = _united(tied, tied + least, borders)
+    places = ranges(starts, ends + 1 - starts)
+    symbols = borders.searchsorted(places, "right") << 32 | codes.take(places, mode="clip")
+    # A symbol of its own closes each stretch, so no common prefix runs on into the next.
+    symbols[borders_of(ends + 1 - starts)[1:] - 1] = np.arange(len(starts))
+    lengths = longest_repeats(symbols)
+    return places[lengths >= least], lengths[lengths >= least]
+
+
+def _measure(texts: pa.Array, limits: RepetitionLimits) -> dict:
+    base = _base_measures(texts, limits.window_words)
+    codes, first_chars = code_points(texts)
+    is_space = (codes == ord(" ")) | (codes - np.uint32(ord("\t")) < 5)
+    is_extra = np.append(False, is_space) & np.append(is_space, False)
+    is_extra[first_chars] = False
+    codes = np.where(is_space, np.uint32(ord(" ")), codes)[~is_extra[:-1]]
+    extras = np.flatnonzero(is_extra)
+    borders, gaps = first_chars - extras.searchsorted(first_chars), extras - np.arange(len(extras))
+
+    places, lengths = _repeats(codes, borders, limits.min_repeat_chars)
+    starts, ends = _united(places, places + lengths, borders)
+    by_text, spaces = starts.searchsorted(borders), np.flatnonzero(codes == ord(" "))
+    n_covered = ends - starts - (spaces.searchsorted(ends) - spaces.searchsorted(starts))
+    offsets = first_chars[owners(by_text)]
+    spans = [at + gaps.searchsorted(at, "right") - offsets for at in (starts, ends)]
+    return base | {
+        "repeated_share": reduce_each(np.add, n_covered, by_text) / base["word_chars"].clip(1),
+        "longest_repeat": reduce_each(np.maximum, lengths, places.searchsorted(borders)),
+        "repeats": pa.LargeListArray.from_arrays(
+            by_text, pa.StructArray.from_arrays(spans, ["start", "end"])
+        ),
     }
 
 
@@ -104,13 +171,15 @@ def check_repetition(
     measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
     equal an earlier one) and ``n_repeat_words`` (words in a window that occurs more than once).
 
-    ``repeats`` is the union of all occurrences, the first included, of the maximal repeats of
-    ``min_repeat_chars`` or more; occurrences may overlap. ``repeated_share`` is its share of the
-    word characters, and ``longest_repeat`` the longest such repeat. A document is kept if it
-    passes the base rules and exceeds neither limit on those two.
+    ``repeats`` is the union of all occurrences, the first included, of the maximal repeated
+    substrings of ``min_repeat_chars`` or more. They may overlap, and begin or end inside a word; a
+    run of white space counts as one space. ``repeated_share`` is the union's share of the word
+    characters, and ``longest_repeat`` the longest such repeat. A document is kept if it passes the
+    base rules and exceeds neither limit on those two.
 
     A null or empty text measures zero throughout, and fails for having too few words. A text of
-    any length is measured whole, in memory of about 200 bytes per word.
+    any length is measured whole, in under 35 bytes of memory per character, and under 250 for each
+    one that lies in a repeat.
     """
     too_repetitive = F.expr(f"100 * n_repeat_words > {limits.max_repeat_word_percent} * n_words")
     within_limits = (F.col("repeated_share") <= limits.max_repeated_share) & (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, permutations
 from os.path import commonprefix
 
 import numpy as np
@@ -16,7 +16,7 @@ from ranksieve.llm.suffixes import suffix_array
 from tests.llm.samples import ODD_TEXTS, as_slice, documents, in_order, prose, words_of
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FRAGMENTS = ["a ", "a\n", "é| ", "\t", "\n"]
+FRAGMENTS = ["a ", "a\n", "é| ", "\t", "\n", "a", "語"]
 
 
 def base_measures(text: str | None) -> tuple:
@@ -29,16 +29,15 @@ def base_measures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def repeats(text: str, min_chars: int) -> tuple[list, int]:
-    spans, words = [match.span() for match in re.finditer(r"[^ \t\n]+", text)], words_of(text)
-    covered, longest = set(), 0
-    for i in range(len(words)):
-        for j in set(range(len(words))) - {i}:
-            n = len(commonprefix([words[i:], words[j:]]))
-            if n and (n_chars := spans[i + n - 1][1] - spans[i][0]) >= min_chars:
-                covered, longest = covered | set(range(i, i + n)), max(longest, n_chars)
-    runs = [list(run) for inside, run in groupby(range(len(words)), covered.__contains__) if inside]
-    return [{"start": spans[run[0]][0], "end": spans[run[-1]][1]} for run in runs], longest
+def repeats(text: str, min_chars: int) -> tuple[list, int, float]:
+    spans = [match.span() for match in re.finditer(r"[ \t\n]+|.", text)]
+    chars, covered, longest = re.sub(r"[ \t\n]+", " ", text), set(), 0
+    for i, j in permutations(range(len(chars)), 2):
+        if (n := len(commonprefix([chars[i:], chars[j:]]))) >= min_chars:
+            covered, longest = covered | set(range(i, i + n)), max(longest, n)
+    runs = [list(run) for inside, run in groupby(range(len(chars)), covered.__contains__) if inside]
+    share = sum(chars[i] != " " for i in covered) / max(len(chars.replace(" ", "")), 1)
+    return [{"start": spans[run[0]][0], "end": spans[run[-1]][1]} for run in runs], longest, share
 
 
 @given(st.lists(st.integers(0, 2), max_size=70))
@@ -50,13 +49,13 @@ def test_the_suffix_array_equals_sorting_the_suffixes(symbols):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30), min_size=1))
-def test_measures_equal_a_direct_search_in_each_text(fragments):
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30), min_size=1), st.integers(1, 9))
+def test_measures_equal_a_direct_search_in_each_text(fragments, min_chars):
     texts = list(map("".join, fragments))
-    found = _measure(as_slice(texts), RepetitionLimits(min_repeat_chars=6))
+    found = _measure(as_slice(texts), RepetitionLimits(min_repeat_chars=min_chars))
     assert list(zip(*map(found.get, BASE))) == list(map(base_measures, texts))
-    spans_and_longest = zip(found["repeats"].to_pylist(), found["longest_repeat"])
-    assert list(spans_and_longest) == [repeats(text, 6) for text in texts]
+    measures = zip(found["repeats"].to_pylist(), found["longest_repeat"], found["repeated_share"])
+    assert list(measures) == [repeats(text, min_chars) for text in texts]
 
 
 def test_odd_and_very_long_texts(spark):
@@ -74,6 +73,9 @@ def test_each_rule_rejects_on_its_own(spark):
         f"a b c d e {prose(1, 39)} a b c d e": (True, False),
         " ".join(f"{slogan} {prose(n, 5)}" for n in range(9)): (False, False),
         f"{passage} {prose(3, 9000)} {passage}": (False, False),
+        f"{prose(1, 10)} {'今天天气很好我们去公园。' * 2000}": (False, False),
+        f"{prose(1, 10)} {'buy-now-' * 5000}": (False, False),
+        f"{prose(1, 10)}{' ' * 5000}end": (False, True),
     }
     rows = in_order(check_repetition(documents(spark, verdicts)))
     assert [(row.base_failed, row.kept) for row in rows] == list(verdicts.values())
