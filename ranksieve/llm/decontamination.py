@@ -6,45 +6,50 @@ item if it holds one within the edit budget.
 
 By the q-gram lemma, a passage of ``m`` characters and its copy with ``k`` edits share at least
 ``m + 1 - (k + 1) q`` q-grams, on at most ``k + 1`` neighbouring diagonals. Shared q-grams are
-therefore counted in bands of diagonals that overlap by that many, in a window that slides along each
-band. Only passages that reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter
-loses no match.
+therefore counted in bands of diagonals that overlap by that many, in a window that slides along
+each band. Only passages that reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). The
+filter loses no match. An item that is too short to be allowed any edit is looked for as it stands.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.llm.blocks import in_blocks
 from ranksieve.llm.texts import (
     annotate,
     borders_of,
     fold,
     hashable_columns,
-    owners,
     ranges,
     runs_of_weight,
+    slices,
     text_of,
     unused_name,
 )
-from ranksieve.operators.ordering import ordered_scan
 from ranksieve.operators.skew import lookup
-from ranksieve.workspace import materialize
+from ranksieve.workspace import materialize, scratch
 
-LEAKS = (
-    "leaks ARRAY<STRUCT<item_id: BIGINT, start: BIGINT, end: BIGINT, edits: INT, share: DOUBLE>>"
-)
+LEAKS = """leaks ARRAY<STRUCT<
+    item_id: BIGINT, start: BIGINT, end: BIGINT, edits: INT, share: DOUBLE, item_chars: BIGINT>>"""
+
+# A worker's index of a block takes about 15 bytes a character, and twice that while it is built.
+BLOCK_CHARS = 12_000_000
 
 # Repetitive text can share any number of q-grams; they are worked off this many at a time.
-_HITS_PER_STEP = 1 << 19
+_HITS_PER_STEP = 1 << 17
 
 _ALIGNMENTS_PER_STEP = 1 << 12
 
@@ -55,6 +60,9 @@ _PLACE_MASK = (1 << _PLACE_BITS) - 1
 # Two common words can reach the bound for long q-grams, but hardly that for grams of this size.
 _SHORT_Q = 3
 
+# Scripts that do not separate their words begin with Thai.
+_FIRST_UNSPACED = 0x0E00
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -62,7 +70,8 @@ class Matching:
 
     The default lengths are the shortest that allow 4, 5 and 6 edits, so every quotation of 50 to 87
     characters within its own budget is seen, even if its edits lie together in the middle.
-    Items shorter than every passage must appear whole; those under ``min_chars`` are no evidence.
+    Items shorter than every passage must appear whole. Those under ``min_chars`` must also appear
+    without an edit, and not as part of longer words in a script that separates its words.
     """
 
     passage_chars: tuple[int, ...] = (50, 63, 75)
@@ -116,10 +125,17 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
-def _covered(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """Each number in some closed ranges once, given that neither of their ends ever falls."""
-    lows = np.concatenate([lows[:1], np.maximum(lows[1:], highs[:-1] + 1)])
-    return ranges(lows, highs + 1 - lows)
+def _short_grams(codes: np.ndarray, q: int) -> np.ndarray:
+    """The short gram at each position, hashed to the number of a bit in a 64-bit word."""
+    return (_gram_hashes(codes, q) >> np.uint32(26)).astype(np.uint8)
+
+
+def _splits_word(codes: np.ndarray, at: int) -> bool:
+    return all(ord(" ") < code < _FIRST_UNSPACED for code in codes[at - 1 : at + 1].tolist())
+
+
+def _spelled(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le")
 
 
 def banded_distance(
@@ -148,51 +164,80 @@ class _BenchmarkIndex:
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching = matching
-        self._cell_width = matching.edits(max(matching.passage_chars)) + 1
-        texts = items["text"].combine_chunks().cast(pa.large_string())
-        self._codes, borders, _ = fold(texts, np.strings.isalnum)
-        usable = np.flatnonzero(np.diff(borders) - 2 >= matching.min_chars)
-        first, size = borders[usable] + 1, np.diff(borders)[usable] - 2
-        self._item_ids = items["item_id"].take(usable).to_pylist()
-        self._item_starts, self._item_ends = first, first + size
-        self._item_at = np.zeros(len(self._codes), np.int32)
-        self._item_at[ranges(first, size)] = owners(borders_of(size))
+        self._longest = max(matching.passage_chars)
+        self._cell_width = matching.edits(self._longest) + 1
+        self._short_q = min(_SHORT_Q, matching.q)
+        self._item_ids = items["item_id"].combine_chunks()
+        size = self._fold_items(items["text"].combine_chunks())
+        self._short_grams = _short_grams(self._codes, self._short_q)
+        self._index_verbatim((size > 0) & (size < matching.min_chars))
 
         # A row for each length of passage, and a column for each item.
         shortest, *longer = sorted(set(matching.passage_chars))
         self._lengths = np.array(np.broadcast_arrays(np.minimum(size, shortest), *longer))
         self._n_passages = np.maximum(size + 1 - self._lengths, 0).sum(axis=0)
-
-        n_grams = size - matching.q + 1
-        places = ranges(first, n_grams)
-        hashes = _gram_hashes(self._codes, matching.q)[places]
-        order = np.argsort(hashes)
-        self._hashes, self._places = hashes[order], places[order].astype(np.int32)
-        slot_bits = min(len(places).bit_length() + 4, 22)
+        is_indexed = size >= matching.min_chars
+        bounds = matching.shared_grams(self._lengths[:, is_indexed], matching.q)
+        self._least_bounds = bounds.min(axis=1, initial=self._longest)
+        self._index_grams(self._item_starts[is_indexed], size[is_indexed] - matching.q + 1)
+
+    def _fold_items(self, texts: pa.Array) -> np.ndarray:
+        """Lay the items end to end, with room for a window after the last; return their sizes."""
+        parts = [fold(some, np.strings.isalnum)[:2] for _, some in slices(texts)]
+        room = np.zeros(2 * self._longest + self._short_q, np.uint32)
+        self._codes = np.concatenate([*(codes for codes, _ in parts), room])
+        framed = np.concatenate([np.zeros(0, np.int64), *(np.diff(at) for _, at in parts)])
+        self._item_starts, self._item_ends = borders_of(framed)[:-1] + 1, framed.cumsum() - 1
+        return self._item_ends - self._item_starts
+
+    def _index_verbatim(self, is_short: np.ndarray) -> None:
+        """Build an automaton that gives each short text's length and the places that have it."""
+        places = defaultdict(list)
+        for start, end in zip(self._item_starts[is_short], self._item_ends[is_short]):
+            places[_spelled(self._codes[start:end])].append(start)
+        self._verbatim = ahocorasick.Automaton()
+        for item, starts in places.items():
+            self._verbatim.add_word(item, (len(item), starts))
+        self._verbatim.make_automaton()
+
+    def _index_grams(self, starts: np.ndarray, n_grams: np.ndarray) -> None:
+        """Sort the q-grams' places by the slots that they hash to."""
+        slot_bits = min(int(n_grams.sum()).bit_length() + 5, 24)
         self._shift = np.uint32(32 - slot_bits)
-        filling = np.bincount(self._hashes >> self._shift, minlength=1 << slot_bits)
-        self._is_filled, self._slots = filling > 0, borders_of(filling).astype(np.int32)
-        self._short_q = min(_SHORT_Q, matching.q)
-        self._short_hashes = _gram_hashes(self._codes, self._short_q)
+        entries = ranges(starts, n_grams)
+        places, slots = entries.view("<i4").reshape(-1, 2).T
+        slots[:] = (_gram_hashes(self._codes, self._matching.q) >> self._shift)[entries]
+        entries.sort()
+        self._places, self._slots = places.copy(), np.zeros((1 << slot_bits) + 1, np.int32)
+        np.add.at(self._slots[1:], slots, np.int32(1))
+        self._is_filled = self._slots[1:] > 0
+        np.cumsum(self._slots, out=self._slots)
+
+    def _item_at(self, places: np.ndarray) -> np.ndarray:
+        return self._item_starts.searchsorted(places, "right") - 1
 
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Text positions and table entries with equal q-grams, in steps that overlap by a match."""
-        hashes = _gram_hashes(codes, self._matching.q)
-        positions = np.flatnonzero(self._is_filled.take(hashes >> self._shift))
-        slots = hashes[positions] >> self._shift
-        firsts = self._slots[slots]
-        counts = self._slots[slots + 1] - firsts
-        overlap = max(self._matching.passage_chars) + self._cell_width
+        """Text positions and places whose q-grams hash alike, in steps that overlap by a match."""
+        slots = _gram_hashes(codes, self._matching.q) >> self._shift
+        positions = np.flatnonzero(self._is_filled.take(slots))
+        firsts = self._slots.take(slots[positions])
+        counts = self._slots.take(slots[positions] + 1) - firsts
         for step in runs_of_weight(counts, _HITS_PER_STEP):
-            step = slice(step.start, step.stop + overlap)
-            at, entries = positions[step].repeat(counts[step]), ranges(firsts[step], counts[step])
-            equal = np.flatnonzero(hashes[at] == self._hashes[entries])
-            yield at[equal], entries[equal]
-
-    def _spots(self, at: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """The distinct spots of hits, in order. A band is two neighbouring cells of diagonals."""
-        places = self._places[entries]
+            step = slice(step.start, step.stop + self._longest + self._cell_width)
+            places = self._places.take(ranges(firsts[step], counts[step]))
+            yield positions[step].repeat(counts[step]), places
+
+    def _spots(self, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The distinct spots of hits, in order. A band is two neighbouring cells of diagonals.
+
+        Most hits lie in bands that hold too few for any passage, and are not even sorted.
+        """
         cells = (at - places + len(self._codes)) // self._cell_width
+        numbers = cells - at[0] // self._cell_width
+        counts = np.bincount(numbers, minlength=2).astype(np.int32)
+        is_full = np.pad(counts[1:] + counts[:-1] >= self._least_bounds.min(), 1)
+        counted = np.flatnonzero((is_full[1:] | is_full[:-1]).take(numbers))
+        cells, places = cells[counted], places[counted]
         spots = np.sort(np.array([cells, cells + 1]) << _PLACE_BITS | places, axis=None)
         return spots[np.diff(spots, prepend=-1) > 0]
 
@@ -201,42 +246,65 @@ class _BenchmarkIndex:
         diagonals = ((spots >> _PLACE_BITS) - 1) * self._cell_width - len(self._codes)
         return diagonals + (spots & _PLACE_MASK)
 
-    def _full_windows(
-        self, spots: np.ndarray, lengths: np.ndarray, q: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The closed ranges of spots at which a passage begins that holds enough of ``spots``."""
-        places = spots & _PLACE_MASK
-        items, bands = self._item_at[places], spots - places
-        length = lengths[items]
-        last = np.arange(len(spots)) + self._matching.shared_grams(length, q) - 1
+    def _full_windows(self, spots: np.ndarray, length_no: int) -> tuple[np.ndarray, ...]:
+        """Disjoint closed ranges of spots at which passages begin that hold enough of ``spots``.
+
+        Returns their first and last spots, and their passages' lengths.
+        """
+        q, n_more = self._matching.q, self._least_bounds[length_no] - 1
+        ahead = spots[n_more:]
+        first = np.flatnonzero(ahead - spots[: len(ahead)] <= self._longest - q)
+        places = spots[first] & _PLACE_MASK
+        items, bands = self._item_at(places), spots[first] - places
+        length = self._lengths[length_no, items]
+        last = first + self._matching.shared_grams(length, q) - 1
         lows = spots.take(last, mode="clip") + q - length
         lows = np.maximum(lows, bands + self._item_starts[items])
-        highs = np.minimum(spots, bands + self._item_ends[items] - length)
-        full = np.flatnonzero((lows <= highs) & (last < len(spots)))
-        return lows[full], highs[full]
+        lows = np.maximum(lows, np.append(0, spots)[first] + 1)
+        highs = np.minimum(spots[first], bands + self._item_ends[items] - length)
+        full = (lows <= highs) & (last < len(spots))
+        return lows[full], highs[full], length[full]
+
+    def _band_words(self, codes: np.ndarray) -> np.ndarray:
+        """For each origin, a window of words with the bits of all short grams across a band.
+
+        Origins before the text's start are negative, and find their windows at the end.
+        """
+        margin = 3 * self._longest + 2 * self._cell_width
+        wrapped = np.concatenate([codes, np.zeros(margin, np.uint32), np.resize(codes, margin)])
+        words, width = np.uint64(1) << _short_grams(wrapped, self._short_q), 2 * self._cell_width
+        for n_joined in (1 << level for level in range((width - 1).bit_length())):
+            step = min(n_joined, width - n_joined)
+            words = words[:-step] | words[step:]
+        return sliding_window_view(words, 2 * self._longest)[: len(codes) + margin]
 
     def _candidates(
-        self, spots: np.ndarray, lengths: np.ndarray, short_hashes: np.ndarray
+        self, spots: np.ndarray, length_no: int, band_words: np.ndarray
     ) -> Iterator[np.ndarray]:
         """The first spots of the passages that reach the bounds for long and for short grams."""
-        lows, highs = self._full_windows(spots, lengths, self._matching.q)
-        last_grams = highs + lengths[self._item_at[highs & _PLACE_MASK]] - self._short_q
-        for step in runs_of_weight(last_grams + 1 - lows, _HITS_PER_STEP):
-            near = _covered(lows[step], last_grams[step])
-            wanted, origins = self._short_hashes[near & _PLACE_MASK], self._origins(near)
-            is_shared = np.zeros(len(near), bool)
-            for diagonal in range(2 * self._cell_width):
-                is_shared |= short_hashes.take(origins + diagonal, mode="clip") == wanted
-            starts = _covered(*self._full_windows(near[is_shared], lengths, self._short_q))
-            for first in range(0, len(starts), _ALIGNMENTS_PER_STEP):
-                yield starts[first : first + _ALIGNMENTS_PER_STEP]
+        windows = self._full_windows(spots, length_no)
+        for first in range(0, len(windows[0]), _ALIGNMENTS_PER_STEP):
+            lows, highs, lengths = (x[first : first + _ALIGNMENTS_PER_STEP] for x in windows)
+            width = (highs - lows + lengths).max()
+            wanted = sliding_window_view(self._short_grams, width)[lows & _PLACE_MASK]
+            is_shared = (band_words[self._origins(lows), :width] >> wanted).astype(np.uint8) & 1
+            bounds = self._matching.shared_grams(lengths, self._short_q)
+            hopeful = np.flatnonzero(is_shared.sum(axis=1, dtype=np.int32) >= bounds)
+
+            before = np.pad(is_shared[hopeful].cumsum(axis=1, dtype=np.int32), [(0, 0), (1, 0)])
+            rows, offsets = np.nonzero(np.arange(width) <= (highs - lows)[hopeful, None])
+            ends = offsets + lengths[hopeful[rows]] + 1 - self._short_q
+            is_full = before[rows, ends] - before[rows, offsets] >= bounds[hopeful[rows]]
+            starts = (lows[hopeful[rows]] + offsets)[is_full]
+            for done in range(0, len(starts), _ALIGNMENTS_PER_STEP):
+                yield starts[done : done + _ALIGNMENTS_PER_STEP]
 
     def _verified(
         self, codes: np.ndarray, borders: np.ndarray, spots: np.ndarray, length_no: int
     ) -> _Matches:
         """The candidates within their budget, keyed by text, place and number of their length."""
         places, origins = spots & _PLACE_MASK, self._origins(spots)
-        lengths = self._lengths[length_no, self._item_at[places]]
+        lengths = self._lengths[length_no, self._item_at(places)]
         row = np.arange(lengths.max())
         window = np.arange(len(row) + 2 * self._cell_width - 1)
         edits, diagonal = banded_distance(
@@ -250,14 +318,27 @@ class _BenchmarkIndex:
         found = np.array([keys, starts, starts + lengths, edits])
         return _Matches(*found[:, edits <= self._matching.edits(lengths)])
 
+    def _verbatim_matches(self, codes: np.ndarray, borders: np.ndarray) -> _Matches:
+        """The short items that each text holds, under the same keys."""
+        occurrences = self._verbatim.iter(_spelled(codes)) if len(self._verbatim) else ()
+        found = [
+            (place, last + 1 - length, last + 1)
+            for last, (length, places) in occurrences
+            if not (_splits_word(codes, last + 1 - length) or _splits_word(codes, last + 1))
+            for place in places
+        ]
+        places, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
+        docs = borders.searchsorted(starts, "right") - 1
+        return _Matches((docs << _PLACE_BITS | places) * len(self._lengths), starts, ends, 0 * ends)
+
     def _matches(self, codes: np.ndarray, borders: np.ndarray) -> _Matches:
         """The passages that each text holds."""
-        short_hashes = _gram_hashes(codes, self._short_q)
-        found = [_Matches(*np.zeros((4, 0), np.int64))]
+        band_words = self._band_words(codes)
+        found = [_merged(self._verbatim_matches(codes, borders))]
         for hits in self._hits(codes):
             spots = self._spots(*hits)
-            for length_no, lengths in enumerate(self._lengths):
-                for starts in self._candidates(spots, lengths, short_hashes):
+            for length_no in range(len(self._lengths)):
+                for starts in self._candidates(spots, length_no, band_words):
                     found.append(_merged(self._verified(codes, borders, starts, length_no)))
             found = [_merged(*found)]
         return found[0]
@@ -272,7 +353,7 @@ class _BenchmarkIndex:
 
         passages = self._matches(codes, borders)
         docs, places = np.divmod(passages.keys // len(self._lengths), 1 << _PLACE_BITS)
-        pairs = docs << _PLACE_BITS | self._item_at[places]
+        pairs = docs << _PLACE_BITS | self._item_at(places)
         found = *_merged(passages._replace(keys=pairs)), np.unique(pairs, return_counts=True)[1]
 
         leaks = [[] for _ in range(len(texts))]
@@ -281,19 +362,17 @@ class _BenchmarkIndex:
             inside = np.clip([start, end - 1], borders[doc] + gap + 1, borders[doc + 1] - 2)
             first, last = (origins[inside] - origins[borders[doc]] - gap - 1).tolist()
             share = n_matching / self._n_passages[item]
-            leaks[doc].append((self._item_ids[item], first, last + 1, edits, share))
+            size = self._item_ends[item] - self._item_starts[item]
+            leaks[doc].append((self._item_ids[item].as_py(), first, last + 1, edits, share, size))
         return {"leaks": leaks}
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
-    """The distinct items, in blocks that exceed ``block_chars`` by less than their last item."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
-    items = items.distinct().withColumn("size", F.length("text") + 2)
-    n_blocks = math.ceil((items.agg(F.sum("size")).first()[0] or 0) / block_chars)
-    if n_blocks <= 1:
-        return [items]
-    placed = materialize(ordered_scan(items, [], ["item_id", "text"], running={"stop": "size"}))
-    return [placed.where(f"(stop - size) div {block_chars} = {n}") for n in range(n_blocks)]
+def _describe(block: Broadcast, matching: Matching, texts: pa.Array) -> dict[str, list]:
+    # A worker keeps a broadcast value between tasks, and with it the index.
+    held = block.value
+    if "index" not in held:
+        held["index"] = _BenchmarkIndex(held["items"], matching)
+    return held["index"].describe(texts)
 
 
 def mark_leaks(
@@ -301,37 +380,48 @@ def mark_leaks(
     benchmark: DataFrame,
     matching: Matching = Matching(),
     *,
-    block_chars: int = 2_000_000,
+    block_chars: int = BLOCK_CHARS,
     text_col: str = "text",
 ) -> DataFrame:
     """Add ``leaks`` and ``contaminated``, given a ``benchmark`` of ``item_id`` and ``text``.
 
     ``leaks`` lists the items found, by id: the code points from the first to the last matching
-    passage, the ``edits`` of the best one, and the ``share`` of the item's passages that match.
+    passage, the ``edits`` of the best one, the ``share`` of the item's passages that match, and its
+    length as ``item_chars``. Any leak makes a document ``contaminated``, however short the item; to
+    overlook trivial ones, filter ``leaks`` by that length.
 
-    The benchmark is measured, and indexed in blocks of about ``block_chars`` characters. Only one
-    block at a time is collected and sent to the tasks, and each costs a scan of the documents.
-    These are shuffled only if there is more than one block.
+    The benchmark is measured, and broadcast in blocks of about ``block_chars`` characters. Each
+    costs a scan of the documents, which are shuffled only if there is more than one block.
 
-    Null and empty texts match nothing on either side, and texts of any length are searched whole.
-    A repeated item counts once, an item with a null id is reported with it, and an empty
-    benchmark leaves every document clean.
+    Texts without a letter or digit, null ones included, match nothing on either side. A text of any
+    length is searched whole, in under 60 bytes of memory per character. A repeated item counts
+    once, an item with a null id is reported with it, and an empty benchmark finds nothing.
     """
-
-    def search(items: DataFrame) -> DataFrame:
-        return annotate(docs, text_col, _BenchmarkIndex(items.toArrow(), matching).describe, LEAKS)
-
-    first, *others = _blocks(benchmark, block_chars)
-    marked = search(first)
-    if others:
-        key, more = unused_name(marked, "digest"), unused_name(marked, "more_leaks")
-        digest = F.sha2(text_of(text_col), 256).alias(key)
-        found = [materialize(search(items).select(digest, F.explode("leaks"))) for items in others]
-        by_text = reduce(DataFrame.union, found).groupBy(key).agg(F.collect_set("col").alias(more))
-        spreading = {"spread": hashable_columns(marked), "like": docs.select(digest)}
-        marked = (
-            lookup(marked.select("*", digest), materialize(by_text), key, "left", **spreading)
-            .withColumn("leaks", F.concat("leaks", F.coalesce(more, F.array())))
-            .drop(key, more)
-        )
+    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
+    items = items.distinct().withColumn("size", F.length("text") + 2)
+    key, more = unused_name(docs, "digest"), unused_name(docs, "more_leaks")
+    digest = F.sha2(text_of(text_col), 256).alias(key)
+
+    def search(block: DataFrame) -> tuple[DataFrame, Broadcast]:
+        shared = docs.sparkSession.sparkContext.broadcast({"items": block.toArrow()})
+        return annotate(docs, text_col, partial(_describe, shared, matching), LEAKS), shared
+
+    def saved_leaks(block: DataFrame) -> DataFrame:
+        searched, shared = search(block)
+        leaks = materialize(searched.select(digest, F.explode("leaks")))
+        shared.destroy()
+        return leaks
+
+    with scratch(docs.sparkSession) as keep:
+        first, *others = in_blocks(items, ["item_id", "text"], block_chars)
+        marked, _ = search(first)
+        if others:
+            found = reduce(DataFrame.union, map(saved_leaks, others))
+            by_text = keep(found.groupBy(key).agg(F.collect_set("col").alias(more)))
+            spreading = {"spread": hashable_columns(marked), "like": docs.select(digest)}
+            marked = (
+                lookup(marked.select("*", digest), by_text, key, "left", **spreading)
+                .withColumn("leaks", F.concat("leaks", F.coalesce(more, F.array())))
+                .drop(key, more)
+            )
     return marked.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})

@@ -8,12 +8,14 @@ from __future__ import annotations
 import re
 from random import Random
 
+import numpy as np
 import pytest
 
 from ranksieve.llm import decontamination
 from ranksieve.llm.decontamination import Matching, mark_leaks
 from tests.helpers import frame
 from tests.llm.samples import ODD_TEXTS, documents, in_order, prose, with_clashes
+from tests.plan_guard import recorded_plans
 
 ITEMS = "item_id BIGINT, text STRING"
 SHORT = Matching(passage_chars=(30,), edits_per_hundred=10, min_chars=12, q=4)
@@ -39,7 +41,9 @@ def aligned_leaks(text: str, items: list[str]) -> list[tuple]:
         starts = range(len(item) - length + 1)
         edits = [fewest_edits(item[at : at + length], f" {folded(text)} ") for at in starts]
         within = [n for n in edits if n <= SHORT.edits(length)]
-        if within and length >= SHORT.min_chars:
+        if length < SHORT.min_chars:
+            within = [0] * (f" {item} " in f" {folded(text)} ")
+        if within:
             leaks.append((item_id, min(within), len(within) / len(starts)))
     return leaks
 
@@ -75,12 +79,41 @@ def test_quotes_are_found_in_any_dress_and_at_any_depth(spark):
         *(filler, item[:40], item[40:79]),
         *ODD_TEXTS,
     ]
-    benchmark = frame(spark, ITEMS, [(5, item), (5, item), (6, None), (7, ""), (8, "x")])
+    benchmark = frame(spark, ITEMS, [(5, item), (5, item), (6, None), (7, ""), (8, "?!")])
 
     rows = in_order(mark_leaks(documents(spark, texts), benchmark))
 
     assert [row.contaminated for row in rows] == [True] * 3 + [False] * (len(texts) - 3)
-    assert list(map(tuple, rows[0].leaks)) == [(5, 5, 5 + len(item), 0, 1.0)]
+    assert list(map(tuple, rows[0].leaks)) == [(5, 5, 5 + len(item), 0, 1.0, len(folded(item)))]
+
+
+def test_short_items_are_found_as_they_stand(spark):
+    question = "What is the capital of Burundi?"
+    unspaced = "请问布隆迪共和国现在的首都究竟是哪一座著名的城市"
+    found = {
+        "Quiz: WHAT is the capital of  Burundi": [(1, 6, 37, 30), (4, 6, 37, 30)],
+        f"题目{unspaced}答案": [(2, 2, 26, 24)],
+        "cat": [(3, 0, 3, 3)],
+        "a cat, and a cat": [(3, 2, 16, 3)],
+        "concatenate cats": [],
+        "What is the capital of Brunei?": [],
+    }
+    benchmark = frame(spark, ITEMS, [(1, question), (2, unspaced), (3, "Cat"), (4, question)])
+
+    rows = in_order(mark_leaks(documents(spark, found), benchmark))
+
+    assert [[(*x[:3], x.item_chars) for x in row.leaks] for row in rows] == list(found.values())
+    assert [row.contaminated for row in rows] == list(map(bool, found.values()))
+
+
+def test_ten_megabytes_of_items_cost_one_scan(spark):
+    letters = np.random.default_rng(0).integers(97, 123, (40_000, 250), np.uint8)
+    items = [item.tobytes().decode() for item in letters]
+    docs = documents(spark, [f"a {items[0]}", items[-1][100:160], prose(1, 50)]).coalesce(1)
+    with recorded_plans() as plans:
+        rows = in_order(mark_leaks(docs, frame(spark, ITEMS, enumerate(items))))
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[0], [39_999], []]
+    assert "".join(plans).count("ArrowEvalPython") == 1
 
 
 def quoted_items(spark, item: str, quotes: list[str]) -> list[list[int]]:
