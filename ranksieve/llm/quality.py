@@ -9,42 +9,42 @@ The prior is estimated first. A classifier learns to tell trusted from unlabelle
 its top scores there are hardly any bad ones, so the ratio of the two groups' shares there is the
 prior (the best-bin estimate of Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
 
-Every unlabelled row takes part in the fit. Tasks descend the risk on a shard of rows each, and their
-weights are averaged after every pass (parameter mixing; McDonald, Hall and Mann, 2010).
+Every unlabelled row takes part in the fit. Tasks descend the risk on a shard of rows each, and
+their weights are averaged after every pass (parameter mixing; McDonald, Hall and Mann, 2010). The
+first pass only separates the two groups: the risk's own loss is flat where a score is near 1, so a
+rare kind of junk that starts there would stay there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from ranksieve.llm.quality_features import text_features
+from xxhash import xxh3_128_digest
+
+from ranksieve.llm.quality_features import FEATURES, Projection, cross_products, text_features
+from ranksieve.llm.quality_network import (
+    N_STEPS,
+    Network,
+    Slopes,
+    non_negative_risk_slopes,
+    separation_slopes,
+)
 from ranksieve.llm.texts import annotate
 from ranksieve.operators.skew import lookup
-from ranksieve.workspace import materialize, scratch
-
-# The derivatives of a risk by the logits of trusted and of unlabelled rows, given their scores.
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+from ranksieve.workspace import materialize, measure, scratch
 
-_HIDDEN_UNITS = 16
-_STEPS = 600
-_BATCH_ROWS = 1024
-_LEARNING_RATE = 0.02
-_WEIGHT_DECAY = 1e-3
+_STEPS_PER_PASS = N_STEPS // 5
+_SHARD_ROWS = 1 << 15
 
-# The steps are dealt over this many passes, and a shard holds about the rows that one pass takes.
-_PASSES = 10
-_SHARD_ROWS = _BATCH_ROWS * _STEPS // _PASSES
-
-# Features that hardly vary in training are not blown up to unit variance.
-_MIN_SCALE = 0.05
+# A distinct text. Its draw is random, and is big-endian so that rows sort by it as bytes.
+_ROW = np.dtype([("draw", ">u8"), ("trusted", "?"), ("features", FEATURES)])
 
 _SCORE_BINS = 1000
 
@@ -52,144 +52,100 @@ _SCORE_BINS = 1000
 _MIN_TOP_SHARE = 0.5
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
+class _Shards:
+    """All distinct texts' rows, dealt at random into arrays of bounded size that stay in Spark."""
+
+    def __init__(self, rows: DataFrame, n_shards: int):
+        row = "concat(substr(digest, 1, 8), if(trusted, X'01', X'00'), features)"
+        shards = (
+            rows.withColumn("shard", F.pmod(F.hash("digest"), F.lit(n_shards)))
+            .repartitionById(n_shards, "shard")
+            .groupBy("shard")
+            .agg(
+                F.expr(f"listagg({row}) WITHIN GROUP (ORDER BY digest) AS rows"),
+                *(F.expr("count(*) AS n_rows"), F.expr("count_if(trusted) AS n_trusted")),
+            )
+        )
+        self._table, totals = measure(
+            shards, materialize, n_rows="sum(n_rows)", n_trusted="sum(n_trusted)"
+        )
+        self.n_rows, self.n_trusted = totals["n_rows"], totals["n_trusted"]
+
+    def _map(self, function: Callable[[np.ndarray], dict], schema: str) -> DataFrame:
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (shard for batch in batches for shard in batch["rows"]):
+                yield pa.record_batch(function(np.frombuffer(shard.as_buffer(), _ROW)))
+
+        return self._table.select("rows").mapInArrow(each, schema)
 
+    def sum_of(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum of ``function`` over the shards, flattened.
 
-def non_negative_risk_slopes(
-    trusted: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Descend the unbiased risk under the sigmoid loss, or lift its part for bad rows to zero."""
-    on_trusted = prior * trusted * (1 - trusted) / len(trusted)
-    on_unlabelled = unlabelled * (1 - unlabelled) / len(unlabelled)
-    if unlabelled.mean() < prior * trusted.mean():
-        return on_trusted, -on_unlabelled
-    return -2 * on_trusted, on_unlabelled
+        It is rounded to single precision, which hides the order in which tasks add it up.
+        """
 
+        def entries(rows: np.ndarray) -> dict:
+            values = np.ravel(function(rows)).astype(np.float64)
+            return {"place": np.arange(len(values)), "value": values}
 
-def _separation_slopes(
-    trusted: np.ndarray, unlabelled: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Descend the logistic loss of telling trusted rows from unlabelled ones."""
-    return (trusted - 1) / len(trusted), unlabelled / len(unlabelled)
+        sums = self._map(entries, "place BIGINT, value DOUBLE").groupBy("place").sum("value")
+        return np.array(sums.toArrow().sort_by("place")[1], np.float32).astype(np.float64)
 
+    def trusted_sample(self, n_rows: int) -> np.ndarray:
+        """The trusted rows with the lowest draws. Hardly more than twice as many leave a shard."""
+        bar = 2.0**64 * (2 * n_rows + 50) / self.n_trusted
 
-def _layers(weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The inner weights and bias, and the outer ones, which lie back to back in ``weights``."""
-    inner, *rest = np.split(weights, [-2 * _HIDDEN_UNITS - 1, -_HIDDEN_UNITS - 1, -1])
-    return inner.reshape(-1, _HIDDEN_UNITS), *rest
+        def lowest(rows: np.ndarray) -> dict:
+            drawn = rows[rows["trusted"] & (rows["draw"] < bar)]
+            return {"row": pa.array([row.tobytes() for row in drawn], pa.binary())}
 
+        sample = self._map(lowest, "row BINARY").orderBy("row").limit(n_rows).toArrow()
+        return np.frombuffer(b"".join(sample["row"].to_pylist()), _ROW)
 
-def _by_position(rows: DataFrame, arrays: Column | str, *aggregates: Column) -> np.ndarray:
-    """Aggregates of ``col``, the entries at one position of ``arrays``; a row for each aggregate.
 
-    They are rounded to single precision, which hides the order in which tasks add them up.
-    """
-    found = rows.select(F.posexplode(arrays)).groupBy("pos").agg(*aggregates).collect()
-    return np.array(sorted(found), np.float32).T[1:]
+class _Training:
+    """Fits networks on a sample of the trusted rows and on all shards."""
 
+    def __init__(self, shards: _Shards, sample_rows: int, seed: int):
+        products = shards.sum_of(lambda rows: cross_products(rows["features"]))
+        self.projection = Projection.fit(products.reshape(math.isqrt(len(products)), -1))
+        sample = shards.trusted_sample(sample_rows)
+        self._trusted, self._halves = self.projection.inputs(sample["features"]), sample["draw"] % 2
+        self._shards, self._start = shards, Network.untrained(self._trusted.shape[1], seed)
 
-class _Shards:
-    """A table of ``draw`` and ``features``, dealt at random into matrices that stay in Spark."""
+    def fit(self, slopes: Slopes, *folds: Sequence[int]) -> list[Network]:
+        """A network for each fold, which names the halves of the rows that it learns from."""
+        projection, n_rows = self.projection, self._shards.n_rows
+        trusted = [self._trusted[np.isin(self._halves, fold)] for fold in folds]
 
-    def __init__(self, rows: DataFrame):
-        self.moments = _by_position(rows, "features", F.avg("col"), F.stddev_pop("col"))
-        self._n_rows = rows.count()
-        n_shards = math.ceil(self._n_rows / _SHARD_ROWS)
-        shards = (
-            rows.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
-            .repartition(n_shards, "shard")
-            .groupBy("shard")
-            .agg(F.sort_array(F.collect_list(F.struct("draw", "features"))).alias("rows"))
-            .select("rows.features")
-        )
-        # A single shard has nothing to be averaged with, so it takes all steps at once.
-        self._table, self.n_passes = (materialize(shards), _PASSES) if n_shards > 1 else (shards, 1)
-
-    def mean_of(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The flattened results of ``function`` on every shard, weighted by the shards' rows."""
-        n_rows = self._n_rows
-
-        def weighted(shards: pa.Array) -> pa.Array:
-            matrices = (_as_matrix(shard.values) for shard in shards)
-            results = [function(matrix).ravel() * len(matrix) / n_rows for matrix in matrices]
-            return pa.array(results, pa.list_(pa.float64()))
-
-        once = F.arrow_udf(weighted, "array<double>").asNondeterministic()
-        return _by_position(self._table, once("features"), F.sum("col"))[0].astype(np.float64)
-
-
-class Network:
-    """One hidden layer over standardised features, fitted with Adam to the given risk."""
-
-    def __init__(
-        self, trusted: np.ndarray, unlabelled: np.ndarray | _Shards, slopes: Slopes, seed: int
-    ):
-        generator = np.random.default_rng(seed)
-        weights = np.concatenate(
-            [
-                generator.normal(0, 0.1, trusted.shape[1] * _HIDDEN_UNITS),
-                np.zeros(_HIDDEN_UNITS),
-                generator.normal(0, 0.1, _HIDDEN_UNITS),
-                np.zeros(1),
+        def descend(networks: list[Network], steps: range, rows: np.ndarray) -> np.ndarray:
+            inputs = projection.inputs(rows["features"])
+            risk = slopes if steps.start else separation_slopes
+            states = [
+                network.descended(risk, own, inputs[np.isin(rows["draw"] % 2, fold)], steps).state
+                for network, own, fold in zip(networks, trusted, folds)
             ]
-        )
-        # The weights, and the running means of their gradients and of those gradients' squares.
-        self._state = np.vstack([weights, np.zeros((2, len(weights)))])
-        self._slopes, self._seed = slopes, seed
-        steps = np.arange(1, _STEPS + 1)
-        is_local = isinstance(unlabelled, np.ndarray)
-        moments = (unlabelled.mean(0), unlabelled.std(0)) if is_local else unlabelled.moments
-        self._centre, self._scale = moments[0], np.maximum(moments[1], _MIN_SCALE)
-        if is_local:
-            self._state = self._descended(trusted, unlabelled, steps)
-        else:
-            for own_steps in np.array_split(steps, unlabelled.n_passes):
-                mixed = unlabelled.mean_of(partial(self._descended, trusted, steps=own_steps))
-                self._state = mixed.reshape(self._state.shape)
-
-    def _descended(
-        self, trusted: np.ndarray, unlabelled: np.ndarray, steps: np.ndarray
-    ) -> np.ndarray:
-        """The state after the numbered steps, whose batches together hold every unlabelled row."""
-        generator = np.random.default_rng([self._seed, steps[0]])
-        n_rows = len(unlabelled)
-        n_turns = math.ceil(len(steps) * min(n_rows, _BATCH_ROWS) / n_rows)
-        order = np.concatenate([generator.permutation(n_rows) for _ in range(n_turns)])
-        weights, mean, square = state = self._state.copy()
-        for step, batch in zip(steps, np.array_split(order, len(steps))):
-            vouched = generator.choice(len(trusted), min(len(trusted), _BATCH_ROWS), replace=False)
-            rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            gradient = self._gradient(weights, trusted[vouched], unlabelled[batch])
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-8)
-        return state
-
-    def _forward(self, weights: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-        inner, inner_bias, outer, outer_bias = _layers(weights)
-        inputs = (features - self._centre) / self._scale
-        hidden = np.maximum(inputs @ inner + inner_bias, 0)
-        return inputs, hidden, _sigmoid(hidden @ outer + outer_bias)
-
-    def _gradient(
-        self, weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray
-    ) -> np.ndarray:
-        inner, _, outer, _ = _layers(weights)
-        inputs, hidden, scores = self._forward(weights, np.vstack([trusted, unlabelled]))
-        at_output = np.concatenate(self._slopes(*np.split(scores, [len(trusted)])))
-        at_hidden = np.outer(at_output, outer) * (hidden > 0)
-        by_layer = [
-            inputs.T @ at_hidden + _WEIGHT_DECAY * inner,
-            at_hidden.sum(axis=0),
-            hidden.T @ at_output + _WEIGHT_DECAY * outer,
-            at_output.sum(keepdims=True),
-        ]
-        return np.concatenate(by_layer, axis=None)
-
-    def score(self, features: np.ndarray) -> np.ndarray:
-        """A number from 0 to 1 for each row."""
-        return self._forward(self._state[0], features)[2]
+            return np.array(states) * (len(rows) / n_rows)
+
+        networks = [self._start] * len(folds)
+        for first in range(0, N_STEPS, _STEPS_PER_PASS):
+            steps = range(first, first + _STEPS_PER_PASS)
+            mixed = self._shards.sum_of(partial(descend, networks, steps))
+            networks = list(map(Network, mixed.reshape(-1, *self._start.state.shape)))
+        return networks
+
+    def held_out_histograms(self) -> np.ndarray:
+        """The trusted rows and all rows by score, best first, as the other half judges them."""
+        projection, separators = self.projection, self.fit(separation_slopes, [1], [0])
+
+        def histograms(rows: np.ndarray) -> np.ndarray:
+            inputs = projection.inputs(rows["features"])
+            for_even, for_odd = (separator.score(inputs) for separator in separators)
+            bins = ((1 - np.where(rows["draw"] % 2, for_odd, for_even)) * _SCORE_BINS).astype(int)
+            groups = bins[rows["trusted"]], bins
+            return np.array([np.bincount(group, minlength=_SCORE_BINS + 1) for group in groups])
+
+        return self._shards.sum_of(histograms).reshape(2, -1)
 
 
 def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -210,37 +166,23 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(max(ratios[best] - errors[best], trusted.sum() / unlabelled.sum()))
 
 
+def _has_words(features: np.ndarray) -> np.ndarray:
+    return features["statistics"][:, 0] > 0
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """The fitted network, or none if there was nothing to learn from, and the estimated prior."""
+    """The estimated prior and, unless there was nothing to learn from, the fitted model."""
 
-    network: Network | None
-    prior: float
+    prior: float = 1.0
+    projection: Projection | None = None
+    network: Network | None = None
 
     def describe(self, texts: pa.Array) -> dict:
         """The score of each text."""
         features = text_features(texts)
-        scores = self.network.score(features) if self.network else np.ones(len(texts))
-        has_words = features[:, 0] > 0
-        return {"score": scores * has_words}
-
-
-def _as_matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1 if len(features) else 0)
-
-
-def _sample(rows: DataFrame, n_rows: int) -> np.ndarray:
-    drawn = rows.orderBy("draw", "features").limit(n_rows).select("features")
-    return _as_matrix(drawn.toArrow()["features"].combine_chunks())
-
-
-def _histogram(rows: DataFrame, network: Network) -> np.ndarray:
-    """How many rows fall into each bin of scores, from the highest down."""
-    score = F.arrow_udf(lambda features: pa.array(network.score(_as_matrix(features))), "double")
-    counts = np.zeros(_SCORE_BINS + 1)
-    for number, n in rows.groupBy(F.floor((1 - score("features")) * _SCORE_BINS)).count().collect():
-        counts[number] = n
-    return counts
+        scores = self.network.score(self.projection.inputs(features)) if self.network else 1.0
+        return {"score": scores * _has_words(features)}
 
 
 def fit_quality(
@@ -264,41 +206,36 @@ def fit_quality(
     """
 
     def describe(texts: pa.Array) -> dict:
-        features = text_features(texts)
-        return {"features": pa.FixedSizeListArray.from_arrays(features.ravel(), features.shape[1])}
+        features, spelled = text_features(texts), texts.cast(pa.large_binary()).to_pylist()
+        return {
+            "digest": [xxh3_128_digest(text, seed) for text in spelled],
+            "features": [record.tobytes() for record in features],
+            "has_words": _has_words(features),
+        }
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     vouched = trusted_ids.select(F.col(id_col).alias("id"), F.lit(True).alias("trusted")).distinct()
-    measured = annotate(texts, "text", describe, "features ARRAY<FLOAT>").select("id", "features")
+    schema = "digest BINARY, features BINARY, has_words BOOLEAN"
+    measured = annotate(texts, "text", describe, schema).where("has_words").drop("text")
+    distinct = (
+        lookup(measured, vouched, "id", "left", like=texts)
+        .groupBy("digest", "features")
+        .agg(F.bool_or("trusted").alias("trusted"))
+    )
     with scratch(docs.sparkSession):
-        unlabelled = materialize(
-            lookup(measured.where("features[0] > 0"), vouched, "id", "left", like=texts)
-            .groupBy("features")
-            .agg(F.bool_or("trusted").alias("trusted"))
-            .withColumn("draw", F.xxhash64(F.lit(seed), "features"))
-        )
-        groups = unlabelled.where("trusted"), unlabelled
-        trusted = _sample(groups[0], sample_rows)
-        if not len(trusted):
-            return QualityModel(None, 1.0)
-
-        histograms = np.zeros((2, _SCORE_BINS + 1))
-        for half in (0, 1):
-            is_seen = F.pmod("draw", F.lit(2)) == half
-            seen = _sample(groups[0].where(is_seen), sample_rows)
-            if len(seen):
-                shards = _Shards(unlabelled.where(is_seen))
-                separator = Network(seen, shards, _separation_slopes, seed)
-                histograms += [_histogram(rows.where(~is_seen), separator) for rows in groups]
-        prior = estimate_prior(*histograms)
-        slopes = partial(non_negative_risk_slopes, prior=prior)
-        network = Network(trusted, _Shards(unlabelled), slopes, seed)
-    return QualityModel(network, prior)
+        shards = _Shards(distinct, texts.count() // _SHARD_ROWS + 1)
+        if not shards.n_trusted:
+            return QualityModel()
+        training = _Training(shards, sample_rows, seed)
+        prior = estimate_prior(*training.held_out_histograms())
+        (network,) = training.fit(partial(non_negative_risk_slopes, prior=prior), [0, 1])
+    return QualityModel(prior, training.projection, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1; the higher, the more the text is like the trusted ones.
 
-    A text that is null or has no word scores 0. Texts of any length are measured whole.
+    A text that is null or has no word scores 0. A text of any length is measured whole, in under
+    40 bytes of memory per character.
     """
     return annotate(docs, text_col, model.describe, "score DOUBLE")

@@ -1,31 +1,85 @@
-"""Statistics of a whole text's characters, words and repetition, which hold for any language."""
+"""What the quality classifier sees of a whole text.
+
+Statistics of its characters, words and repetition tell its form, in any language. The shares of its
+character trigrams and of its words, hashed into buckets, tell what it says and whether it is
+language at all. Each share is kept as one byte, its square root, so a record has a fixed size.
+
+Single buckets are too noisy to learn from. A network gets their principal components over the
+corpus, as in latent semantic analysis, and how much of the text these leave unexplained.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ranksieve.llm.texts import code_points, owners, reduce_each, split_words
+from ranksieve.llm.texts import Words, code_points, owners, reduce_each, split_words, utf8
 
 _PUNCTUATION = ("\n", ".?", ",;:", "!", "\"'()-")
 _LETTER_TESTS = (np.strings.isalpha, np.strings.isupper, np.strings.isdigit, np.strings.isspace)
 
 _REPEATED_RUNS = (1, 2, 5)
 
+_BUCKET_BITS = 8
+_MIXER = np.uint32(0x9E3779B1)
+
+_LEVELS = 255
+_N_STATISTICS = 21
+_N_COMPONENTS = 12
+
+# Statistics that hardly vary in the corpus are not blown up to unit variance.
+_MIN_SCALE = 0.05
+
+# About how much the unexplained part differs between texts.
+_RESIDUAL_SCALE = 0.1
+
+FEATURES = np.dtype([("statistics", "<f4", _N_STATISTICS), ("grams", "u1", 2 << _BUCKET_BITS)])
+
+
+def _shares(classes: np.ndarray, n_classes: int, borders: np.ndarray) -> np.ndarray:
+    """For each text, the share of its positions in each class."""
+    sizes = np.diff(borders)
+    cells = np.repeat(np.arange(len(sizes)) * n_classes, sizes)
+    cells += classes
+    counts = np.bincount(cells, minlength=len(sizes) * n_classes).reshape(-1, n_classes)
+    return counts / np.maximum(sizes, 1)[:, None]
+
+
+def _bucket_levels(hashes: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    shares = _shares(hashes >> np.uint32(32 - _BUCKET_BITS), 1 << _BUCKET_BITS, borders)
+    return np.rint(_LEVELS * np.sqrt(shares))
+
+
+def _trigram_hashes(codes: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """A hash of the three characters from each position, with zeros beyond the text's end."""
+    hashes = codes * _MIXER
+    for _ in range(2):
+        rest = np.append(hashes, np.uint32(0))
+        rest[borders] = 0
+        hashes = (rest[1:] + codes) * _MIXER
+    return hashes
 
-def _character_shares(texts: pa.Array) -> np.ndarray:
+
+def _word_hashes(words: Words) -> np.ndarray:
+    """Each word's bytes as the coefficients of a polynomial, as for a trigram's characters."""
+    data, borders = utf8(words.vocabulary)
+    places = np.arange(len(data)) - borders[:-1].repeat(np.diff(borders))
+    powers = np.full(places.max(initial=0) + 1, _MIXER).cumprod(dtype=np.uint32)
+    return reduce_each(np.add, data * powers[places], borders)[words.ids]
+
+
+def _character_shares(codes: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """The share of symbols, small letters, capitals, digits, spaces and each kind of mark."""
-    codes, borders = code_points(texts)
     characters = np.arange(codes.max(initial=127) + 1, dtype=np.uint32).view("U1")
     members = [test(characters) for test in _LETTER_TESTS]
     members += [list(map(ord, marks)) for marks in _PUNCTUATION]
     classes, n_classes = np.zeros(len(characters), np.uint8), len(members) + 1
     for number, some in enumerate(members, 1):
         classes[some] = number
-    cells = np.repeat(np.arange(len(texts)) * n_classes, np.diff(borders)) + classes.take(codes)
-    counts = np.bincount(cells, minlength=len(texts) * n_classes).reshape(-1, n_classes)
-    return counts / np.maximum(np.diff(borders), 1)[:, None]
+    return _shares(classes[codes], n_classes, borders)
 
 
 def _repeats(doc: np.ndarray, ids: np.ndarray, n_docs: int) -> list[np.ndarray]:
@@ -48,7 +102,7 @@ def _repeats(doc: np.ndarray, ids: np.ndarray, n_docs: int) -> list[np.ndarray]:
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of features per text. All are zero for an empty one."""
+    """One record of ``FEATURES`` per text. All are zero for an empty one."""
     words = split_words(texts)
     doc, n_words = owners(words.borders), np.diff(words.borders)
     spellings = words.vocabulary.cast(pa.large_string())
@@ -62,4 +116,52 @@ def text_features(texts: pa.Array) -> np.ndarray:
     per_word = 1 / np.maximum(n_words, 1)
     sizes = np.log1p([n_words, reduce_each(np.add, lengths, words.borders) * per_word])
     shares = np.array(counts) * per_word
-    return np.hstack([sizes.T, shares.T, _character_shares(texts)]).astype(np.float32)
+    codes, borders = code_points(texts)
+    features = np.zeros(len(texts), FEATURES)
+    features["statistics"] = np.hstack([sizes.T, shares.T, _character_shares(codes, borders)])
+    trigrams = _bucket_levels(_trigram_hashes(codes, borders), borders)
+    features["grams"] = np.hstack([trigrams, _bucket_levels(_word_hashes(words), words.borders)])
+    return features
+
+
+def cross_products(features: np.ndarray) -> np.ndarray:
+    """The sums of all products of two features, with a constant 1 as the first. They add up."""
+    total = 0
+    for some in np.array_split(features, len(features) // 4096 + 1):
+        rows = np.hstack([np.ones((len(some), 1)), some["statistics"], some["grams"] / _LEVELS])
+        total += rows.T @ rows
+    return total
+
+
+@dataclass(frozen=True)
+class Projection:
+    """From records of ``FEATURES`` to a few inputs of about unit variance."""
+
+    centre: np.ndarray
+    scale: np.ndarray
+    components: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def fit(cls, products: np.ndarray) -> Projection:
+        """The projection for a corpus with these ``cross_products``."""
+        centre = products[0, 1:] / products[0, 0]
+        covariance = products[1:, 1:] / products[0, 0] - np.outer(centre, centre)
+        scale = np.sqrt(covariance.diagonal()[:_N_STATISTICS].clip(_MIN_SCALE**2))
+        variances, axes = np.linalg.eigh(covariance[_N_STATISTICS:, _N_STATISTICS:])
+        # The first component that is left out stands for noise, and those near it are damped.
+        noise, *strongest = variances[-_N_COMPONENTS - 1 :].clip(_LEVELS**-2.0)
+        gains = (1 - noise / np.array(strongest)) / np.sqrt(strongest)
+        parts = centre, scale, axes[:, -_N_COMPONENTS:], gains
+        return cls(*(part.astype(np.float32) for part in parts))
+
+    def inputs(self, features: np.ndarray) -> np.ndarray:
+        """Per record: its statistics, its components, and the rest of its trigrams and words."""
+        statistics = (features["statistics"] - self.centre[:_N_STATISTICS]) / self.scale
+        grams = features["grams"] / np.float32(_LEVELS)
+        grams -= self.centre[_N_STATISTICS:]
+        components = grams @ self.components
+        grams -= components @ self.components.T
+        by_kind = grams.reshape(-1, 2, 1 << _BUCKET_BITS)
+        residuals = np.sqrt(np.vecdot(by_kind, by_kind))
+        return np.hstack([statistics, components * self.gains, (residuals - 0.5) / _RESIDUAL_SCALE])

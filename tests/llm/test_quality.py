@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from functools import partial
+from itertools import pairwise
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ranksieve.llm import quality
-from ranksieve.llm.quality import (
-    Network,
-    estimate_prior,
-    fit_quality,
-    non_negative_risk_slopes,
-    score_quality,
-)
+from ranksieve.llm.quality import estimate_prior, fit_quality, score_quality
 from ranksieve.llm.quality_features import text_features
+from ranksieve.llm.quality_network import N_STEPS, Network, layers, non_negative_risk_slopes
 from tests.helpers import frame
-from tests.llm.samples import ODD_TEXTS, as_slice, documents, in_order, prose
+from tests.llm.samples import ODD_TEXTS, as_slice, documents, in_order, prose, words_of
 
 SPOILERS = (str.upper, lambda text: text.replace(" ", " >>> "), lambda text: text[:30] * 20)
 
@@ -27,6 +30,39 @@ def mixed_texts(seeds: range) -> list[str]:
     return [(str if n % 4 else SPOILERS[n % 3])(prose(n, 30 + n % 90)) for n in seeds]
 
 
+def character_class(character: str) -> int:
+    marks = ("\n", ".?", ",;:", "!", "\"'()-")
+    tests = [str.isalpha, str.isupper, str.isdigit, str.isspace, *(x.__contains__ for x in marks)]
+    return max((n for n, test in enumerate(tests, 1) if test(character)), default=0)
+
+
+def counted_statistics(text: str) -> list[float]:
+    words, classes = words_of(text), Counter(map(character_class, text))
+    lengths, per_word = list(map(len, words)), 1 / max(len(words), 1)
+    runs = [[tuple(words[i : i + n]) for i in range(len(words) + 1 - n)] for n in (1, 2, 5)]
+    counts = [
+        *(sum(map(str.isalpha, words)), sum(a == b for a, b in pairwise(words))),
+        *(lengths.count(1), sum(n <= 3 for n in lengths), sum(n >= 15 for n in lengths)),
+        max(Counter(words).values(), default=0),
+        *(len(some) - len(set(some)) for some in runs),
+    ]
+    return [
+        *(math.log1p(len(words)), math.log1p(sum(lengths) * per_word)),
+        *(count * per_word for count in counts),
+        *(classes[n] / max(len(text), 1) for n in range(10)),
+    ]
+
+
+def counted_grams(text: str) -> list[int]:
+    def levels(grams: list) -> list[int]:
+        hashes = (sum(x * 0x9E3779B1**n for n, x in enumerate(gram, 1)) % 2**32 for gram in grams)
+        buckets = Counter(hashed >> 24 for hashed in hashes)
+        return [round(255 * math.sqrt(buckets[n] / max(len(grams), 1))) for n in range(256)]
+
+    trigrams = [map(ord, text[i : i + 3]) for i in range(len(text))]
+    return levels(trigrams) + levels([word.encode() for word in words_of(text)])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [*mixed_texts(range(2000)), *ODD_TEXTS, *["BUY NOW"] * 1000]
@@ -37,11 +73,53 @@ def model(spark):
 def test_features_count_words_and_repeats_within_each_text():
     texts = ["a a b a a b", "", "a a b a a b", "É1"]
     features = text_features(as_slice(texts))
-    np.testing.assert_allclose(6 * features[0, 2:11], [6, 2, 6, 6, 0, 4, 4, 2, 0], rtol=1e-6)
-    assert not features[1].any()
+    shares = features["statistics"][0, 2:11]
+    np.testing.assert_allclose(6 * shares, [6, 2, 6, 6, 0, 4, 4, 2, 0], rtol=1e-6)
+    assert not any(features[1].tobytes())
     assert (features == [text_features(as_slice([text]))[0] for text in texts]).all()
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"aÉ7\n.,!(語# ", "a b ", "x" * 15])), min_size=1))
+def test_features_equal_a_direct_count(fragments):
+    texts = list(map("".join, fragments))
+    for text, (statistics, grams) in zip(texts, text_features(as_slice(texts))):
+        np.testing.assert_allclose(statistics, counted_statistics(text), rtol=1e-6)
+        assert grams.tolist() == counted_grams(text)
+
+
+def test_scores_equal_the_model_worked_out_for_one_text(spark, model):
+    texts, projection = mixed_texts(range(3000, 3012)), model.projection
+    inner, inner_bias, outer, (outer_bias,) = layers(model.network.state[0])
+    for text, row in zip(texts, in_order(score_quality(documents(spark, texts), model))):
+        features = [*counted_statistics(text), *(level / 255 for level in counted_grams(text))]
+        statistics, grams = np.split(features - projection.centre, [21])
+        along = np.linalg.lstsq(projection.components, grams)[0]
+        unexplained = np.split(grams - projection.components @ along, 2)
+        inputs = [
+            *statistics / projection.scale,
+            *along * projection.gains,
+            *(10 * math.hypot(*part) - 5 for part in unexplained),
+        ]
+        hidden = [max(np.dot(inputs, unit) + bias, 0) for unit, bias in zip(inner.T, inner_bias)]
+        logit = np.dot(hidden, outer) + outer_bias
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-5)
+
+
+def test_random_letters_are_rejected_although_they_are_shaped_like_prose(spark):
+    random, vocabulary = Random(0), prose("words", 300).split()
+    weights = [1 / rank for rank in range(1, 301)]
+    texts = [" ".join(random.choices(vocabulary, weights, k=60 + n % 90)) for n in range(2400)]
+    for n in range(0, len(texts), 20):
+        texts[n] = re.sub("[a-z]", lambda _: random.choice(ascii_lowercase), texts[n])
+    trusted = frame(spark, "doc_id BIGINT", zip(range(1, 2000, 2)))
+
+    model = fit_quality(documents(spark, texts[:2000]), trusted)
+
+    scores = model.describe(as_slice(texts[2000:]))["score"]
+    assert list(scores >= 0.3) == [bool(n % 20) for n in range(400)]
+
+
 @pytest.mark.parametrize("shift", [3, -3])
 def test_slopes_descend_the_risk_or_lift_its_negative_part(shift):
     def scores(logits):
@@ -60,7 +138,8 @@ def test_slopes_descend_the_risk_or_lift_its_negative_part(shift):
 
 def test_the_risk_stays_non_negative_where_the_model_could_memorise():
     trusted, unlabelled = np.split(np.random.default_rng(0).normal(size=(230, 40)), [30])
-    network = Network(trusted, unlabelled, partial(non_negative_risk_slopes, prior=0.5), seed=0)
+    slopes = partial(non_negative_risk_slopes, prior=0.5)
+    network = Network.untrained(40, seed=0).descended(slopes, trusted, unlabelled, range(N_STEPS))
     assert network.score(unlabelled).mean() - 0.5 * network.score(trusted).mean() > -0.02
 
 
@@ -79,13 +158,12 @@ def test_one_rare_text_shapes_the_fit_however_few_trusted_rows_are_sampled(spark
     texts = [*(prose(n, 30 + n % 90) for n in range(600)), "7 7 7 #### " * 40]
     trusted = frame(spark, "doc_id BIGINT", [(n,) for n in range(0, 600, 2)])
 
-    network = fit_quality(documents(spark, texts), trusted, sample_rows=60).network
+    model = fit_quality(documents(spark, texts), trusted, sample_rows=60)
 
-    features = text_features(as_slice(texts))
-    distinct = np.unique(features, axis=0)
-    np.testing.assert_allclose(network._centre, distinct.mean(axis=0), atol=1e-4)
-    np.testing.assert_allclose(network._scale, distinct.std(axis=0).clip(0.05), atol=1e-4)
-    assert network.score(features)[-1] < 0.3
+    statistics, projection = text_features(as_slice(texts))["statistics"], model.projection
+    np.testing.assert_allclose(projection.centre[:21], statistics.mean(axis=0), atol=1e-4)
+    np.testing.assert_allclose(projection.scale, statistics.std(axis=0).clip(0.05), atol=1e-4)
+    assert model.describe(as_slice(texts))["score"][-1] < 0.3
 
 
 def test_shards_that_are_fitted_apart_learn_the_same_verdicts(spark, monkeypatch):
