@@ -10,7 +10,10 @@
    That linear step ties a large group into one *core*, which needs no further comparison.
 5. The members of crowded neighbourhoods are then bucketed anew, exactly, by their rarest shingles
    (prefix filtering; Xiao et al., 2008). That separates documents which only share boilerplate.
-   In those neighbourhoods, whatever is outside the core meets every block, so no link is missed.
+6. Pages that fill in one template have no rare shingles. In their neighbourhoods, the *outsiders*
+   of the largest component meet a sample of all members. Components are merged, and those still
+   outside meet a sample four times as large, until that is everything; so no link is missed. The
+   more pages a template has, the more of them drop out after the first sample.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ranksieve.llm.overlaps import similar_pairs
 from ranksieve.llm.signatures import Similarity, with_bands, with_shingles
 from ranksieve.llm.texts import borders_of, owners, unused_name
-from ranksieve.operators.graph.components import connected_components
+from ranksieve.operators.graph.components import component_labels, connected_components, unite
 from ranksieve.operators.skew import HotKeys, lookup
 from ranksieve.workspace import materialize, measure, scratch
 
@@ -33,6 +37,11 @@ _MEMBER_WEIGHT = 128
 
 _MATRIX_CELLS = 1 << 22
 
+# Where outsiders are many, each side of a tile takes up to this many blocks.
+_WIDE_BLOCKS = 16
+
+_SAMPLE_GROWTH = 4
+
 
 def _links(sets: pa.ListArray, percent: int) -> np.ndarray:
     """Which of the sets reach the threshold with which, as a square matrix."""
@@ -131,30 +140,87 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _compare_undecided(cores: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
-    """Find all links among the ids of ``cores``, but for those within a known ``core``."""
-    rarest = _rarest_shingles(sets.join(cores, "id", "left_semi"), percent)
-    members = _neighbourhoods(materialize(rarest.selectExpr("id", _weight(size), "bucket")))
-    members = members.join(cores, "id")
+def _compare_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Let each of a neighbourhood's ``n_probes`` sides meet each of its ``n_targets`` sides.
+
+    A member is on the sides ``probe`` and ``target``, unless these are null. Returns a link per
+    member and tile.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sides = [np.flatnonzero(tile[side]) for side in ("is_probe", "is_target")]
+        shingles, root = tile["shingles"].combine_chunks(), np.arange(len(tile))
+        for a, b in similar_pairs(*map(shingles.take, sides), percent):
+            root = unite(root, sides[0][a], sides[1][b])
+        return pa.table({"src": tile["id"], "dst": tile["id"].take(root)})
+
+    as_probe = "transform(sequence(0, n_targets - 1), other -> probe * n_targets + other)"
+    as_target = "transform(sequence(0, n_probes - 1), other -> other * n_targets + target)"
+    tiles = f"array_union(nvl2(probe, {as_probe}, array()), nvl2(target, {as_target}, array()))"
+    return materialize(
+        members.where("coalesce(probe, target) IS NOT NULL")
+        .join(sets, "id")
+        .selectExpr("*", f"explode({tiles}) AS tile")
+        .selectExpr(
+            *("leader", "tile", "id", "shingles"),
+            "probe <=> tile div n_targets AS is_probe",
+            "target <=> tile % n_targets AS is_target",
+        )
+        .groupBy("leader", "tile")
+        .applyInArrow(compare, "src BIGINT, dst BIGINT")
+    )
+
+
+def _layouts(members: DataFrame, size: int, n_sampled: int) -> DataFrame:
+    """For each neighbourhood with outsiders: its ``main_core``, and the sides to deal it into.
+
+    ``n_targets`` of its ``n_sides`` are met in this round: all, if the outsiders fill only one.
+    """
     largest = "max(struct(if(core IS NULL, 0, weight) AS weight, core)) AS largest"
-    layouts = materialize(
+    side = f"least(greatest(outside, {size}), {_WIDE_BLOCKS * size})"
+    return (
         members.groupBy("leader", "core")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("leader")
         .agg(F.sum("weight").alias("weight"), F.expr(largest))
+        .selectExpr("*", "weight - largest.weight AS outside")
+        .where("outside > 0")
+        .selectExpr("*", f"if(weight <= 2 * {side}, weight, {side}) AS side")
         .selectExpr(
             *("leader", "largest.core AS main_core"),
-            f"ceil((weight - largest.weight) / {size}) AS n_probes",
-            f"ceil(largest.weight / {size}) AS n_core",
+            *("ceil(outside / side) AS n_probes", "ceil(weight / side) AS n_sides"),
         )
-        .where("n_probes > 0")
+        .selectExpr("*", f"if(n_probes = 1, n_sides, least(n_sides, {n_sampled})) AS n_targets")
     )
-    draw = "xxhash64(leader, id)"
-    dealt = lookup(members, layouts, "leader").selectExpr(
-        *("leader", "id", "n_probes", "n_probes + n_core AS n_blocks"),
-        f"if(core = main_core, n_probes + pmod({draw}, n_core), pmod({draw}, n_probes)) AS block",
-    )
-    return _compare_blocks(dealt, sets, percent)
+
+
+def _with_undecided_links(
+    links: DataFrame, cores: DataFrame, sets: DataFrame, percent: int, size: int
+) -> DataFrame:
+    """Add to ``links`` whatever connects the ids of ``cores``, but for those of one ``core``."""
+    rarest = _rarest_shingles(sets.join(cores, "id", "left_semi"), percent)
+    members = _neighbourhoods(materialize(rarest.selectExpr("id", _weight(size), "bucket")))
+    draw, n_sampled = "xxhash64(leader, id)", 1
+    while True:
+        members = members.select("leader", "id", "weight").join(cores, "id", "left")
+        layouts, seen = measure(
+            _layouts(members, size, n_sampled),
+            materialize,
+            n_open="count(*)",
+            n_unfinished="count_if(n_targets < n_sides)",
+        )
+        dealt = lookup(members, layouts, "leader").selectExpr(
+            "*",
+            f"if(core = main_core, NULL, pmod({draw}, n_probes)) AS probe",
+            f"if(pmod({draw}, n_sides) < n_targets, pmod({draw}, n_sides), NULL) AS target",
+        )
+        if seen["n_open"]:
+            links = links.union(_compare_across(dealt, sets, percent))
+        if not seen["n_unfinished"]:
+            return links
+        members = materialize(dealt.where("n_targets < n_sides"))
+        cores = component_labels(links.where("src != dst")).toDF("id", "core")
+        n_sampled *= _SAMPLE_GROWTH
 
 
 def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
@@ -171,15 +237,16 @@ def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int, size: in
         "if(id = leader, 0, pmod(xxhash64(leader, id), coalesce(n_blocks, 1))) AS block",
     )
     compared = _compare_blocks(dealt, sets, percent)
-    if seen["n_unfinished"]:
-        # Of several cores that hold a member, that of the largest neighbourhood names it.
-        cores = materialize(
-            lookup(compared, crowded.where("n_blocks > 2"), "leader")
-            .groupBy("id")
-            .agg(F.expr("max(if(in_core, struct(n_blocks, leader), NULL)).leader AS core"))
-        )
-        compared = compared.union(_compare_undecided(cores, sets, percent, size))
-    return compared.selectExpr("id AS src", "root AS dst")
+    links = compared.selectExpr("id AS src", "root AS dst")
+    if not seen["n_unfinished"]:
+        return links
+    # Of several cores that hold a member, that of the largest neighbourhood names it.
+    cores = materialize(
+        lookup(compared, crowded.where("n_blocks > 2"), "leader")
+        .groupBy("id")
+        .agg(F.expr("max(if(in_core, struct(n_blocks, leader), NULL)).leader AS core"))
+    )
+    return _with_undecided_links(links, cores, sets, percent, size)
 
 
 def near_duplicate_classes(
@@ -222,7 +289,8 @@ def near_duplicate_classes(
         members = _neighbourhoods(
             representatives.selectExpr("id", _weight(block_shingles), "explode(bands) AS bucket")
         )
-        wanted = texts.join(members.select("id").hint("shuffle_hash"), "id", "left_semi")
+        candidates = members.select("id").hint("shuffle_hash")
+        wanted = texts.join(candidates, "id", "left_semi")
         sets = materialize(
             with_shingles(wanted, similarity)
             .dropDuplicates(["id", "digest"])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 from random import Random
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from ranksieve.llm import near_duplicates
+from ranksieve.llm import near_duplicates, overlaps
 from ranksieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from ranksieve.llm.signatures import Similarity, min_max_signatures, shingle_sets
 from tests.helpers import frame, rows_of
@@ -31,9 +35,10 @@ def shingles(text: str | None) -> set[tuple]:
 
 
 def all_pairs_classes(texts: list[str | None], percent: int) -> list[tuple]:
-    sets, component = list(map(shingles, texts)), list(range(len(texts)))
+    numbers, component = {}, list(range(len(texts)))
+    sets = [{numbers.setdefault(x, len(numbers)) for x in shingles(text)} for text in texts]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and 100 * len(a & b) >= percent * len(a | b):
+        if a and component[i] != component[j] and 100 * len(a & b) >= percent * len(a | b):
             low, high = sorted([component[i], component[j]])
             component = [low if label == high else label for label in component]
     return [(i, len(sets[i]), label, label == i) for i, label in enumerate(component)]
@@ -46,18 +51,46 @@ def edited(text: str, n_edits: int, random: Random) -> str:
     return " ".join(words)
 
 
-def components_and_work(spark, texts: list[str]) -> tuple[list[int], list[int]]:
+def template_pages(n_pages: int, n_slots: int) -> list[str]:
+    """One text of 200 words, with slots that each take one of four words."""
+    random, words, pages = Random(n_slots), prose(9, 200).split(), []
+    for _ in range(n_pages):
+        words[10 : 15 * n_slots : 15] = random.choices(["red", "green", "blue", "grey"], k=n_slots)
+        pages.append(" ".join(words))
+    return pages
+
+
+def components_and_work(spark, texts: list[str], size: int = 5000) -> tuple[list[int], list[int]]:
     """Each text's component, and how many sets were sent to tiles in each step."""
-    compare, n_compared = near_duplicates._compare_blocks, []
+    n_compared = Counter()
+
+    def counting(name: str):
+        compare = getattr(near_duplicates, name)
+
+        def counted(*arguments):
+            compared = compare(*arguments)
+            n_compared[name] += compared.count()
+            return compared
+
+        n_compared[name] = 0
+        return patch.object(near_duplicates, name, counted)
+
+    with counting("_compare_blocks"), counting("_compare_across"):
+        found = near_duplicate_classes(documents(spark, texts), block_shingles=size)
+    return [row[2] for row in rows_of(found)], list(n_compared.values())
 
-    def counting(*arguments):
-        compared = compare(*arguments)
-        n_compared.append(compared.count())
-        return compared
 
-    with patch.object(near_duplicates, "_compare_blocks", counting):
-        found = near_duplicate_classes(documents(spark, texts), block_shingles=5000)
-    return [row[2] for row in rows_of(found)], n_compared
+SETS = st.lists(st.sets(st.integers(0, 12), min_size=1), max_size=40)
+
+
+@settings(deadline=None)
+@given(SETS, SETS, st.integers(1, 100), st.integers(1, 300))
+def test_similar_pairs_equal_intersecting_every_pair(probes, targets, percent, n_cells):
+    sides = [pa.array(map(list, sets), pa.list_(pa.int64())) for sets in (probes, targets)]
+    with patch.multiple(overlaps, _MATRIX_CELLS=n_cells, _STRIP_CELLS=n_cells):
+        found = [pair for some in overlaps.similar_pairs(*sides, percent) for pair in zip(*some)]
+    pairs = product(enumerate(probes), enumerate(targets))
+    assert found == [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
 
 
 def test_both_extremes_estimate_the_similarity_without_bias():
@@ -112,6 +145,21 @@ class TestCrowdedBuckets:
         assert n_compared[1] <= len(texts)
 
 
+def test_twice_the_pages_of_a_template_cost_about_twice_the_comparisons(spark):
+    pages = template_pages(2400, n_slots=10)
+    components, half = components_and_work(spark, pages[:1200])
+    _, whole = components_and_work(spark, pages)
+    assert components == [row[2] for row in all_pairs_classes(pages[:1200], 80)]
+    assert half[1] and whole[1] < 2.5 * half[1]
+
+
+def test_template_pages_that_are_seldom_alike_lose_no_link_between_rounds(spark):
+    pages = template_pages(400, n_slots=12)
+    expected = [row[2] for row in all_pairs_classes(pages, 80)]
+    assert 100 < len(set(expected)) < 300
+    assert components_and_work(spark, pages, size=1500)[0] == expected
+
+
 def test_dropping_keeps_the_first_of_each_group_with_its_columns(spark):
     a, b = prose(1, 100), prose(2, 100)
     rows = [(3, a), *[(2, f"{a} more")] * 2, (4, b), (4, a), (5, b), (None, a), (6, None)]
