@@ -3,13 +3,18 @@
 This is ALERGIA (Carrasco and Oncina, 1994). The examples form a prefix tree with counts. From the
 root outwards, a state is merged into an earlier one if Hoeffding's bound cannot tell apart what
 follows the two. A fixed prefix stays a chain of states, and a random body folds into a loop.
+
+A state's counts are smoothed towards its shares of digits, capitals and small letters, by as much
+as it has seen distinct symbols (Witten and Bell, 1991). So a few examples are generalised to their
+character classes rather than memorised.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase, digits
 
 ALPHABET = f"{digits}{ascii_uppercase}{ascii_lowercase}+/_.=-"
@@ -22,26 +27,27 @@ _CLASSES = (digits, ascii_uppercase, ascii_lowercase)
 # The count that every symbol is granted in every state.
 _SMOOTHING = 0.1
 
+# Each distinct symbol that a state has seen spreads this count over its class.
+_NOVELTY = 2
+
 
 class _State:
-    """How often each symbol, or the end, followed a prefix, and where each symbol leads."""
+    """How often each symbol, or the end, followed a prefix, and where each symbol leads.
 
-    def __init__(self):
-        self.counts: Counter[str] = Counter()
-        self.next: dict[str, _State] = {}
+    The tree grows only where it is visited, so a long example is never a chain of states at once.
+    """
 
+    def __init__(self, examples: Sequence[str], depth: int = 0):
+        self._examples, self._depth = examples, depth
+        self.counts = Counter([example[depth : depth + 1] or _END for example in examples])
 
-def _prefix_tree(examples: Sequence[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for symbol in example:
-            state.counts[symbol] += 1
-            if symbol not in state.next:
-                state.next[symbol] = _State()
-            state = state.next[symbol]
-        state.counts[_END] += 1
-    return root
+    @cached_property
+    def next(self) -> dict[str, _State]:
+        """The states that follow."""
+        by_symbol = defaultdict(list)
+        for example in self._examples:
+            by_symbol[example[self._depth : self._depth + 1]].append(example)
+        return {s: _State(examples, self._depth + 1) for s, examples in by_symbol.items() if s}
 
 
 def _compatible(kept: _State, tree: _State, significance: float) -> bool:
@@ -65,7 +71,8 @@ def _fold(kept: _State, tree: _State) -> None:
     while pairs:
         target, source = pairs.pop()
         target.counts.update(source.counts)
-        for symbol, child in source.next.items():
+        while source.next:
+            symbol, child = source.next.popitem()
             if target.next.setdefault(symbol, child) is not child:
                 pairs.append((target.next[symbol], child))
 
@@ -74,7 +81,7 @@ def _merged_states(root: _State, significance: float) -> dict[_State, int]:
     """The states that remain, numbered. The best-attested candidate is always tried first."""
     kept = {root: 0}
     while frontier := [(at, s, to) for at in kept for s, to in at.next.items() if to not in kept]:
-        parent, symbol, state = max(frontier, key=lambda edge: edge[2].counts.total())
+        parent, symbol, state = max(frontier, key=lambda edge: (edge[2].counts.total(), edge[1]))
         alike = (other for other in (parent, *kept) if _compatible(other, state, significance))
         if target := next(alike, None):
             parent.next[symbol] = target
@@ -84,27 +91,52 @@ def _merged_states(root: _State, significance: float) -> dict[_State, int]:
     return kept
 
 
+def _log_probabilities(counts: Counter[str]) -> dict[str, float]:
+    """The smoothed distribution over all symbols of a state with these counts."""
+    weights = {symbol: counts[symbol] + _SMOOTHING for symbol in ALPHABET + _END}
+    for symbols in _CLASSES:
+        n_distinct = sum(counts[symbol] > 0 for symbol in symbols)
+        for symbol in symbols:
+            weights[symbol] += _NOVELTY * n_distinct / len(symbols)
+    total = sum(weights.values())
+    return {symbol: math.log(weight / total) for symbol, weight in weights.items()}
+
+
 class Format:
-    """The automaton inferred from examples. Without any, all symbols are equally likely."""
+    """The automaton inferred from examples. Without any, all symbols are equally likely.
+
+    ``worst_fit`` is the least log-likelihood per character of any example, each judged without its
+    own counts, as an unseen token would be.
+    """
 
     def __init__(self, examples: Sequence[str], significance: float = 0.05):
-        numbers = _merged_states(_prefix_tree(sorted(examples)), significance)
-        self._steps: list[dict[str, tuple[float, int]]] = []
-        for state in numbers:
-            total = state.counts.total() + _SMOOTHING * len(ALPHABET + _END)
-            self._steps.append(
-                {
-                    symbol: (
-                        math.log((state.counts[symbol] + _SMOOTHING) / total),
-                        numbers[state.next.get(symbol, state)],
-                    )
-                    for symbol in ALPHABET + _END
-                }
-            )
+        numbers = _merged_states(_State(sorted(examples)), significance)
+        self.counts = [state.counts for state in numbers]
+        self._steps = [
+            {
+                symbol: (log_probability, numbers[state.next.get(symbol, state)])
+                for symbol, log_probability in _log_probabilities(state.counts).items()
+            }
+            for state in numbers
+        ]
         self.n_states = len(numbers)
         self.min_length = min(map(len, examples), default=0)
-        fits = (self.log_likelihood(example) / len(example) for example in examples)
-        self.worst_fit = min(fits, default=-math.inf)
+        self.worst_fit = min(map(self._held_out_fit, examples), default=-math.inf)
+
+    def _path(self, token: str) -> Iterator[tuple[int, str]]:
+        state = 0
+        for symbol in token + _END:
+            yield state, symbol
+            state = self._steps[state][symbol][1]
+
+    def _held_out_fit(self, example: str) -> float:
+        own_counts, total = defaultdict(Counter), 0.0
+        for state, symbol in self._path(example):
+            own_counts[state][symbol] += 1
+        for state, own in own_counts.items():
+            chances = _log_probabilities(self.counts[state] - own)
+            total += sum(n * chances[symbol] for symbol, n in own.items())
+        return total / len(example)
 
     def log_likelihood(self, token: str) -> float:
         """The natural logarithm of the probability that the automaton writes ``token``."""

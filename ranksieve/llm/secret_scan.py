@@ -42,12 +42,8 @@ PUBLISHED_FORMATS = {
     "stripe": ("sk_live_", ascii_letters + digits, 24),
 }
 
-# Fewer examples than this would be memorised, not generalised.
-MIN_EXAMPLES = 20
-
-# With the examples per kind, these two bound what is collected for inference.
+# With the examples per kind, this bounds the rows that are collected for inference.
 MAX_KINDS = 100
-MAX_EXAMPLE_CHARS = 256
 
 # A token may fit a format worse than the format's worst example by this many nats per character.
 _FIT_SLACK = 0.1
@@ -162,7 +158,7 @@ class SecretScanner:
         self.formats = {
             kind: Format(tokens)
             for kind, tokens in sorted(examples.items())
-            if len(tokens) >= MIN_EXAMPLES
+            if tokens
         }
         self._ordinary = self.formats.pop(ORDINARY, None) or Format([])
         self._ordinary_short = self.formats.pop(ORDINARY_SHORT, self._ordinary)
@@ -215,7 +211,7 @@ class SecretScanner:
 
 def _sample(tokens: DataFrame, per_kind: int) -> defaultdict[str, list[str]]:
     """At most ``per_kind`` distinct tokens of each kind, drawn by hash where they lie."""
-    usable = F.col("token").rlike(rf"\A[{ALPHABET}]{{1,{MAX_EXAMPLE_CHARS}}}\z")
+    usable = F.col("token").rlike(rf"\A[{ALPHABET}]+\z")
     trimmed = tokens.select("kind", F.btrim("token", F.lit(".")).alias("token"))
     distinct = trimmed.where(usable & F.col("kind").isNotNull()).distinct()
     with scratch(tokens.sparkSession):
@@ -242,7 +238,7 @@ def learn_formats(
     """Infer a scanner from rows of ``kind`` and ``token``, and from the ``published`` formats.
 
     Each of at most ``MAX_KINDS`` kinds is fitted on a sample of up to ``examples_per_kind``
-    distinct tokens. Nulls, and tokens that are empty, too long or outside the alphabet, are unused.
+    distinct tokens. Nulls, and tokens that are empty or outside the alphabet, are unused.
     """
     examples = _sample(tokens, examples_per_kind)
     for kind, (prefix, alphabet, length) in published.items():

@@ -5,15 +5,17 @@ Every credential in this file is made up for the test.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from random import Random
-from string import ascii_letters, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ranksieve.llm.formats import Format
+from ranksieve.llm.formats import ALPHABET, Format
 from ranksieve.llm.secret_scan import (
     SecretScanner,
     labelled_tokens,
@@ -123,6 +125,72 @@ def test_redaction_masks_values_and_nothing_else(spark, scanner):
     assert [row.text for row in redacted] == [*changes.values(), *ODD_TEXTS]
 
 
-def test_unusable_and_too_few_examples_teach_nothing(spark):
-    rows = [(None, "abc"), ("a", None), ("a", ""), ("a", "é" * 20), *[("a", made_up(1))] * 50]
-    assert not learn_formats(frame(spark, "kind STRING, token STRING", rows), published={}).formats
+def test_unusable_examples_teach_nothing(spark):
+    rows = [(None, "abc"), ("a", None), ("a", ""), ("a", "é" * 20), *[("b", made_up(1))] * 50]
+    scanner = learn_formats(frame(spark, "kind STRING, token STRING", rows), published={})
+    assert list(scanner.formats) == ["b"]
+
+
+@pytest.mark.parametrize(("n_examples", "n_chars"), [(1, 20), (10, 20), (30, 800), (2, 50_000)])
+def test_few_and_very_long_examples_are_learned(spark, n_examples, n_chars):
+    texts = [f"token={made_up(n, n=n_chars)}" for n in range(n_examples)]
+    texts += [f"{prose(n, 30)} {long_word(n)}" for n in range(200)]
+    scanner = learn_formats(labelled_tokens(documents(spark, texts)))
+    assert all(scanner.scan(made_up(n, n=n_chars)) for n in range(1000, 1020))
+    assert not scanner.scan(" ".join([prose(-1, 5000), *map(long_word, range(500, 900))]))
+
+
+def merged_by_definition(examples: list[str]) -> tuple[list[str], dict, dict]:
+    """The kept states, all counts and all edges, from a whole prefix tree with named states."""
+    prefixes = {x[:n] for x in examples for n in range(len(x) + 1)}
+    counts = {p: Counter(f"{x}$"[len(p)] for x in examples if x.startswith(p)) for p in prefixes}
+    edges = {p: {s: p + s for s in sorted(counts[p]) if s != "$"} for p in prefixes}
+
+    def alike(a: str, b: str) -> bool:
+        n, m = counts[a].total(), counts[b].total()
+        bound = math.sqrt(math.log(2 / 0.05) / 2) * (n**-0.5 + m**-0.5)
+        events = [*ALPHABET, "$", digits, ascii_uppercase, ascii_lowercase]
+        gaps = (abs(sum(counts[a][s] / n - counts[b][s] / m for s in event)) for event in events)
+        onwards = (alike(edges[a][s], to) for s, to in edges[b].items() if s in edges[a])
+        return bound >= 1 or max(gaps) <= bound and all(onwards)
+
+    def fold(a: str, b: str) -> None:
+        counts[a] += counts[b]
+        for symbol, to in edges[b].items():
+            if edges[a].setdefault(symbol, to) != to:
+                fold(edges[a][symbol], to)
+
+    kept = [""]
+    while frontier := [(a, s, to) for a in kept for s, to in edges[a].items() if to not in kept]:
+        parent, symbol, state = max(frontier, key=lambda edge: (counts[edge[2]].total(), edge[1]))
+        edges[parent][symbol] = next((a for a in (parent, *kept) if alike(a, state)), state)
+        if edges[parent][symbol] == state:
+            kept.append(state)
+        else:
+            fold(edges[parent][symbol], state)
+    return kept, counts, edges
+
+
+def chance_by_definition(counts: Counter, symbol: str) -> float:
+    def weight(s: str) -> float:
+        own = next((x for x in (digits, ascii_uppercase, ascii_lowercase) if s in x), "")
+        return counts[s] + 0.1 + sum(2 / len(own) for other in own if counts[other])
+
+    return weight(symbol) / sum(map(weight, f"{ALPHABET}$"))
+
+
+@pytest.mark.parametrize("n_examples", [3, 40, 300])
+@pytest.mark.parametrize("prefixes", [[""], ["key_"], ["ab-", "XY."]])
+def test_merging_and_likelihoods_follow_their_definitions(prefixes, n_examples):
+    tokens = [made_up(n, prefixes[n % len(prefixes)], "012", n % 7 + 2) for n in range(310)]
+    kept, counts, edges = merged_by_definition(tokens[:n_examples])
+
+    form = Format(tokens[:n_examples])
+
+    assert form.counts == [counts[state] for state in kept]
+    for token in [*tokens[300:], "Unlike+any"]:
+        state, chance = "", 1.0
+        for symbol in f"{token}$":
+            chance *= chance_by_definition(counts[state], symbol)
+            state = edges[state].get(symbol, state)
+        assert form.log_likelihood(token) == pytest.approx(math.log(chance))
