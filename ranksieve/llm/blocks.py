@@ -36,7 +36,7 @@ def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nda
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Sorted batches, cut anew so that no group is split. Small groups still come many at a time."""
+    """Sorted batches, cut anew so that no group is split. Small groups come many at a time."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         seam = [part[-1:] for part in held[-1:]]

@@ -201,9 +201,9 @@ def predict_languages(
     """Add ``lang_pred``, its probability as ``score``, and whether it is ``ambiguous``.
 
     A prediction is ambiguous if it leads the runner-up by less than ``min_lead``, as for very short
-    or mixed texts. A tie goes to the first language by name. Texts of any length are read whole.
-    A text that is null or has no letter is ``und``, with score 0 and ambiguous, and so is every
-    text if the model has no language.
+    or mixed texts. A tie goes to the first language by name. A text of any length is read whole, in
+    under 40 bytes of memory per character. A text that is null or has no letter is ``und``, with
+    score 0 and ambiguous, and so is every text if the model has no language.
     """
     schema = "lang_pred STRING, score DOUBLE, ambiguous BOOLEAN"
     return annotate(docs, text_col, partial(model.describe, min_lead=min_lead), schema)

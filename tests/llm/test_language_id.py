@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -44,6 +47,49 @@ def test_a_bit_counts_by_its_accuracy_for_the_language():
     assert decode(margins, code, np.array([[1, 0.1], [1, 1]])).argmax() == 0
 
 
+def counted_buckets(text: str) -> tuple[Counter, int]:
+    """The buckets of a text's n-grams, and its length once it is folded."""
+    folded = " " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    buckets = Counter()
+    for start in range(len(folded)):
+        hashed = 1
+        for character in folded[start : start + 3]:
+            hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+            buckets[hashed >> 16] += 1
+    return buckets, len(folded)
+
+
+def test_a_bit_between_two_languages_is_their_naive_bayes_ratio(spark):
+    rows = [(prose(1, 80, "abcd"), "x"), (prose(2, 50, "cdé"), "y")]
+    x, y = (counted_buckets(text)[0] for text, _ in rows)
+    ratios = {
+        b: math.log((x[b] / x.total() + 0.01 / 2**16) / (y[b] / y.total() + 0.01 / 2**16))
+        for b in x | y
+    }
+    typical = np.mean([abs(np.mean([ratios[b] for b in own.elements()])) for own in (x, y)])
+
+    (weights,) = fit_languages(frame(spark, LABELLED, rows)).classifiers
+
+    expected = [4 * ratios.get(bucket, 0) / typical for bucket in range(len(weights))]
+    np.testing.assert_allclose(weights, expected, atol=1e-5)
+
+
+def test_predictions_equal_decoding_one_text_bit_by_bit(model):
+    letters = "".join(LETTERS.values())
+    texts = [prose(n, 1 + n % 7, letters[3 * n :][:14]).title() for n in range(30)]
+    found = model.describe(as_slice(texts), 0.5)
+    for text, lang, score in zip(texts, found["lang_pred"].to_pylist(), found["score"]):
+        buckets, n_chars = counted_buckets(text)
+        sums = [sum(weights[b] for b in buckets.elements()) for weights in model.classifiers]
+        margins = [total / (3 * (n_chars + 60)) for total in sums]
+        odds = {}
+        for name, word, accuracy in zip(model.languages, model.code, model.accuracy):
+            losses = [math.log1p(math.exp(-bit * margin)) for bit, margin in zip(word, margins)]
+            odds[name] = math.exp(-len(word) * np.average(losses, weights=accuracy))
+        assert lang == max(odds, key=odds.get)
+        assert score == pytest.approx(odds[lang] / sum(odds.values()), abs=1e-4)
+
+
 def test_unseen_texts_get_their_language(spark, model):
     langs = [*LETTERS] * 10
     texts = [prose(n, 40, LETTERS[lang]).title() for n, lang in enumerate(langs)]

@@ -121,10 +121,10 @@ def test_a_term_without_weight_finds_nothing(spark, folder):
     assert search_index(index, frame(spark, ITEMS, [(1, "the")])).isEmpty()
 
 
-@pytest.mark.parametrize(("texts", "items"), [([], [(1, "a")]), ([None, "?"], [(1, "a")]), ("a", [])])
+@pytest.mark.parametrize(("texts", "items"), [([], ["a"]), ([None, "?"], ["a"]), (["a"], [])])
 def test_without_documents_or_queries_nothing_is_found(spark, folder, texts, items):
     index = build_index(documents(spark, texts), folder)
-    assert search_index(index, frame(spark, ITEMS, items)).collect() == []
+    assert search_index(index, frame(spark, ITEMS, enumerate(items))).collect() == []
 
 
 def test_an_index_is_neither_overwritten_nor_opened_unfinished(spark, tmp_path):

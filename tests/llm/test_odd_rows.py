@@ -29,7 +29,7 @@ OPERATORS = {
     "runs": find_runs,
     "secrets": lambda docs: scan_secrets(docs, SecretScanner({})),
 }
-WORKING_NAMES = ("found", "FOUND_", "redacted", "features", "bits", "id", "a.b")
+WORKING_NAMES = ("found", "FOUND_", "redacted", "features", "bits", "id", "a.b", "_salt")
 RESULT_NAMES = ("score", "kept", "labels", "leaks", "secrets", "n_words", "lang_pred", "runs")
 
 

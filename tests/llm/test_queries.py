@@ -12,12 +12,13 @@ import pytest
 
 from ranksieve.llm import queries, queries_sql
 from tests.comparison import assert_same_table, run_sql
-from tests.llm.samples import library_ids, sha256, words_of
+from tests.helpers import arrow_table, rows_of
+from tests.llm.samples import DOCS, library_ids, prose, sha256, words_of
 from tests.llm.test_decontamination import folded
 from tests.llm.test_license_scan import phrase_places
 from tests.llm.test_periodic_runs import kept_words
 from tests.llm.test_repetition import BASE, base_measures
-from tests.llm.test_secret_scan import base_spans
+from tests.llm.test_secret_scan import base_spans, made_up
 from tests.llm.test_simhash import all_pairs_components, voted_fingerprint
 from tests.plan_guard import guarded_plans, recorded_plans
 
@@ -117,6 +118,24 @@ def test_secret_digests_follow_the_patterns(beside_docs):
         assert row["spans"] == spelled
 
 
+def planted(folder, texts: list[str]) -> str:
+    pq.write_table(arrow_table(DOCS, enumerate(texts)), folder / "documents.parquet")
+    return str(folder)
+
+
+def test_a_bare_credential_is_found_by_its_learned_format_alone(spark, tmp_path):
+    """The credentials are made up for the test."""
+    texts = [f"use {made_up(99)}", *(f"{prose(n, 30)} token={made_up(n)}" for n in range(30))]
+    found = queries.secret_spans(spark, planted(tmp_path, texts)).where("doc_id = 0")
+    assert rows_of(found, "base_sha256", "spans") == [(sha256(""), "like_assign:4:29")]
+
+
+def test_a_repeat_inside_a_word_is_rejected_by_the_suffix_array_alone(spark, tmp_path):
+    texts = [prose(1, 20), f"{prose(1, 20)} {'buy-now-' * 50}"]
+    found = queries.repetition_rules(spark, planted(tmp_path, texts))
+    assert rows_of(found, "doc_id", "base_failed", "kept") == [(0, False, True), (1, False, False)]
+
+
 def test_quality_on_held_out_labels(beside_docs, data_dir):
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pydict()
     quality = dict(zip(labels["doc_id"], labels["quality"]))

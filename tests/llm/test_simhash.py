@@ -93,7 +93,8 @@ class TestCrowdedCells:
     @pytest.mark.parametrize("max_distance", [1, 4, 7])
     def test_no_link_is_lost_when_cells_are_divided(self, spark, as_if_large, max_distance):
         random, unstable = Random(max_distance), range(58 - 7 * max_distance, 64)
-        fingerprints = {flipped(-5, random.sample(unstable, max_distance + n % 3)) for n in range(90)}
+        changes = (random.sample(unstable, max_distance + n % 3) for n in range(90))
+        fingerprints = {flipped(-5, bits) for bits in changes}
         expected = all_pairs_components(dict(zip(fingerprints, fingerprints)), max_distance)
         assert 1 < len(set(expected.values())) < len(fingerprints)
         assert linked_components(spark, fingerprints, SimHash(4, max_distance), 8) == expected
