@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return their input's columns. ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``. Every stage takes texts of any length whole, and leaves an empty table empty.
+``benchmark``. Every stage takes texts of any length whole, and leaves an empty table empty. Further
+columns pass through unchanged, even if they are named like a column that an operator adds.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts.
 
-    Repeated rows, and rows with other null columns, are judged by their text like any other.
+    Repeated rows, and rows with other null columns, are judged by their text like any other. A
+    score right at the threshold is kept, and an input column named ``score`` keeps its own values.
     """
     model = quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     scored = score_quality(_set_aside(docs), model)
@@ -41,19 +43,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies and near copies, and one of repeated rows.
 
-    Rows without words or without an id are copies of nothing, and stay.
+    Rows without words or without an id are copies of nothing, and stay. A column named ``kept``
+    or ``component_id`` keeps its own values.
     """
     return drop_near_duplicates(docs, Similarity(percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that quotes the benchmark. Null and empty texts stay."""
+    """Drop every row that quotes the benchmark, repeated rows included.
+
+    Null and empty texts stay. A column named ``leaks`` or ``contaminated`` keeps its own values.
+    """
     marked = mark_leaks(_set_aside(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return marked.where("NOT contaminated").select("original.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and correct ``n_chars`` where the text changed. Every row stays."""
+    """Mask credentials, and correct ``n_chars`` where the text changed.
+
+    Every row stays, and a null or empty text stays as it is. So does a column named ``redacted``.
+    """
     masked = redact_secrets(_set_aside(docs), learn_formats(labelled_tokens(docs)))
     updated = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -66,7 +75,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into pieces of token ids, each with its place in a sequence.
 
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone, and a repeated row is packed again. Pieces of equal
+    length are placed in order of id. Other columns are left out, whatever their names.
     """
     return packed_pieces(docs)
 
