@@ -13,7 +13,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.mark.parametrize(("keys_per_word", "most_others"), [(4, 0.01), (16, 0.2), (1000, 1)])
-def test_a_fuller_sieve_passes_more_and_loses_nothing(spark, monkeypatch, keys_per_word, most_others):
+def test_even_a_full_sieve_loses_nothing(spark, monkeypatch, keys_per_word, most_others):
     monkeypatch.setattr(sieve, "N_WORDS", 2000 // keys_per_word)
     rows = spark.range(50_000).selectExpr("string(id) AS word", "id AS hash", "X'00' AS row")
     wanted = rows.where("hash < 2000")
