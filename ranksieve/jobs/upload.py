@@ -18,7 +18,7 @@ from ranksieve.operators.sieve import sift
 from ranksieve.sources.file_trees import read_file_blocks
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
-from ranksieve.workspace import materialize, measure, scratch, set_aside
+from ranksieve.workspace import materialize, meanwhile, measure, scratch, set_aside
 
 # Files in a tree are read this many bytes at a time.
 BLOCK_BYTES = 8 << 20
@@ -118,12 +118,13 @@ def add_recipes(saved: SavedStore, batch: Batch) -> Store | None:
 def store_batch(saved: SavedStore, batch: Batch, sweep: bool = False) -> DataFrame:
     """Put a batch in the store, and return its new chunks. The recipes are left to be committed.
 
-    Chunks are committed first, so a stopped upload need not write them again. Readers notice
-    nothing of that, as no recipe names them yet.
+    Chunks and recipes are written side by side. The chunks are committed first, so a stopped upload
+    need not write them again. Readers notice nothing of that, as no recipe names them yet.
     """
-    new_chunks = add_chunks(saved, batch)
-    saved.commit()
-    replaced = add_recipes(saved, batch)
+    with meanwhile(saved.spark, lambda: add_recipes(saved, batch)) as recipes:
+        new_chunks = add_chunks(saved, batch)
+        saved.commit("chunks")
+    replaced = recipes.result()
     if sweep:
         drop_orphans(saved)
     elif replaced:

@@ -12,7 +12,7 @@ from ranksieve.jobs.upload import plan_upload, upload, upload_chunks_ahead
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking
 from ranksieve.operators.dedup.integrity import recipe_checksums
 from ranksieve.operators.dedup.restore import file_runs, restore, whole_files
-from ranksieve.operators.dedup.store import chunk_index, chunk_inventory, report
+from ranksieve.operators.dedup.store import chunk_index, references, report
 from ranksieve.plans.inputs import existing_store, source_contents, writable_store
 from ranksieve.sources.stores import load_store
 from ranksieve.sources.tables import read_table
@@ -35,7 +35,7 @@ def store_incremental_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     done = upload(files, writable_store(spark, data_dir), sweep=True)
     done.report.write.json(new_folder(spark, "upload-report"))
     added = done.new_chunks.selectExpr("chunk_hash", "true AS is_new")
-    inventory = chunk_inventory(done.store).drop("n_files")
+    inventory = references(done.store).select("chunk_hash", "chunk_size", "ref_count")
     return inventory.join(added, "chunk_hash", "left").fillna({"is_new": False})
 
 

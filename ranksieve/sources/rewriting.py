@@ -38,13 +38,10 @@ def _with_positions(scan: DataFrame) -> DataFrame:
     return scan.withColumns({name: F.expr(value) for name, value in _POSITION.items()})
 
 
-def _marked_words(scan: DataFrame, keys: DataFrame) -> DataFrame:
+def _marked_words(flagged: DataFrame) -> DataFrame:
     """For every 64 rows of every file: how many there are, and the bits of those that match."""
-    return (
-        _with_positions(scan)
-        .join(keys.withColumn("_matches", F.lit(True)), keys.columns, "left")
-        .groupBy("_file", "_word")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("bit_or(if(_matches, _bit, 0)) AS _marks"))
+    return flagged.groupBy("_file", "_word").agg(
+        F.count("*").alias("n_rows"), F.bit_or("_marks").alias("_marks")
     )
 
 
@@ -70,7 +67,12 @@ def rewrite_without(
     """
     with scratch(scan.sparkSession):
         are_few = will_be_broadcast(keys)
-        words = _marked_words(scan, keys) if are_few else materialize(_marked_words(scan, keys))
+        flagged = (
+            _with_positions(scan)
+            .join(keys.withColumn("_matches", F.lit(True)), keys.columns, "left")
+            .selectExpr("_file", "_word", "1 AS n_rows", "if(_matches, _bit, 0) AS _marks")
+        )
+        words = flagged if are_few else materialize(_marked_words(flagged))
         touched = (
             words.groupBy("_file")
             .agg(

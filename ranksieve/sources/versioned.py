@@ -55,7 +55,7 @@ class VersionedTables:
             self.version = max(versions)
             listing = json.loads(filesystem.read_text(spark, self._version_path(self.version)))
             self._folders, self.notes = listing["folders"], listing["notes"]
-        self._published = self._listing() if versions else None
+        self._published = self._listing(self._folders) if versions else None
 
     def has(self, table: str) -> bool:
         """Whether the table has any folder."""
@@ -123,16 +123,19 @@ class VersionedTables:
         folders = [f for f in self._folders[table] if f not in touched]
         self._folders[table] = folders + sorted(file.removeprefix(root) for file in others)
 
-    def commit(self, **notes: Any) -> None:
-        """Publish all changes, if any, at once. Fails if another writer has published first."""
-        self.notes = {**self.notes, **notes}
-        listing = self._listing()
+    def commit(self, only: str | None = None, /, **notes: Any) -> None:
+        """Publish all changes, or one table's, at once. Of two writers, the later one fails."""
+        self.notes, folders = {**self.notes, **notes}, self._folders
+        if only:
+            published = json.loads(self._published)["folders"] if self._published else {}
+            folders = {**published, only: self._folders.get(only)}
+        listing = self._listing(folders)
         if listing != self._published:
             filesystem.publish_text(self.spark, self._version_path(self.version + 1), listing)
             self.version, self._published = self.version + 1, listing
 
-    def _listing(self) -> str:
-        folders = {table: names for table, names in self._folders.items() if names}
+    def _listing(self, folders: Mapping[str, list[str]]) -> str:
+        folders = {table: names for table, names in sorted(folders.items()) if names}
         return json.dumps({"folders": folders, "notes": self.notes}, indent=1)
 
     def _version_path(self, version: int) -> str:

@@ -8,11 +8,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,16 @@ def scratch(spark: SparkSession) -> Iterator[Save]:
             _SCRATCH_FOLDER.reset(token)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, steps: Callable[[], Any]) -> Iterator[Future]:
+    """Submit the Spark jobs of ``steps`` alongside those of the block, which waits for them.
+
+    They share the block's scratch folder and job group. The future holds their result or failure.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(steps))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, as a reliable checkpoint: quicker to start than a table."""
     shared_folder(df.sparkSession)
