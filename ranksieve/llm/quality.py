@@ -51,6 +51,9 @@ _SCORE_BINS = 1000
 # The top bin of the prior's estimate holds at least this share of the trusted documents.
 _MIN_TOP_SHARE = 0.5
 
+# The prior is never taken further than this below its upper confidence bound.
+_MAX_CAUTION = 0.1
+
 
 class _Shards:
     """All distinct texts' rows, dealt at random into arrays of bounded size that stay in Spark."""
@@ -152,8 +155,9 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good rows among unlabelled ones, from two histograms of scores, best first.
 
     The bin is chosen by its ratio's upper confidence bound, and the lower bound is returned: a
-    prior that is a little too low is harmless, while too high a one lets bad rows pass. The
-    trusted rows are among the unlabelled ones, so their share is the least that it can be.
+    prior that is a little too low is harmless, while too high a one lets bad rows pass. One that
+    is far too low rejects good rows, so a few rows, whose bounds lie far apart, give a high one.
+    The trusted rows are among the unlabelled ones, so their share is the least that it can be.
     """
     sizes = np.array([[trusted.sum()], [unlabelled.sum()]])
     if not sizes.all():
@@ -163,7 +167,8 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     ratios = shares[1] / shares[0]
     errors = 2 * ratios * np.sqrt(((1 - shares + 1 / sizes) / (shares * sizes)).sum(axis=0))
     best = np.argmin(ratios + errors)
-    return float(max(ratios[best] - errors[best], trusted.sum() / unlabelled.sum()))
+    prior = ratios[best] + errors[best] - min(2 * errors[best], _MAX_CAUTION)
+    return float(np.clip(prior, trusted.sum() / unlabelled.sum(), 1))
 
 
 def _has_words(features: np.ndarray) -> np.ndarray:

@@ -148,6 +148,10 @@ def test_the_prior_is_the_ratio_in_the_purest_top_bin():
     assert estimate_prior(trusted, unlabelled) == pytest.approx(0.7, abs=0.005)
 
 
+def test_a_handful_of_rows_is_no_evidence_of_junk():
+    assert estimate_prior(np.array([2, 1, 0]), np.array([3, 2, 2])) == 1
+
+
 def test_unseen_junk_is_rejected_although_none_was_labelled(spark, model):
     rows = in_order(score_quality(documents(spark, mixed_texts(range(4000, 4400))), model))
     assert [row.score >= 0.3 for row in rows] == [bool(n % 4) for n in range(400)]
