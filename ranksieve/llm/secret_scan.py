@@ -9,6 +9,7 @@ without their telltale context.
 
 from __future__ import annotations
 
+import heapq
 import random
 import re
 from collections import defaultdict
@@ -18,12 +19,12 @@ from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ranksieve.llm.formats import ALPHABET, Format
 from ranksieve.llm.texts import annotate, unused_name
-from ranksieve.workspace import materialize, scratch
 
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -42,7 +43,8 @@ PUBLISHED_FORMATS = {
     "stripe": ("sk_live_", ascii_letters + digits, 24),
 }
 
-# With the examples per kind, this bounds the rows that are collected for inference.
+# These two bound the labelled rows that are collected for inference.
+EXAMPLES_PER_KIND = 300
 MAX_KINDS = 100
 
 # A token may fit a format worse than the format's worst example by this many nats per character.
@@ -117,11 +119,27 @@ def _beside(base: Sequence[Secret], found: Sequence[Secret], n_chars: int) -> It
             yield span
 
 
-def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def _draw(token: str) -> int:
+    """A number that orders tokens as Spark's signed ``xxhash64`` does."""
+    return xxh64_intdigest(token.encode(), 42) ^ 1 << 63
+
+
+def labelled_tokens(
+    docs: DataFrame, text_col: str = "text", examples_per_kind: int = EXAMPLES_PER_KIND
+) -> DataFrame:
     """``kind`` and ``token`` for what the base patterns find; other candidates are ordinary.
 
-    Every token is listed, but not once for each text that holds it.
+    Every credential is listed, but not once for each text that holds it. Of its ordinary tokens, a
+    task lists those that could be among the ``examples_per_kind`` that ``learn_formats`` draws.
     """
+    lowest_draws = defaultdict(list)
+
+    def contenders(kind: str, tokens: set[str]) -> list[tuple[str, str]]:
+        drawn = dict(zip(map(_draw, tokens), tokens))
+        lowest = heapq.nsmallest(examples_per_kind, {*drawn, *lowest_draws[kind]})
+        entered, lowest_draws[kind] = set(lowest).difference(lowest_draws[kind]), lowest
+        return [(kind, drawn[draw]) for draw in entered]
+
     pattern = _runs_of(_MIN_ASSIGNED_CHARS)
 
     def describe(texts: pa.Array) -> dict:
@@ -139,8 +157,9 @@ def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 ordinary.add(word)
             else:
                 ordinary.update(run[a:b] for a, b in _candidates(run, _MIN_ASSIGNED_CHARS))
-        tokens = [*labelled]
-        tokens += [(ORDINARY if len(x) >= _LONG_CHARS else ORDINARY_SHORT, x) for x in ordinary]
+        long = {token for token in ordinary if len(token) >= _LONG_CHARS}
+        tokens = [*labelled, *contenders(ORDINARY, long)]
+        tokens += contenders(ORDINARY_SHORT, ordinary - long)
         return {"tokens": [tokens[n :: len(texts)] for n in range(len(texts))]}
 
     schema = "tokens ARRAY<STRUCT<kind: STRING, token: STRING>>"
@@ -155,11 +174,7 @@ class SecretScanner:
     """
 
     def __init__(self, examples: Mapping[str, Sequence[str]], min_evidence: float = 10.0):
-        self.formats = {
-            kind: Format(tokens)
-            for kind, tokens in sorted(examples.items())
-            if tokens
-        }
+        self.formats = {kind: Format(tokens) for kind, tokens in sorted(examples.items()) if tokens}
         self._ordinary = self.formats.pop(ORDINARY, None) or Format([])
         self._ordinary_short = self.formats.pop(ORDINARY_SHORT, self._ordinary)
         self._min_evidence = min_evidence
@@ -210,35 +225,38 @@ class SecretScanner:
 
 
 def _sample(tokens: DataFrame, per_kind: int) -> defaultdict[str, list[str]]:
-    """At most ``per_kind`` distinct tokens of each kind, drawn by hash where they lie."""
-    usable = F.col("token").rlike(rf"\A[{ALPHABET}]+\z")
-    trimmed = tokens.select("kind", F.btrim("token", F.lit(".")).alias("token"))
-    distinct = trimmed.where(usable & F.col("kind").isNotNull()).distinct()
-    with scratch(tokens.sparkSession):
-        saved = materialize(distinct.withColumn("draw", F.xxhash64("token")))
-        sizes = saved.groupBy("kind").count().take(MAX_KINDS + 1)
-        if len(sizes) > MAX_KINDS:
-            raise ValueError(f"more than {MAX_KINDS} kinds of token")
-        size = F.coalesce(*(F.when(F.col("kind") == kind, n) for kind, n in sizes), F.lit(1))
-        drawn = saved.where(F.pmod("draw", size) < per_kind).orderBy("draw", "kind")
-        rows = drawn.take(2 * MAX_KINDS * per_kind)
+    """The ``per_kind`` distinct tokens of each kind with the lowest hashes.
+
+    Spark applies the limit in every task before the shuffle, so no task gathers a whole kind.
+    """
+    usable = F.col("token").rlike(rf"\A[{ALPHABET}]+\z") & F.col("kind").isNotNull()
+    lowest_first = Window.partitionBy("kind").orderBy(F.xxhash64("token"))
+    drawn = (
+        tokens.select("kind", F.btrim("token", F.lit(".")).alias("token"))
+        .where(usable)
+        .distinct()
+        .withColumn("place", F.row_number().over(lowest_first))
+        .where(F.col("place") <= per_kind)
+    )
     examples = defaultdict(list)
-    for kind, token, _ in rows:
-        if len(examples[kind]) < per_kind:
-            examples[kind].append(token)
+    for kind, token, _ in drawn.take(MAX_KINDS * per_kind + 1):
+        examples[kind].append(token)
+    if len(examples) > MAX_KINDS:
+        raise ValueError(f"more than {MAX_KINDS} kinds of token")
     return examples
 
 
 def learn_formats(
     tokens: DataFrame,
     *,
-    examples_per_kind: int = 300,
+    examples_per_kind: int = EXAMPLES_PER_KIND,
     published: Mapping[str, tuple[str, str, int]] = PUBLISHED_FORMATS,
 ) -> SecretScanner:
     """Infer a scanner from rows of ``kind`` and ``token``, and from the ``published`` formats.
 
     Each of at most ``MAX_KINDS`` kinds is fitted on a sample of up to ``examples_per_kind``
-    distinct tokens. Nulls, and tokens that are empty or outside the alphabet, are unused.
+    distinct tokens, however few or long they are. Nulls, and tokens that are empty or outside the
+    alphabet, could never be candidates and are unused.
     """
     examples = _sample(tokens, examples_per_kind)
     for kind, (prefix, alphabet, length) in published.items():

@@ -15,6 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ranksieve.llm import secret_scan
 from ranksieve.llm.formats import ALPHABET, Format
 from ranksieve.llm.secret_scan import (
     SecretScanner,
@@ -140,6 +141,13 @@ def test_few_and_very_long_examples_are_learned(spark, n_examples, n_chars):
     assert not scanner.scan(" ".join([prose(-1, 5000), *map(long_word, range(500, 900))]))
 
 
+def test_tasks_list_few_ordinary_tokens_and_the_same_ones_are_drawn(spark):
+    docs = documents(spark, [prose(n, 3000) for n in range(100)]).repartition(2)
+    few, every = (labelled_tokens(docs, examples_per_kind=n) for n in (50, 10**6))
+    assert few.count() < 300 < every.count() / 100
+    assert secret_scan._sample(few, 50) == secret_scan._sample(every, 50)
+
+
 def merged_by_definition(examples: list[str]) -> tuple[list[str], dict, dict]:
     """The kept states, all counts and all edges, from a whole prefix tree with named states."""
     prefixes = {x[:n] for x in examples for n in range(len(x) + 1)}
