@@ -26,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from ranksieve.llm.quality_features import FEATURES, Projection, cross_products, text_features
 from ranksieve.llm.quality_network import (
@@ -36,7 +35,7 @@ from ranksieve.llm.quality_network import (
     non_negative_risk_slopes,
     separation_slopes,
 )
-from ranksieve.llm.texts import annotate
+from ranksieve.llm.texts import annotate, text_of
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize, measure, scratch
 
@@ -211,21 +210,21 @@ def fit_quality(
     """
 
     def describe(texts: pa.Array) -> dict:
-        features, spelled = text_features(texts), texts.cast(pa.large_binary()).to_pylist()
-        return {
-            "digest": [xxh3_128_digest(text, seed) for text in spelled],
-            "features": [record.tobytes() for record in features],
-            "has_words": _has_words(features),
-        }
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    vouched = trusted_ids.select(F.col(id_col).alias("id"), F.lit(True).alias("trusted")).distinct()
-    schema = "digest BINARY, features BINARY, has_words BOOLEAN"
-    measured = annotate(texts, "text", describe, schema).where("has_words").drop("text")
+        features = text_features(texts)
+        records = zip(features, _has_words(features))
+        return {"features": [record.tobytes() if worded else None for record, worded in records]}
+
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    digest = F.unhex(F.md5(F.concat(F.lit(f"{seed} "), "text"))).alias("digest")
+    ids = trusted_ids.select(F.col(id_col).alias("id")).distinct()
+    # Only digests meet the trusted ids; the features are thirty times as large.
+    vouched = lookup(texts.select("id", digest), ids, "id").selectExpr("digest", "true AS trusted")
+    measured = annotate(texts, "text", describe, "features BINARY").select(digest, "features")
     distinct = (
-        lookup(measured, vouched, "id", "left", like=texts)
-        .groupBy("digest", "features")
-        .agg(F.bool_or("trusted").alias("trusted"))
+        measured.unionByName(vouched, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("features", "trusted")))
+        .where("features IS NOT NULL")
     )
     with scratch(docs.sparkSession):
         shards = _Shards(distinct, texts.count() // _SHARD_ROWS + 1)
