@@ -27,6 +27,7 @@ from ranksieve.llm.overlaps import similar_pairs
 from ranksieve.llm.signatures import Similarity, with_bands, with_shingles
 from ranksieve.llm.texts import borders_of, owners, unused_name
 from ranksieve.operators.graph.components import component_labels, connected_components, unite
+from ranksieve.operators.sieve import sift
 from ranksieve.operators.skew import HotKeys, lookup
 from ranksieve.workspace import materialize, measure, scratch
 
@@ -290,7 +291,7 @@ def near_duplicate_classes(
             representatives.selectExpr("id", _weight(block_shingles), "explode(bands) AS bucket")
         )
         candidates = members.select("id").hint("shuffle_hash")
-        wanted = texts.join(candidates, "id", "left_semi")
+        wanted = sift(texts, members, "id").join(candidates, "id", "left_semi")
         sets = materialize(
             with_shingles(wanted, similarity)
             .dropDuplicates(["id", "digest"])
