@@ -39,12 +39,20 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         wanted.select(F.xxhash64(key).alias("hash"))
         .selectExpr(*place)
         .groupBy("word")
-        .agg(F.bit_or("bits").alias("set_bits"))
+        .agg(F.bit_or("bits"))
+        .toDF("set_word", "set_bits")
     )
+    # Spark would move the caller's semi join, and so its shuffle, below an inner join.
     return (
         rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("hash"))
         .selectExpr("row", *place)
-        .join(F.broadcast(sieve), "word")
-        .where("set_bits & bits = bits")
+        .join(F.broadcast(sieve), F.expr("word = set_word AND set_bits & bits = bits"), "left_semi")
         .select("row.*")
     )
+
+
+def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``sift`` by a saved table of distinct keys, which is exact if that can be broadcast."""
+    if will_be_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi").select(rows.columns)
+    return sift(rows, wanted, key)

@@ -26,6 +26,14 @@ def test_even_a_full_sieve_loses_nothing(spark, monkeypatch, keys_per_word, most
     assert not any("binary" in shuffle.schema for shuffle in shuffles)
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_rows_are_sifted_before_the_exact_join_shuffles_them(spark, how):
+    rows, wanted = spark.range(50_000).selectExpr("id", "md5(string(id)) AS load"), spark.range(10)
+    with recorded_shuffles() as shuffles:
+        assert len(sift(rows, wanted, "id").join(wanted, "id", how).collect()) == 10
+    assert sum(shuffle.n_bytes for shuffle in shuffles) < 20_000
+
+
 def test_no_row_passes_an_empty_sieve(spark):
     assert sift(spark.range(99), spark.range(0), "id").isEmpty()
 
