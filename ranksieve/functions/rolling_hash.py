@@ -68,6 +68,19 @@ def chunk_ends(flags: bytearray, start: int, end: int, min_size: int, max_size:
     return ends
 
 
+def certain_cut(flags: bytearray, end: int, min_size: int, max_size: int) -> int | None:
+    """A cut before ``end`` that is made from each of the first ``max_size`` positions, if any.
+
+    An anchor is passed over only for a cut less than ``min_size`` before it. There is none if the
+    previous anchor is too far back to be that cut, yet near enough to keep one from being forced.
+    """
+    anchors = np.flatnonzero(np.frombuffer(flags, np.bool_)[:end])
+    gaps, later = np.diff(anchors), anchors[1:]
+    is_spaced = (min_size <= gaps) & (gaps <= max_size - min_size)
+    certain = later[is_spaced & (later >= max_size + min_size)]
+    return int(certain[0]) if len(certain) else None
+
+
 def _landings(
     flags: bytearray, border: int, min_size: int, max_size: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ranksieve.jobs.download import require_same
 from ranksieve.jobs.upload import cut_large_files, store_batch
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking
-from ranksieve.operators.dedup.large_objects import block_layout, block_spans
+from ranksieve.operators.dedup.large_objects import as_segments, block_layout, block_spans
 from ranksieve.operators.dedup.restore import restore_blocks
 from ranksieve.operators.dedup.store import Store
 from ranksieve.sources.filesystem import require_absent
@@ -30,8 +30,8 @@ def upload_images(
     named = blocks.selectExpr("string(image_id) AS file_path", "block_no", "block_data")
     with scratch(saved.spark):
         layout = materialize(block_layout(named, "file_path"))
-        spans = block_spans(named, layout, "file_path")
-        store_batch(saved, cut_large_files(spans, chunking, tenant_id))
+        segments = as_segments(block_spans(named, layout, "file_path"), "file_path", chunking)
+        store_batch(saved, cut_large_files(segments, chunking, tenant_id))
         saved.exclude("blocks", layout.select("file_path").distinct())
         saved.append("blocks", layout)
     saved.commit()

@@ -18,13 +18,13 @@ from ranksieve.operators.dedup.integrity import (
     recipe_checksums,
     sound_hashes,
 )
-from ranksieve.operators.dedup.large_objects import cut_spans
+from ranksieve.operators.dedup.large_objects import as_segments, cut_segments
 from ranksieve.operators.dedup.restore import file_spans, files_lacking_chunks, needed_chunks
-from ranksieve.operators.dedup.store import Store, references, unique_chunks
-from ranksieve.operators.sieve import sift
-from ranksieve.operators.skew import lookup, will_be_broadcast
+from ranksieve.operators.dedup.store import Store, reference_counts, unique_chunks
+from ranksieve.operators.sieve import narrow
+from ranksieve.operators.skew import lookup
 from ranksieve.sources.filesystem import require_absent
-from ranksieve.sources.stores import SavedStore, load_store, new_store, save_store
+from ranksieve.sources.stores import SavedStore, new_store
 from ranksieve.workspace import materialize, scratch, write_table
 
 
@@ -45,11 +45,7 @@ def repair(donors: DataFrame, store_path: str, chunking: Chunking = STANDARD) ->
     saved = SavedStore(donors.sparkSession, store_path)
     store = saved.contents()
     bad = materialize(bad_hashes(store))
-    offered = chunk(donors.select("content"), chunking)
-    if will_be_broadcast(bad):
-        offered = offered.join(F.broadcast(bad), "chunk_hash", "left_semi")
-    else:
-        offered = sift(offered, bad, "chunk_hash")
+    offered = narrow(chunk(donors.select("content"), chunking), bad, "chunk_hash")
     healed = materialize(unique_chunks(offered).join(bad, "chunk_hash", "left_semi"))
     saved.exclude("chunks", healed.select("chunk_hash"))
     saved.append("chunks", healed)
@@ -70,8 +66,8 @@ def rechunk(store: Store, output: str, chunking: Chunking) -> DataFrame:
     saved = new_store(store.chunks.sparkSession, output)
     damaged = materialize(files_lacking_chunks(store.parts, sound_hashes(store.chunks)))
     with scratch(saved.spark):
-        contents, parts = cut_spans(file_spans(store.without(damaged)), "file_path", chunking)
-        batch = Batch.save(contents, parts)
+        segments = as_segments(file_spans(store.without(damaged)), "file_path", chunking)
+        batch = Batch.save(*cut_segments(segments, "file_path", chunking))
         listed = lookup(batch.cuts, store.heads.drop("recipe"), "file_path", spread=["first_seq"])
         new_chunks = add_chunks(saved, batch)
         add_recipes(saved, replace(batch, cuts=listed))
@@ -96,27 +92,37 @@ def rechunk(store: Store, output: str, chunking: Chunking) -> DataFrame:
     )
 
 
+def _origins(first: Store, second: Store, parts: DataFrame) -> DataFrame:
+    """Each chunk of two stores with its size, ``ref_count`` in ``parts`` if any, and ``origin``."""
+    old, new = first.sizes.toDF("chunk_hash", "old"), second.sizes.toDF("chunk_hash", "new")
+    origin = "CASE WHEN new IS NULL THEN 'first' WHEN old IS NULL THEN 'second' ELSE 'both' END"
+    return (
+        old.join(new, "chunk_hash", "full")
+        .join(reference_counts(parts), "chunk_hash", "left")
+        .selectExpr(
+            "chunk_hash", "coalesce(new, old) AS chunk_size", "ref_count", f"{origin} AS origin"
+        )
+    )
+
+
 def merge(spark: SparkSession, first_path: str, second_path: str, output: str) -> DataFrame:
     """Write a new store with the files of two others, and once each the chunks that these use.
 
-    Where both have a path or a hash, the second's counts. Neither store changes. Returns the merged
-    chunks with their ``ref_count`` and their ``origin``: ``first``, ``second`` or ``both``.
+    Where both have a path or a hash, the second's counts. Neither store changes. Which chunks stay
+    is decided on their hashes, and the task that reads one writes it, so none is shuffled. Returns
+    the merged chunks with their ``ref_count`` and ``origin``: ``first``, ``second`` or ``both``.
     """
-    require_absent(spark, output)
-    first, second = load_store(spark, first_path), load_store(spark, second_path)
-    parts = second.parts.unionByName(first.without(second.heads).parts)
-    chunks = second.chunks.unionByName(first.chunks.join(second.chunks, "chunk_hash", "left_anti"))
-    with scratch(spark):
-        both = Store.from_parts(parts, chunks)
-        merged = save_store(replace(both, chunks=needed_chunks(both)), output)
-
-    origin = "if(in_first, if(in_second, 'both', 'first'), 'second')"
-    return (
-        references(merged)
-        .join(first.chunks.selectExpr("chunk_hash", "true AS in_first"), "chunk_hash", "left")
-        .join(second.chunks.selectExpr("chunk_hash", "true AS in_second"), "chunk_hash", "left")
-        .selectExpr("chunk_hash", "chunk_size", "ref_count", f"{origin} AS origin")
-    )
+    merged = new_store(spark, output)
+    sources = SavedStore(spark, first_path), SavedStore(spark, second_path)
+    first, second = (saved.contents() for saved in sources)
+    with scratch(spark) as keep:
+        merged.add_parts(second.parts.unionByName(first.without(second.heads).parts))
+        chunks = keep(_origins(first, second, merged.contents().parts))
+        left_out = "ref_count IS NULL OR origin = 'both'", "ref_count IS NULL"
+        for source, condition in zip(sources, left_out):
+            merged.copy_chunks(source, chunks.where(condition).select("chunk_hash"))
+    merged.commit()
+    return chunks.where("ref_count IS NOT NULL")
 
 
 def compact(spark: SparkSession, store_path: str) -> None:

@@ -12,17 +12,14 @@ from ranksieve.functions.measures import total
 from ranksieve.jobs.removal import drop_orphans, release
 from ranksieve.operators.dedup.batches import Batch, with_source
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking, as_objects, cuts, split_contents
-from ranksieve.operators.dedup.large_objects import cut_spans
+from ranksieve.operators.dedup.large_objects import cut_segments, segment_length
 from ranksieve.operators.dedup.store import RECIPE_BYTES, Store, report
-from ranksieve.operators.sieve import sift
-from ranksieve.sources.file_trees import read_file_blocks
+from ranksieve.operators.sieve import narrow, sift
+from ranksieve.sources.file_trees import BLOCK_BYTES, read_file_segments
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
 from ranksieve.workspace import materialize, meanwhile, measure, scratch, set_aside
 
-# Files in a tree are read this many bytes at a time.
-BLOCK_BYTES = 8 << 20
-
 
 @dataclass(frozen=True)
 class Upload:
@@ -45,9 +42,9 @@ def cut_files(files: DataFrame, chunking: Chunking) -> Batch:
     return batch.one_per("file_path", "modified_at", "tenant_id", "source")
 
 
-def cut_large_files(spans: DataFrame, chunking: Chunking, tenant_id: int | None) -> Batch:
-    """Cut one owner's files that come as ``file_path``, ``byte_offset`` and ``block_data``."""
-    contents, parts = cut_spans(spans, "file_path", chunking)
+def cut_large_files(segments: DataFrame, chunking: Chunking, tenant_id: int | None) -> Batch:
+    """Cut one owner's files that come as ``file_path``, ``segment_no`` and ``data``."""
+    contents, parts = cut_segments(segments, "file_path", chunking)
     listing = {
         "tenant_id": F.lit(tenant_id).cast("bigint"),
         "modified_at": F.lit(None).cast("timestamp"),
@@ -111,7 +108,8 @@ def add_recipes(saved: SavedStore, batch: Batch) -> Store | None:
     if not sizes["head_bytes"]:
         return None
     replaced = saved.drop_files(changed)
-    saved.add_files(batch.parts.join(changed, "file_path", "left_semi"), **sizes)
+    offered = narrow(batch.parts, changed, "file_path")
+    saved.add_files(offered.join(changed, "file_path", "left_semi"), **sizes)
     return replaced
 
 
@@ -203,13 +201,14 @@ def upload_tree(
     """Upload a folder tree, or one file, and return the store as saved.
 
     The tree is read once, as it may be changing, and all its files appear in one commit. A large
-    file is read and cut by many tasks, with the same result as by one.
+    file is read and cut by many tasks, with the same result as by one. Besides the new content,
+    only the first few chunks of its segments are shuffled.
     """
     saved = SavedStore(spark, store_path, create=True)
     with scratch(spark):
-        blocks = read_file_blocks(spark, root, block_bytes)
-        spans = blocks.withColumn("byte_offset", F.col("block_no") * block_bytes)
-        store_batch(saved, cut_large_files(spans, chunking, tenant_id))
+        length = segment_length(chunking)
+        segments = read_file_segments(spark, root, length, chunking.max_size, block_bytes)
+        store_batch(saved, cut_large_files(segments, chunking, tenant_id))
     saved.commit()
     return saved.contents()
 

@@ -9,6 +9,10 @@ so a task cannot guess where to start. It does not have to:
    out where the next segment's first chunk would start: the segment's *crossing table*.
 3. Crossing tables compose, so a tree of small groups finds every segment's true entry point.
 4. All segments are cut in parallel, each from its entry point.
+
+Recipes are made without sending the segments to their entry points. In varied bytes, all entry
+points soon lead to one *certain cut*. What follows it is cut and hashed in step 2, and only the
+*head* before it, a few chunks long, waits for step 4.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksieve.functions.rolling_hash import anchor_flags, chunk_ends, crossings
+from ranksieve.functions.rolling_hash import anchor_flags, certain_cut, chunk_ends, crossings
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking, fingerprint
 from ranksieve.operators.ordering import ordered_scan
 from ranksieve.workspace import materialize, measure
@@ -39,6 +43,19 @@ FAN_IN = 256
 # With large chunks both numbers are lowered, to this many bytes per segment and entries per group.
 MAX_ROW_LENGTH = 4 << 20
 
+_TABLE = "exits ARRAY<INT>, counts ARRAY<BIGINT>"
+_CUT = "borders ARRAY<BIGINT>, pieces ARRAY<BINARY>"
+_MOST_SEGMENTS = "coalesce(max(segment_no) + 1, 0)"
+
+
+def _most_per_row(chunking: Chunking) -> int:
+    return max(MAX_ROW_LENGTH // chunking.max_size, 2)
+
+
+def segment_length(chunking: Chunking, n_chunks: int | None = None) -> int:
+    """The bytes from one segment's start to the next one's."""
+    return min(n_chunks or CHUNKS_PER_SEGMENT, _most_per_row(chunking)) * chunking.max_size
+
 
 def block_layout(blocks: DataFrame, key: str) -> DataFrame:
     """Each distinct block's ``byte_offset`` in its object, and its ``n_bytes``."""
@@ -53,8 +70,14 @@ def block_spans(blocks: DataFrame, layout: DataFrame, key: str) -> DataFrame:
     return blocks.select(*block, "block_data").dropDuplicates(block).join(layout, block)
 
 
-def _segments(spans: DataFrame, key: str, length: int, overlap: int) -> DataFrame:
-    """Regroup the bytes into rows of ``key``, ``segment_no`` and ``data``."""
+def as_segments(
+    spans: DataFrame, key: str, chunking: Chunking, chunks_per_segment: int | None = None
+) -> DataFrame:
+    """Regroup objects into rows of ``key``, ``segment_no`` and ``data``, in one shuffle.
+
+    They come as rows of ``key``, ``byte_offset`` and ``block_data`` that tile them without gaps.
+    """
+    length, overlap = segment_length(chunking, chunks_per_segment), chunking.max_size
     first, last = f"greatest(start - {overlap}, 0) div {length}", f"(stop - 1) div {length}"
     skipped = f"greatest(segment_no * {length} - start, 0)"
     reached = f"least((segment_no + 1) * {length} + {overlap}, stop) - start"
@@ -68,24 +91,65 @@ def _segments(spans: DataFrame, key: str, length: int, overlap: int) -> DataFram
     )
 
 
+def _with_tables(
+    segments: pa.RecordBatch, tables: list[tuple[np.ndarray, np.ndarray]]
+) -> pa.RecordBatch:
+    exits = pa.array([overhang for overhang, _ in tables], pa.list_(pa.int32()))
+    counts = pa.array([n_chunks.astype(np.int64) for _, n_chunks in tables], pa.list_(pa.int64()))
+    bare = segments.drop_columns("data")
+    return bare.append_column("exits", exits).append_column("counts", counts)
+
+
+def _crossing_table(
+    flags: bytearray, length: int, min_size: int, max_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Nothing follows an object's last segment, so its table is empty."""
+    if len(flags) - 1 <= length:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    return crossings(flags, length, min_size, max_size)
+
+
 def _crossing_batches(
     setting: tuple[int, ...], length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     min_size, modulus, max_size = setting
     for batch in batches:
-        exits, counts = [], []
+        tables = []
         for data in batch["data"].to_pylist():
-            # Nothing follows an object's last segment, so its table stays empty.
-            overhang = n_chunks = np.empty(0, np.int64)
-            if len(data) > length:
-                flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
-                overhang, n_chunks = crossings(flags, length, min_size, max_size)
-            exits.append(overhang)
-            counts.append(n_chunks.astype(np.int64))
+            flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
+            tables.append(_crossing_table(flags, length, min_size, max_size))
+        yield _with_tables(batch, tables)
+
+
+def _owned_borders(
+    flags: bytearray, entry: int, length: int, min_size: int, max_size: int
+) -> list[int]:
+    """The borders of the chunks from ``entry`` on that start within the segment."""
+    cuts = [entry, *chunk_ends(flags, entry, len(flags) - 1, min_size, max_size)]
+    return cuts[: bisect_left(cuts, length) + 1]
+
+
+def _settled_batches(
+    setting: tuple[int, ...], length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each segment's crossing table, its ``head``, and the ``ends`` and ``pieces`` after that."""
+    min_size, modulus, max_size = setting
+    for batch in batches:
+        tables, heads, ends, pieces = [], [], [], []
+        for data, segment_no in zip(batch["data"].to_pylist(), batch["segment_no"].to_pylist()):
+            flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
+            first = certain_cut(flags, length, min_size, max_size) if segment_no else 0
+            first = len(data) if first is None else first
+            borders = _owned_borders(flags, first, length, min_size, max_size)
+            tables.append(_crossing_table(flags, length, min_size, max_size))
+            heads.append(data[:first])
+            ends.append(borders[1:])
+            pieces.append([data[start:stop] for start, stop in pairwise(borders)])
         yield (
-            batch.drop_columns("data")
-            .append_column("exits", pa.array(exits, pa.list_(pa.int32())))
-            .append_column("counts", pa.array(counts, pa.list_(pa.int64())))
+            _with_tables(batch, tables)
+            .append_column("head", pa.array(heads, batch["data"].type))
+            .append_column("ends", pa.array(ends, pa.list_(pa.int64())))
+            .append_column("pieces", pa.array(pieces, pa.list_(batch["data"].type)))
         )
 
 
@@ -131,8 +195,7 @@ def _chunk_batches(
         borders, pieces = [], []
         for data, entry in zip(batch["data"].to_pylist(), batch["entry"].to_pylist()):
             flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
-            cuts = [entry, *chunk_ends(flags, entry, len(data), min_size, max_size)]
-            borders.append(cuts[: bisect_left(cuts, length) + 1])
+            borders.append(_owned_borders(flags, entry, length, min_size, max_size))
             pieces.append([data[start:stop] for start, stop in pairwise(borders[-1])])
         yield (
             batch.drop_columns(["data", "entry"])
@@ -141,56 +204,82 @@ def _chunk_batches(
         )
 
 
-def _cut_segments(
+def _segment_schema(segments: DataFrame, key: str) -> str:
+    return f"{key} {segments.schema[key].dataType.simpleString()}, segment_no BIGINT"
+
+
+def _segment_pieces(
     spans: DataFrame, key: str, chunking: Chunking, chunks_per_segment: int, fan_in: int
-) -> tuple[DataFrame, DataFrame]:
-    """The segments, as the one saved copy of the bytes, and the ``pieces`` that each one owns."""
-    most_per_row = max(MAX_ROW_LENGTH // chunking.max_size, 2)
-    length = min(chunks_per_segment, most_per_row) * chunking.max_size
+) -> DataFrame:
+    """The ``pieces`` that each segment owns, with their ``borders`` and the first one's ``seq``."""
+    length, segment = segment_length(chunking, chunks_per_segment), _segment_schema(spans, key)
     segments, seen = measure(
-        _segments(spans, key, length, chunking.max_size),
-        materialize,
-        most_segments="coalesce(max(segment_no) + 1, 0)",
+        as_segments(spans, key, chunking, chunks_per_segment), materialize, most=_MOST_SEGMENTS
     )
-    segment = f"{key} {spans.schema[key].dataType.simpleString()}, segment_no BIGINT"
     # An object's first segment is entered at its start, so one that has no other needs no table.
     tables = segments.where(f"segment_no > 0 OR length(data) > {length}").mapInArrow(
-        partial(_crossing_batches, astuple(chunking), length),
-        f"{segment}, exits ARRAY<INT>, counts ARRAY<BIGINT>",
+        partial(_crossing_batches, astuple(chunking), length), f"{segment}, {_TABLE}"
     )
-    entries = _entry_points(tables, key, seen["most_segments"], min(fan_in, most_per_row))
+    entries = _entry_points(tables, key, seen["most"], min(fan_in, _most_per_row(chunking)))
     later = segments.where("segment_no > 0").join(materialize(entries), [key, "segment_no"])
-    cut = (
+    return (
         segments.where("segment_no = 0")
         .selectExpr("*", "0 AS entry", "0L AS seq")
         .unionByName(later)
         .mapInArrow(
-            partial(_chunk_batches, astuple(chunking), length),
-            f"{segment}, seq BIGINT, borders ARRAY<BIGINT>, pieces ARRAY<BINARY>",
+            partial(_chunk_batches, astuple(chunking), length), f"{segment}, seq BIGINT, {_CUT}"
         )
+        .withColumn("segment_offset", F.col("segment_no") * length)
     )
-    return segments, cut.withColumn("segment_offset", F.col("segment_no") * length)
 
 
-def cut_spans(
-    spans: DataFrame, key: str, chunking: Chunking = STANDARD
+def cut_segments(
+    segments: DataFrame, key: str, chunking: Chunking = STANDARD
 ) -> tuple[DataFrame, DataFrame]:
-    """The contents and cuts of a ``Batch``, for objects in rows that tile them without gaps.
+    """The contents and cuts of a ``Batch``, from rows of ``key``, ``segment_no`` and ``data``.
 
-    The rows have ``key``, ``byte_offset`` and ``block_data``. Each segment becomes a part of its
-    object's recipe, which continues that at ``first_seq``.
+    Segments start ``segment_length`` apart, and reach ``max_size`` bytes into the next. They are
+    read once and saved, and only their heads are shuffled. Each becomes a part of its object's
+    recipe, which continues that at ``first_seq``.
     """
-    segments, cut = _cut_segments(spans, key, chunking, CHUNKS_PER_SEGMENT, FAN_IN)
+    length, segment = segment_length(chunking), _segment_schema(segments, key)
+    saved, seen = measure(
+        segments.select(key, "segment_no", "data"), materialize, most=_MOST_SEGMENTS
+    )
+    hashes = "transform(pieces, piece -> md5(piece))"
+    settled = saved.mapInArrow(
+        partial(_settled_batches, astuple(chunking), length),
+        f"{segment}, {_TABLE}, head BINARY, ends ARRAY<BIGINT>, pieces ARRAY<BINARY>",
+    ).selectExpr("* EXCEPT (pieces)", f"{hashes} AS recipe")
+    if seen["most"] > 1:
+        settled = materialize(settled)
+
+    cut = settled.where("segment_no = 0").selectExpr(
+        key, "segment_no", "0L AS seq", "recipe", "array_prepend(ends, 0L) AS borders"
+    )
+    if seen["most"] > 1:
+        tables = settled.where("segment_no > 0 OR size(exits) > 0")
+        entries = _entry_points(tables, key, seen["most"], min(FAN_IN, _most_per_row(chunking)))
+        cut = cut.unionByName(
+            settled.where("segment_no > 0")
+            .join(entries, [key, "segment_no"])
+            .selectExpr(key, "segment_no", "seq", "recipe", "ends", "head AS data", "entry")
+            .mapInArrow(
+                partial(_chunk_batches, astuple(chunking), length),
+                f"{segment}, seq BIGINT, recipe ARRAY<STRING>, ends ARRAY<BIGINT>, {_CUT}",
+            )
+            .selectExpr(
+                *(key, "segment_no", "seq"),
+                *(f"concat({hashes}, recipe) AS recipe", "concat(borders, ends) AS borders"),
+            )
+        )
+
     source = f"struct({key}, segment_no) AS source"
-    parts = cut.where("segment_no = 0 OR size(pieces) > 0").selectExpr(
-        key,
-        source,
-        "seq AS first_seq",
-        "transform(pieces, piece -> md5(piece)) AS recipe",
-        "borders",
+    parts = cut.where("segment_no = 0 OR size(recipe) > 0").selectExpr(
+        *(key, source, "seq AS first_seq", "recipe", "borders"),
         "element_at(borders, -1) - borders[0] AS n_bytes",
     )
-    return segments.selectExpr(source, "data AS content"), parts
+    return saved.selectExpr(source, "data AS content"), parts
 
 
 def chunk_blocks(
@@ -207,7 +296,7 @@ def chunk_blocks(
     Returns fingerprinted chunks with their ``seq`` and ``byte_offset`` in the whole object.
     """
     spans = block_spans(blocks, block_layout(blocks, key), key)
-    _, cut = _cut_segments(spans, key, chunking, chunks_per_segment, fan_in)
+    cut = _segment_pieces(spans, key, chunking, chunks_per_segment, fan_in)
     zipped = "arrays_zip(slice(borders, 1, size(pieces)), pieces)"
     return fingerprint(
         cut.selectExpr("*", f"posexplode({zipped}) AS (i, piece)").selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import dedup_ratio, total, totals
-from ranksieve.operators.sieve import sift
+from ranksieve.operators.sieve import narrow, sift
 from ranksieve.operators.skew import lookup
 from ranksieve.workspace import materialize
 
@@ -66,9 +66,10 @@ class Store:
         return Store(change(self.heads), self.chunks, tails)
 
     def only(self, paths: DataFrame) -> Store:
-        """The store with just the files whose ``file_path`` is in ``paths``."""
+        """The store with just the files at ``paths``. Hardly any other recipe is shuffled."""
         named = paths.select("file_path").distinct()
-        return self.map_files(lambda rows: rows.join(named, "file_path", "left_semi"))
+        sifted = self.map_files(lambda rows: sift(rows, paths, "file_path"))
+        return sifted.map_files(lambda rows: rows.join(named, "file_path", "left_semi"))
 
     def without(self, paths: DataFrame) -> Store:
         """The store with all the other files."""
@@ -207,7 +208,7 @@ def released_chunks(removed_files: DataFrame, rest: Store) -> DataFrame:
     """
     removed = materialize(reference_counts(removed_files).toDF("chunk_hash", "refs_removed"))
     sizes = sift(rest.sizes, removed, "chunk_hash").join(removed, "chunk_hash")
-    uses = sift(recipe_entries(rest.parts), removed, "chunk_hash")
+    uses = narrow(recipe_entries(rest.parts), removed, "chunk_hash")
     left = uses.groupBy("chunk_hash").agg(F.count("*").alias("ref_count"))
     return sizes.join(left, "chunk_hash", "left").selectExpr(
         *sizes.columns, "coalesce(ref_count, 0) AS refs_left", "ref_count IS NULL AS freed"

@@ -30,6 +30,9 @@ FILES_PER_TASK = 10_000
 BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 
+# A large file is read this many bytes at a time.
+BLOCK_BYTES = 8 << 20
+
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
@@ -86,16 +89,17 @@ def _listed_files(spark: SparkSession, root: str, folders_per_task: int) -> tupl
 
 
 def _read_blocks(
-    root: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    root: str, block_bytes: int, overlap: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     storage, base = filesystem.connect(root)
     for batch in batches:
         held, n_held = [], 0
         for n_done, (path, n_blocks, block_no) in enumerate(_rows([batch]), start=1):
+            wanted = None if block_no == n_blocks - 1 else block_bytes + overlap
             with storage.open_input_file(f"{base}/{path}") as file:
                 file.seek(block_no * block_bytes)
-                held.append(file.read(None if block_no == n_blocks - 1 else block_bytes))
-            if block_no < n_blocks - 1 and len(held[-1]) < block_bytes:
+                held.append(file.read(wanted))
+            if len(held[-1]) < (wanted or (overlap if block_no else 0)):
                 raise OSError(f"{path} shrank while it was being read")
             n_held += len(held[-1])
             if n_held >= _BYTES_PER_BATCH or n_done == len(batch):
@@ -103,13 +107,27 @@ def _read_blocks(
                 held, n_held = [], 0
 
 
-def read_file_blocks(
-    spark: SparkSession, root: str, block_bytes: int, folders_per_task: int = FOLDERS_PER_TASK
-) -> DataFrame:
-    """Every file at any depth, as ``file_path``, ``n_blocks``, ``block_no``, ``block_data``.
-
-    Paths are relative to ``root``; if that is itself a file, the path is its name. An empty file
-    has one empty block. Blocks are dealt out evenly, whichever folder or file they are from.
+def _read_segments(
+    root: str, block_bytes: int, length: int, overlap: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for blocks in _read_blocks(root, block_bytes, overlap, batches):
+        segments = []
+        for path, n_blocks, block_no, block in _rows([blocks]):
+            n_owned = block_bytes if block_no < n_blocks - 1 else max(len(block), 1)
+            for start in range(0, n_owned, length):
+                number = (block_no * block_bytes + start) // length
+                data = block[start : start + length + overlap]
+                segments.append({"file_path": path, "segment_no": number, "data": data})
+        yield pa.RecordBatch.from_pylist(segments)
+
+
+def _dealt_blocks(
+    spark: SparkSession, root: str, block_bytes: int, overlap: int, folders_per_task: int
+) -> tuple[str, DataFrame]:
+    """The folder to read from, and ``file_path``, ``n_blocks`` and ``block_no`` of every read.
+
+    Blocks are dealt out evenly, whichever folder or file they are from. Each but a file's last is
+    followed by a whole ``overlap``.
     """
     root = filesystem.qualify(spark, root)
     size = filesystem.file_size(spark, root)
@@ -120,23 +138,44 @@ def read_file_blocks(
         files = spark.sql("SELECT ? AS file_path, ? AS n_bytes", [name, size])
         n_tasks = size / BYTES_PER_TASK
     n_tasks = max(int(n_tasks), spark.sparkContext.defaultParallelism)
-    return (
-        files.selectExpr("file_path", f"greatest(n_bytes - 1, 0) div {block_bytes} + 1 AS n_blocks")
+    n_blocks = f"greatest(n_bytes - {overlap + 1}L, 0) div {block_bytes} + 1 AS n_blocks"
+    return root, (
+        files.selectExpr("file_path", n_blocks)
         .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block_no")
         .repartition(n_tasks, "file_path", "block_no")
-        .mapInArrow(
-            partial(_read_blocks, root, block_bytes),
-            "file_path STRING, n_blocks BIGINT, block_no BIGINT, block_data BINARY",
-        )
     )
 
 
 def read_file_tree(
     spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK
 ) -> DataFrame:
-    """The same with each file whole in one row: ``file_path`` and ``content``."""
-    blocks = read_file_blocks(spark, root, sys.maxsize, folders_per_task)
-    return blocks.selectExpr("file_path", "block_data AS content")
+    """Every file at any depth, whole in one row: ``file_path`` and ``content``.
+
+    Paths are relative to ``root``; if that is itself a file, the path is its name.
+    """
+    root, blocks = _dealt_blocks(spark, root, sys.maxsize, 0, folders_per_task)
+    return blocks.mapInArrow(
+        partial(_read_blocks, root, sys.maxsize, 0),
+        "file_path STRING, n_blocks BIGINT, block_no BIGINT, block_data BINARY",
+    ).selectExpr("file_path", "block_data AS content")
+
+
+def read_file_segments(
+    spark: SparkSession, root: str, length: int, overlap: int = 0, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The same for files of any size, as ``file_path``, ``segment_no`` and ``data``.
+
+    A segment starts every ``length`` bytes, and reaches ``overlap`` bytes into the next. An empty
+    file has one empty segment. Tasks read about ``block_bytes`` at a time and slice them where they
+    are, so no content is shuffled. A file that grew after it was listed is read to its new end, and
+    one that lost bytes which another task relies on fails the job.
+    """
+    block_bytes = max(block_bytes // length, 1) * length
+    root, blocks = _dealt_blocks(spark, root, block_bytes, overlap, FOLDERS_PER_TASK)
+    return blocks.mapInArrow(
+        partial(_read_segments, root, block_bytes, length, overlap),
+        "file_path STRING, segment_no BIGINT, data BINARY",
+    )
 
 
 def _write_files(

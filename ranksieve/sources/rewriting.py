@@ -17,6 +17,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.operators.sieve import sift
 from ranksieve.operators.skew import will_be_broadcast
 from ranksieve.sources.filesystem import from_url
 from ranksieve.workspace import materialize, scratch
@@ -27,6 +28,9 @@ PARTITION = "partition"
 # A pass exceeds this only by the positions in its last file.
 PASS_BYTES = 64 << 20
 
+# In place of a least share of matching rows: write all files anew.
+EVERY_FILE = None
+
 _POSITION = {
     "_file": "_metadata.file_path",
     "_word": "_metadata.row_index div 64",
@@ -38,10 +42,23 @@ def _with_positions(scan: DataFrame) -> DataFrame:
     return scan.withColumns({name: F.expr(value) for name, value in _POSITION.items()})
 
 
-def _marked_words(flagged: DataFrame) -> DataFrame:
-    """For every 64 rows of every file: how many there are, and the bits of those that match."""
-    return flagged.groupBy("_file", "_word").agg(
-        F.count("*").alias("n_rows"), F.bit_or("_marks").alias("_marks")
+def _marked_rows(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every row's file, and its bit if it matches one of a few keys."""
+    return (
+        _with_positions(scan)
+        .join(keys.withColumn("_matches", F.lit(True)), keys.columns, "left")
+        .selectExpr("_file", "1 AS n_rows", "if(_matches, _bit, 0) AS _marks")
+    )
+
+
+def _marked_words(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """For every 64 rows with a match, the bits of those. Hardly any other row's key is shuffled."""
+    placed = _with_positions(scan).select(*keys.columns, *_POSITION)
+    return (
+        sift(placed, keys, keys.columns[0])
+        .join(keys, keys.columns, "left_semi")
+        .groupBy("_file", "_word")
+        .agg(F.bit_or("_bit").alias("_marks"))
     )
 
 
@@ -57,29 +74,31 @@ def rewrite_without(
     keys: DataFrame,
     read: Callable[[Sequence[str]], DataFrame],
     write: Callable[[DataFrame], object],
-    min_share: float = 0.0,
+    min_share: float | None = 0.0,
 ) -> set[str]:
     """``write`` what remains of the files with a row that matches ``keys``, and return their paths.
 
     ``scan`` reads a whole table, ``read`` reads some of its files, and ``keys`` has distinct rows.
-    A file is left as it is if less than ``min_share`` of its rows match. What is written has a
-    ``PARTITION`` for each file, or for each split of a large one. No file is changed or removed.
+    A file is left as it is if less than ``min_share`` of its rows match; with ``EVERY_FILE``, even
+    one without a match is copied. What is written has a ``PARTITION`` for each file, or for each
+    split of a large one. No file is changed or removed.
     """
     with scratch(scan.sparkSession):
         are_few = will_be_broadcast(keys)
-        flagged = (
-            _with_positions(scan)
-            .join(keys.withColumn("_matches", F.lit(True)), keys.columns, "left")
-            .selectExpr("_file", "_word", "1 AS n_rows", "if(_matches, _bit, 0) AS _marks")
-        )
-        words = flagged if are_few else materialize(_marked_words(flagged))
+        if are_few:
+            marked = _marked_rows(scan, keys)
+        else:
+            words = materialize(_marked_words(scan, keys))
+            all_rows = _with_positions(scan).selectExpr("_file", "1 AS n_rows", "0L AS _marks")
+            marked = all_rows.union(words.selectExpr("_file", "0", "_marks"))
+        is_due = "true" if min_share is EVERY_FILE else f"share > 0 AND share >= {min_share}D"
         touched = (
-            words.groupBy("_file")
+            marked.groupBy("_file")
             .agg(
                 F.expr("sum(bit_count(_marks)) / sum(n_rows) AS share"),
                 F.expr("count_if(_marks != 0) * (octet_length(_file) + 32) AS n_bytes"),
             )
-            .where((F.col("share") > 0) & (F.col("share") >= min_share))
+            .where(is_due)
             .collect()
         )
         sizes = {file: 0 if are_few else n for file, share, n in sorted(touched) if share < 1}
@@ -89,10 +108,10 @@ def rewrite_without(
             if are_few:
                 rest = rows.join(F.broadcast(keys), keys.columns, "left_anti")
             else:
-                marks = words.where((F.col("_marks") != 0) & F.col("_file").isin(files))
+                marks = words.where(F.col("_file").isin(files))
                 rest = (
                     _with_positions(rows)
-                    .join(F.broadcast(marks.drop("n_rows")), ["_file", "_word"], "left")
+                    .join(F.broadcast(marks), ["_file", "_word"], "left")
                     .where("coalesce(_marks, 0) & _bit = 0")
                 )
             write(rest.select(rows.columns))

@@ -5,12 +5,15 @@ A chunk lies in the partition of the file that brought it, so removing a file to
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksieve.functions.measures import total
 from ranksieve.operators.dedup.store import RECIPE_BYTES, Store, recipe_entries
 from ranksieve.sources import filesystem
+from ranksieve.sources.rewriting import EVERY_FILE, rewrite_without
 from ranksieve.sources.tables import SCHEMAS
 from ranksieve.sources.versioned import VersionedTables, partitioned
 
@@ -60,10 +63,23 @@ class SavedStore(VersionedTables):
             self.exclude(table, paths.select("file_path"))
         return dropped
 
+    def add_parts(self, parts: DataFrame) -> None:
+        """``add_files``, for parts whose size is not known yet."""
+        sizes = [total(RECIPE_BYTES, where=f"first_seq {test} 0") for test in "=>"]
+        self.add_files(parts, *parts.agg(*sizes).first())
+
+    def copy_chunks(self, other: SavedStore, unwanted: DataFrame) -> None:
+        """Add another store's chunks but for some distinct hashes, without shuffling any.
+
+        They stay together as they are there, and the copies do not depend on the other store.
+        """
+        if other.has("chunks"):
+            read, write = partial(self._read, "chunks"), partial(self.append, "chunks")
+            rewrite_without(other.read("chunks"), unwanted, read, write, EVERY_FILE)
+
     def add(self, other: Store) -> None:
         """Add files and chunks that are not in the store, each chunk beside those of one user."""
-        sizes = [total(RECIPE_BYTES, where=f"first_seq {test} 0") for test in "=>"]
-        self.add_files(other.parts, *other.parts.agg(*sizes).first())
+        self.add_parts(other.parts)
         homes = (
             recipe_entries(other.parts, "xxhash64(file_path, first_seq) AS home")
             .groupBy("chunk_hash")

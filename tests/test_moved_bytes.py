@@ -158,6 +158,24 @@ class TestWithBroadcasts:
         assert sum(payloads(shuffles)) < 0.01 * ALL_BYTES
         assert stored_bytes(spark, root) == ALL_BYTES
 
+    def test_a_small_delete_shuffles_hardly_any_other_hash(self, spark, root):
+        with recorded_shuffles() as shuffles:
+            removal.delete(deletes(spark, *FEW), root)
+        assert sum(shuffle.n_bytes for shuffle in shuffles) < 0.02 * ALL_BYTES
+
+    def test_a_merge_shuffles_no_chunk(self, spark, as_table, root, tmp_path):
+        replaced = {path: CONTENTS[path][::-1] for path in FEW}
+        second, merged = f"{tmp_path}/second", f"{tmp_path}/merged"
+        upload(as_table(replaced | {"copy": CONTENTS["file 1"], "gone": b"unused"}), second)
+        removal.delete(deletes(spark, "gone"), second, min_dead_share=1)
+
+        with recorded_shuffles() as shuffles:
+            maintenance.merge(spark, root, second, merged)
+
+        assert not payloads(shuffles)
+        assert stored_bytes(spark, merged) == ALL_BYTES
+        assert all(merged in file for file in load_store(spark, merged).chunks.inputFiles())
+
     def test_a_download_moves_only_its_own_bytes_and_saves_none(self, spark, root, tmp_path):
         requests = [(n, "download", path, path, at(0)) for n, path in enumerate(FEW)]
         with recorded_shuffles() as shuffles:
