@@ -20,6 +20,7 @@ from ranksieve.operators.dedup.commands import (
 from ranksieve.operators.dedup.integrity import recipe_checksums
 from ranksieve.operators.dedup.restore import place_downloads
 from ranksieve.operators.dedup.store import references
+from ranksieve.operators.sieve import sift
 from ranksieve.operators.skew import lookup
 from ranksieve.sources.file_trees import write_file_tree
 from ranksieve.sources.filesystem import require_absent
@@ -28,9 +29,10 @@ from ranksieve.workspace import materialize, scratch
 
 
 def _uploads_among(commands: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The valid uploads with a ``command_id`` in ``wanted``, once each."""
-    uploads = valid_commands(commands, "upload").dropDuplicates(["command_id"])
-    return uploads.join(wanted.select("command_id").distinct(), "command_id", "left_semi")
+    """The valid uploads with a ``command_id`` in ``wanted``, once each. Few others move."""
+    uploads = sift(valid_commands(commands, "upload"), wanted, "command_id")
+    once_each = uploads.dropDuplicates(["command_id"])
+    return once_each.join(wanted.select("command_id").distinct(), "command_id", "left_semi")
 
 
 def cut_uploads(commands: DataFrame) -> Batch:
