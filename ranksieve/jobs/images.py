@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ranksieve.jobs.download import require_same
 from ranksieve.jobs.upload import cut_large_files, store_batch
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking
-from ranksieve.operators.dedup.large_objects import as_segments, block_layout, block_spans
+from ranksieve.operators.dedup.large_objects import segment_length
 from ranksieve.operators.dedup.restore import restore_blocks
+from ranksieve.operators.dedup.segments import block_layout, block_segments
 from ranksieve.operators.dedup.store import Store
 from ranksieve.sources.filesystem import require_absent
 from ranksieve.sources.stores import SavedStore
@@ -29,24 +30,33 @@ def upload_images(
     saved = SavedStore(blocks.sparkSession, store_path, create=True)
     named = blocks.selectExpr("string(image_id) AS file_path", "block_no", "block_data")
     with scratch(saved.spark):
-        layout = materialize(block_layout(named, "file_path"))
-        segments = as_segments(block_spans(named, layout, "file_path"), "file_path", chunking)
+        layout, length = block_layout(named, "file_path"), segment_length(chunking)
+        segments = block_segments(named, layout, "file_path", length, chunking.max_size)
         store_batch(saved, cut_large_files(segments, chunking, tenant_id))
         saved.exclude("blocks", layout.select("file_path").distinct())
-        saved.append("blocks", layout)
+        saved.append("blocks", layout.drop("ends_object"))
     saved.commit()
     return saved.contents()
 
 
-def restore_images(spark: SparkSession, store_path: str, output: str) -> DataFrame:
+def restore_images(
+    spark: SparkSession, store_path: str, output: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """Rebuild every block of every image from the store alone, as a new Parquet table.
 
+    ``wanted`` limits that to its ``image_id`` values, or to single blocks if it has a ``block_no``
+    too. Null, repeated and unknown ones are ignored, and hardly any other block's bytes move.
     Besides the uploaded columns, a block has its ``byte_offset`` and the ``n_chunks`` it spans.
     """
     require_absent(spark, output)
     saved = SavedStore(spark, store_path)
     with scratch(spark):
-        blocks = restore_blocks(saved.contents(), saved.read("blocks")).selectExpr(
+        layout = saved.read("blocks")
+        if wanted is not None:
+            numbers = {"block_no"}.intersection(wanted.columns)
+            named = wanted.selectExpr("string(image_id) AS file_path", *numbers)
+            layout = materialize(saved.matching("blocks", named))
+        blocks = restore_blocks(saved.contents(), layout).selectExpr(
             "bigint(file_path) AS image_id", "block_no", "byte_offset", "n_chunks", "block_data"
         )
         return write_table(blocks, output)

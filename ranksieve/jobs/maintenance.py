@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ from ranksieve.operators.dedup.integrity import (
     recipe_checksums,
     sound_hashes,
 )
-from ranksieve.operators.dedup.large_objects import as_segments, cut_segments
+from ranksieve.operators.dedup.large_objects import cut_segments, segment_length
 from ranksieve.operators.dedup.restore import file_spans, files_lacking_chunks, needed_chunks
+from ranksieve.operators.dedup.segments import span_segments
 from ranksieve.operators.dedup.store import Store, reference_counts, unique_chunks
 from ranksieve.operators.sieve import narrow
 from ranksieve.operators.skew import lookup
 from ranksieve.sources.filesystem import require_absent
+from ranksieve.sources.rewriting import merge_small_files
 from ranksieve.sources.stores import SavedStore, new_store
 from ranksieve.workspace import materialize, scratch, write_table
 
@@ -66,8 +69,9 @@ def rechunk(store: Store, output: str, chunking: Chunking) -> DataFrame:
     saved = new_store(store.chunks.sparkSession, output)
     damaged = materialize(files_lacking_chunks(store.parts, sound_hashes(store.chunks)))
     with scratch(saved.spark):
-        segments = as_segments(file_spans(store.without(damaged)), "file_path", chunking)
-        batch = Batch.save(*cut_segments(segments, "file_path", chunking))
+        spans, length = file_spans(store.without(damaged)), segment_length(chunking)
+        segments = span_segments(spans, "file_path", length, chunking.max_size)
+        batch = Batch.save(*cut_segments(segments, chunking))
         listed = lookup(batch.cuts, store.heads.drop("recipe"), "file_path", spread=["first_seq"])
         new_chunks = add_chunks(saved, batch)
         add_recipes(saved, replace(batch, cuts=listed))
@@ -125,8 +129,30 @@ def merge(spark: SparkSession, first_path: str, second_path: str, output: str) -
     return chunks.where("ref_count IS NOT NULL")
 
 
+def defragment(
+    spark: SparkSession, store_path: str, target_bytes: int | None = None
+) -> dict[str, int]:
+    """Merge the small partitions that uploads and removals leave, and count them by table.
+
+    Nothing is shuffled, and partitions of half ``target_bytes`` or more stay as they are. So the
+    cost follows what has changed since the last run, not the size of the store.
+    """
+    if target_bytes is not None and target_bytes < 1:
+        raise ValueError(f"target_bytes must be positive, not {target_bytes}")
+    saved = SavedStore(spark, store_path)
+    merged = {
+        table: saved.rewrite(table, partial(merge_small_files, target_bytes=target_bytes))
+        for table in ("files", "recipe_tails", "chunks", "blocks")
+    }
+    saved.commit()
+    return merged
+
+
 def compact(spark: SparkSession, store_path: str) -> None:
-    """Rewrite a store that many small uploads have fragmented, into few, even partitions."""
+    """Rewrite a whole store into few, even partitions, each chunk beside those of one of its files.
+
+    This shuffles every chunk twice. Routine upkeep needs only ``defragment``.
+    """
     saved = SavedStore(spark, store_path)
     store = saved.contents()
     for table in ("files", "recipe_tails", "chunks"):

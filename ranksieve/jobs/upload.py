@@ -13,6 +13,7 @@ from ranksieve.jobs.removal import drop_orphans, release
 from ranksieve.operators.dedup.batches import Batch, with_source
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking, as_objects, cuts, split_contents
 from ranksieve.operators.dedup.large_objects import cut_segments, segment_length
+from ranksieve.operators.dedup.segments import Segments
 from ranksieve.operators.dedup.store import RECIPE_BYTES, Store, report
 from ranksieve.operators.sieve import narrow, sift
 from ranksieve.sources.file_trees import BLOCK_BYTES, read_file_segments
@@ -42,9 +43,9 @@ def cut_files(files: DataFrame, chunking: Chunking) -> Batch:
     return batch.one_per("file_path", "modified_at", "tenant_id", "source")
 
 
-def cut_large_files(segments: DataFrame, chunking: Chunking, tenant_id: int | None) -> Batch:
-    """Cut one owner's files that come as ``file_path``, ``segment_no`` and ``data``."""
-    contents, parts = cut_segments(segments, "file_path", chunking)
+def cut_large_files(segments: Segments, chunking: Chunking, tenant_id: int | None) -> Batch:
+    """Cut one owner's files that come in segments, by ``file_path``."""
+    contents, parts = cut_segments(segments, chunking)
     listing = {
         "tenant_id": F.lit(tenant_id).cast("bigint"),
         "modified_at": F.lit(None).cast("timestamp"),
@@ -207,7 +208,8 @@ def upload_tree(
     saved = SavedStore(spark, store_path, create=True)
     with scratch(spark):
         length = segment_length(chunking)
-        segments = read_file_segments(spark, root, length, chunking.max_size, block_bytes)
+        rows = read_file_segments(spark, root, length, chunking.max_size, block_bytes)
+        segments = Segments.save(rows, "file_path", length)
         store_batch(saved, cut_large_files(segments, chunking, tenant_id))
     saved.commit()
     return saved.contents()

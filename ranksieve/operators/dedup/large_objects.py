@@ -10,9 +10,9 @@ so a task cannot guess where to start. It does not have to:
 3. Crossing tables compose, so a tree of small groups finds every segment's true entry point.
 4. All segments are cut in parallel, each from its entry point.
 
-Recipes are made without sending the segments to their entry points. In varied bytes, all entry
-points soon lead to one *certain cut*. What follows it is cut and hashed in step 2, and only the
-*head* before it, a few chunks long, waits for step 4.
+The segments are not sent to their entry points. In varied bytes, all entry points soon lead to one
+*certain cut*. What follows it is cut and hashed in step 2, and only the *head* before it, a few
+chunks long, waits for step 4.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksieve.functions.rolling_hash import anchor_flags, certain_cut, chunk_ends, crossings
-from ranksieve.operators.dedup.chunking import STANDARD, Chunking, fingerprint
-from ranksieve.operators.ordering import ordered_scan
-from ranksieve.workspace import materialize, measure
+from ranksieve.operators.dedup.chunking import STANDARD, Chunking
+from ranksieve.operators.dedup.segments import Segments, block_layout, block_segments
+from ranksieve.workspace import materialize
 
 # A segment is this many times ``max_size``, which makes its table about 5% of its size.
 CHUNKS_PER_SEGMENT = 256
@@ -45,7 +45,6 @@ MAX_ROW_LENGTH = 4 << 20
 
 _TABLE = "exits ARRAY<INT>, counts ARRAY<BIGINT>"
 _CUT = "borders ARRAY<BIGINT>, pieces ARRAY<BINARY>"
-_MOST_SEGMENTS = "coalesce(max(segment_no) + 1, 0)"
 
 
 def _most_per_row(chunking: Chunking) -> int:
@@ -57,40 +56,6 @@ def segment_length(chunking: Chunking, n_chunks: int | None = None) -> int:
     return min(n_chunks or CHUNKS_PER_SEGMENT, _most_per_row(chunking)) * chunking.max_size
 
 
-def block_layout(blocks: DataFrame, key: str) -> DataFrame:
-    """Each distinct block's ``byte_offset`` in its object, and its ``n_bytes``."""
-    sizes = blocks.selectExpr(key, "block_no", "bigint(length(block_data)) AS n_bytes").distinct()
-    places = ordered_scan(materialize(sizes), [key], ["block_no"], running={"stop": "n_bytes"})
-    return places.selectExpr(key, "block_no", "stop - n_bytes AS byte_offset", "n_bytes")
-
-
-def block_spans(blocks: DataFrame, layout: DataFrame, key: str) -> DataFrame:
-    """Each distinct block with its place in the ``layout``."""
-    block = [key, "block_no"]
-    return blocks.select(*block, "block_data").dropDuplicates(block).join(layout, block)
-
-
-def as_segments(
-    spans: DataFrame, key: str, chunking: Chunking, chunks_per_segment: int | None = None
-) -> DataFrame:
-    """Regroup objects into rows of ``key``, ``segment_no`` and ``data``, in one shuffle.
-
-    They come as rows of ``key``, ``byte_offset`` and ``block_data`` that tile them without gaps.
-    """
-    length, overlap = segment_length(chunking, chunks_per_segment), chunking.max_size
-    first, last = f"greatest(start - {overlap}, 0) div {length}", f"(stop - 1) div {length}"
-    skipped = f"greatest(segment_no * {length} - start, 0)"
-    reached = f"least((segment_no + 1) * {length} + {overlap}, stop) - start"
-    return (
-        spans.selectExpr(key, "block_data", "byte_offset AS start")
-        .selectExpr("*", "start + length(block_data) AS stop")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS segment_no")
-        .withColumn("part", F.expr(f"substr(block_data, {skipped} + 1, {reached} - {skipped})"))
-        .groupBy(key, "segment_no")
-        .agg(F.expr("listagg(part) WITHIN GROUP (ORDER BY start) AS data"))
-    )
-
-
 def _with_tables(
     segments: pa.RecordBatch, tables: list[tuple[np.ndarray, np.ndarray]]
 ) -> pa.RecordBatch:
@@ -109,18 +74,6 @@ def _crossing_table(
     return crossings(flags, length, min_size, max_size)
 
 
-def _crossing_batches(
-    setting: tuple[int, ...], length: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    min_size, modulus, max_size = setting
-    for batch in batches:
-        tables = []
-        for data in batch["data"].to_pylist():
-            flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
-            tables.append(_crossing_table(flags, length, min_size, max_size))
-        yield _with_tables(batch, tables)
-
-
 def _owned_borders(
     flags: bytearray, entry: int, length: int, min_size: int, max_size: int
 ) -> list[int]:
@@ -204,62 +157,31 @@ def _chunk_batches(
         )
 
 
-def _segment_schema(segments: DataFrame, key: str) -> str:
-    return f"{key} {segments.schema[key].dataType.simpleString()}, segment_no BIGINT"
-
-
-def _segment_pieces(
-    spans: DataFrame, key: str, chunking: Chunking, chunks_per_segment: int, fan_in: int
-) -> DataFrame:
-    """The ``pieces`` that each segment owns, with their ``borders`` and the first one's ``seq``."""
-    length, segment = segment_length(chunking, chunks_per_segment), _segment_schema(spans, key)
-    segments, seen = measure(
-        as_segments(spans, key, chunking, chunks_per_segment), materialize, most=_MOST_SEGMENTS
-    )
-    # An object's first segment is entered at its start, so one that has no other needs no table.
-    tables = segments.where(f"segment_no > 0 OR length(data) > {length}").mapInArrow(
-        partial(_crossing_batches, astuple(chunking), length), f"{segment}, {_TABLE}"
-    )
-    entries = _entry_points(tables, key, seen["most"], min(fan_in, _most_per_row(chunking)))
-    later = segments.where("segment_no > 0").join(materialize(entries), [key, "segment_no"])
-    return (
-        segments.where("segment_no = 0")
-        .selectExpr("*", "0 AS entry", "0L AS seq")
-        .unionByName(later)
-        .mapInArrow(
-            partial(_chunk_batches, astuple(chunking), length), f"{segment}, seq BIGINT, {_CUT}"
-        )
-        .withColumn("segment_offset", F.col("segment_no") * length)
-    )
-
-
 def cut_segments(
-    segments: DataFrame, key: str, chunking: Chunking = STANDARD
+    segments: Segments, chunking: Chunking = STANDARD, fan_in: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The contents and cuts of a ``Batch``, from rows of ``key``, ``segment_no`` and ``data``.
+    """The contents and cuts of a ``Batch``, from segments that overlap by ``max_size`` bytes.
 
-    Segments start ``segment_length`` apart, and reach ``max_size`` bytes into the next. They are
-    read once and saved, and only their heads are shuffled. Each becomes a part of its object's
-    recipe, which continues that at ``first_seq``.
+    Only their heads are shuffled. Each becomes a part of its object's recipe, which continues that
+    at ``first_seq``.
     """
-    length, segment = segment_length(chunking), _segment_schema(segments, key)
-    saved, seen = measure(
-        segments.select(key, "segment_no", "data"), materialize, most=_MOST_SEGMENTS
-    )
+    saved, key, length = segments.rows, segments.key, segments.length
+    segment = f"{key} {saved.schema[key].dataType.simpleString()}, segment_no BIGINT"
     hashes = "transform(pieces, piece -> md5(piece))"
     settled = saved.mapInArrow(
         partial(_settled_batches, astuple(chunking), length),
         f"{segment}, {_TABLE}, head BINARY, ends ARRAY<BIGINT>, pieces ARRAY<BINARY>",
     ).selectExpr("* EXCEPT (pieces)", f"{hashes} AS recipe")
-    if seen["most"] > 1:
+    if segments.most > 1:
         settled = materialize(settled)
 
     cut = settled.where("segment_no = 0").selectExpr(
         key, "segment_no", "0L AS seq", "recipe", "array_prepend(ends, 0L) AS borders"
     )
-    if seen["most"] > 1:
+    if segments.most > 1:
         tables = settled.where("segment_no > 0 OR size(exits) > 0")
-        entries = _entry_points(tables, key, seen["most"], min(FAN_IN, _most_per_row(chunking)))
+        fan_in = min(fan_in or FAN_IN, _most_per_row(chunking))
+        entries = _entry_points(tables, key, segments.most, fan_in)
         cut = cut.unionByName(
             settled.where("segment_no > 0")
             .join(entries, [key, "segment_no"])
@@ -293,16 +215,13 @@ def chunk_blocks(
     """Chunk objects that are given as rows of ``key``, ``block_no`` and ``block_data``.
 
     An object is its blocks in ``block_no`` order; numbers may skip, and repeated rows count once.
-    Returns fingerprinted chunks with their ``seq`` and ``byte_offset`` in the whole object.
+    Returns each chunk's ``seq`` and ``byte_offset`` in the whole object, its size and its hash.
     """
-    spans = block_spans(blocks, block_layout(blocks, key), key)
-    cut = _segment_pieces(spans, key, chunking, chunks_per_segment, fan_in)
-    zipped = "arrays_zip(slice(borders, 1, size(pieces)), pieces)"
-    return fingerprint(
-        cut.selectExpr("*", f"posexplode({zipped}) AS (i, piece)").selectExpr(
-            key,
-            "seq + i AS seq",
-            "segment_offset + piece.`0` AS byte_offset",
-            "piece.pieces AS chunk_data",
-        )
-    )
+    length = segment_length(chunking, chunks_per_segment)
+    segments = block_segments(blocks, block_layout(blocks, key), key, length, chunking.max_size)
+    _, parts = cut_segments(segments, chunking, fan_in)
+    chunks = f"""
+        transform(recipe, (chunk_hash, i) -> named_struct(
+            'seq', first_seq + i, 'byte_offset', source.segment_no * {length} + borders[i],
+            'chunk_size', int(borders[i + 1] - borders[i]), 'chunk_hash', chunk_hash))"""
+    return materialize(parts).selectExpr(key, f"inline({chunks})")

@@ -51,7 +51,8 @@ def _with_data(entries: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def _placed_entries(store: Store) -> DataFrame:
     """The entries with their ``start`` and ``stop`` in the file, found without moving any bytes."""
-    sized = _looked_up(_entries(store), store.chunks, "size", "length(chunk_data)", "0")
+    chunks = sift(store.chunks, recipe_entries(store.parts), "chunk_hash")
+    sized = _looked_up(_entries(store), chunks, "size", "length(chunk_data)", "0")
     placed = ordered_scan(materialize(sized), ["file_path"], ["seq"], running={"stop": "size"})
     return materialize(placed.withColumn("start", F.expr("stop - size")).drop("size"))
 
@@ -136,7 +137,8 @@ def restore_blocks(store: Store, layout: DataFrame) -> DataFrame:
     """Add ``block_data``, and the ``n_chunks`` that supply it, to the layout of some files' blocks.
 
     The starts of chunks and of blocks are merged in order. Each opens a fragment that lies within
-    one chunk and one block, so no range join is needed and only a block is ever assembled.
+    one chunk and one block, so no range join is needed and only a block is ever assembled. The
+    layout may leave out any blocks, and the chunks that only those need stay where they are.
     """
     block = ["file_path", "block_no"]
     chunk_starts = _placed_entries(store.only(layout)).selectExpr(
@@ -157,11 +159,11 @@ def restore_blocks(store: Store, layout: DataFrame) -> DataFrame:
             *("file_path", "block.block_no", "at", "chunk.*"),
             "least(chunk.stop, block.stop) - at AS n",
         )
-        .where("n > 0 AND seq IS NOT NULL")
+        .where("n > 0 AND seq IS NOT NULL AND block_no IS NOT NULL")
     )
     joined = "listagg(substr(data, at - start + 1, n)) WITHIN GROUP (ORDER BY at) AS block_data"
     filled = (
-        _with_data(fragments, store.chunks)
+        _with_data(fragments, sift(store.chunks, fragments, "chunk_hash"))
         .groupBy(block)
         .agg(F.count("*").alias("n_chunks"), F.expr(joined))
     )

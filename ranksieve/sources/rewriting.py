@@ -1,4 +1,4 @@
-"""Taking rows out of Parquet files without shuffling the rows that stay.
+"""Taking rows out of Parquet files, or merging small ones, without shuffling the rows that stay.
 
 Where the unwanted rows lie is worked out on the key columns alone. Then only the files that hold
 one are read, and the task that reads a row also writes it. A file that keeps no row is not read.
@@ -10,6 +10,7 @@ file, and the files are rewritten in as many passes as keep each broadcast withi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -31,6 +32,9 @@ PASS_BYTES = 64 << 20
 # In place of a least share of matching rows: write all files anew.
 EVERY_FILE = None
 
+# Fewer bytes than this are never divided into partitions.
+_SMALLEST_TARGET = 1 << 18
+
 _POSITION = {
     "_file": "_metadata.file_path",
     "_word": "_metadata.row_index div 64",
@@ -38,6 +42,15 @@ _POSITION = {
 }
 
 
+def n_partitions(n_bytes: int) -> int:
+    """Into how many partitions so many bytes are divided.
+
+    The partitions' number and size both grow as the square root: 1 GB makes 128 of 8 MB, and 1 TB
+    makes 4,096 of 256 MB. So a partition is cheap to rewrite, and there are never many to list.
+    """
+    return math.isqrt(n_bytes >> 16) or 1
+
+
 def _with_positions(scan: DataFrame) -> DataFrame:
     return scan.withColumns({name: F.expr(value) for name, value in _POSITION.items()})
 
@@ -116,3 +129,25 @@ def rewrite_without(
                 )
             write(rest.select(rows.columns))
     return {from_url(file) for file, *_ in touched}
+
+
+def merge_small_files(
+    scan: DataFrame,
+    read: Callable[[Sequence[str]], DataFrame],
+    write: Callable[[DataFrame], object],
+    target_bytes: int | None = None,
+) -> set[str]:
+    """``write`` the rows of the files under half of ``target_bytes``, and return their paths.
+
+    By default, the target is the size that ``n_partitions`` gives the whole table. A task reads that
+    much on average, and writes one ``PARTITION``. A single small file is left as it is.
+    """
+    sizes = dict(scan.select("_metadata.file_path", "_metadata.file_size").distinct().collect())
+    n_bytes = sum(sizes.values())
+    target_bytes = target_bytes or max(n_bytes // n_partitions(n_bytes), _SMALLEST_TARGET)
+    small = {from_url(file): size for file, size in sizes.items() if 2 * size < target_bytes}
+    if len(small) < 2:
+        return set()
+    merged = read(sorted(small)).coalesce(sum(small.values()) // target_bytes or 1)
+    write(merged.withColumn(PARTITION, F.spark_partition_id()))
+    return set(small)

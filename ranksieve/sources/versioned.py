@@ -9,9 +9,8 @@ from one version stays valid. There must be one writer at a time.
 from __future__ import annotations
 
 import json
-import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from typing import Any
@@ -20,16 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksieve.sources import filesystem
-from ranksieve.sources.rewriting import PARTITION, rewrite_without
+from ranksieve.sources.rewriting import PARTITION, n_partitions, rewrite_without
 
 
 def partitioned(rows: DataFrame, n_bytes: int, *by: str) -> DataFrame:
-    """Deal ``n_bytes`` of rows into partitions, one per task, keeping equal ``by`` values together.
-
-    The partitions' number and size both grow as the square root: 1 GB makes 128 of 8 MB, and 1 TB
-    makes 4,096 of 256 MB. So a partition is cheap to rewrite, and there are never many to list.
-    """
-    n = math.isqrt(n_bytes >> 16) or 1
+    """Deal ``n_bytes`` of rows into partitions, one per task, keeping equal ``by`` together."""
+    n = n_partitions(n_bytes)
     return rows.repartition(n, *by).withColumn(PARTITION, F.pmod(F.hash(*by), F.lit(n)))
 
 
@@ -112,16 +107,21 @@ class VersionedTables:
 
     def exclude(self, table: str, keys: DataFrame, min_share: float = 0.0) -> None:
         """Drop the rows that match ``keys`` from each file in which at least ``min_share`` do."""
+        self.rewrite(table, partial(rewrite_without, keys=keys, min_share=min_share))
+
+    def rewrite(self, table: str, rewriter: Callable[..., set[str]]) -> int:
+        """Let a function of ``rewriting`` replace some of a table's files, and count those."""
         if not self.has(table):
-            return
+            return 0
         read, root = partial(self._read, table), f"{filesystem.qualify(self.spark, self.root)}/"
-        gone = rewrite_without(self.read(table), keys, read, partial(self.append, table), min_share)
+        gone = rewriter(self.read(table), read=read, write=partial(self.append, table))
         above = {file.rsplit("/", n)[0] for file in gone for n in range(file.count("/"))}
         touched = {f for f in self._folders[table] if f in above or root + f in above}
         # A partition is one file, but an attached folder may have others, which stay in use.
         others = set(map(filesystem.from_url, read([*touched]).inputFiles())) - gone
         folders = [f for f in self._folders[table] if f not in touched]
         self._folders[table] = folders + sorted(file.removeprefix(root) for file in others)
+        return len(gone)
 
     def commit(self, only: str | None = None, /, **notes: Any) -> None:
         """Publish all changes, or one table's, at once. Of two writers, the later one fails."""

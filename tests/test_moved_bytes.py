@@ -212,6 +212,34 @@ def test_a_partition_without_survivors_is_dropped_and_nothing_is_written(spark,
     assert written_chunk_files(root) == before and stored_bytes(spark, root) == ALL_BYTES
 
 
+def test_defragmenting_merges_only_small_partitions_and_shuffles_no_chunk(spark, as_table, root):
+    large, notes = set(load_store(spark, root).chunks.inputFiles()), {"a": b"one", "b": b"two"}
+    for path, data in notes.items():
+        upload(as_table({path: data}), root)
+    recipes = rows_of(load_store(spark, root).heads, "file_path", "recipe")
+
+    with recorded_shuffles() as shuffles:
+        merged = maintenance.defragment(spark, root, target_bytes=20_000)
+
+    store = load_store(spark, root)
+    assert merged == {"files": 2, "recipe_tails": 0, "chunks": 2, "blocks": 0}
+    assert not payloads(shuffles) and len(large ^ set(store.chunks.inputFiles())) == 1
+    assert rows_of(store.heads, "file_path", "recipe") == recipes
+    assert stored_bytes(spark, root) == ALL_BYTES + 6
+
+    before = files_under(Path(root))
+    assert not any(maintenance.defragment(spark, root, target_bytes=20_000).values())
+    assert files_under(Path(root)) == before
+
+
+def test_merged_partitions_come_near_their_target(spark, root):
+    maintenance.defragment(spark, root, target_bytes=ALL_BYTES // 2)
+    assert len(load_store(spark, root).chunks.inputFiles()) == 2
+    assert stored_bytes(spark, root) == ALL_BYTES
+    with pytest.raises(ValueError, match="target_bytes"):
+        maintenance.defragment(spark, root, target_bytes=0)
+
+
 def test_a_share_beyond_one_is_refused(spark, root):
     with pytest.raises(ValueError, match="min_dead_share"):
         removal.sweep(spark, root, min_dead_share=25)
