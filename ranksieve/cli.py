@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ranksieve.functions.measures import totals
-from ranksieve.jobs import command_log, history, maintenance, removal
+from ranksieve.jobs import command_log, history, images, maintenance, removal
 from ranksieve.jobs.download import download
 from ranksieve.jobs.edge_loading import build_adjacency
 from ranksieve.jobs.ranking import rank_text_files
@@ -88,6 +88,21 @@ def _download(spark: SparkSession, args: Namespace) -> None:
         raise FileNotFoundError("not every request could be served")
 
 
+def _upload_images(spark: SparkSession, args: Namespace) -> None:
+    """Upload a table of disk images' blocks, and print the store's report."""
+    blocks = spark.read.schema(SCHEMAS["image_blocks"]).parquet(args.input)
+    chunking = Chunking(args.min_size, args.modulus, args.max_size)
+    store = images.upload_images(blocks, args.store, chunking, args.tenant)
+    _print_figures(report(store).first().asDict())
+
+
+def _restore_images(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild stored disk images, or some of their blocks, as a new table."""
+    wanted = spark.read.parquet(args.only) if args.only else None
+    blocks = images.restore_images(spark, args.store, args.output, wanted)
+    _print_figures({"n_blocks": blocks.count()})
+
+
 def _delete(spark: SparkSession, args: Namespace) -> None:
     """Delete stored files, and free the chunks that no other file uses."""
     released = removal.delete(
@@ -119,6 +134,11 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     _print_figures({"faulty_chunks": faults.count()})
 
 
+def _defragment(spark: SparkSession, args: Namespace) -> None:
+    """Merge a store's small partitions, and print how many those were in each table."""
+    _print_figures(maintenance.defragment(spark, args.store, args.target_bytes))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Sweep a store, and rewrite it into few, even partitions."""
     removal.sweep(spark, args.store)
@@ -185,6 +205,13 @@ def _parser() -> ArgumentParser:
         advice = "rewrite only the partitions that lose at least this share of their chunks"
         removing.add_argument("--min-dead-share", type=float, default=0.0, help=advice)
 
+    imaging = command("upload-images", _upload_images, **sizes, input=str, store=str)
+    imaging.add_argument("--tenant", type=int, help="the owner of the images")
+    rebuilding = command("restore-images", _restore_images, store=str, output=str)
+    rebuilding.add_argument("--only", help="a Parquet table of image_id, and perhaps block_no")
+    merging = command("defragment", _defragment, store=str)
+    merging.add_argument("--target-bytes", type=int, help="merge partitions under half this size")
+
     command("replay", _replay, log=str, store=str, downloads=str)
     command("record", _record, log=str, store=str)
     command("restore", _restore, moment=str, store=str, output=str)

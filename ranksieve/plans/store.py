@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranksieve.jobs import command_log, images, maintenance, removal, replication
 from ranksieve.jobs.download import download, verify_backup
@@ -20,6 +21,7 @@ from ranksieve.workspace import new_folder, write_table
 
 LARGER_CHUNKS = Chunking(64, 1024, 4096)
 TRANSFER_BYTES = 16 << 10
+MERGED_BYTES = 128 << 20
 EXPIRY_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
@@ -76,6 +78,25 @@ def image_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.verify_images(blocks, rebuilt)
 
 
+def image_boundary_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload the disk images, and rebuild only each one's first and last block with any bytes.
+
+    These hold a disk's partition table and its backup, which tell what an image is.
+    """
+    blocks, root = read_table(spark, data_dir, "image_blocks"), new_folder(spark, "store")
+    images.upload_images(blocks, root)
+    wanted = (
+        blocks.where("length(block_data) > 0")
+        .groupBy("image_id")
+        .agg(F.expr("explode(array(min(block_no), max(block_no))) AS block_no"))
+    )
+    return images.restore_images(spark, root, new_folder(spark, "blocks"), wanted).selectExpr(
+        "* EXCEPT (block_data)",
+        "bigint(length(block_data)) AS n_bytes",
+        "md5(block_data) AS content_md5",
+    )
+
+
 def store_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out every requested file, and answer each request."""
     requests = read_table(spark, data_dir, "store_requests")
@@ -135,6 +156,15 @@ def store_sweep_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal.sweep(spark, writable_store(spark, data_dir))
 
 
+def store_defragment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload and sweep, merge the small partitions that this leaves, and checksum every chunk."""
+    root = writable_store(spark, data_dir)
+    upload(read_table(spark, data_dir, "source_files"), root, sweep=True)
+    maintenance.defragment(spark, root, MERGED_BYTES)
+    chunks = load_store(spark, root).chunks
+    return chunks.selectExpr("chunk_hash", "chunk_size", "md5(chunk_data) AS data_md5")
+
+
 def store_chunk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the chunk index with its reference counts from the recipes, as a table."""
     return write_table(chunk_index(existing_store(spark, data_dir)), new_folder(spark, "index"))

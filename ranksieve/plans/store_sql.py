@@ -132,6 +132,10 @@ STORE_SWEEP_ORPHANS = f"""
 WITH {REFERENCES}
 SELECT chunk_hash, chunk_size FROM stored_chunks EXCEPT SELECT chunk_hash, chunk_size FROM refs"""
 
+STORE_DEFRAGMENT = f"""
+SELECT chunk_hash, kept.chunk_size, if(is_new, chunk_hash, md5(chunk_data)) AS data_md5
+FROM ({STORE_INCREMENTAL_UPLOAD}) kept LEFT JOIN stored_chunks USING (chunk_hash)"""
+
 STORE_CHUNK_INDEX = f"""
 WITH {REFERENCES}
 SELECT chunk_hash, chunk_size, count(*) AS ref_count, count(DISTINCT file_path) AS n_files,
@@ -202,3 +206,7 @@ FROM blocks LEFT JOIN pieces
      ON k = image_id
         AND greatest(start, byte_offset) < least(start + n_bytes, byte_offset + chunk_size)
 GROUP BY image_id, block_no, start, n_bytes, content_md5"""
+
+IMAGE_BOUNDARY_BLOCKS = f"""
+FROM ({IMAGE_ROUNDTRIP}) WHERE n_bytes > 0 WINDOW image AS (PARTITION BY image_id)
+QUALIFY block_no IN (min(block_no) OVER image, max(block_no) OVER image)"""

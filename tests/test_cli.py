@@ -79,6 +79,15 @@ def test_planning_an_upload_and_sweeping_after_a_delete(run, odd_dir, tmp_path):
     assert run("sweep ~/store") == (0, "dropped_chunks\t1\n")
 
 
+def test_backing_up_images_and_getting_one_back(spark, run, odd_dir, tmp_path):
+    assert run(f"upload-images 16 512 1024 {odd_dir}/image_blocks.parquet ~/store")[0] == 0
+    assert run("defragment ~/store")[0] == 0
+    spark.range(3, 4).toDF("image_id").write.parquet(f"{tmp_path}/wanted")
+    assert run("restore-images ~/store ~/out --only ~/wanted") == (0, "n_blocks\t9\n")
+    blocks = spark.read.parquet(f"{tmp_path}/out").orderBy("block_no").collect()
+    assert b"".join(block.block_data for block in blocks) == b"tiny"
+
+
 def test_uploading_a_single_file(run, tmp_path):
     (tmp_path / "_notes").write_bytes(b"hello")
     assert run("upload 2 4 4 ~/_notes ~/store")[0] == 0
