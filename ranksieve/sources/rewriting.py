@@ -139,8 +139,8 @@ def merge_small_files(
 ) -> set[str]:
     """``write`` the rows of the files under half of ``target_bytes``, and return their paths.
 
-    By default, the target is the size that ``n_partitions`` gives the whole table. A task reads that
-    much on average, and writes one ``PARTITION``. A single small file is left as it is.
+    By default, the target is the size that ``n_partitions`` gives the whole table. A task reads
+    that much on average, and writes one ``PARTITION``. A single small file is left as it is.
     """
     sizes = dict(scan.select("_metadata.file_path", "_metadata.file_size").distinct().collect())
     n_bytes = sum(sizes.values())
