@@ -16,6 +16,12 @@ from ranksieve.workspace import checkpoint, measure
 
 LINKS_PER_TASK = 5_000_000
 
+# Only a graph of up to this many links and vertices is ranked by broadcasting its rows, which
+# starts quickly but takes all ranks through Spark's driver in every iteration.
+MAX_UNPACKED_ROWS = 1_000_000
+
+VERTICES_PER_BLOCK = 1_000_000
+
 # The size of a row of an id and a number or two.
 VERTEX_ROW_BYTES = 32
 
@@ -55,6 +61,9 @@ class LinkGraph:
     ``vertices`` and ``links`` are as from ``prepare_graph``; further link columns must be amounts
     that add up. Use the graph in a ``with`` block, which releases the cached links at its end. A
     lost cache partition is rebuilt from the input.
+
+    Nothing is placed until the first ``send`` runs. If the graph ``suits_blocks``, plain numbers
+    travel more cheaply through ``LinkBlocks`` of its ``links``, in ``n_blocks`` blocks.
     """
 
     def __init__(
@@ -86,6 +95,12 @@ class LinkGraph:
         self._hubs = skew.HotKeys()
 
         sent_bytes = self.n_vertices * vertex_bytes + counts["text_bytes"]
+        is_large = n_rows > MAX_UNPACKED_ROWS or sent_bytes > max(broadcast_limit(spark), 0)
+        has_plain_ids = dict(vertices.dtypes)["id"] in ("int", "bigint", "string")
+        self.links = links
+        self.suits_blocks: bool = is_large and has_plain_ids and not by
+        self.n_blocks = max(self._n_partitions, math.ceil(self.n_vertices / VERTICES_PER_BLOCK))
+
         if sent_bytes <= broadcast_limit(spark):
             self._strategy = "broadcast"
             # With repeats summed, no target has more rows than the few vertices.

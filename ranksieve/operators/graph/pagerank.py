@@ -9,19 +9,24 @@ iteration sets::
 over in-links, and ``lost`` is the rank held by dangling vertices, so ranks always sum to 1.
 
 An iteration is one Spark action. The links stay where they are, shares are summed on the sending
-side before the shuffle, and the lost mass is observed while the new ranks are checkpointed.
+side before the shuffle, and the lost mass is observed while the new ranks are checkpointed. On a
+large graph the ranks stay packed in arrays between iterations; see ``link_blocks``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.operators.graph.link_blocks import LinkBlocks
 from ranksieve.operators.graph.link_graph import LinkGraph
 from ranksieve.workspace import Save, checkpoint, measure
 
@@ -165,6 +170,76 @@ def advance(
     return RankState(ranks, lost, seen.get("_delivered"), seen.get("_change"))
 
 
+def _link_blocks(graph: LinkGraph, ranks: DataFrame, surfers: Sequence[Surfer]) -> LinkBlocks:
+    """The block matrix, with every surfer's jump shares and then its dangling marks as fixed."""
+    links, weights = graph.links, [("weight", "out_weight")]
+    if any(s.probability != Surfer.probability for s in surfers):
+        links = graph.send(ranks)
+        weights = [(f"coalesce({s.probability}, 0)", "1") for s in surfers]
+    jumps = [s.jump or _double(uniform_share(graph)) for s in surfers]
+    fixed = [*jumps, *(f"if({s.dangling}, 1, 0)" for s in surfers)]
+    columns = [s.column for s in surfers]
+    return LinkBlocks(graph.vertices, links, graph.n_blocks, weights, ranks, columns, fixed)
+
+
+def _adjusted_block(
+    alphas: Sequence[float],
+    lost: Sequence[float],
+    incoming: np.ndarray,
+    fixed: np.ndarray,
+    earlier: np.ndarray | None,
+) -> tuple[np.ndarray, dict[str, float]]:
+    """``adjusted_rank`` for a block's arrays, which have a row per surfer, and their totals."""
+    jumps, dangling = np.split(fixed, 2)
+    alpha, missing = np.c_[alphas], np.c_[lost]
+    ranks = (alpha + (1 - alpha) * missing) * jumps + (1 - alpha) * incoming
+    figures = {f"lost_{i}": mass for i, mass in enumerate((ranks * dangling).sum(axis=1))}
+    if earlier is not None:
+        figures |= {"delivered": incoming[0].sum(), "change": np.abs(ranks[0] - earlier[0]).sum()}
+    return ranks, figures
+
+
+def _advance_blocks(
+    matrix: LinkBlocks, state: RankState, surfers: Sequence[Surfer], *, track: bool
+) -> RankState:
+    """``advance`` for packed ranks."""
+    alphas, lost = [s.alpha for s in surfers], [state.lost[s.column] for s in surfers]
+    names = [f"lost_{i}" for i in range(len(surfers))] + ["delivered", "change"] * track
+    updated = matrix.step(state.ranks, partial(_adjusted_block, alphas, lost), names, track)
+    ranks, seen = measure(updated, checkpoint, **{name: f"sum({name})" for name in names})
+    now_lost = {s.column: seen[name] for s, name in zip(surfers, names)}
+    return RankState(ranks, now_lost, seen.get("delivered"), seen.get("change"))
+
+
+@contextmanager
+def _iterations(
+    graph: LinkGraph,
+    start: RankState,
+    surfers: Sequence[Surfer],
+    *,
+    packed: bool,
+    track: bool = False,
+) -> Iterator[tuple[Iterator[RankState], Callable[[RankState], DataFrame]]]:
+    """The start and the state after each iteration that is asked for, and a way to their rows.
+
+    The rows of a packed state have just ``id`` and the ranks, and must be taken within the block.
+    """
+
+    def states(step: Callable[..., RankState], state: RankState) -> Iterator[RankState]:
+        while True:
+            yield state
+            state = step(state, surfers, track=track)
+
+    if not packed:
+        yield states(partial(advance, graph), start), lambda state: state.ranks
+        return
+    with _link_blocks(graph, start.ranks, surfers) as matrix:
+        yield (
+            states(partial(_advance_blocks, matrix), RankState(matrix.start, start.lost)),
+            lambda state: checkpoint(matrix.unpack(state.ranks)),
+        )
+
+
 def iterate(
     graph: LinkGraph,
     iterations: int = ITERATIONS,
@@ -213,6 +288,12 @@ def first_iteration_terms(edges: DataFrame, alpha: float = ALPHA) -> DataFrame:
         return checkpoint(terms)
 
 
+def _tracked(graph: LinkGraph, alpha: float) -> AbstractContextManager:
+    """``_iterations`` of one tracked ranking from the uniform start."""
+    start, surfers = uniform_start(graph), [Surfer(alpha=alpha)]
+    return _iterations(graph, start, surfers, packed=graph.suits_blocks, track=True)
+
+
 def _tracked_states(graph: LinkGraph, alpha: float) -> Iterator[RankState]:
     """The uniform start, and then the state after each further iteration that is asked for."""
     state = uniform_start(graph)
@@ -245,7 +326,7 @@ def pagerank_until_settled(
     check_settings(alpha)
     if alpha == 0 or tolerance < 1e-12:
         raise ValueError("ranks settle only with a positive alpha and a tolerance of 1e-12 or more")
-    with LinkGraph.from_edges(edges, weight) as graph:
-        states = enumerate(islice(_tracked_states(graph, alpha), 1, None), start=1)
-        number, settled = next((n, state) for n, state in states if state.change < tolerance)
-    return settled.ranks.select("id", "rank", F.lit(number).alias("n_rounds"))
+    with LinkGraph.from_edges(edges, weight) as graph, _tracked(graph, alpha) as (states, rows):
+        numbered = enumerate(islice(states, 1, None), start=1)
+        number, settled = next((n, state) for n, state in numbered if state.change < tolerance)
+        return rows(settled).select("id", "rank", F.lit(number).alias("n_rounds"))
