@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.functions.portions import portions
 from ranksieve.functions.rolling_hash import anchor_flags, certain_cut, chunk_ends, crossings
 from ranksieve.operators.dedup.chunking import STANDARD, Chunking
 from ranksieve.operators.dedup.segments import Segments, block_layout, block_segments
@@ -87,7 +88,7 @@ def _settled_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Each segment's crossing table, its ``head``, and the ``ends`` and ``pieces`` after that."""
     min_size, modulus, max_size = setting
-    for batch in batches:
+    for batch in portions(batches, "data"):
         tables, heads, ends, pieces = [], [], [], []
         for data, segment_no in zip(batch["data"].to_pylist(), batch["segment_no"].to_pylist()):
             flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksieve.functions.paths import is_plain_relative
+from ranksieve.functions.portions import PORTION_BYTES, portions
 from ranksieve.sources import filesystem
 from ranksieve.workspace import materialize, measure
 
 FOLDERS_PER_TASK = 2_000
 FILES_PER_TASK = 10_000
 BYTES_PER_TASK = 128 << 20
-_BYTES_PER_BATCH = 16 << 20
 
 # A large file is read this many bytes at a time.
 BLOCK_BYTES = 8 << 20
@@ -88,37 +88,50 @@ def _listed_files(spark: SparkSession, root: str, folders_per_task: int) -> tupl
         budget = folders_per_task
 
 
+def _batched(rows: Iterable[dict], column: str) -> Iterator[pa.RecordBatch]:
+    """Hand rows over as soon as their ``column`` fills a portion."""
+    held, n_held = [], 0
+    for row in rows:
+        held.append(row)
+        n_held += len(row[column])
+        if n_held >= PORTION_BYTES or len(held) == FILES_PER_TASK:
+            yield pa.RecordBatch.from_pylist(held)
+            held, n_held = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
+
+
 def _read_blocks(
     root: str, block_bytes: int, overlap: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple[str, int, int, bytes]]:
     storage, base = filesystem.connect(root)
-    for batch in batches:
-        held, n_held = [], 0
-        for n_done, (path, n_blocks, block_no) in enumerate(_rows([batch]), start=1):
-            wanted = None if block_no == n_blocks - 1 else block_bytes + overlap
-            with storage.open_input_file(f"{base}/{path}") as file:
-                file.seek(block_no * block_bytes)
-                held.append(file.read(wanted))
-            if len(held[-1]) < (wanted or (overlap if block_no else 0)):
-                raise OSError(f"{path} shrank while it was being read")
-            n_held += len(held[-1])
-            if n_held >= _BYTES_PER_BATCH or n_done == len(batch):
-                yield batch[n_done - len(held) : n_done].append_column("block_data", pa.array(held))
-                held, n_held = [], 0
+    for path, n_blocks, block_no in _rows(batches):
+        wanted = None if block_no == n_blocks - 1 else block_bytes + overlap
+        with storage.open_input_file(f"{base}/{path}") as file:
+            file.seek(block_no * block_bytes)
+            block = file.read(wanted)
+        if len(block) < (wanted or (overlap if block_no else 0)):
+            raise OSError(f"{path} shrank while it was being read")
+        yield path, n_blocks, block_no, block
+
+
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = _read_blocks(root, sys.maxsize, 0, batches)
+    return _batched(({"file_path": path, "content": data} for path, *_, data in files), "content")
 
 
 def _read_segments(
     root: str, block_bytes: int, length: int, overlap: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for blocks in _read_blocks(root, block_bytes, overlap, batches):
-        segments = []
-        for path, n_blocks, block_no, block in _rows([blocks]):
+    def segments() -> Iterator[dict]:
+        for path, n_blocks, block_no, block in _read_blocks(root, block_bytes, overlap, batches):
             n_owned = block_bytes if block_no < n_blocks - 1 else max(len(block), 1)
             for start in range(0, n_owned, length):
                 number = (block_no * block_bytes + start) // length
                 data = block[start : start + length + overlap]
-                segments.append({"file_path": path, "segment_no": number, "data": data})
-        yield pa.RecordBatch.from_pylist(segments)
+                yield {"file_path": path, "segment_no": number, "data": data}
+
+    return _batched(segments(), "data")
 
 
 def _dealt_blocks(
@@ -154,10 +167,7 @@ def read_file_tree(
     Paths are relative to ``root``; if that is itself a file, the path is its name.
     """
     root, blocks = _dealt_blocks(spark, root, sys.maxsize, 0, folders_per_task)
-    return blocks.mapInArrow(
-        partial(_read_blocks, root, sys.maxsize, 0),
-        "file_path STRING, n_blocks BIGINT, block_no BIGINT, block_data BINARY",
-    ).selectExpr("file_path", "block_data AS content")
+    return blocks.mapInArrow(partial(_read_files, root), "file_path STRING, content BINARY")
 
 
 def read_file_segments(
@@ -184,7 +194,7 @@ def _write_files(
     storage, base = filesystem.connect(root)
     draft = f"{filesystem.connect(staging)[1]}/{uuid.uuid4().hex}"
     written = []
-    for path, pieces in groupby(_rows(batches), key=itemgetter(0)):
+    for path, pieces in groupby(_rows(portions(batches, "data")), key=itemgetter(0)):
         digest, n_bytes = hashlib.md5(), 0
         with storage.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
             for _, data in pieces:
