@@ -294,19 +294,11 @@ def _tracked(graph: LinkGraph, alpha: float) -> AbstractContextManager:
     return _iterations(graph, start, surfers, packed=graph.suits_blocks, track=True)
 
 
-def _tracked_states(graph: LinkGraph, alpha: float) -> Iterator[RankState]:
-    """The uniform start, and then the state after each further iteration that is asked for."""
-    state = uniform_start(graph)
-    while True:
-        yield state
-        state = advance(graph, state, [Surfer(alpha=alpha)], track=True)
-
-
 def mass_by_iteration(edges: DataFrame, iterations: int, alpha: float = ALPHA) -> DataFrame:
     """Per iteration: the mass that links delivered, the mass lost, and how far the ranks moved."""
     check_settings(alpha, iterations)
-    with LinkGraph.from_edges(edges) as graph:
-        states = islice(_tracked_states(graph, alpha), iterations + 1 if graph.n_vertices else 0)
+    with LinkGraph.from_edges(edges) as graph, _tracked(graph, alpha) as (all_states, _):
+        states = islice(all_states, iterations + 1 if graph.n_vertices else 0)
         figures = [
             (number, after.delivered, before.lost["rank"], after.change)
             for number, (before, after) in enumerate(pairwise(states), start=1)
