@@ -97,7 +97,8 @@ def _landings(
     while landing[:max_size].min() < border:
         n_chunks += n_chunks.take(landing)
         landing = landing.take(landing)
-    return landing[:max_size], n_chunks[:max_size]
+    # Views would keep the arrays for the whole content alive.
+    return landing[:max_size].copy(), n_chunks[:max_size].copy()
 
 
 def crossings(

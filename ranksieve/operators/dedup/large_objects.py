@@ -83,6 +83,15 @@ def _owned_borders(
     return cuts[: bisect_left(cuts, length) + 1]
 
 
+def _pieces(data: bytes, borders: list[int], kind: pa.DataType) -> pa.Array:
+    """A segment's chunks in one array; as Python objects, short ones take six times their size."""
+    return pa.array([data[start:stop] for start, stop in pairwise(borders)], kind)
+
+
+def _lists(arrays: list[pa.Array]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]), pa.concat_arrays(arrays))
+
+
 def _settled_batches(
     setting: tuple[int, ...], length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -97,13 +106,13 @@ def _settled_batches(
             borders = _owned_borders(flags, first, length, min_size, max_size)
             tables.append(_crossing_table(flags, length, min_size, max_size))
             heads.append(data[:first])
-            ends.append(borders[1:])
-            pieces.append([data[start:stop] for start, stop in pairwise(borders)])
+            ends.append(pa.array(borders[1:], pa.int64()))
+            pieces.append(_pieces(data, borders, batch["data"].type))
         yield (
             _with_tables(batch, tables)
             .append_column("head", pa.array(heads, batch["data"].type))
-            .append_column("ends", pa.array(ends, pa.list_(pa.int64())))
-            .append_column("pieces", pa.array(pieces, pa.list_(batch["data"].type)))
+            .append_column("ends", _lists(ends))
+            .append_column("pieces", _lists(pieces))
         )
 
 
@@ -145,16 +154,17 @@ def _chunk_batches(
     setting: tuple[int, ...], length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     min_size, modulus, max_size = setting
-    for batch in batches:
+    for batch in portions(batches, "data"):
         borders, pieces = [], []
         for data, entry in zip(batch["data"].to_pylist(), batch["entry"].to_pylist()):
             flags = anchor_flags(np.frombuffer(data, np.int8), min_size, modulus)
-            borders.append(_owned_borders(flags, entry, length, min_size, max_size))
-            pieces.append([data[start:stop] for start, stop in pairwise(borders[-1])])
+            owned = _owned_borders(flags, entry, length, min_size, max_size)
+            borders.append(pa.array(owned, pa.int64()))
+            pieces.append(_pieces(data, owned, batch["data"].type))
         yield (
             batch.drop_columns(["data", "entry"])
-            .append_column("borders", pa.array(borders, pa.list_(pa.int64())))
-            .append_column("pieces", pa.array(pieces, pa.list_(batch["data"].type)))
+            .append_column("borders", _lists(borders))
+            .append_column("pieces", _lists(pieces))
         )
 
 

@@ -60,3 +60,16 @@ def test_cutting_segments():
     n_rows, peak = drained(large_objects._settled_batches(astuple(STANDARD), LENGTH, iter([batch])))
     assert n_rows == N_SEGMENTS
     assert peak < MOST_BYTES
+
+
+def test_cutting_the_blank_segments_of_an_image_from_their_entry_points():
+    batch = pa.record_batch({"entry": range(N_SEGMENTS), "data": [bytes(len(VARIED))] * N_SEGMENTS})
+    n_rows, peak = drained(large_objects._chunk_batches(astuple(STANDARD), LENGTH, iter([batch])))
+    assert n_rows == N_SEGMENTS
+    assert peak < MOST_BYTES
+
+
+def test_the_crossing_table_of_a_blank_segment_keeps_no_larger_array_alive():
+    flags = bytearray([1]) * (len(VARIED) + 1)
+    table = large_objects._crossing_table(flags, LENGTH, STANDARD.min_size, STANDARD.max_size)
+    assert [(len(part), part.flags.owndata) for part in table] == [(STANDARD.max_size, True)] * 2
