@@ -43,10 +43,16 @@ def _chance(*values: object) -> str:
 
 def _numbered_links(edges: DataFrame, out_degrees: DataFrame) -> DataFrame:
     """Each vertex's links as ``id``, ``link_no`` from 0, ``dst`` and the target's out-degree."""
-    links = materialize(
-        edges.where(IS_LINK).selectExpr("src", "dst", "monotonically_increasing_id() AS row_id")
-    )
-    numbered = ordered_scan(links, ["src"], ["dst", "row_id"], running={"n_so_far": "1"})
+    links = edges.where(IS_LINK).select("src", "dst")
+    hubs = HotKeys.from_counts(out_degrees, ["id"], "out_degree")
+    from_hub = hubs.n_salts(["src"]) > 1
+    place = "bigint(row_number() OVER (PARTITION BY src ORDER BY dst)) AS n_so_far"
+    numbered = links.where(~from_hub).selectExpr("*", place)
+    if hubs.tiers:
+        # Only a hub's links are too many for one task, and worth the passes of an ordered scan.
+        many = materialize(links.where(from_hub).withColumn("row", F.monotonically_increasing_id()))
+        scanned = ordered_scan(many, ["src"], ["dst", "row"], running={"n_so_far": "1"})
+        numbered = numbered.unionByName(scanned.drop("row"))
     targets = out_degrees.toDF("dst", "dst_degree")
     return materialize(
         lookup(numbered, targets, "dst", like=links).selectExpr(

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksieve.operators.graph import related
+from ranksieve.operators.graph.edges import degrees
 from ranksieve.operators.graph.link_graph import LinkGraph
 from ranksieve.operators.ordering import ordered_scan
 from ranksieve.operators.skew import lookup
@@ -73,6 +75,23 @@ def test_links_stay_put_when_few_vertices_send_more_than_a_broadcast_holds(spark
         assert sent.select("src", "task").distinct().count() == 1000
 
 
+def test_only_the_links_of_hubs_are_numbered_by_an_ordered_scan(spark, monkeypatch):
+    edges = spark.range(24_000).selectExpr("if(id % 2 = 0, -1, id) AS src", "id % 700 * 2 AS dst")
+    scanned = []
+
+    def scan(links, *arguments, **options):
+        scanned.append(links.count())
+        return ordered_scan(links, *arguments, **options)
+
+    monkeypatch.setattr(related, "ordered_scan", scan)
+    numbered = related._numbered_links(edges, degrees(edges).select("id", "out_degree"))
+
+    link_no = "row_number() OVER (PARTITION BY src ORDER BY dst) - 1L AS link_no"
+    expected = edges.selectExpr("src AS id", link_no, "dst")
+    assert scanned == [12_000]
+    assert sorted(numbered.drop("dst_degree").collect()) == sorted(expected.collect())
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_ordered_scan_equals_a_plain_window(spark, plain_shuffles, keys):
     rows = spark.range(3000).selectExpr(
