@@ -95,13 +95,14 @@ class LinkGraph:
         self._hubs = skew.HotKeys()
 
         sent_bytes = self.n_vertices * vertex_bytes + counts["text_bytes"]
-        is_large = n_rows > MAX_UNPACKED_ROWS or sent_bytes > max(broadcast_limit(spark), 0)
+        self.broadcasts: bool = sent_bytes <= broadcast_limit(spark)
+        is_large = n_rows > (MAX_UNPACKED_ROWS if self.broadcasts else 0)
         has_plain_ids = dict(vertices.dtypes)["id"] in ("int", "bigint", "string")
         self.links = links
         self.suits_blocks: bool = is_large and has_plain_ids and not by
         self.n_blocks = max(self._n_partitions, math.ceil(self.n_vertices / VERTICES_PER_BLOCK))
 
-        if sent_bytes <= broadcast_limit(spark):
+        if self.broadcasts:
             self._strategy = "broadcast"
             # With repeats summed, no target has more rows than the few vertices.
             rows = self._with_own_rows(self._summed(links))

@@ -240,6 +240,11 @@ def _iterations(
         )
 
 
+def _has_each_vertex_once(graph: LinkGraph, ranks: DataFrame) -> bool:
+    summary = ("count(*)", "bit_xor(xxhash64(id))")
+    return ranks.selectExpr(*summary).first() == graph.vertices.selectExpr(*summary).first()
+
+
 def iterate(
     graph: LinkGraph,
     iterations: int = ITERATIONS,
@@ -249,9 +254,15 @@ def iterate(
     """The ranks after exactly ``iterations`` iterations. Other columns of ``start`` are kept."""
     check_settings(iterations=iterations)
     state = uniform_start(graph, surfers) if start is None else start_from(start, surfers)
-    for _ in range(iterations):
-        state = advance(graph, state, surfers)
-    return state.ranks.drop("is_dangling")
+    # A few iterations over broadcast ranks are done before a block matrix would be laid out.
+    packed = iterations > 0 and graph.suits_blocks and not graph.broadcasts
+    packed = packed and (start is None or _has_each_vertex_once(graph, start))
+    with _iterations(graph, state, surfers, packed=packed) as (states, rows):
+        ranks = rows(next(islice(states, iterations, None)))
+    wanted = state.ranks.drop("is_dangling").columns
+    if others := [column for column in wanted if column not in ranks.columns]:
+        ranks = checkpoint(ranks.join(state.ranks.select("id", *others), "id").select(wanted))
+    return ranks.drop("is_dangling")
 
 
 def pagerank(

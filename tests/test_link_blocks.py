@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from ranksieve.operators.graph.pagerank import mass_by_iteration, pagerank_until_settled
+from ranksieve.operators.graph.pagerank import mass_by_iteration, pagerank, pagerank_until_settled
 from tests import brute_force
 from tests.helpers import frame
 from tests.plan_guard import recorded_shuffles
@@ -71,3 +71,8 @@ def test_settling_shuffles_under_eight_bytes_per_link_and_iteration(spark):
 def test_tracking_the_mass_shuffles_under_eight_bytes_per_link_and_iteration(spark):
     one, two = (bytes_per_vertex(spark, lambda edges: mass_by_iteration(edges, n)) for n in (1, 2))
     assert 0 < two - one < 64
+
+
+def test_a_fixed_number_of_iterations_shuffles_under_eight_bytes_per_link_in_each(spark):
+    one, two = (bytes_per_vertex(spark, lambda edges: pagerank(edges, 0.15, n)) for n in (1, 2))
+    assert 0 < two - one < 64
